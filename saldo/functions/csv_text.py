@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 DELIMITERS = {"semicolon": ";", "comma": ",", "tab": "\t"}
 FALLBACK_DELIMITER = "comma"
 
-# Encodings in order of preference. cp1251 lacks one byte, and KOI8-R accepts any.
-UTF8 = "utf-8"
-CP1251 = "cp1251"
-KOI8R = "koi8-r"
+# Encodings in order of preference. cp1251 lacks one byte and KOI8-R accepts any, so cp1252 is never
+# detected and has to be asked for.
+ENCODINGS = UTF8, CP1251, KOI8R, CP1252 = ("utf-8", "cp1251", "koi8-r", "cp1252")
 _NOT_IN_CP1251 = b"\x98"
 
 _UPPER_HALF = bytes(range(128, 256))
@@ -56,7 +55,8 @@ def decode(line: Column, encoding: Column) -> Column:
     return (
         F.when((encoding == UTF8) | is_ascii, line.cast("string"))
         .when(encoding == CP1251, mapped(CP1251))
-        .otherwise(mapped(KOI8R))
+        .when(encoding == KOI8R, mapped(KOI8R))
+        .otherwise(mapped(CP1252))
     )
 
 

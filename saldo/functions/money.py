@@ -55,5 +55,6 @@ def mean_in_kopecks(total: Column, days: Column) -> Column:
 
 def with_decimal_comma(amount: Column | str) -> Column:
     """An amount as exact text without trailing zeros but with at least one decimal, such as ``1500,0``."""
-    plain = F.format_string("%.8f", amount)
+    # Unlike a plain cast, this one never writes an exponent, whatever the session's ANSI setting.
+    plain = _column(amount).try_cast("string")
     return F.translate(F.regexp_replace(plain, r"0{1,7}\z", ""), ".", ",")

@@ -23,3 +23,27 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggre
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """All rows of ``source``, which has one per key, and the rows of ``target`` with any other key."""
     return target.join(source, list(key), "left_anti").select(target.columns).unionByName(source)
+
+
+def upsert_with_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows of ``upsert``, each with its ``action``: inserted, updated, unchanged or kept."""
+    others = [name for name in target.columns if name not in key]
+    old, new = F.col("_old"), F.col("_new")
+    both = target.select(*key, F.struct(*others).alias("_old")).join(
+        source.select(*key, F.struct(*others).alias("_new")), list(key), "full"
+    )
+    action = (
+        F.when(old.isNull(), "inserted").when(new.isNull(), "kept").when(old == new, "unchanged").otherwise("updated")
+    )
+    merged = both.select(*key, F.coalesce(new, old).alias("_row"), action.alias("action"))
+    return merged.select(*(name if name in key else f"_row.{name}" for name in target.columns), "action")
+
+
+def without_copies(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """One of each set of equal ``rows``, unless its ``key`` is among those of ``known``.
+
+    This is an outer join because Spark would move an anti join below the deduplication, where all
+    copies of a row meet in one task.
+    """
+    seen = known.select(key, F.lit(True).alias("_seen"))
+    return rows.distinct().join(seen, key, "left").where(F.col("_seen").isNull()).select(rows.columns)

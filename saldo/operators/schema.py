@@ -5,8 +5,11 @@ from __future__ import annotations
 import functools
 from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from saldo.tables import Field, Table
 
@@ -35,6 +38,11 @@ def empty_table(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.type).alias(field.name) for field in table.fields])
 
 
+def local_rows(spark: SparkSession, rows: list[dict[str, object]], schema: StructType | None = None) -> DataFrame:
+    """A few figures that the application already holds, as a DataFrame that needs no Python worker."""
+    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema) if schema else None))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name. A column that a part lacks is null in its rows."""
     return functools.reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)

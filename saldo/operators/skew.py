@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from saldo.session import shuffle_partitions
@@ -12,12 +12,28 @@ from saldo.session import shuffle_partitions
 SALT = "_salt"
 _MIN_SALTS = 32
 
+# Keys beyond the most frequent hundred hold under 1% of the rows each. They are joined unsalted, and
+# adaptive execution splits their partitions if these still grow too large.
+_SALTED_KEYS = 100
+_SKETCH_SIZE = 2_000
+
 
 def salt_count(rows: DataFrame) -> int:
     """Into how many pieces a hot key is cut: enough to reach every task of a shuffle."""
     return max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
 
 
+def frequent_keys(key: str) -> Column:
+    """An aggregate that lists the most frequent keys with their estimated counts, in fixed memory."""
+    return F.expr(f"approx_top_k({key}, {_SALTED_KEYS}, {_SKETCH_SIZE})")
+
+
+def hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> list[int]:
+    """Those ``frequent_keys`` of ``total`` rows that would fill a quarter of a task or more on their own."""
+    threshold = total / (4 * salt_count(rows))
+    return [key for key, count in frequent if count >= threshold]
+
+
 def salt_of(rows: DataFrame, *columns: str) -> Column:
     """A piece number that depends on the row's content only, so a retried task gives the same one."""
     return F.pmod(F.hash(*(columns or rows.columns)), F.lit(salt_count(rows)))

@@ -49,7 +49,7 @@ class AuditLog:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._spark = spark
         self._path = path
-        self._last_id: int | None = None
+        self.issued_ids: list[int] = []
 
     @contextmanager
     def run(self, process_name: str, message: str) -> Iterator[Run]:
@@ -77,10 +77,9 @@ class AuditLog:
 
     def _next_id(self) -> int:
         """Ids follow the clock, so that separate applications need no shared counter, and never go back."""
-        if self._last_id is None:
-            self._last_id = self._highest_stored_id()
-        self._last_id = max(self._last_id + 1, time.time_ns() // 1000)
-        return self._last_id
+        last_id = self.issued_ids[-1] if self.issued_ids else self._highest_stored_id()
+        self.issued_ids.append(max(last_id + 1, time.time_ns() // 1000))
+        return self.issued_ids[-1]
 
     def _highest_stored_id(self) -> int:
         if not files.exists(self._spark, self._path):

@@ -8,8 +8,9 @@ partition. The swap itself is not a transaction: run one job at a time on a ware
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self.export_folder = f"{self.root}/exports"
         self.audit = AuditLog(spark, self.path(RUNS))
 
     def layer_path(self, layer: str) -> str:
@@ -61,14 +63,21 @@ class Warehouse:
         return reader.option("basePath", self.path(table)).parquet(*paths).select(table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> int:
-        return self._write(table, rows, "append")[0]
+        return self._write(table, conform(rows, table), "append")["rows"]
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole content of a table, creating it if it is missing."""
+        return self.replace_and_measure(table, conform(rows, table))["rows"]
+
+    def replace_and_measure(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
+        """Like ``replace``, returning the count as ``rows`` along with aggregates taken during the write.
+
+        ``rows`` has the table's columns and types, and may have further columns for the aggregates.
+        """
         earlier_days = self.stored_days(table) if table.partition else set()
-        count, written_days = self._write(table, rows, "overwrite")
-        self._clear(table, earlier_days - written_days)
-        return count
+        written = self._write(table, rows, "overwrite", metrics)
+        self._clear(table, earlier_days.difference(written.get("days", ())))
+        return written
 
     def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> int:
         """Replace the partitions of ``days`` with their ``rows`` and keep all others.
@@ -76,10 +85,10 @@ class Warehouse:
         A day without rows becomes empty, which a dynamic overwrite alone would not do.
         """
         earlier_days = self.stored_days(table).intersection(days)
-        rows = rows.where(is_one_of(table.partition, days))
-        count, written_days = self._write(table, rows, "overwrite", gather_days=len(days) > 1)
-        self._clear(table, earlier_days - written_days)
-        return count
+        rows = conform(rows, table).where(is_one_of(table.partition, days))
+        written = self._write(table, rows, "overwrite", gather_days=len(days) > 1)
+        self._clear(table, earlier_days.difference(written["days"]))
+        return written["rows"]
 
     def _day_path(self, table: Table, day: date) -> str:
         return f"{self.path(table)}/{table.partition}={day.isoformat()}"
@@ -89,22 +98,30 @@ class Warehouse:
             nothing = empty_table(self.spark, table).drop(table.partition)
             nothing.write.mode("overwrite").parquet(self._day_path(table, day))
 
-    def _write(self, table: Table, rows: DataFrame, mode: str, gather_days: bool = True) -> tuple[int, set[date]]:
-        rows = conform(rows, table)
-        metrics = [F.count("*").alias("rows")]
+    def _write(
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str,
+        metrics: Mapping[str, Column] | None = None,
+        gather_days: bool = True,
+    ) -> dict[str, Any]:
+        metrics = {"rows": F.count("*"), **(metrics or {})}
         if table.partition:
-            target, partition = self.path(table), table.partition
-            metrics.append(F.collect_set(partition).alias("days"))
+            metrics["days"] = F.collect_set(table.partition)
             if gather_days:
                 # Few files per day, while a day that is too large for one task is split over many.
-                rows = rows.hint("rebalance", partition)
-        else:
-            target, partition = self.layer_path(table.layer), "table"
-            rows = rows.withColumn(partition, F.lit(table.name))
+                rows = rows.hint("rebalance", table.partition)
+        # Measured in the stage that writes, because an earlier stage counts twice if it has to run again.
         observation = Observation()
-        writer = rows.observe(observation, *metrics).write.mode(mode).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(partition).parquet(target)
+        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items())).select(table.columns)
+        if table.partition:
+            writer, target = rows.write.partitionBy(table.partition), self.path(table)
+        else:
+            labelled = rows.withColumn("table", F.lit(table.name))
+            writer, target = labelled.write.partitionBy("table"), self.layer_path(table.layer)
+        writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(target)
         written = observation.get
         if not table.partition and not written["rows"]:
             empty_table(self.spark, table).write.mode(mode).parquet(self.path(table))
-        return written["rows"], set(written.get("days", ()))
+        return written

@@ -285,3 +285,28 @@ ADJUSTMENTS = Table(
     ),
     key=("adjustment_id",),
 )
+
+# Bookkeeping that jobs add to the warehouse when they first need it.
+
+# The queue entry that a late posting came from, by which it is never appended twice.
+TRACKED_POSTINGS = POSTINGS.extended(Field("entry_id", BIGINT))
+
+# The feed line that a version came from, by which an older line never overwrites a newer one.
+TRACKED_ACCOUNTS = ACCOUNTS.extended(Field("source_line_no", BIGINT))
+
+# The line of a hand-edited file that a row of the report copy came from.
+TRACKED_REPORT_COPY = REPORT_COPY.extended(Field("delivery_id", BIGINT), Field("line_no", BIGINT))
+
+REJECTED_FEED_ROWS = Table("logs", "rejected_account_rows", ACCOUNT_FEED.fields)
+
+REFUSED_FILES = Table(
+    "logs",
+    "refused_files",
+    (
+        Field("log_id", BIGINT, required=True),
+        Field("delivery_id", BIGINT, required=True),
+        Field("file_name", TEXT, required=True),
+        Field("reason", TEXT),
+    ),
+    key=("log_id", "delivery_id", "file_name"),
+)
