@@ -20,9 +20,13 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggre
     return grouped.select(*(name if name in key else f"_last.{name}" for name in rows.columns), *aggregates)
 
 
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows of ``source``, which has one per key, and the rows of ``target`` with any other key."""
-    return target.join(source, list(key), "left_anti").select(target.columns).unionByName(source)
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:
+    """All rows of ``source``, and the rows of ``target`` with any other key.
+
+    If ``source`` was computed for the keys of a cheaper DataFrame, pass that as ``replaced``.
+    """
+    kept = target.join(source if replaced is None else replaced, list(key), "left_anti")
+    return kept.select(target.columns).unionByName(source)
 
 
 def upsert_with_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:

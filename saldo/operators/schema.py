@@ -35,7 +35,8 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    return spark.range(0).select([F.lit(None).cast(field.type).alias(field.name) for field in table.fields])
+    nulls = [f"CAST(NULL AS {field.type.simpleString()}) AS {field.name}" for field in table.fields]
+    return spark.range(1).selectExpr(nulls).limit(0)
 
 
 def local_rows(spark: SparkSession, rows: list[dict[str, object]], schema: StructType | None = None) -> DataFrame:

@@ -28,7 +28,7 @@ def frequent_keys(key: str) -> Column:
     return F.expr(f"approx_top_k({key}, {_SALTED_KEYS}, {_SKETCH_SIZE})")
 
 
-def hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> list[int]:
+def pick_hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> list[int]:
     """Those ``frequent_keys`` of ``total`` rows that would fill a quarter of a task or more on their own."""
     threshold = total / (4 * salt_count(rows))
     return [key for key, count in frequent if count >= threshold]
@@ -54,9 +54,11 @@ def salted_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: Collection[int], how: str = "inner"
 ) -> DataFrame:
     """An inner or left join that spreads the ``hot_keys`` of the first join column over many tasks."""
+    if not hot_keys:
+        return facts.join(lookup, list(on), how)
     salted, repeated = salt_hot_keys(facts, on[0], hot_keys), repeat_hot_keys(lookup, on[0], hot_keys)
     return salted.join(repeated, [*on, SALT], how).drop(SALT)
 
 
 def _is_hot(key: str, hot_keys: Collection[int]) -> Column:
-    return F.col(key).isin(*hot_keys) if hot_keys else F.lit(False)
+    return F.expr(f"{key} IN ({', '.join(f'{value:d}L' for value in hot_keys)})" if hot_keys else "false")

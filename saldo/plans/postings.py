@@ -35,7 +35,7 @@ def daily_legs(postings: DataFrame) -> DataFrame:
     return per_side.agg(F.count("*").alias("legs"), sum_or_zero("amount").alias("amount"))
 
 
-def daily_totals(postings: DataFrame, **counts: Column) -> DataFrame:
+def daily_totals(postings: DataFrame, /, **counts: Column) -> DataFrame:
     """Control totals per day: the given ``counts``, then the sums of both amounts without conversion."""
     sums = (to_total(sum_or_zero(name)).alias(name) for name in ("credit_amount", "debet_amount"))
     return postings.groupBy("oper_date").agg(*(value.alias(name) for name, value in counts.items()), *sums)

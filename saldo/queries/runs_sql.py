@@ -36,8 +36,8 @@ CLOSE_ABANDONED_RUNS = f"""
 RESUME_TURNOVER_DAYS = rf"""
     SELECT on_date, log_id AS last_log_id, status AS last_status, coalesce(n, 0) AS rows_written
     FROM {calendar("2018-01-01", "2018-03-31")}
-    LEFT JOIN (SELECT try_cast(regexp_extract(message, '\d{{4}}-\d\d-\d\d') AS DATE) AS on_date, log_id, status
+    LEFT JOIN (SELECT try_cast(regexp_extract(message, '\d{{4}}-\d\d-\d\d') AS DATE) AS run_day, log_id, status
                FROM etl_logs WHERE process_name = 'fill_account_turnover_f'
-               QUALIFY log_id = max(log_id) OVER (PARTITION BY on_date)) USING (on_date)
+               QUALIFY log_id = max(log_id) OVER (PARTITION BY run_day)) ON run_day = on_date
     LEFT JOIN (SELECT on_date, count(*) AS n FROM ({turnover("2018-01-01", "2018-03-31")}) GROUP BY ALL) USING (on_date)
     WHERE status IS DISTINCT FROM 'SUCCESS'"""

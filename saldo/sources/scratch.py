@@ -45,10 +45,13 @@ class Staged:
         spark, observation = rows.sparkSession, Observation()
         if metrics:
             rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
-        self._folder = scratch_folder(spark, label)
+        self._folder, self._schema = scratch_folder(spark, label), rows.schema
         rows.write.mode("append").parquet(self._folder.path)
         self.metrics = observation.get if metrics else {}
-        self.rows = spark.read.schema(rows.schema).parquet(self._folder.path)
+        self.rows = self.read(spark)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self._schema).parquet(self._folder.path)
 
     def discard(self) -> None:
         """Free the space early. Nothing may read ``rows`` afterwards."""

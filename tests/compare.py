@@ -1,4 +1,4 @@
-"""Comparison of a DataFrame with the result of DuckDB SQL over the same folder of tables."""
+"""Running DuckDB SQL over a folder of tables, and comparing results in any row order."""
 
 import math
 from pathlib import Path
@@ -8,21 +8,21 @@ import pyarrow as pa
 
 
 def run_sql(data_dir, sql):
-    with duckdb.connect() as connection:
-        connection.execute("SET TimeZone = 'UTC'")
+    with duckdb.connect(config={"threads": 2}) as connection:
         for path in Path(data_dir).glob("*.parquet"):
-            pattern = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
+            if path.stem in sql:
+                pattern = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{pattern}')")
         return connection.sql(sql).to_arrow_table()
 
 
-def _columns(table):
-    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+def in_order(rows):
+    """Rows as sorted tuples, with nulls first."""
+    return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def _sorted_rows(table):
-    exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+def rows_of(table):
+    return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
 def _same(actual, expected):
@@ -31,11 +31,19 @@ def _same(actual, expected):
     return actual == expected
 
 
-def assert_matches_sql(rows, data_dir, sql):
-    """The names, types and rows must be the same, in any row order. Returns the number of rows."""
-    actual, expected = rows.toArrow(), run_sql(data_dir, sql)
-    assert _columns(actual) == _columns(expected), f"{_columns(actual)} != {_columns(expected)}"
-    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, expected {expected.num_rows}"
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        assert got == wanted or all(_same(got[name], wanted[name]) for name in got), f"{got} != {wanted}"
-    return actual.num_rows
+def assert_same_rows(actual, expected):
+    """Both are sorted lists of tuples. Only floating-point values may differ, in their last digits."""
+    for got, wanted in zip(actual, expected):
+        if got != wanted and not all(_same(*pair) for pair in zip(got, wanted, strict=True)):
+            raise AssertionError(f"got {got}, expected {wanted}")
+    assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def _columns(table):
+    return [(field.name, "timestamp" if pa.types.is_timestamp(field.type) else field.type) for field in table.schema]
+
+
+def assert_same_table(actual, expected):
+    """Two Arrow tables have the same column names, types and rows."""
+    assert _columns(actual) == _columns(expected), f"got {_columns(actual)}, expected {_columns(expected)}"
+    assert_same_rows(rows_of(actual), rows_of(expected))
