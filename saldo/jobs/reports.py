@@ -11,11 +11,11 @@ from saldo.functions.csv_text import UTF8
 from saldo.functions.parsing import ISO_FORMAT
 from saldo.jobs.loading import record_verdicts, refusal_reason
 from saldo.plans import extracts
-from saldo.plans.report_edits import SAMPLE_EDITS, Edit, adjust, edits_as_adjustments
+from saldo.plans.report_edits import SAMPLE_EDITS, Edit, adjust, closing_differences, edits_as_adjustments
 from saldo.sources.deliveries import FileSet, read_lines
 from saldo.sources.report_csv import DELIMITER, EXPORT_NAME, Export, read_report, write_report
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import REPORT_COPY, TRACKED_REPORT_COPY
+from saldo.tables import REPORT, REPORT_COPY, TRACKED_REPORT_COPY
 
 REPORT_FILE = f"{EXPORT_NAME}.csv"
 EDITED_EXPORT_NAME = f"{EXPORT_NAME}_modified"
@@ -61,6 +61,11 @@ def adjust_report(report: DataFrame, adjustments: DataFrame, warehouse: Warehous
     return run.rows_processed
 
 
+def copy_differences(warehouse: Warehouse) -> DataFrame:
+    """The closing rouble balances that differ between the stored report and its copy."""
+    return closing_differences(warehouse.read(REPORT), warehouse.read(REPORT_COPY))
+
+
 def round_trip(report: DataFrame, warehouse: Warehouse, folder: str, edits: Sequence[Edit] = SAMPLE_EDITS) -> int:
     """Export a report, write an edited export beside it, and import that into the report copy."""
     exported = read_report(warehouse.spark, export_report(report, warehouse, folder).path)

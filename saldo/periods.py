@@ -27,6 +27,16 @@ class Period:
     def __str__(self) -> str:
         return str(self.first) if self.first == self.last else f"{self.first} to {self.last}"
 
+    @classmethod
+    def parse(cls, text: str) -> Period:
+        """A day such as ``2018-01-15``, a month such as ``2018-01``, or two of these joined by ``..``."""
+        first, joined, last = text.partition("..")
+        if joined:
+            return cls(cls.parse(first).first, cls.parse(last).last)
+        if text.count("-") == 1:
+            return cls.month_of(date.fromisoformat(f"{text}-01"))
+        return cls.day(date.fromisoformat(text))
+
     @classmethod
     def day(cls, day: date) -> Period:
         return cls(day, day)

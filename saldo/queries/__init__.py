@@ -1,8 +1,8 @@
-"""Ready-made queries over a folder of Parquet tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
+"""Ready-made queries. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
-A query that stands for a job runs it against a new warehouse in the cluster's checkpoint folder and
-returns what was stored, so the folder itself is never changed. Dates default to the close of January
-2018 and can be passed as keyword arguments.
+``data_dir`` is a warehouse or a folder of Parquet tables, and is never changed: a query that stands
+for a job runs it against a new warehouse in the cluster's checkpoint folder and returns what was
+stored. Dates default to the close of January 2018 and can be passed as keyword arguments.
 
 Beside each module, ``NAME_sql`` states the same results in plain DuckDB SQL for the tests.
 """

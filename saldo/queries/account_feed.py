@@ -6,35 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs import loading
 from saldo.plans import account_feed
-from saldo.queries.common import warehouse_with
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import open_tables, warehouse_with
 from saldo.tables import ACCOUNT_FEED, ACCOUNTS
 
 
 def clean_account_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of the extract with typed, cleaned columns and whether it can be loaded."""
-    feed = TableFolder(spark, data_dir).read(ACCOUNT_FEED)
+    feed = open_tables(spark, data_dir).read(ACCOUNT_FEED)
     return account_feed.clean_feed(feed, account_feed.detect_date_formats(feed))
 
 
 def account_feed_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every not-null, type, length and key rule that a row of the extract breaks."""
-    feed = TableFolder(spark, data_dir).read(ACCOUNT_FEED)
+    feed = open_tables(spark, data_dir).read(ACCOUNT_FEED)
     return account_feed.violations(feed, account_feed.detect_date_formats(feed))
 
 
 def account_feed_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last valid row in file order for each key, and how many it stands for."""
-    feed = TableFolder(spark, data_dir).read(ACCOUNT_FEED)
+    feed = open_tables(spark, data_dir).read(ACCOUNT_FEED)
     return account_feed.last_versions(feed, account_feed.detect_date_formats(feed))
 
 
 def account_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load diagnostics for each column of the extract."""
-    return account_feed.profile(TableFolder(spark, data_dir).read(ACCOUNT_FEED))
+    return account_feed.profile(open_tables(spark, data_dir).read(ACCOUNT_FEED))
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account table after merging the extract into it, with what happened to each row."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return loading.upsert_accounts(source.read(ACCOUNT_FEED), warehouse_with(source, ACCOUNTS))

@@ -6,73 +6,67 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.periods import Period
 from saldo.plans import balance_analysis, report_checks
-from saldo.plans.ledger import Ledger
 from saldo.plans.trial_balance import SHEET_AMOUNTS, report_accounts
-from saldo.queries.common import MONTH
-from saldo.sources.folder import TableFolder
-
-
-def _ledger(spark: SparkSession, data_dir: str, period: Period) -> Ledger:
-    return Ledger(TableFolder(spark, data_dir), period)
+from saldo.queries.common import MONTH, open_ledger
 
 
 def distinct_accounts(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """The accounts that the month's trial balance covers, and the row and column that each goes to."""
-    ledger = _ledger(spark, data_dir, month)
+    ledger = open_ledger(spark, data_dir, month)
     return report_accounts(ledger.accounts, ledger.chart, month)
 
 
 def account_turnover_sheet(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """Opening balance, turnover and closing balance of every account behind the trial balance."""
-    sheet = _ledger(spark, data_dir, month).sheet
+    sheet = open_ledger(spark, data_dir, month).sheet
     return sheet.select("account_rk", "ledger_account", "currency_class", *SHEET_AMOUNTS)
 
 
 def roll_forward_check(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """Whether opening balance plus turnover explains each reported closing balance."""
-    return report_checks.roll_forward(_ledger(spark, data_dir, month).report)
+    return report_checks.roll_forward(open_ledger(spark, data_dir, month).report)
 
 
 def trial_balance_rollup(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """Subtotals of the trial balance along the hierarchy of the chart of accounts."""
-    ledger = _ledger(spark, data_dir, month)
+    ledger = open_ledger(spark, data_dir, month)
     return report_checks.subtotals(ledger.report, ledger.chart, month.last)
 
 
 def balances_lost_at_closure(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The money that leaves the balance mart when an account closes or has a gap."""
-    ledger = _ledger(spark, data_dir, period)
+    ledger = open_ledger(spark, data_dir, period)
     return balance_analysis.lost_balances(ledger.opening, ledger.spans, period)
 
 
 def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each stretch of days during which an account's balance is negative."""
-    return balance_analysis.negative_spells(_ledger(spark, data_dir, period).spans)
+    return balance_analysis.negative_spells(open_ledger(spark, data_dir, period).spans)
 
 
 def average_daily_balances(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each account's average, lowest and highest daily balance, the base for interest and fees."""
-    return balance_analysis.average_balances(_ledger(spark, data_dir, period).spans)
+    return balance_analysis.average_balances(open_ledger(spark, data_dir, period).spans)
 
 
 def daily_ledger_balances(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The daily balance sheet: rouble balances per day and ledger account."""
-    ledger = _ledger(spark, data_dir, period)
+    ledger = open_ledger(spark, data_dir, period)
     return balance_analysis.ledger_balances(ledger.spans, ledger.chart, period)
 
 
 def daily_currency_position(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The bank's net position in each currency on each day."""
-    return balance_analysis.currency_positions(_ledger(spark, data_dir, period).spans)
+    return balance_analysis.currency_positions(open_ledger(spark, data_dir, period).spans)
 
 
 def revaluation_differences(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """How far each foreign-currency account's booked roubles are from its value at the closing rate."""
-    ledger = _ledger(spark, data_dir, period)
+    ledger = open_ledger(spark, data_dir, period)
     return balance_analysis.revaluation(ledger.spans, ledger.rates, period.last)
 
 
 def top_accounts_per_ledger(spark: SparkSession, data_dir: str, period: Period = MONTH, places: int = 5) -> DataFrame:
     """The accounts with the most turnover in each ledger account, and their share of it."""
-    ledger = _ledger(spark, data_dir, period)
+    ledger = open_ledger(spark, data_dir, period)
     return balance_analysis.top_accounts(ledger.turnover, ledger.accounts, period.last, places)

@@ -8,24 +8,39 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from saldo.periods import Period
+from saldo.plans.ledger import Ledger, StoredLedger
 from saldo.session import run_together
-from saldo.sources.folder import TableFolder
+from saldo.sources import files
+from saldo.sources.folder import TableFolder, TableSource
 from saldo.sources.scratch import scratch_folder
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import Table
+from saldo.tables import ACCOUNTS, BALANCES, Table
 
 REPORT_DATE = date(2018, 2, 1)
 MONTH = Period.month_before(REPORT_DATE)
 QUARTER = Period(MONTH.first, date(2018, 3, 31))
 
 
+def open_tables(spark: SparkSession, data_dir: str) -> TableSource:
+    """The tables at a location: a warehouse if it has a detail layer, and otherwise a folder of tables."""
+    warehouse = Warehouse(spark, data_dir)
+    return warehouse if files.exists(spark, warehouse.layer_path(ACCOUNTS.layer)) else TableFolder(spark, data_dir)
+
+
+def open_ledger(spark: SparkSession, data_dir: str, period: Period) -> Ledger:
+    """The marts of a period: those of a warehouse that has them for every day, and otherwise derived ones."""
+    source = open_tables(spark, data_dir)
+    is_built = isinstance(source, Warehouse) and source.stored_days(BALANCES) >= {period.eve, *period.days}
+    return (StoredLedger if is_built else Ledger)(source, period)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts until the application ends."""
     return Warehouse(spark, scratch_folder(spark, "warehouse").path)
 
 
-def warehouse_with(source: TableFolder, *tables: Table) -> Warehouse:
-    """A new warehouse that starts with the folder's ``tables``."""
+def warehouse_with(source: TableSource, *tables: Table) -> Warehouse:
+    """A new warehouse that starts with the source's ``tables``."""
     warehouse = new_warehouse(source.spark)
     run_together(source.spark, *(partial(warehouse.replace, table, source.read(table)) for table in tables))
     return warehouse

@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.plans import estimates
 from saldo.plans.journal import Journal
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import open_tables
 from saldo.tables import POSTINGS
 
 
 def approx_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different accounts move on each day, in each week and in each month."""
-    return estimates.active_accounts(TableFolder(spark, data_dir).read(POSTINGS))
+    return estimates.active_accounts(open_tables(spark, data_dir).read(POSTINGS))
 
 
 def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different accounts each account deals with."""
-    return estimates.counterparties(TableFolder(spark, data_dir).read(POSTINGS))
+    return estimates.counterparties(open_tables(spark, data_dir).read(POSTINGS))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and upper percentiles of posting size per month and currency."""
-    return estimates.amount_quantiles(Journal(TableFolder(spark, data_dir)))
+    return estimates.amount_quantiles(Journal(open_tables(spark, data_dir)))
 
 
 def approx_busiest_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that carry half a percent or more of all debits or of all credits."""
-    return estimates.busiest_accounts(TableFolder(spark, data_dir).read(POSTINGS))
+    return estimates.busiest_accounts(open_tables(spark, data_dir).read(POSTINGS))

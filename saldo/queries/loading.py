@@ -13,9 +13,8 @@ from saldo.jobs import layers, loading
 from saldo.jobs.month_end import close_month
 from saldo.jobs.reports import REPORT_FILE
 from saldo.plans import extracts
-from saldo.queries.common import REPORT_DATE, new_warehouse, warehouse_with
+from saldo.queries.common import REPORT_DATE, new_warehouse, open_tables, warehouse_with
 from saldo.sources.deliveries import FILE_KEY, FileSet, describe_files, read_lines
-from saldo.sources.folder import TableFolder
 
 _EXTRACTS = extracts.by_file_name(tables.DETAIL_TABLES)
 
@@ -95,7 +94,7 @@ def load_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_detail_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the extracts insert and overwrite when merged into the five keyed detail tables."""
-    warehouse = warehouse_with(TableFolder(spark, data_dir), *tables.KEYED_DETAIL_TABLES)
+    warehouse = warehouse_with(open_tables(spark, data_dir), *tables.KEYED_DETAIL_TABLES)
     return loading.upsert_detail_layer(data_dir, warehouse)
 
 
@@ -108,7 +107,7 @@ def files_to_trial_balance(spark: SparkSession, data_dir: str, report_date: date
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table of a new warehouse after moving in the details, the filed reports and the audit."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     content = {table: source.read(table) for table in (*tables.DETAIL_TABLES, tables.RUNS)}
     content[tables.REPORT] = source.read(tables.REPORT_ARCHIVE)
     layers.create_layers(warehouse, content, catalog_prefix=f"saldo_{uuid.uuid4().hex}_")
@@ -117,9 +116,9 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each detail table, the quickest check after a load."""
-    return layers.table_sizes(TableFolder(spark, data_dir), tables.DETAIL_TABLES)
+    return layers.table_sizes(open_tables(spark, data_dir), tables.DETAIL_TABLES)
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of the detail tables break each not-null, length and key constraint."""
-    return layers.check_constraints(TableFolder(spark, data_dir), tables.DETAIL_TABLES)
+    return layers.check_constraints(open_tables(spark, data_dir), tables.DETAIL_TABLES)

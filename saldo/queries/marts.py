@@ -8,22 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs import marts
 from saldo.periods import Period
-from saldo.queries.common import MONTH, QUARTER, REPORT_DATE, new_warehouse
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import MONTH, QUARTER, REPORT_DATE, new_warehouse, open_tables
 from saldo.tables import BALANCES, REPORT, TURNOVER
 
 
 def seed_balances(spark: SparkSession, data_dir: str, day: date = MONTH.eve) -> DataFrame:
     """The balance snapshot of ``day`` with its rouble values, as the first day of the balance mart."""
     warehouse = new_warehouse(spark)
-    marts.seed_balances(TableFolder(spark, data_dir), warehouse, day)
+    marts.seed_balances(open_tables(spark, data_dir), warehouse, day)
     return warehouse.read(BALANCES)
 
 
 def turnover_backfill(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Debit and credit turnover per day and valid account, in own currency and in roubles."""
     warehouse = new_warehouse(spark)
-    marts.fill_turnover(TableFolder(spark, data_dir), warehouse, period)
+    marts.fill_turnover(open_tables(spark, data_dir), warehouse, period)
     return warehouse.read(TURNOVER)
 
 
@@ -35,7 +34,7 @@ def daily_turnover(spark: SparkSession, data_dir: str, day: date = date(2018, 1,
 def balance_backfill(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The end-of-day balance of every valid account on every day, with or without postings."""
     warehouse = new_warehouse(spark)
-    marts.build_marts(TableFolder(spark, data_dir), warehouse, period)
+    marts.build_marts(open_tables(spark, data_dir), warehouse, period)
     return warehouse.read(BALANCES, period.days)
 
 
@@ -47,13 +46,13 @@ def daily_balance(spark: SparkSession, data_dir: str, day: date = MONTH.first) -
 def build_marts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Daily row counts and rouble sums of both marts after building them, from the snapshot day on."""
     warehouse = new_warehouse(spark)
-    marts.build_marts(TableFolder(spark, data_dir), warehouse, period)
+    marts.build_marts(open_tables(spark, data_dir), warehouse, period)
     return marts.control_totals(warehouse, Period(period.eve, period.last))
 
 
 def trial_balance(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Opening balance, turnover and closing balance per ledger account for the month before ``report_date``."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     marts.build_marts(source, warehouse, Period.month_before(report_date))
     marts.fill_report(source, warehouse, report_date)
     return warehouse.read(REPORT)
@@ -61,7 +60,7 @@ def trial_balance(spark: SparkSession, data_dir: str, report_date: date = REPORT
 
 def quarter_trial_balances(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The trial balances of several months in a row, from one opening snapshot."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     marts.build_marts(source, warehouse, period)
     marts.fill_reports(source, warehouse, period)
     return warehouse.read(REPORT)

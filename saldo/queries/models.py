@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.models import quiet_accounts, segments, turnover_forecast, unusual_postings
 from saldo.periods import Period
 from saldo.plans.journal import Journal
-from saldo.queries.common import QUARTER
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import QUARTER, open_tables
 from saldo.tables import ACCOUNTS, POSTINGS
 
 _MARCH = Period.month_of(QUARTER.last)
@@ -20,21 +19,21 @@ def forecast_ledger_turnover(
     spark: SparkSession, data_dir: str, training: Period = _TRAINING, horizon: Period = _MARCH
 ) -> DataFrame:
     """Each ledger account's daily debit turnover in ``horizon``, beside a forecast learned from ``training``."""
-    return turnover_forecast.forecast_debits(Journal(TableFolder(spark, data_dir)), training, horizon)
+    return turnover_forecast.forecast_debits(Journal(open_tables(spark, data_dir)), training, horizon)
 
 
 def predict_quiet_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each account open at the end of February is to have no posting in March, and whether it had none."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     scores = quiet_accounts.predict_quiet(source.read(POSTINGS), source.read(ACCOUNTS), _FEBRUARY)
     return scores.withColumnRenamed("legs", "february_legs")
 
 
 def segment_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's posting behaviour and which of six learned segments it belongs to."""
-    return segments.segment_accounts(TableFolder(spark, data_dir).read(POSTINGS))
+    return segments.segment_accounts(open_tables(spark, data_dir).read(POSTINGS))
 
 
 def score_unusual_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every posting scored by how far it departs from its accounts' amounts, counterparties and weekdays."""
-    return unusual_postings.score_postings(Journal(TableFolder(spark, data_dir)))
+    return unusual_postings.score_postings(Journal(open_tables(spark, data_dir)))

@@ -7,21 +7,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.plans import network
-from saldo.queries.common import MONTH
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import MONTH, open_tables
 from saldo.tables import POSTINGS
 
 
 def account_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of accounts that postings link directly or through others, which exposes closed circles."""
-    return network.account_clusters(TableFolder(spark, data_dir).read(POSTINGS))
+    return network.account_clusters(open_tables(spark, data_dir).read(POSTINGS))
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each account is in the flow of postings."""
-    return network.flow_rank(TableFolder(spark, data_dir).read(POSTINGS))
+    return network.flow_rank(open_tables(spark, data_dir).read(POSTINGS))
 
 
 def trace_funds(spark: SparkSession, data_dir: str, start: date = MONTH.first, origin: int | None = None) -> DataFrame:
     """The earliest day on which money from ``origin``, or from the busiest collector, can reach each account."""
-    return network.trace_funds(TableFolder(spark, data_dir).read(POSTINGS), start, origin)
+    return network.trace_funds(open_tables(spark, data_dir).read(POSTINGS), start, origin)

@@ -12,8 +12,7 @@ from saldo.periods import Period
 from saldo.plans import registers
 from saldo.plans.balances import VERSION_COLUMNS
 from saldo.plans.rates import rate_calendar
-from saldo.queries.common import MONTH, QUARTER
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import MONTH, QUARTER, open_tables
 from saldo.tables import ACCOUNTS, CHART, CURRENCIES, RATES, SNAPSHOTS, VERSIONED_TABLES
 
 _RATED_DAYS = Period(QUARTER.eve, QUARTER.last)
@@ -21,55 +20,55 @@ _RATED_DAYS = Period(QUARTER.eve, QUARTER.last)
 
 def preview_accounts(spark: SparkSession, data_dir: str, rows: int = 30) -> DataFrame:
     """The first account versions in key order, to look at after a load."""
-    return first_rows(TableFolder(spark, data_dir).read(ACCOUNTS), ACCOUNTS.key, rows, "row_no")
+    return first_rows(open_tables(spark, data_dir).read(ACCOUNTS), ACCOUNTS.key, rows, "row_no")
 
 
 def accounts_on_date(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:
     """The register of accounts as of ``day``, with their currency letters and class."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return registers.account_register(source.read(ACCOUNTS), source.read(CURRENCIES), day)
 
 
 def account_reference_check(spark: SparkSession, data_dir: str, day: date = MONTH.last) -> DataFrame:
     """The accounts that a report would omit or misclassify because they disagree with chart or currencies."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return registers.account_issues(source.read(ACCOUNTS), source.read(CHART), source.read(CURRENCIES), day)
 
 
 def account_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change of an account's number, type or currency."""
-    return history.attribute_changes(TableFolder(spark, data_dir).read(ACCOUNTS), ACCOUNTS.validity, VERSION_COLUMNS)
+    return history.attribute_changes(open_tables(spark, data_dir).read(ACCOUNTS), ACCOUNTS.validity, VERSION_COLUMNS)
 
 
 def compact_account_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The account history as the fewest non-overlapping versions that say the same about every day."""
-    return history.compact(TableFolder(spark, data_dir).read(ACCOUNTS), ACCOUNTS.validity)
+    return history.compact(open_tables(spark, data_dir).read(ACCOUNTS), ACCOUNTS.validity)
 
 
 def validity_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions and rates that are valid on the same day, where only the later one counts."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return registers.validity_overlaps({table: source.read(table) for table in VERSIONED_TABLES})
 
 
 def validity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes between versions and between rates, where legs drop, balances restart and rates default."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return registers.validity_gaps({table: source.read(table) for table in VERSIONED_TABLES})
 
 
 def daily_rate_calendar(spark: SparkSession, data_dir: str, period: Period = _RATED_DAYS) -> DataFrame:
     """The rate that the marts apply to each currency on each day, and whether it is the default."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return rate_calendar(source.read(RATES), source.read(CURRENCIES), source.read(ACCOUNTS), period)
 
 
 def snapshot_daily_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every balance snapshot compared with that of the day before."""
-    return registers.snapshot_changes(TableFolder(spark, data_dir).read(SNAPSHOTS))
+    return registers.snapshot_changes(open_tables(spark, data_dir).read(SNAPSHOTS))
 
 
 def snapshot_mismatches(spark: SparkSession, data_dir: str, day: date = MONTH.eve) -> DataFrame:
     """The accounts whose opening snapshot is missing, unusable or in the wrong currency."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return registers.snapshot_issues(source.read(SNAPSHOTS), source.read(ACCOUNTS), day)

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs import reports
 from saldo.plans import report_checks, report_edits
-from saldo.queries.common import new_warehouse
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import new_warehouse, open_tables
 from saldo.sources.report_csv import read_records
 from saldo.tables import ADJUSTMENTS, REPORT_ARCHIVE, REPORT_COPY, TRACKED_REPORT_COPY
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered CSV records that an export of the filed reports writes."""
-    archive, warehouse = TableFolder(spark, data_dir).read(REPORT_ARCHIVE), new_warehouse(spark)
+    archive, warehouse = open_tables(spark, data_dir).read(REPORT_ARCHIVE), new_warehouse(spark)
     return read_records(spark, reports.export_report(archive, warehouse, warehouse.export_folder).path)
 
 
@@ -27,21 +26,21 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report copy after exporting the filed reports, editing four figures and importing the result."""
-    archive, warehouse = TableFolder(spark, data_dir).read(REPORT_ARCHIVE), new_warehouse(spark)
+    archive, warehouse = open_tables(spark, data_dir).read(REPORT_ARCHIVE), new_warehouse(spark)
     reports.round_trip(archive, warehouse, warehouse.export_folder)
     return warehouse.read(REPORT_COPY)
 
 
 def apply_report_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report copy after scaling the requested cells of the filed reports."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     reports.adjust_report(source.read(REPORT_ARCHIVE), source.read(ADJUSTMENTS), warehouse)
     return warehouse.read(REPORT_COPY)
 
 
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing rouble balances that the requested adjustments change."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     archive = source.read(REPORT_ARCHIVE)
     return report_edits.closing_differences(archive, report_edits.adjust(archive, source.read(ADJUSTMENTS)))
 
@@ -53,4 +52,4 @@ def imported_report_total_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filed months that skip a period or do not open with the previous closing balance."""
-    return report_checks.continuity_breaks(TableFolder(spark, data_dir).read(REPORT_ARCHIVE))
+    return report_checks.continuity_breaks(open_tables(spark, data_dir).read(REPORT_ARCHIVE))

@@ -10,14 +10,13 @@ from saldo.jobs import marts, restatement
 from saldo.jobs.restatement import WithLatePostings
 from saldo.periods import Period
 from saldo.plans.postings import daily_totals
-from saldo.queries.common import MONTH, new_warehouse, warehouse_with
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import MONTH, new_warehouse, open_tables, warehouse_with
 from saldo.tables import LATE_POSTINGS, POSTINGS, TRACKED_POSTINGS, TURNOVER
 
 
 def append_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily row counts and sums of the posting table after appending each queued entry once."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     warehouse = warehouse_with(source, POSTINGS)
     restatement.append_late_postings(source.read(LATE_POSTINGS), warehouse)
     return daily_totals(
@@ -30,7 +29,7 @@ def append_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restate_turnover(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The turnover mart after recomputing only the days that late postings touch, which are marked."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     queue = source.read(LATE_POSTINGS)
     marts.fill_turnover(source, warehouse, period)
     days = restatement.restate_turnover(WithLatePostings(source, queue), warehouse, queue, period)
@@ -39,7 +38,7 @@ def restate_turnover(spark: SparkSession, data_dir: str, period: Period = MONTH)
 
 def restate_balances(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The daily balances that late postings change, with their new and old values."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     queue = source.read(LATE_POSTINGS)
     marts.build_marts(source, warehouse, period)
     return restatement.restate_balances(WithLatePostings(source, queue), warehouse, queue, period)
@@ -47,7 +46,7 @@ def restate_balances(spark: SparkSession, data_dir: str, period: Period = MONTH)
 
 def restate_trial_balance(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """The effect of late postings on each ledger account of a closed month."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     queue = source.read(LATE_POSTINGS)
     marts.build_marts(source, warehouse, month)
     marts.fill_reports(source, warehouse, month)

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from saldo.jobs import marts, recovery
 from saldo.periods import Period
 from saldo.plans import runs
-from saldo.queries.common import QUARTER, REPORT_DATE, warehouse_with
-from saldo.sources.folder import TableFolder
+from saldo.queries.common import QUARTER, REPORT_DATE, open_tables, warehouse_with
 from saldo.tables import RUNS
 
 CLOCK = datetime(2018, 5, 1, tzinfo=UTC)
@@ -19,7 +18,7 @@ CLOCK = datetime(2018, 5, 1, tzinfo=UTC)
 
 def run_audit(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """The rows that a month's four calculations add to the audit table, in the order in which they ran."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     warehouse = warehouse_with(source, RUNS)
     marts.build_marts(source, warehouse, Period.month_before(report_date))
     marts.fill_report(source, warehouse, report_date)
@@ -31,30 +30,30 @@ def run_audit(spark: SparkSession, data_dir: str, report_date: date = REPORT_DAT
 
 def latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest audit row, which shows whether the last job succeeded."""
-    return runs.latest_run(TableFolder(spark, data_dir).read(RUNS))
+    return runs.latest_run(open_tables(spark, data_dir).read(RUNS))
 
 
 def latest_open_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each process's newest run that was started and never closed."""
-    return runs.latest_open_runs(TableFolder(spark, data_dir).read(RUNS))
+    return runs.latest_open_runs(open_tables(spark, data_dir).read(RUNS))
 
 
 def run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All runs of the turnover and balance jobs, numbered from the newest."""
-    return runs.history(TableFolder(spark, data_dir).read(RUNS), [marts.TURNOVER_PROCESS, marts.BALANCE_PROCESS])
+    return runs.history(open_tables(spark, data_dir).read(RUNS), [marts.TURNOVER_PROCESS, marts.BALANCE_PROCESS])
 
 
 def run_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily run counts, outcomes, volumes and durations for each process."""
-    return runs.daily_statistics(TableFolder(spark, data_dir).read(RUNS))
+    return runs.daily_statistics(open_tables(spark, data_dir).read(RUNS))
 
 
 def close_abandoned_runs(spark: SparkSession, data_dir: str, clock: datetime = CLOCK) -> DataFrame:
     """The audit table after failing the runs that have been open for over a day at ``clock``."""
-    return recovery.close_abandoned_runs(warehouse_with(TableFolder(spark, data_dir), RUNS), clock)
+    return recovery.close_abandoned_runs(warehouse_with(open_tables(spark, data_dir), RUNS), clock)
 
 
 def resume_turnover_days(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The days that a restarted turnover backfill finds unfinished, and the rows that it writes for each."""
-    source = TableFolder(spark, data_dir)
+    source = open_tables(spark, data_dir)
     return recovery.resume_turnover(source, warehouse_with(source, RUNS), period)

@@ -32,18 +32,18 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> Database:
+    def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> Database:
         """The database that the session's ``spark.saldo.jdbc.*`` settings name.
 
-        Without them, a session that runs in one process gets a new embedded Derby database. Executors
-        of a cluster could not reach one, so there the settings are required.
+        With ``or_embedded``, a session without them that runs in one process gets a new Derby database,
+        which lasts until the application ends. The executors of a cluster could not reach one.
         """
-        settings = spark.conf.getAll
-        options = {key.removeprefix(SETTINGS_PREFIX): settings[key] for key in settings if key.startswith(SETTINGS_PREFIX)}
+        settings = spark.conf.getAll.items()
+        options = {key.removeprefix(SETTINGS_PREFIX): text for key, text in settings if key.startswith(SETTINGS_PREFIX)}
         connections = int(options.pop("connections", cls.connections))
         if "url" in options:
             return cls(spark, options.pop("url"), options, connections)
-        if not runs_in_one_process(spark):
+        if not (or_embedded and runs_in_one_process(spark)):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         home = scratch_folder(spark, "derby").path.removeprefix("file:")
         return cls(spark, f"jdbc:derby:{home}/ledger;create=true", options, connections)

@@ -16,6 +16,8 @@ from saldo.tables import Table
 class TableSource(Protocol):
     """Where a job finds its input: a warehouse, or a folder of Parquet tables."""
 
+    spark: SparkSession
+
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The rows of a table, or only those of ``days`` for a table that is stored by date."""
 

@@ -13,6 +13,7 @@ from tests.builders import OPEN, jan
 
 HOT_ACCOUNT = 7
 ACCOUNT_IDS = [-(2**63), -5, 0, 2**63 - 1, *range(1, 37)]
+UNUSED_ACCOUNT_IDS = [50, 51]
 LEDGERS = [30102, 30111, 40702, 47422, 123]
 CURRENCY_IDS = [34, 35, 36, 37]
 TEXTS = ["А", "П", "A", "а", " А", "Б ", 'say "x"', "a;b", "a,b", "back\\slash", "NULL", "#", "😀"]
@@ -68,7 +69,8 @@ class _Generator:
         number = self.mostly(f"{self.pick(*LEDGERS):05d}000", "301", "3010x000", " 3010200", "99999000", "３０１０２")
         char_type = self.mostly(self.pick("А", "П"), *TEXTS)
         currency = self.pick(34, 34, *CURRENCY_IDS), self.pick("643", "810", "840", "0")
-        return *self.interval(), self.account_id(), number, char_type, *currency
+        account_id = self.mostly(self.account_id(), *UNUSED_ACCOUNT_IDS, share=0.93)
+        return *self.interval(), account_id, number, char_type, *currency
 
     def currency(self):
         return self.pick(*CURRENCY_IDS), *self.interval(None), self.pick("643", "810", "840", None), self.pick("RUB", None)
