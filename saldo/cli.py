@@ -8,7 +8,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from saldo import tables
 from saldo.functions.csv_text import ENCODINGS
@@ -270,7 +270,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     function, shown_rows, save_to = (arguments.pop(name) for name in ("function", "show", "save"))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("saldo").setLevel(logging.INFO)
-    spark = build_session()
+    spark = SparkSession.getActiveSession() or build_session()
     target = Warehouse(spark, arguments.pop("warehouse")) if "warehouse" in arguments else spark
     result = function(target, **arguments)
     if isinstance(result, DataFrame) and save_to:

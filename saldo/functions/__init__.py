@@ -1 +1,5 @@
-"""Column expressions: money, dates, account attributes and text parsing."""
+"""Expressions for money, dates, account attributes and text parsing.
+
+``parsing`` and ``csv_text`` build SQL text rather than ``Column`` objects. They are applied to every
+column of every table, and text reaches the JVM in one call where a column tree takes hundreds.
+"""

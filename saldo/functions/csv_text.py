@@ -1,15 +1,13 @@
 """Decoding and splitting of CSV lines whose encoding and delimiter differ from row to row.
 
 Spark's CSV reader takes one dialect per scan. These expressions let a single scan read the files of
-all branches, whatever each of them chose.
+all branches, whatever each of them chose. Arguments and results are Spark SQL expressions, in which
+a ``line`` is binary.
 """
 
 from __future__ import annotations
 
-import codecs
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from saldo.functions.parsing import literal
 
 # Delimiters in order of preference, and the one assumed for a header that holds none of them.
 DELIMITERS = {"semicolon": ";", "comma": ",", "tab": "\t"}
@@ -18,74 +16,74 @@ FALLBACK_DELIMITER = "comma"
 # Encodings in order of preference. cp1251 lacks one byte and KOI8-R accepts any, so cp1252 is never
 # detected and has to be asked for.
 ENCODINGS = UTF8, CP1251, KOI8R, CP1252 = ("utf-8", "cp1251", "koi8-r", "cp1252")
-_NOT_IN_CP1251 = b"\x98"
+_NOT_IN_CP1251 = "X'98'"
 
-_UPPER_HALF = bytes(range(128, 256))
+_BYTE_ORDER_MARK = "X'EFBBBF'"
+_CARRIAGE_RETURN = "X'0D'"
+_QUOTE = literal('"')
+_TWO_QUOTES = literal('""')
 
 
-def is_utf8(line: Column) -> Column:
-    return F.is_valid_utf8(line.cast("string"))
+def detect_encoding(line: str) -> str:
+    """An aggregate: the first of ``ENCODINGS`` that accepts every line."""
+    return f"""CASE WHEN bool_and(is_valid_utf8(string({line}))) THEN '{UTF8}'
+                    WHEN NOT bool_or(contains({line}, {_NOT_IN_CP1251})) THEN '{CP1251}'
+                    ELSE '{KOI8R}' END"""
 
 
-def is_cp1251(line: Column) -> Column:
-    return ~F.contains(line, F.lit(_NOT_IN_CP1251))
+def is_blank(line: str) -> str:
+    return f"({line} IN (X'', {_CARRIAGE_RETURN}))"
 
 
-def is_blank(line: Column) -> Column:
-    return line.isin(F.lit(b""), F.lit(b"\r"))
+def without_byte_order_mark(line: str) -> str:
+    return f"if(startswith({line}, {_BYTE_ORDER_MARK}), substring({line}, length({_BYTE_ORDER_MARK}) + 1), {line})"
 
 
-def without_byte_order_mark(line: Column) -> Column:
-    marked = F.startswith(line, F.lit(codecs.BOM_UTF8))
-    return F.when(marked, F.substring(line, len(codecs.BOM_UTF8) + 1, F.length(line))).otherwise(line)
+def without_carriage_return(line: str) -> str:
+    return f"if(endswith({line}, {_CARRIAGE_RETURN}), substring({line}, 1, length({line}) - 1), {line})"
 
 
-def without_carriage_return(line: Column) -> Column:
-    return F.when(F.endswith(line, F.lit(b"\r")), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+def _upper_half(code_page: str) -> str:
+    return literal(bytes(range(128, 256)).decode(code_page, "replace"))
 
 
-def decode(line: Column, encoding: Column) -> Column:
+def decode(line: str, encoding: str) -> str:
     """The text of a line. Spark has no Cyrillic code pages, so these are mapped from Latin-1."""
-    latin1 = F.decode(line, "ISO-8859-1")
-
-    def mapped(code_page: str) -> Column:
-        return F.translate(latin1, _UPPER_HALF.decode("latin-1"), _UPPER_HALF.decode(code_page, "replace"))
-
-    is_ascii = F.octet_length(latin1) == F.length(line)
-    return (
-        F.when((encoding == UTF8) | is_ascii, line.cast("string"))
-        .when(encoding == CP1251, mapped(CP1251))
-        .when(encoding == KOI8R, mapped(KOI8R))
-        .otherwise(mapped(CP1252))
-    )
+    latin1 = f"decode({line}, 'ISO-8859-1')"
+    is_ascii = f"octet_length({latin1}) = length({line})"
+    letters = " ".join(f"WHEN '{name}' THEN {_upper_half(name)}" for name in ENCODINGS if name != UTF8)
+    mapped = f"translate({latin1}, {_upper_half('latin-1')}, CASE {encoding} {letters} END)"
+    return f"if({encoding} = '{UTF8}' OR {is_ascii}, string({line}), {mapped})"
 
 
-def detect_delimiter(header: Column) -> Column:
+def detect_delimiter(header: str) -> str:
     """The name of the first of ``DELIMITERS`` that a header holds outside double quotes."""
-    unquoted = F.regexp_replace(header, '"[^"]*"', "")
-    found = (F.when(unquoted.contains(mark), name) for name, mark in DELIMITERS.items())
-    return F.coalesce(*found, F.lit(FALLBACK_DELIMITER))
+    unquoted = f"""regexp_replace({header}, '"[^"]*"', '')"""
+    found = " ".join(f"WHEN contains({unquoted}, {literal(mark)}) THEN '{name}'" for name, mark in DELIMITERS.items())
+    return f"CASE {found} ELSE '{FALLBACK_DELIMITER}' END"
 
 
-def split_fields(text: Column, delimiter: Column) -> Column:
-    """The fields of a line, still quoted. Only lines that hold a quote pay for the pattern match."""
-    has_quote = text.contains('"')
+def delimiter_mark(delimiter: str) -> str:
+    """The character that the name of a delimiter stands for."""
+    marks = " ".join(f"WHEN '{name}' THEN {literal(mark)}" for name, mark in DELIMITERS.items())
+    return f"CASE {delimiter} {marks} END"
 
-    def split_on(mark: str) -> Column:
-        field = F.lit(f'("(?:[^"]++|"")*+"|[^{mark}]*+){mark}')
-        quoted_fields = F.regexp_extract_all(F.concat(text, F.lit(mark)), field, 1)
-        return F.when(has_quote, quoted_fields).otherwise(F.split(text, mark))
 
-    return F.coalesce(*(F.when(delimiter == name, split_on(mark)) for name, mark in DELIMITERS.items()))
+def split_fields(text: str, mark: str) -> str:
+    """The fields of a line, still quoted. Only lines that hold a quote pay for the pattern match."""
+    field = f"""concat('("(?:[^"]++|"")*+"|[^', {mark}, ']*+)', {mark})"""
+    return f"if(contains({text}, {_QUOTE}), regexp_extract_all({text} || {mark}, {field}), split({text}, {mark}))"
 
 
-def unquote(field: Column) -> Column:
+def unquote(field: str) -> str:
     """The content of a field, or null if it is empty."""
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.like('"%"'), inner).otherwise(field)
+    inner = f"replace(substring({field}, 2, length({field}) - 2), {_TWO_QUOTES}, {_QUOTE})"
+    return f"""CASE WHEN {field} IN ('', {_TWO_QUOTES}) THEN NULL
+                    WHEN startswith({field}, {_QUOTE}) AND {field} LIKE '"%"' THEN {inner}
+                    ELSE {field} END"""
 
 
-def quote(text: Column, mark: str) -> Column:
+def quote(text: str, mark: str) -> str:
     """Text as a field. It is quoted only if it holds the delimiter, a quote or a line break."""
-    wrapped = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike(f'[{mark}"\r\n]'), wrapped).otherwise(F.coalesce(text, F.lit("")))
+    wrapped = f"concat({_QUOTE}, replace({text}, {_QUOTE}, {_TWO_QUOTES}), {_QUOTE})"
+    return rf"""if(contains({text}, {mark}) OR {text} RLIKE r'["\r\n]', {wrapped}, coalesce({text}, ''))"""

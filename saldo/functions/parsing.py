@@ -1,12 +1,13 @@
-"""Text to typed values. Unreadable text gives null and never an error."""
+"""Text to typed values. Unreadable text gives null and never an error.
+
+Arguments and results are Spark SQL expressions, such as a column name.
+"""
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
 from saldo.tables import BIGINT, DATE, INT, Field
@@ -22,68 +23,82 @@ DEFAULT_DATE = date(2018, 1, 1)
 DEFAULT_CODE = "0"
 CODE_LENGTH = 3
 
-_DATE_PARTS = {"D": "[0-9]{1,2}", "M": "[0-9]{1,2}", "Y": "(?!0000)[0-9]{4}"}
-_INTEGER = r"\A *-?[0-9]+ *\z"
-_DECIMAL = r"\A *-?[0-9]+(?:[.,][0-9]+)? *\z"
-_CODE = rf"\A *(?>0*(?=[0-9]))([0-9]{{1,{CODE_LENGTH}}})[0-9]*(?:[.,][0-9]+)? *\z"
+_INTEGER = r"r'\A *-?\d+ *\z'"
+_DECIMAL = r"r'\A *-?\d+(?:[.,]\d+)? *\z'"
+_CODE = rf"r'\A *(?>0*(?=\d))(\d{{1,{CODE_LENGTH}}})\d*(?:[.,]\d+)? *\z'"
+_ANY_DATE = r"r'\A(?:\d\d?([./-])\d\d?\1(?!0000)\d{4}|(?!0000)\d{4}-\d\d?-\d\d?)\z'"
+_DAY_FIRST_DATE = r"r'\A(\d\d?)\D(\d\d?)\D(\d{4})'"
+
+
+def literal(value: str | date | None) -> str:
+    """A constant from the code, such as a column or format name, as SQL."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, date):
+        return f"DATE'{value.isoformat()}'"
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def array_of(values: Iterable[str]) -> str:
+    return f"array({', '.join(map(literal, values))})"
 
 
-def empty_to_null(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
+def empty_to_null(text: str) -> str:
+    return f"nullif({text}, '')"
 
 
-def parse_integer(text: Column, data_type: DataType = BIGINT) -> Column:
+def parse_integer(text: str, data_type: DataType = BIGINT) -> str:
     """ASCII digits with an optional minus and surrounding spaces, within the range of the type."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
+    return f"if({text} RLIKE {_INTEGER}, try_cast({text} AS {data_type.simpleString()}), NULL)"
 
 
-def parse_decimal(text: Column, data_type: DataType) -> Column:
+def parse_decimal(text: str, data_type: DataType) -> str:
     """A number with a decimal comma or point, rounded half away from zero to the scale of the type."""
-    return F.when(text.rlike(_DECIMAL), F.replace(text, F.lit(","), F.lit(".")).try_cast(data_type))
+    return f"if({text} RLIKE {_DECIMAL}, try_cast(replace({text}, ',', '.') AS {data_type.simpleString()}), NULL)"
 
 
-def parse_code(text: Column) -> Column:
+def parse_code(text: str) -> str:
     """A numeric currency code without fraction or leading zeros: ``036`` and ``36.0`` both give ``36``."""
-    return empty_to_null(F.regexp_extract(F.coalesce(text, F.lit(DEFAULT_CODE)), _CODE, 1))
+    return empty_to_null(f"regexp_extract(coalesce({text}, {literal(DEFAULT_CODE)}), {_CODE}, 1)")
 
 
-def _parse_date_as(text: Column, date_format: str) -> Column:
-    separator = date_format[1]
-    order = date_format.split(separator)
-    shape = r"\A" + re.escape(separator).join(f"({_DATE_PARTS[part]})" for part in order) + r"\z"
-    reordered = "-".join(f"${order.index(part) + 1}" for part in "YMD")
-    iso_text = text if date_format == ISO_FORMAT else F.regexp_replace(text, shape, reordered)
-    return F.when(text.rlike(shape), iso_text.try_cast(DATE))
+def _shape(text: str) -> str:
+    """The one of ``DATE_FORMATS`` that a text is written in, whether or not the date exists."""
+    return f"""CASE WHEN {text} IS NULL OR {text} NOT RLIKE {_ANY_DATE} THEN NULL
+                    WHEN contains({text}, '.') THEN 'D.M.Y'
+                    WHEN contains({text}, '/') THEN 'D/M/Y'
+                    WHEN instr({text}, '-') = 5 THEN 'Y-M-D'
+                    ELSE 'D-M-Y' END"""
 
 
-def parse_date(text: Column, date_format: Column | str | None, default: date | None = None) -> Column:
-    """A real calendar date in one of ``DATE_FORMATS``, or else ``default``.
+def _shaped_date(text: str) -> str:
+    return f"try_cast(regexp_replace({text}, {_DAY_FIRST_DATE}, '$3-$2-$1') AS date)"
 
-    The format is either fixed or a column of format names. No text fits a null format.
-    """
-    if isinstance(date_format, Column):
-        candidates = [F.when(date_format == name, _parse_date_as(text, name)) for name in DATE_FORMATS]
-    else:
-        candidates = [_parse_date_as(text, date_format)] if date_format else []
-    return F.coalesce(*candidates, F.lit(default).cast(DATE))
+
+def parse_date(text: str, date_format: str, default: date | None = None) -> str:
+    """A real calendar date in the format that the expression ``date_format`` names, or else ``default``."""
+    return f"coalesce(if({_shape(text)} = {date_format}, {_shaped_date(text)}, NULL), {literal(default)})"
+
+
+def parse_iso_date(text: str) -> str:
+    return parse_date(text, literal(ISO_FORMAT))
 
 
-def parse_any_date(text: Column) -> Column:
+def parse_any_date(text: str) -> str:
     """A date in whichever of ``DATE_FORMATS`` it fits. No text fits two."""
-    return F.coalesce(*(_parse_date_as(text, name) for name in DATE_FORMATS))
+    return f"if({text} RLIKE {_ANY_DATE}, {_shaped_date(text)}, NULL)"
 
 
-def date_format_rank(text: Column) -> Column:
-    """The position in ``DATE_FORMATS`` of the format that a text fits, or null.
+def date_format_rank(text: str) -> str:
+    """The position in ``DATE_FORMATS``, from 1, of the format that a text fits, or null.
 
     A column is read in the format with the least rank among its values, even if most fit another.
     """
-    fits = (_parse_date_as(text, name).isNotNull() for name in DATE_FORMATS)
-    return F.coalesce(*(F.when(fit, rank) for rank, fit in enumerate(fits)))
+    return f"if({_shaped_date(text)} IS NULL, NULL, array_position({array_of(DATE_FORMATS)}, {_shape(text)}))"
 
 
-def date_format_name(rank: Column) -> Column:
-    return F.get(F.lit(list(DATE_FORMATS)), rank)
+def date_format_name(rank: str) -> str:
+    return f"get({array_of(DATE_FORMATS)}, int({rank}) - 1)"
 
 
 def is_numeric(field: Field) -> bool:
@@ -95,7 +110,7 @@ def needs_value(field: Field) -> bool:
     return field.required and field.type != DATE and not field.is_code
 
 
-def parse_value(text: Column, field: Field) -> Column:
+def parse_value(text: str, field: Field) -> str:
     """The value that a load stores for the text of any field but a date."""
     if field.is_code:
         return parse_code(text)
@@ -103,4 +118,4 @@ def parse_value(text: Column, field: Field) -> Column:
         return parse_integer(text, field.type)
     if isinstance(field.type, DecimalType):
         return parse_decimal(text, field.type)
-    return F.substring(text, 1, field.cut_to) if field.cut_to else text
+    return f"left({text}, {field.cut_to})" if field.cut_to else text

@@ -20,7 +20,7 @@ from saldo.operators.schema import local_rows
 from saldo.plans import account_feed, extracts
 from saldo.session import run_together
 from saldo.sources.audit import Run
-from saldo.sources.deliveries import FileSet, read_lines
+from saldo.sources.deliveries import FileSet, named, read_lines
 from saldo.sources.scratch import Staged, stage
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import ACCOUNTS, DETAIL_TABLES, KEYED_DETAIL_TABLES, REFUSED_FILES, REJECTED_FEED_ROWS, Table
@@ -51,8 +51,7 @@ def _accepted_files(
     warehouse: Warehouse, run: Run, location: str, tables: Sequence[Table], encoding: str | None
 ) -> FileSet:
     declared = extracts.by_file_name(tables)
-    lines = read_lines(warehouse.spark, location).where(F.col("file_name").isin(*declared))
-    files = FileSet.of(lines, encoding=encoding)
+    files = FileSet.of(named(read_lines(warehouse.spark, location), *declared), encoding=encoding)
     verdicts = record_verdicts(warehouse, run, extracts.check_files(files, declared), refusal_reason())
     return files.with_files(verdicts).where("accepted")
 

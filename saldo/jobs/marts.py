@@ -51,13 +51,18 @@ def fill_turnover(source: TableSource, warehouse: Warehouse, period: Period) ->
     return run.rows_processed
 
 
-def fill_balances(source: TableSource, warehouse: Warehouse, period: Period) -> int:
-    """Replace the days of ``period`` in the balance mart, from stored turnover and the balances of its eve."""
+def fill_balances(source: TableSource, warehouse: Warehouse, period: Period, month_ends_only: bool = False) -> int:
+    """Replace the days of ``period`` in the balance mart, from stored turnover and the balances of its eve.
+
+    ``month_ends_only`` writes just the days that reports read, which is a thirtieth of the rows.
+    """
     with warehouse.audit.run(BALANCE_PROCESS, f"balances of {period}") as run:
         warehouse.create(BALANCES)
         opening, turnover = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, period.days)
-        rows = daily_balances(balance_spans(opening, turnover, source.read(ACCOUNTS), period))
-        run.rows_processed = warehouse.replace_days(BALANCES, rows, period.days)
+        spans = balance_spans(opening, turnover, source.read(ACCOUNTS), period)
+        days = [day for day in period.month_ends if day <= period.last] if month_ends_only else period.days
+        rows = balances_on(spans, days) if month_ends_only else daily_balances(spans)
+        run.rows_processed = warehouse.replace_days(BALANCES, rows, days)
     return run.rows_processed
 
 
@@ -75,7 +80,13 @@ def fill_report(source: TableSource, warehouse: Warehouse, report_date: date) ->
     return fill_reports(source, warehouse, Period.month_before(report_date))
 
 
-def build_marts(source: TableSource, warehouse: Warehouse, period: Period, snapshot_day: date | None = None) -> None:
+def build_marts(
+    source: TableSource,
+    warehouse: Warehouse,
+    period: Period,
+    snapshot_day: date | None = None,
+    month_ends_only: bool = False,
+) -> None:
     """Seed the balances, then fill both marts for ``period``.
 
     The snapshot is that of the period's eve unless ``snapshot_day`` names an earlier one. The days in
@@ -87,7 +98,7 @@ def build_marts(source: TableSource, warehouse: Warehouse, period: Period, snaps
     filled = Period(snapshot_day + ONE_DAY, period.last)
     seed_balances(source, warehouse, snapshot_day)
     fill_turnover(source, warehouse, filled)
-    fill_balances(source, warehouse, filled)
+    fill_balances(source, warehouse, filled, month_ends_only)
 
 
 def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:

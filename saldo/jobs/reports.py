@@ -12,7 +12,7 @@ from saldo.functions.parsing import ISO_FORMAT
 from saldo.jobs.loading import record_verdicts, refusal_reason
 from saldo.plans import extracts
 from saldo.plans.report_edits import SAMPLE_EDITS, Edit, adjust, closing_differences, edits_as_adjustments
-from saldo.sources.deliveries import FileSet, read_lines
+from saldo.sources.deliveries import FileSet, named, read_lines
 from saldo.sources.report_csv import DELIMITER, EXPORT_NAME, Export, read_report, write_report
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import REPORT, REPORT_COPY, TRACKED_REPORT_COPY
@@ -43,14 +43,14 @@ def import_report(location: str, warehouse: Warehouse, file_name: str = REPORT_F
     fault is refused whole and named in ``logs.refused_files``. Totals are not recomputed.
     """
     with warehouse.audit.run("report_import", f"import of {file_name}") as run:
-        lines = read_lines(warehouse.spark, location).where(F.col("file_name") == file_name)
+        lines = named(read_lines(warehouse.spark, location), file_name)
         files, is_utf8 = FileSet.of(lines, delimiter=DELIMITER), F.col("encoding") == UTF8
         verdicts = extracts.check_files(files, {file_name: REPORT_COPY}).drop("date_formats")
         verdicts = verdicts.withColumn("accepted", F.col("accepted") & is_utf8)
         reason = F.when(is_utf8, refusal_reason()).otherwise("invalid_utf8")
         accepted = files.with_files(record_verdicts(warehouse, run, verdicts, reason)).where("accepted")
-        rows = extracts.typed_records(accepted, REPORT_COPY, date_format=ISO_FORMAT, default_date=None)
-        run.rows_processed = warehouse.replace(TRACKED_REPORT_COPY, rows)
+        rows = extracts.typed_records(accepted, REPORT_COPY.fields, date_format=ISO_FORMAT, default_date=None)
+        run.rows_processed = warehouse.replace(TRACKED_REPORT_COPY, rows.drop("file_name"))
     return run.rows_processed
 
 

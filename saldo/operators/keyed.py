@@ -14,10 +14,10 @@ def keep_last(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggre
     Keyword arguments add aggregates over all rows of the key. This is an aggregation rather than a
     window, so each task sends on one row per key however often the key repeats.
     """
-    others = [name for name in rows.columns if name not in key]
-    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
+    others = ", ".join(name for name in rows.columns if name not in key)
+    last = F.expr(f"max_by(struct({others}), struct({', '.join(order)})) AS _last")
     grouped = rows.groupBy(*key).agg(last, *(value.alias(name) for name, value in aggregates.items()))
-    return grouped.select(*(name if name in key else f"_last.{name}" for name in rows.columns), *aggregates)
+    return grouped.selectExpr(*(name if name in key else f"_last.{name}" for name in rows.columns), *aggregates)
 
 
 def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], replaced: DataFrame | None = None) -> DataFrame:

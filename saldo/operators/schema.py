@@ -6,8 +6,7 @@ import functools
 from collections.abc import Iterable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -19,24 +18,22 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
     An absent column becomes null. An unknown column, or an absent one that is required, is an error.
     """
-    given = {column.name.lower(): column for column in rows.schema}
-    unknown = sorted(set(given) - set(table.columns))
+    given = {name.lower() for name in rows.columns}
+    unknown = sorted(given - set(table.columns))
     absent = [field.name for field in table.fields if field.required and field.name not in given]
     if unknown or absent:
         raise ValueError(f"rows do not fit {table.name}: unknown columns {unknown}, absent columns {absent}")
+    if [(column.name, column.dataType) for column in rows.schema] == [(each.name, each.type) for each in table.fields]:
+        return rows
+    return rows.selectExpr([_typed(field.name if field.name in given else "NULL", field) for field in table.fields])
 
-    def value(field: Field) -> Column | str:
-        column = given.get(field.name)
-        if column and (column.name, column.dataType) == (field.name, field.type):
-            return field.name
-        return (F.col(column.name) if column else F.lit(None)).cast(field.type).alias(field.name)
 
-    return rows.select([value(field) for field in table.fields])
+def _typed(value: str, field: Field) -> str:
+    return f"CAST({value} AS {field.type.simpleString()}) AS {field.name}"
 
 
 def empty_table(spark: SparkSession, table: Table) -> DataFrame:
-    nulls = [f"CAST(NULL AS {field.type.simpleString()}) AS {field.name}" for field in table.fields]
-    return spark.range(1).selectExpr(nulls).limit(0)
+    return spark.range(1).selectExpr([_typed("NULL", field) for field in table.fields]).limit(0)
 
 
 def local_rows(spark: SparkSession, rows: list[dict[str, object]], schema: StructType | None = None) -> DataFrame:

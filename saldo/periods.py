@@ -71,7 +71,7 @@ class Period:
 
     def covers(self, column: str) -> Column:
         """Whether a date column lies in the period."""
-        return F.col(column).between(self.first, self.last)
+        return F.expr(f"{column} >= DATE'{self.first}' AND {column} <= DATE'{self.last}'")
 
 
 def months_of(days: Iterable[date]) -> list[date]:

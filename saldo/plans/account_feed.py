@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import functools
-import operator
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import parsing
@@ -21,33 +19,34 @@ DateFormats = Mapping[str, str | None]
 
 def detect_date_formats(feed: DataFrame) -> DateFormats:
     """For each date column, the first of the known formats that any of its values fits."""
-    ranks = {name: F.min(parsing.date_format_rank(F.col(name))) for name in ACCOUNTS.date_columns}
-    return feed.agg(*(parsing.date_format_name(rank).alias(name) for name, rank in ranks.items())).first().asDict()
+    texts = feed.unpivot([], ACCOUNTS.date_columns, "column_name", "text").distinct()
+    first_fit = parsing.date_format_name(f"min({parsing.date_format_rank('text')})")
+    return dict.fromkeys(ACCOUNTS.date_columns) | dict(texts.groupBy("column_name").agg(F.expr(first_fit)).collect())
 
 
-def _cleaned(field: Field, formats: DateFormats, default_date: date | None = parsing.DEFAULT_DATE) -> Column:
+def _cleaned(field: Field, formats: DateFormats, default_date: date | None = parsing.DEFAULT_DATE) -> str:
     if field.type == DATE:
-        return parsing.parse_date(F.col(field.name), formats[field.name], default_date)
-    return parsing.parse_value(parsing.empty_to_null(F.col(field.name)), field)
+        return parsing.parse_date(field.name, parsing.literal(formats[field.name]), default_date)
+    return parsing.parse_value(parsing.empty_to_null(field.name), field)
 
 
-def _is_valid(values: Mapping[str, Column]) -> Column:
+def _is_valid(values: Mapping[str, str]) -> str:
     """Whether all cleaned values are present and short enough. It is never null."""
-    present = [value.isNotNull() for value in values.values()]
-    short = [F.length(values[field.name]) <= field.max_length for field in ACCOUNTS.fields if field.max_length]
-    return functools.reduce(operator.and_, present + short)
+    present = [f"{value} IS NOT NULL" for value in values.values()]
+    short = [f"length({values[field.name]}) <= {field.max_length}" for field in ACCOUNTS.fields if field.max_length]
+    return f"({' AND '.join(present + short)})"
 
 
 def clean_feed(feed: DataFrame, formats: DateFormats, default_date: date | None = parsing.DEFAULT_DATE) -> DataFrame:
     """Each row with its ``line_no``, the typed columns of the account table, and ``is_valid``."""
-    values = (_cleaned(field, formats, default_date).alias(field.name) for field in ACCOUNTS.fields)
-    is_valid = _is_valid({name: F.col(name) for name in ACCOUNTS.columns})
-    return feed.select("line_no", *values).withColumn("is_valid", is_valid)
+    values = (f"{_cleaned(field, formats, default_date)} AS {field.name}" for field in ACCOUNTS.fields)
+    is_valid = _is_valid({name: name for name in ACCOUNTS.columns})
+    return feed.selectExpr("line_no", *values).selectExpr("*", f"{is_valid} AS is_valid")
 
 
 def invalid_rows(feed: DataFrame, formats: DateFormats) -> DataFrame:
     """The rows that cannot be loaded, with their original text."""
-    return feed.where(~_is_valid({field.name: _cleaned(field, formats) for field in ACCOUNTS.fields}))
+    return feed.where("NOT " + _is_valid({field.name: _cleaned(field, formats) for field in ACCOUNTS.fields}))
 
 
 def last_versions(feed: DataFrame, formats: DateFormats) -> DataFrame:
@@ -58,59 +57,58 @@ def last_versions(feed: DataFrame, formats: DateFormats) -> DataFrame:
 
 def violations(feed: DataFrame, formats: DateFormats) -> DataFrame:
     """One row for each rule that a row breaks in a column, with the column's original text."""
-    checks = []
+    rules = {}
     for field in ACCOUNTS.fields:
-        text = parsing.empty_to_null(F.col(field.name))
         if parsing.needs_value(field):
-            checks.append(F.when(text.isNull(), _violation(field.name, "not_null")))
+            rules[field.name, "not_null"] = f"{parsing.empty_to_null(field.name)} IS NULL"
         if parsing.is_numeric(field):
-            unreadable = text.isNotNull() & parsing.parse_value(text, field).isNull()
-            checks.append(F.when(unreadable, _violation(field.name, "not_a_number")))
+            rules[field.name, "not_a_number"] = f"{field.name} <> '' AND {_cleaned(field, formats)} IS NULL"
         if field.max_length:
-            checks.append(F.when(F.length(text) > field.max_length, _violation(field.name, "too_long")))
-    in_rows = feed.select("line_no", F.inline(F.array(*checks))).where(F.col("rule_name").isNotNull())
-    in_keys = _rows_with_repeated_key(feed, formats).withColumn("found", _violation("account_rk", "duplicate_key"))
-    return union_all([in_rows, in_keys.select("line_no", "found.*")])
+            rules[field.name, "too_long"] = f"length({field.name}) > {field.max_length}"
+    checks = ", ".join(f"if({is_broken}, {_violation(*rule)}, NULL)" for rule, is_broken in rules.items())
+    in_rows = feed.selectExpr("line_no", f"inline(array({checks}))").where("rule_name IS NOT NULL")
+    in_keys = _rows_with_repeated_key(feed, formats).selectExpr(
+        "line_no", f"inline(array({_violation('account_rk', 'duplicate_key')}))"
+    )
+    return union_all([in_rows, in_keys])
 
 
-def _violation(column: str, rule: str) -> Column:
-    return F.expr(f"struct('{column}' AS column_name, '{rule}' AS rule_name, {column} AS raw_value)")
+def _violation(column: str, rule: str) -> str:
+    return f"struct('{column}' AS column_name, '{rule}' AS rule_name, {column} AS raw_value)"
 
 
 def _rows_with_repeated_key(feed: DataFrame, formats: DateFormats) -> DataFrame:
     """Keys are counted and joined back in salted pieces, so a key that fills the feed stays spread out."""
-    key = {f"clean_{name}": _cleaned(ACCOUNTS.field(name), formats) for name in ACCOUNTS.key}
-    keyed = feed.withColumns({**key, SALT: salt_of(feed, "line_no")}).dropna(subset=list(key))
+    key = {f"clean_{name}": F.expr(_cleaned(ACCOUNTS.field(name), formats)) for name in ACCOUNTS.key}
+    keyed = feed.withColumns({**key, SALT: salt_of(feed, "line_no")})
     pieces = keyed.groupBy(*key, SALT).count().withColumn("copies", F.sum("count").over(Window.partitionBy(*key)))
     return keyed.join(pieces.where(F.col("copies") > 1), [*key, SALT], "left_semi")
 
 
 def profile(feed: DataFrame) -> DataFrame:
     """For each text column: its size, gaps, variety, first value and number of unreadable values."""
-    name, text = F.col("column_name"), F.col("text")
     # A row that counts for nothing keeps every column in the result of an empty feed.
-    placeholder = feed.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("bigint").alias("line_no"))
+    placeholder = feed.sparkSession.range(1, numPartitions=1).selectExpr("bigint(NULL) AS line_no")
     cells = union_all([feed, placeholder]).unpivot("line_no", ACCOUNTS.columns, "column_name", "text")
-    values = cells.groupBy(name, parsing.empty_to_null(text).alias("text")).agg(
-        F.count("line_no").alias("rows"), F.min("line_no").alias("first_line")
+    values = cells.groupBy("column_name", F.expr(parsing.empty_to_null("text")).alias("text")).agg(
+        F.count("line_no").alias("copies"), F.min("line_no").alias("first_line")
     )
 
     # A column reads those of its values that have the least rank. Only dates have more than one.
-    rank = F.when(text.isNull(), None).when(name.isin(ACCOUNTS.date_columns), parsing.date_format_rank(text))
-    for field in filter(parsing.is_numeric, ACCOUNTS.fields):
-        rank = rank.when(name == field.name, F.when(parsing.parse_value(text, field).isNotNull(), 0))
-    ranked = values.withColumn("rank", rank.otherwise(0))
-
-    def rows(where: Column) -> Column:
-        return F.sum(F.when(where, F.col("rows")))
-
-    filled = F.coalesce(rows(text.isNotNull()), F.lit(0))
-    readable = F.coalesce(*(rows(F.col("rank") == index) for index in range(len(parsing.DATE_FORMATS))), F.lit(0))
-    return ranked.groupBy(name).agg(
-        F.sum("rows").alias("total_rows"),
-        (F.sum("rows") - filled).alias("missing_values"),
-        F.count(text).alias("distinct_values"),
-        F.max(F.length(text)).alias("max_length"),
-        F.min_by(text, F.when(text.isNotNull(), F.col("first_line"))).alias("first_value"),
-        (filled - readable).alias("unreadable_values"),
+    def rank(field: Field) -> str:
+        if field.type == DATE:
+            return parsing.date_format_rank("text")
+        return f"if({parsing.parse_value('text', field)} IS NULL, NULL, 1)"
+
+    ranks = " ".join(f"WHEN '{field.name}' THEN {rank(field)}" for field in ACCOUNTS.fields)
+    readable = (f"sum(copies) FILTER (WHERE text_rank = {index})" for index, _ in enumerate(parsing.DATE_FORMATS, 1))
+    aggregates = (
+        "sum(copies) AS total_rows",
+        "sum(if(text IS NULL, copies, 0)) AS missing_values",
+        "count(text) AS distinct_values",
+        "max(length(text)) AS max_length",
+        "min_by(text, first_line) FILTER (WHERE text IS NOT NULL) AS first_value",
+        f"sum(if(text IS NULL, 0, copies)) - coalesce({', '.join(readable)}, 0) AS unreadable_values",
     )
+    ranked = values.selectExpr("*", f"if(text IS NULL, NULL, CASE column_name {ranks} END) AS text_rank")
+    return ranked.groupBy("column_name").agg(*map(F.expr, aggregates))

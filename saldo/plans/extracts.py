@@ -6,21 +6,25 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import parsing
 from saldo.functions.csv_text import unquote
+from saldo.functions.parsing import DEFAULT_DATE, array_of, literal
 from saldo.operators.keyed import keep_last
 from saldo.operators.schema import union_all
 from saldo.sources.deliveries import FILE_KEY, FileSet
-from saldo.tables import DATE, DETAIL_TABLES, KEYED_DETAIL_TABLES, Field, Table
+from saldo.tables import BIGINT, DATE, DETAIL_TABLES, KEYED_DETAIL_TABLES, Field, Table
 
 # What can be wrong with a record.
 FAULTS = SURPLUS, MISSING, TOO_LONG, BAD_NUMBER = ("surplus_fields", "missing_values", "too_long", "bad_numbers")
 
 _RULE = "struct<name: string, kind: string, required: boolean, needs_value: boolean, max_length: int>"
 
+# The key of every keyed detail table has these types.
+_KEY_FIELDS = (Field("entity_id", BIGINT), Field("since", DATE))
+
 
 def file_name(table: Table) -> str:
     return f"{table.name}.csv"
@@ -34,72 +38,61 @@ def _kind(field: Field) -> str:
     return "code" if field.is_code else field.type.simpleString()
 
 
-def _with_rules(files: DataFrame, tables: Mapping[str, Table]) -> DataFrame:
-    """Add ``rules``, the declaration of each header column in the file's own order, and ``bad_header``."""
-    declarations = {
-        name: {
-            field.name: {
-                "name": field.name,
-                "kind": _kind(field),
-                "required": field.required,
-                "needs_value": parsing.needs_value(field),
-                "max_length": field.max_length,
-            }
-            for field in table.fields
-        }
-        for name, table in tables.items()
+def _rule(field: Field) -> dict[str, object]:
+    return {
+        "name": field.name,
+        "kind": _kind(field),
+        "required": field.required,
+        "needs_value": parsing.needs_value(field),
+        "max_length": field.max_length,
     }
-    declared = F.from_json(F.lit(json.dumps(declarations)), f"map<string, map<string, {_RULE}>>")[F.col("file_name")]
-    unknown_or_repeated = F.size(F.array_intersect("columns", F.map_keys(declared))) < F.size("columns")
-    incomplete = F.exists(F.map_values(declared), lambda rule: rule.required & ~F.array_contains("columns", rule["name"]))
-    return files.withColumns(
-        {"rules": F.transform("columns", lambda name: declared[name]), "bad_header": unknown_or_repeated | incomplete}
+
+
+def _with_rules(files: FileSet, tables: Mapping[str, Table]) -> FileSet:
+    """The files that ``tables`` names, with ``rules`` for their columns in their own order, and ``bad_header``."""
+    files = files.named(*tables)
+    rules = json.dumps({name: {field.name: _rule(field) for field in table.fields} for name, table in tables.items()})
+    declared = f"from_json({literal(rules)}, 'map<string, map<string, {_RULE}>>')[file_name]"
+    unknown_or_repeated = "size(array_intersect(columns, map_keys(declared))) < size(columns)"
+    incomplete = "exists(map_values(declared), rule -> rule.required AND NOT array_contains(columns, rule.name))"
+    return files.with_files(
+        files.files.selectExpr("*", f"{declared} AS declared").selectExpr(
+            "* EXCEPT (declared)",
+            "transform(columns, name -> declared[name]) AS rules",
+            f"{unknown_or_repeated} OR {incomplete} AS bad_header",
+        )
     )
 
 
 def _checked_cells(files: FileSet, tables: Mapping[str, Table]) -> DataFrame:
-    """The cells of files with a good header, each with its ``rule``, its ``text`` and its ``fault`` or null."""
-    candidates = files.with_files(_with_rules(files.files, tables)).where(~F.col("bad_header"))
-    cells = (
-        candidates.records(rules=F.col("rules"))
-        .select(*FILE_KEY, "line_no", F.inline_outer(F.arrays_zip("rules", "fields")).alias("rule", "field"))
-        .withColumn("text", unquote(F.col("field")))
-    )
-    text, rule = F.col("text"), F.col("rule")
+    """The cells of files with rules and a good header, each with its ``rule``, ``text`` and ``fault`` or null."""
     numeric = {_kind(field): field for table in tables.values() for field in table.fields if parsing.is_numeric(field)}
-    fault = (
-        F.when(rule.isNull(), SURPLUS)
-        .when(text.isNull(), F.when(rule.needs_value, MISSING))
-        .when(rule.max_length.isNotNull(), F.when(F.length(text) > rule.max_length, TOO_LONG))
+    unreadable = "".join(
+        f"WHEN rule.kind = '{kind}' THEN if({parsing.parse_value('text', field)} IS NULL, '{BAD_NUMBER}', NULL) "
+        for kind, field in numeric.items()
+    )
+    fault = f"""CASE WHEN rule IS NULL THEN '{SURPLUS}'
+                     WHEN text IS NULL THEN if(rule.needs_value, '{MISSING}', NULL)
+                     {unreadable}
+                     WHEN rule.max_length < length(text) THEN '{TOO_LONG}' END"""
+    return (
+        files.where("NOT bad_header")
+        .records(rules="rules")
+        .selectExpr(*FILE_KEY, "line_no", "inline_outer(arrays_zip(rules, fields)) AS (rule, field)")
+        .selectExpr("*", f"{unquote('field')} AS text")
+        .selectExpr("*", f"{fault} AS fault")
     )
-    for kind, field in numeric.items():
-        fault = fault.when(rule.kind == kind, F.when(parsing.parse_value(text, field).isNull(), BAD_NUMBER))
-    return cells.withColumn("fault", fault)
 
 
 def faulty_cells(files: FileSet, tables: Mapping[str, Table]) -> DataFrame:
     """Where exactly each refused file is wrong: one row per line, column and fault."""
-    files = files.named(*tables)
-    headers = (
-        _with_rules(files.files, tables)
-        .where("bad_header")
-        .select(
-            *FILE_KEY,
-            F.col("header_line").alias("line_no"),
-            F.lit("bad_header").alias("fault"),
-            F.array_join("columns", ";").alias("cell_value"),
-        )
+    files = _with_rules(files, tables)
+    headers = files.files.where("bad_header").selectExpr(
+        *FILE_KEY, "header_line AS line_no", "'bad_header' AS fault", "array_join(columns, ';') AS cell_value"
     )
-    cells = (
-        _checked_cells(files, tables)
-        .where(F.col("fault").isNotNull())
-        .select(
-            *FILE_KEY,
-            "line_no",
-            F.col("rule.name").alias("column_name"),
-            "fault",
-            F.when(F.col("fault") != SURPLUS, F.col("text")).alias("cell_value"),
-        )
+    faulty = _checked_cells(files, tables).where("fault IS NOT NULL")
+    cells = faulty.selectExpr(
+        *FILE_KEY, "line_no", "rule.name AS column_name", "fault", "if(rule IS NULL, NULL, text) AS cell_value"
     )
     return union_all([cells.distinct(), headers])
 
@@ -110,128 +103,127 @@ def check_files(files: FileSet, tables: Mapping[str, Table]) -> DataFrame:
     Adds to the facts about each file ``bad_header``, the number of records with each of the ``FAULTS``,
     ``accepted``, and ``date_formats``, which maps each date column to the format to read it in.
     """
-    files = files.named(*tables)
-    date_columns = sorted({name for table in tables.values() for name in table.date_columns})
-    is_date, is_faulty = F.col("rule.kind") == DATE.simpleString(), F.col("fault").isNotNull()
-    # Only faulty records keep their line number, so the sound ones shrink to one row per date column.
+    files = _with_rules(files, tables)
+    # Only faulty records keep their line number, so the sound ones of a file shrink to its distinct dates.
     findings = (
         _checked_cells(files, tables)
-        .where(is_date | is_faulty)
-        .groupBy(
+        .where("rule.kind = 'date' OR fault IS NOT NULL")
+        .selectExpr(
             *FILE_KEY,
             "fault",
-            F.when(is_faulty, F.col("line_no")),
-            F.when(is_date, F.col("rule.name")).alias("date_column"),
+            "if(fault IS NULL, NULL, line_no) AS faulty_line",
+            "if(fault IS NULL, rule.name, NULL) AS date_column",
+            "if(fault IS NULL, text, NULL) AS date_text",
         )
-        .agg(F.min(parsing.date_format_rank(F.col("text"))).alias("rank"))
+        .distinct()
+        .selectExpr("*", f"{parsing.date_format_rank('date_text')} AS format_rank")
     )
-    ranks = [F.min(F.when(F.col("date_column") == name, F.col("rank"))) for name in date_columns]
-    formats = F.map_from_arrays(F.lit(date_columns), F.transform(F.array(*ranks), parsing.date_format_name))
+    date_columns = sorted({name for table in tables.values() for name in table.date_columns})
+    ranks = {name: f"min(if(date_column = '{name}', format_rank, NULL))" for name in date_columns}
+    formats = ", ".join(f"'{name}', {parsing.date_format_name(rank)}" for name, rank in ranks.items())
     per_file = findings.groupBy(*FILE_KEY).agg(
-        formats.alias("date_formats"), *(F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS)
+        F.expr(f"map({formats}) AS date_formats"), *(F.expr(f"count_if(fault = '{name}') AS {name}") for name in FAULTS)
     )
-    good_header = ~F.col("bad_header")
-    return (
-        _with_rules(files.files, tables)
-        .drop("rules")
-        .join(per_file, FILE_KEY, "left")
-        .withColumns({fault: F.when(good_header, F.coalesce(fault, F.lit(0))) for fault in FAULTS})
-        .withColumn("accepted", good_header & (F.greatest(*FAULTS) == 0))
+    return files.files.join(per_file, FILE_KEY, "left").selectExpr(
+        f"* EXCEPT (rules, {', '.join(FAULTS)})",
+        *(f"if(bad_header, NULL, coalesce({name}, 0)) AS {name}" for name in FAULTS),
+        f"NOT bad_header AND greatest(0, {', '.join(FAULTS)}) = 0 AS accepted",
     )
 
 
 def typed_records(
-    files: FileSet, table: Table, date_format: str | None = None, default_date: date | None = parsing.DEFAULT_DATE
+    files: FileSet,
+    fields: Sequence[Field],
+    date_format: str | None = None,
+    default_date: date | None = DEFAULT_DATE,
+    header_names: str | None = None,
 ) -> DataFrame:
-    """The records of checked files as rows of ``table``, after their ``delivery_id`` and ``line_no``.
+    """The records of checked files as typed ``fields``, after their file's key and their ``line_no``.
 
     Dates are read in ``date_format`` or else in the format that ``check_files`` chose. A column that a
-    file lacks is null and gets no default.
+    file lacks is null and gets no default. If the files call the fields by other names, ``header_names``
+    is an SQL array of those, computed per file.
     """
-    facts = {f"{name}_at": F.expr(f"int(array_position(columns, '{name}')) - 1") for name in table.columns}
-    if not date_format:
-        facts |= {f"{name}_format": F.col("date_formats")[name] for name in table.date_columns}
-    cells = (
-        files.records(**facts)
-        .withColumns({name: F.get("fields", f"{name}_at") for name in table.columns})
-        .withColumns({name: unquote(F.col(name)) for name in table.columns})
+    names = header_names or array_of(field.name for field in fields)
+    chosen_format = literal(date_format) if date_format else "date_formats[name]"
+    records = files.records(
+        positions=f"transform({names}, name -> int(array_position(columns, name)) - 1)",
+        formats=f"transform({names}, name -> {chosen_format})",
     )
+    in_field_order = "transform(positions, position -> get(fields, position))"
+    texts = records.selectExpr("*", f"transform({in_field_order}, field -> {unquote('field')}) AS texts")
 
-    def value(field: Field) -> Column:
-        text, is_present = F.col(field.name), F.expr(f"{field.name}_at >= 0")
+    def value(index: int, field: Field) -> str:
         if field.type == DATE:
-            chosen_format = date_format or F.col(f"{field.name}_format")
-            return F.when(is_present, parsing.parse_date(text, chosen_format, default_date))
-        return F.when(is_present, parsing.parse_value(text, field))
+            parsed = parsing.parse_date(f"get(texts, {index})", f"get(formats, {index})", default_date)
+        else:
+            parsed = parsing.parse_value(f"get(texts, {index})", field)
+        has_default = field.type == DATE or field.is_code
+        return f"if(get(positions, {index}) < 0, NULL, {parsed})" if has_default else parsed
 
-    return cells.select("delivery_id", "line_no", *(value(field).alias(field.name) for field in table.fields))
+    values = (f"{value(index, field)} AS {field.name}" for index, field in enumerate(fields))
+    return texts.selectExpr(*FILE_KEY, "line_no", *values)
 
 
-def table_rows(files: FileSet, table: Table, default_date: date | None = parsing.DEFAULT_DATE) -> DataFrame:
+def table_rows(files: FileSet, table: Table, default_date: date | None = DEFAULT_DATE) -> DataFrame:
     """What checked files give for a detail table. Of records with one key, the last delivered wins whole."""
-    records = typed_records(files.named(file_name(table)), table, default_date=default_date)
+    records = typed_records(files.named(file_name(table)), table.fields, default_date=default_date).drop("file_name")
     if table.key:
         records = keep_last(records, table.key, ["delivery_id", "line_no"])
-    return records.select(table.columns)
+    return records.selectExpr(table.columns)
 
 
 def mark_loaded(verdicts: DataFrame) -> DataFrame:
     """Add ``loaded``: the file is accepted, and so are all files that its delivery must load before it."""
-    step = F.array_position(F.lit(list(by_file_name(DETAIL_TABLES))), F.col("file_name"))
-    accepted_so_far = F.count_if("accepted").over(Window.partitionBy("delivery_id").orderBy(step))
-    return verdicts.withColumn("loaded", accepted_so_far == step)
+    step = f"array_position({array_of(by_file_name(DETAIL_TABLES))}, file_name)"
+    accepted_so_far = f"count_if(accepted) OVER (PARTITION BY delivery_id ORDER BY {step})"
+    return verdicts.selectExpr("*", f"{accepted_so_far} = {step} AS loaded")
 
 
-def load_summary(deliveries: DataFrame, loaded: FileSet, default_date: date | None = parsing.DEFAULT_DATE) -> DataFrame:
+def load_summary(deliveries: DataFrame, loaded: FileSet, default_date: date | None = DEFAULT_DATE) -> DataFrame:
     """For each delivery and detail table: LOADED, FAILED or SKIPPED, the records read and the distinct keys."""
-    keys = union_all(
-        typed_records(loaded.named(file_name(table)), table, default_date=default_date).select(
-            "delivery_id",
-            F.lit(file_name(table)).alias("file_name"),
-            *(F.col(name).alias(f"key_{index}") for index, name in enumerate(table.key)),
-        )
-        for table in KEYED_DETAIL_TABLES
-    )
-    expected = deliveries.select(
-        "delivery_id", F.posexplode(F.lit(list(by_file_name(DETAIL_TABLES)))).alias("step", "file_name")
-    )
-    facts = [expected, loaded.files.select(*FILE_KEY, "record_count"), keys.distinct().withColumn("is_key", F.lit(True))]
-    per_file = (
-        union_all(facts)
-        .groupBy(*FILE_KEY)
-        .agg(F.max("step").alias("step"), F.max("record_count").alias("records"), F.count("is_key").alias("keys"))
+    keyed = by_file_name(KEYED_DETAIL_TABLES)
+    key_names = " ".join(f"WHEN '{name}' THEN {array_of(table.key)}" for name, table in keyed.items())
+    keys = typed_records(
+        loaded.named(*keyed), _KEY_FIELDS, default_date=default_date, header_names=f"CASE file_name {key_names} END"
     )
-    step, steps_loaded = F.col("step"), F.count("records").over(Window.partitionBy("delivery_id"))
-    rows_read = F.coalesce("records", F.lit(0))
-    is_keyed = F.col("file_name").isin(*by_file_name(KEYED_DETAIL_TABLES))
-    return per_file.select(
+    steps = f"posexplode({array_of(by_file_name(DETAIL_TABLES))}) AS (step, file_name)"
+    facts = [
+        deliveries.selectExpr("delivery_id", steps),
+        loaded.files.selectExpr(*FILE_KEY, "record_count"),
+        keys.drop("line_no").distinct(),
+    ]
+    aggregates = ("max(step) AS step", "max(record_count) AS records", "count(entity_id) AS distinct_keys")
+    per_file = union_all(facts).groupBy(*FILE_KEY).agg(*map(F.expr, aggregates))
+    return per_file.selectExpr("*", "count(records) OVER (PARTITION BY delivery_id) AS steps_done").selectExpr(
         "delivery_id",
-        F.get(F.lit([table.name for table in DETAIL_TABLES]), step).alias("table_name"),
-        F.when(step < steps_loaded, "LOADED").when(step == steps_loaded, "FAILED").otherwise("SKIPPED").alias("status"),
-        rows_read.alias("rows_read"),
-        F.when(is_keyed, F.col("keys")).otherwise(rows_read).alias("rows_loaded"),
+        f"{array_of(table.name for table in DETAIL_TABLES)}[step] AS table_name",
+        "CASE WHEN step < steps_done THEN 'LOADED' WHEN step = steps_done THEN 'FAILED' ELSE 'SKIPPED' END AS status",
+        "coalesce(records, 0) AS rows_read",
+        f"if(array_contains({array_of(keyed)}, file_name), distinct_keys, coalesce(records, 0)) AS rows_loaded",
     )
 
 
-def date_format_profile(cells: DataFrame, default_date: date = parsing.DEFAULT_DATE) -> DataFrame:
+def date_format_profile(cells: DataFrame, default_date: date = DEFAULT_DATE) -> DataFrame:
     """For each date column of each file: the format chosen, how many values fit it, and the range loaded."""
-    column, text = [*FILE_KEY, "column_name"], F.col("cell_value")
+    column = [*FILE_KEY, "column_name"]
     # Dates repeat heavily, so each distinct text is parsed only once.
-    texts = cells.where(F.col("column_name").endswith("_date")).groupBy(*column, text).count()
-    per_format = texts.groupBy(*column, parsing.date_format_rank(text).alias("rank")).agg(
+    texts = cells.where(F.col("column_name").endswith("_date")).groupBy(*column, "cell_value").count()
+    day = F.expr(parsing.parse_any_date("cell_value"))
+    per_format = texts.groupBy(*column, F.expr(parsing.date_format_rank("cell_value")).alias("format_rank")).agg(
         F.sum("count").alias("cells"),
-        F.sum(F.when(text.isNull(), F.col("count")).otherwise(0)).alias("null_values"),
-        F.min(parsing.parse_any_date(text)).alias("earliest"),
-        F.max(parsing.parse_any_date(text)).alias("latest"),
+        F.sum(F.when(F.col("cell_value").isNull(), F.col("count")).otherwise(0)).alias("null_values"),
+        F.min(day).alias("earliest"),
+        F.max(day).alias("latest"),
     )
-    parsed = F.coalesce(F.min_by("cells", "rank"), F.lit(0))
+    parsed = F.coalesce(F.min_by("cells", "format_rank"), F.lit(0))
     defaulted = F.sum("cells") - parsed
     default_if_used = F.when(defaulted > 0, default_date)
     return per_format.groupBy(*column).agg(
-        parsing.date_format_name(F.min("rank")).alias("date_format"),
+        F.expr(parsing.date_format_name("min(format_rank)")).alias("date_format"),
         F.sum("null_values").alias("null_values"),
         parsed.alias("parsed"),
         defaulted.alias("defaulted"),
-        F.least(F.min_by("earliest", "rank"), default_if_used).alias("min_date"),
-        F.greatest(F.min_by("latest", "rank"), default_if_used).alias("max_date"),
+        F.least(F.min_by("earliest", "format_rank"), default_if_used).alias("min_date"),
+        F.greatest(F.min_by("latest", "format_rank"), default_if_used).alias("max_date"),
     )

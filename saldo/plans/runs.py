@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import each_of, utc_date
 from saldo.functions.money import sum_or_zero
-from saldo.functions.parsing import ISO_FORMAT, parse_date
+from saldo.functions.parsing import parse_iso_date
 from saldo.operators.keyed import keep_last
 from saldo.operators.numbering import number_rows
 from saldo.operators.schema import union_all
@@ -75,7 +75,7 @@ def unfinished_days(runs: DataFrame, process: str, period: Period) -> DataFrame:
 
     A run belongs to the first ISO date in its message.
     """
-    named_day = parse_date(F.regexp_extract("message", "[0-9]{4}-[0-9]{2}-[0-9]{2}", 0), ISO_FORMAT)
+    named_day = F.expr(parse_iso_date("regexp_substr(message, '[0-9]{4}-[0-9]{2}-[0-9]{2}')"))
     dated = runs.where(F.col("process_name") == process).select(named_day.alias("on_date"), "log_id", "status")
     calendar = runs.sparkSession.range(1, numPartitions=1).select(each_of(period.days).alias("on_date"))
     return (

@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import currency_class, ledger_number, ledger_prefix
-from saldo.functions.dates import is_one_of, month_start
-from saldo.functions.money import or_zero, sum_or_zero, to_amount
+from saldo.functions.dates import is_one_of
+from saldo.functions.money import or_zero, to_amount
 from saldo.operators.keyed import keep_last
-from saldo.operators.schema import union_all
+from saldo.operators.schema import conform, union_all
 from saldo.operators.validity import valid_on
 from saldo.periods import Period
 from saldo.tables import ACCOUNTS, CHART, REPORT, REPORT_SECTIONS
@@ -104,18 +104,18 @@ def summarize_sheet(sheet: DataFrame) -> DataFrame:
     Closing balances are those of the mart. They are not derived from the other sections, and debits
     need not equal credits.
     """
-    parts = {"rub": F.col("currency_class") == "RUB", "val": F.col("currency_class") == "VAL", "total": None}
-    measures = [
-        to_amount(sum_or_zero(f"{figure}_rub", where)).alias(f"{section}_{part}")
-        for section, figure in zip(REPORT_SECTIONS, FIGURES)
-        for part, where in parts.items()
-    ]
-    return (
-        sheet.groupBy("to_date", "ledger_account")
-        .agg(F.min("chapter").alias("chapter"), F.min("char_type").alias("characteristic"), *measures)
-        .withColumn("from_date", month_start("to_date"))
-        .select(REPORT.columns)
+    sums, measures = [], []
+    for section, figure in zip(REPORT_SECTIONS, FIGURES):
+        for part in ("rub", "val"):
+            own_class = f"if(currency_class = '{part.upper()}', {figure}_rub, 0)"
+            sums.append(F.expr(f"sum({own_class}) AS {section}_{part}"))
+        parts = {"rub": f"{section}_rub", "val": f"{section}_val", "total": f"{section}_rub + {section}_val"}
+        measures += [f"{value} AS {section}_{part}" for part, value in parts.items()]
+    ledgers = sheet.groupBy("to_date", "ledger_account").agg(
+        F.min("chapter").alias("chapter"), F.min("char_type").alias("characteristic"), *sums
     )
+    heading = ("trunc(to_date, 'month') AS from_date", "to_date", "chapter", "ledger_account", "characteristic")
+    return conform(ledgers.selectExpr(*heading, *measures), REPORT)
 
 
 def trial_balance(

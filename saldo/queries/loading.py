@@ -14,13 +14,13 @@ from saldo.jobs.month_end import close_month
 from saldo.jobs.reports import REPORT_FILE
 from saldo.plans import extracts
 from saldo.queries.common import REPORT_DATE, new_warehouse, open_tables, warehouse_with
-from saldo.sources.deliveries import FILE_KEY, FileSet, describe_files, read_lines
+from saldo.sources.deliveries import FILE_KEY, FileSet, describe_files, named, read_lines
 
 _EXTRACTS = extracts.by_file_name(tables.DETAIL_TABLES)
 
 
 def _extract_files(spark: SparkSession, data_dir: str) -> FileSet:
-    return FileSet.of(read_lines(spark, data_dir).where(F.col("file_name").isin(*_EXTRACTS)))
+    return FileSet.of(named(read_lines(spark, data_dir), *_EXTRACTS))
 
 
 def _loaded(spark: SparkSession, data_dir: str, table: tables.Table) -> DataFrame:

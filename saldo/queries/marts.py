@@ -53,7 +53,7 @@ def build_marts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> D
 def trial_balance(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
     """Opening balance, turnover and closing balance per ledger account for the month before ``report_date``."""
     source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    marts.build_marts(source, warehouse, Period.month_before(report_date))
+    marts.build_marts(source, warehouse, Period.month_before(report_date), month_ends_only=True)
     marts.fill_report(source, warehouse, report_date)
     return warehouse.read(REPORT)
 
@@ -61,6 +61,6 @@ def trial_balance(spark: SparkSession, data_dir: str, report_date: date = REPORT
 def quarter_trial_balances(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
     """The trial balances of several months in a row, from one opening snapshot."""
     source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    marts.build_marts(source, warehouse, period)
+    marts.build_marts(source, warehouse, period, month_ends_only=True)
     marts.fill_reports(source, warehouse, period)
     return warehouse.read(REPORT)

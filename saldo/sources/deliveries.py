@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import csv_text
+from saldo.functions.parsing import literal
 from saldo.operators.skew import SALT, salt_of
 from saldo.sources.files import depth
 from saldo.sources.folder import TableFolder
@@ -21,9 +22,9 @@ from saldo.tables import CSV_LINES
 
 FILE_KEY = ["delivery_id", "file_name"]
 
-# Facts about files are broadcast up to this size, counted as their headers plus an allowance for the rest.
+# Facts about files are broadcast up to this size, counted as their text plus an allowance for each fact.
 BROADCAST_BYTES = 64 * 2**20
-_BYTES_PER_FILE = 512
+_BYTES_PER_FACT = 128
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -65,7 +66,7 @@ def _read_csv_files(spark: SparkSession, location: str) -> DataFrame:
             (last_line - F.col("last_id")).alias("offset"),
         ),
         "splits",
-        size=F.sum(F.octet_length("path") + _BYTES_PER_FILE),
+        size=F.sum(F.octet_length("path") + _BYTES_PER_FACT),
     )
     numbered = _join_file_facts(raw, offsets.rows, ["path", "split"], "row_id", offsets.metrics["size"])
     return numbered.withColumn("line_no", F.col("row_id") + F.col("offset")).select(CSV_LINES.columns)
@@ -95,7 +96,7 @@ class FileSet:
     @classmethod
     def of(cls, lines: DataFrame, delimiter: str | None = None, encoding: str | None = None) -> FileSet:
         """Detect the dialect of every file. A given ``delimiter`` name or ``encoding`` overrides detection."""
-        size = F.sum(F.octet_length(F.array_join("columns", " " * 16)) + _BYTES_PER_FILE)
+        size = F.expr(f"sum(octet_length(array_join(columns, '')) + (size(columns) + 4) * {_BYTES_PER_FACT})")
         files = Staged(describe_files(lines, delimiter, encoding), "files", size=size)
         return cls(lines, files.rows, files.metrics["size"])
 
@@ -103,76 +104,75 @@ class FileSet:
         """The same lines with a subset of the files, or with a few more facts about each."""
         return replace(self, files=files)
 
-    def where(self, condition: Column | str) -> FileSet:
+    def where(self, condition: str) -> FileSet:
         return self.with_files(self.files.where(condition))
 
     def named(self, *file_names: str) -> FileSet:
-        wanted = F.col("file_name").isin(*file_names)
-        return replace(self, lines=self.lines.where(wanted), files=self.files.where(wanted))
+        return replace(self, lines=named(self.lines, *file_names), files=named(self.files, *file_names))
 
-    def records(self, **facts: Column) -> DataFrame:
+    def records(self, **facts: str) -> DataFrame:
         """Every non-empty line after its header, with ``line_no`` and an array of still quoted ``fields``.
 
-        Keyword arguments are expressions over ``files``, computed once per file and added to its records.
+        Keyword arguments are SQL expressions over ``files``, computed once per file and added to its records.
         """
-        named_facts = (value.alias(name) for name, value in facts.items())
-        files = self.files.select(*FILE_KEY, "encoding", "delimiter", "header_line", *named_facts)
-        line = F.col("line_bytes")
+        files = self.files.selectExpr(
+            *FILE_KEY,
+            "encoding",
+            "header_line",
+            f"{csv_text.delimiter_mark('delimiter')} AS mark",
+            *(f"{value} AS {name}" for name, value in facts.items()),
+        )
         return (
-            _join_file_facts(self.lines.where(~csv_text.is_blank(line)), files, FILE_KEY, "line_no", self.size)
-            .where(F.col("line_no") > F.col("header_line"))
-            .withColumn("line_bytes", csv_text.without_carriage_return(line))
-            .withColumn("text", csv_text.decode(line, F.col("encoding")))
-            .withColumn("fields", csv_text.split_fields(F.col("text"), F.col("delimiter")))
-            .select(*FILE_KEY, "line_no", "fields", *facts)
+            _join_file_facts(self.lines, files, FILE_KEY, "line_no", self.size)
+            .where(f"line_no > header_line AND NOT {csv_text.is_blank('line_bytes')}")
+            .selectExpr("*", f"{csv_text.without_carriage_return('line_bytes')} AS content")
+            .selectExpr("*", f"{csv_text.decode('content', 'encoding')} AS text")
+            .selectExpr(*FILE_KEY, "line_no", f"{csv_text.split_fields('text', 'mark')} AS fields", *facts)
         )
 
     def cells(self) -> DataFrame:
         """One row per record and header field, with its ``column_no``, ``column_name`` and ``cell_value``."""
-        pairs = F.posexplode_outer(F.arrays_zip("header", "fields")).alias("position", "cell")
         return (
-            self.records(header=F.col("columns"))
-            .select(*FILE_KEY, "line_no", pairs)
-            .select(
+            self.records(header="columns")
+            .selectExpr(*FILE_KEY, "line_no", "posexplode_outer(arrays_zip(header, fields)) AS (position, cell)")
+            .where("cell.header IS NOT NULL")
+            .selectExpr(
                 *FILE_KEY,
                 "line_no",
-                (F.col("position") + 1).alias("column_no"),
-                F.col("cell.header").alias("column_name"),
-                csv_text.unquote(F.col("cell.fields")).alias("cell_value"),
+                "position + 1 AS column_no",
+                "cell.header AS column_name",
+                f"{csv_text.unquote('cell.fields')} AS cell_value",
             )
-            .where(F.col("column_name").isNotNull())
         )
 
 
+def named(rows: DataFrame, *file_names: str) -> DataFrame:
+    """The lines, or the facts, of the files with one of these names."""
+    return rows.where(f"file_name IN ({', '.join(map(literal, file_names))})")
+
+
 def describe_files(lines: DataFrame, delimiter: str | None = None, encoding: str | None = None) -> DataFrame:
     """The ``files`` of a ``FileSet``. The whole file decides the encoding, and its header the delimiter."""
     if delimiter not in (None, *csv_text.DELIMITERS) or encoding not in (None, *csv_text.ENCODINGS):
         raise ValueError(f"delimiters are {list(csv_text.DELIMITERS)} and encodings are {list(csv_text.ENCODINGS)}")
-    line, header = F.col("line_bytes"), F.col("header")
-    detected_encoding = (
-        F.when(F.bool_and(csv_text.is_utf8(line)), csv_text.UTF8)
-        .when(F.bool_and(csv_text.is_cp1251(line)), csv_text.CP1251)
-        .otherwise(csv_text.KOI8R)
-    )
     files = lines.groupBy(*FILE_KEY).agg(
-        (F.lit(encoding) if encoding else detected_encoding).alias("encoding"),
-        F.min("line_no").alias("header_line"),
-        F.min_by(line, "line_no").alias("header"),
-        F.count_if(~csv_text.is_blank(line)).alias("filled_lines"),
-    )
-    names = F.transform(
-        csv_text.split_fields(header, F.col("delimiter")),
-        lambda field: F.lower(F.coalesce(csv_text.unquote(field), F.lit(""))),
+        F.expr(f"{literal(encoding) if encoding else csv_text.detect_encoding('line_bytes')} AS encoding"),
+        F.expr("min(line_no) AS header_line"),
+        F.expr("min_by(line_bytes, line_no) AS first_line"),
+        F.expr(f"count_if(NOT {csv_text.is_blank('line_bytes')}) AS filled_lines"),
     )
+    fields = csv_text.split_fields("header", csv_text.delimiter_mark("delimiter"))
     return (
-        files.withColumns(
-            {
-                "record_count": F.col("filled_lines") - (~csv_text.is_blank(header)).cast("int"),
-                "header": csv_text.without_byte_order_mark(header),
-            }
+        files.selectExpr("*", f"{csv_text.without_byte_order_mark('first_line')} AS unmarked")
+        .selectExpr("*", f"{csv_text.without_carriage_return('unmarked')} AS content")
+        .selectExpr("*", f"{csv_text.decode('content', 'encoding')} AS header")
+        .selectExpr("*", f"{literal(delimiter) if delimiter else csv_text.detect_delimiter('header')} AS delimiter")
+        .selectExpr(
+            *FILE_KEY,
+            "encoding",
+            "delimiter",
+            "header_line",
+            f"transform({fields}, field -> lower(coalesce({csv_text.unquote('field')}, ''))) AS columns",
+            f"filled_lines - int(NOT {csv_text.is_blank('first_line')}) AS record_count",
         )
-        .withColumn("header", csv_text.without_carriage_return(header))
-        .withColumn("header", csv_text.decode(header, F.col("encoding")))
-        .withColumn("delimiter", F.lit(delimiter) if delimiter else csv_text.detect_delimiter(header))
-        .select(*FILE_KEY, "encoding", "delimiter", "header_line", names.alias("columns"), "record_count")
     )

@@ -54,13 +54,13 @@ class Warehouse:
         """The rows of a table. With ``days``, no other partition is even listed."""
         reader = self.spark.read.schema(table.schema)
         if days is None:
-            return reader.parquet(self.path(table)).select(table.columns)
+            return reader.parquet(self.path(table)).selectExpr(table.columns)
         if not self.exists(table):
             raise FileNotFoundError(f"{table.name} does not exist in {self.root}")
         paths = [self._day_path(table, day) for day in sorted(self.stored_days(table).intersection(days))]
         if not paths:
             return empty_table(self.spark, table)
-        return reader.option("basePath", self.path(table)).parquet(*paths).select(table.columns)
+        return reader.option("basePath", self.path(table)).parquet(*paths).selectExpr(table.columns)
 
     def append(self, table: Table, rows: DataFrame) -> int:
         return self._write(table, conform(rows, table), "append")["rows"]
@@ -114,7 +114,7 @@ class Warehouse:
                 rows = rows.hint("rebalance", table.partition)
         # Measured in the stage that writes, because an earlier stage counts twice if it has to run again.
         observation = Observation()
-        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items())).select(table.columns)
+        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items())).selectExpr(table.columns)
         if table.partition:
             writer, target = rows.write.partitionBy(table.partition), self.path(table)
         else:

@@ -1,5 +1,6 @@
 """Small tables for tests. Everything in them is made up."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -62,6 +63,22 @@ def tuples(rows, *columns):
     return rows_of((rows.select(*columns) if columns else rows).toArrow())
 
 
+@contextmanager
+def settings(spark, changed):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changed}
+    for name, value in changed.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def account(account_rk, first=1, last=31, char_type="А", ledger=30102, currency_rk=34, code="643"):
     return (jan(first), jan(last), account_rk, f"{ledger}{account_rk:015d}", char_type, currency_rk, code)
 

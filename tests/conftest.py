@@ -16,11 +16,12 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tables are tiny, so quick compilation matters more than quick code.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
                 f" -Dderby.stream.error.file={home / 'derby.log'}"
             ),
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "catalog"),
             # Not UTC, and not a whole number of hours from it: no result may depend on this setting.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
