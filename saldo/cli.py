@@ -109,7 +109,11 @@ def report(warehouse: Warehouse, report_date: date) -> int:
 
 
 def close_month(
-    warehouse: Warehouse, deliveries: str, report_date: date, output: str | None = None, snapshot_day: date | None = None
+    warehouse: Warehouse,
+    deliveries: str,
+    report_date: date,
+    output: str | None = None,
+    snapshot_day: date | None = None,
 ) -> object:
     """Load CSV files, build the marts, and store and export the month's report."""
     return month_end.close_month(deliveries, warehouse, report_date, output, snapshot_day)

@@ -16,7 +16,7 @@ from saldo.functions.dates import each_of
 from saldo.functions.money import sum_or_zero, to_total
 from saldo.operators.schema import union_all
 from saldo.periods import ONE_DAY, Period
-from saldo.plans.balances import balance_spans, daily_balances, opening_balances
+from saldo.plans.balances import balance_spans, balances_on, daily_balances, opening_balances
 from saldo.plans.trial_balance import balance_days, trial_balance
 from saldo.plans.turnover import account_turnover
 from saldo.sources.folder import TableSource

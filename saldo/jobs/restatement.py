@@ -42,15 +42,17 @@ class WithLatePostings:
         return rows.unionByName(late.select(TRACKED_POSTINGS.columns).distinct().select(POSTINGS.columns))
 
 
-def append_new_entries(entries: DataFrame, warehouse: Warehouse, table: Table) -> int:
+def append_new_entries(
+    entries: DataFrame, warehouse: Warehouse, table: Table, days: Collection[date] | None = None
+) -> int:
     """Append each entry that a table does not hold yet, judging by ``entry_id``.
 
     The table itself is the record of what was appended, so a retry after a stop at any point adds
     exactly what is missing. Copies of an entry are equal and so fall into the same partition: only the
-    ids of the partitions that the entries touch are read.
+    ids of the ``days`` that the entries touch are read. These are found unless the caller knows them.
     """
     warehouse.create(table)
-    stored = warehouse.read(table, distinct_days(entries, table.partition)).select("entry_id").dropna()
+    stored = warehouse.read(table, days or distinct_days(entries, table.partition)).select("entry_id").dropna()
     return warehouse.append(table, without_copies(entries.select(table.columns), stored, "entry_id"))
 
 
@@ -70,12 +72,16 @@ def restate_turnover(source: TableSource, warehouse: Warehouse, queue: DataFrame
     return days
 
 
-def restate_marts(source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period) -> list[date]:
-    """Restate the turnover, then the balances from the earliest affected day to the end of ``period``."""
-    days = restate_turnover(source, warehouse, queue, period)
-    if days:
-        marts.fill_balances(source, warehouse, Period(days[0], period.last))
-    return days
+def restate_marts(
+    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, month_ends_only: bool = False
+) -> None:
+    """Restate the turnover, then the balances from the earliest affected day to the end of ``period``.
+
+    A balance mart that holds ``month_ends_only`` is restated from the start of that day's month.
+    """
+    if days := restate_turnover(source, warehouse, queue, period):
+        first = days[0].replace(day=1) if month_ends_only else days[0]
+        marts.fill_balances(source, warehouse, Period(first, period.last), month_ends_only)
 
 
 def restate_balances(source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period) -> DataFrame:
@@ -89,9 +95,11 @@ def restate_balances(source: TableSource, warehouse: Warehouse, queue: DataFrame
     return both.where(F.struct(*renamed) != F.struct(*renamed.values()))
 
 
-def restate_reports(source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period) -> DataFrame:
+def restate_reports(
+    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, month_ends_only: bool = False
+) -> DataFrame:
     """Restate both marts and the reports of whole months, and return the effect on each ledger account."""
     old = stage(warehouse.read(REPORT, period.months), "report")
-    restate_marts(source, warehouse, queue, period)
+    restate_marts(source, warehouse, queue, period, month_ends_only)
     marts.fill_reports(source, warehouse, period)
     return restatement_effect(old, warehouse.read(REPORT, period.months))

@@ -31,13 +31,14 @@ def predict_quiet(postings: DataFrame, accounts: DataFrame, month: Period) -> Da
 
     ``went_quiet`` tells whether the following month really has no posting. The score does not use it.
     """
-    months = {"previous": Period.month_before(month.first), "current": month, "next": Period.month_of(month.last + ONE_DAY)}
+    previous, following = Period.month_before(month.first), Period.month_of(month.last + ONE_DAY)
+    months = {"previous": previous, "current": month, "next": following}
     activity = stage(_activity(postings, accounts, months), "activity")
 
     examples = (
         activity.where("open_previous")
         .groupBy(
-            F.array(*_features("previous", months["previous"])).alias("features"),
+            F.array(*_features("previous", previous)).alias("features"),
             (F.col("legs_current") == 0).cast("double").alias("label"),
         )
         .agg(F.count("*").alias("weight"))
@@ -61,14 +62,11 @@ def _activity(postings: DataFrame, accounts: DataFrame, months: dict[str, Period
     """Per account and month: whether it is open at the end, its legs, and its active days as bits."""
     day_bit = F.expr("shiftleft(1L, day(oper_date) - 1)")
     span = Period(months["previous"].first, months["next"].last)
-    moves = (
-        legs(postings.where(span.covers("oper_date")))
-        .groupBy("account_rk")
-        .agg(
-            *(F.count_if(month.covers("oper_date")).alias(f"legs_{name}") for name, month in months.items()),
-            *(F.bit_or(F.when(month.covers("oper_date"), day_bit)).alias(f"days_{name}") for name, month in months.items()),
-        )
-    )
+    measures = []
+    for name, month in months.items():
+        inside = month.covers("oper_date")
+        measures += [F.count_if(inside).alias(f"legs_{name}"), F.bit_or(F.when(inside, day_bit)).alias(f"days_{name}")]
+    moves = legs(postings.where(span.covers("oper_date"))).groupBy("account_rk").agg(*measures)
     start, end = F.col("data_actual_date"), F.col("data_actual_end_date")
     is_open = (F.bool_or(F.lit(month.last).between(start, end)).alias(f"open_{name}") for name, month in months.items())
     return accounts.groupBy("account_rk").agg(*is_open).join(moves, "account_rk", "left").fillna(0)

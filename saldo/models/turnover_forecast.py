@@ -24,6 +24,8 @@ from saldo.sources.scratch import stage
 # A weekday with less than this share of the busiest weekday's volume is a day off.
 _DAY_OFF_SHARE = 0.5
 
+_CALENDAR = "array<struct<on_date: date, volume: double, day_off: boolean>>"
+
 
 def forecast_debits(journal: Journal, training: Period, horizon: Period) -> DataFrame:
     """Forecast and actual turnover for each day of ``horizon`` and each ledger account debited in ``training``."""
@@ -41,7 +43,7 @@ def forecast_debits(journal: Journal, training: Period, horizon: Period) -> Data
             {"on_date": str(day), "volume": volume, "day_off": usual[day.weekday()] < _DAY_OFF_SHARE * max(usual)}
             for day, volume in day_volumes.items()
         ]
-        return F.inline(F.from_json(F.lit(json.dumps(days)), "array<struct<on_date date, volume double, day_off boolean>>"))
+        return F.inline(F.from_json(F.lit(json.dumps(days)), _CALENDAR))
 
     key = ["ledger_account", "on_date"]
     roubles_per_posting = or_zero("actual_rub").cast("double") / F.col("volume")

@@ -55,26 +55,26 @@ def score_postings(journal: Journal) -> DataFrame:
         joined = joined.withColumns({f"{side}_{habit}_score": value for habit, value in _surprises().items()})
         joined = joined.drop("habits")
 
-    parts = {habit: F.round(F.greatest(*(f"{side}_{habit}_score" for side in _SIDES), F.lit(0.0)), 4) for habit in HABITS}
-    strongest = F.greatest(*parts.values())
-    return joined.select(
-        *POSTINGS.columns,
-        "amount_rub",
-        *(value.alias(f"{habit}_score") for habit, value in parts.items()),
-        F.round(sum(parts.values()), 4).alias("score"),
-        F.coalesce(*(F.when((value > 0) & (value == strongest), habit) for habit, value in parts.items())).alias("reason"),
-    )
+    names = [f"{habit}_score" for habit in HABITS]
+    parts = (F.round(F.greatest(*(f"{side}_{name}" for side in _SIDES), F.lit(0.0)), 4).alias(name) for name in names)
+    reason = F.when(F.greatest(*names) == 0, None)
+    for habit, name in zip(HABITS, names):
+        reason = reason.when(F.col(name) == F.greatest(*names), habit)
+    scored = joined.select(*POSTINGS.columns, "amount_rub", *parts)
+    return scored.withColumns({"score": F.round(sum(map(F.col, names)), 4), "reason": reason})
 
 
 def _habits(pairs: DataFrame, account: str) -> DataFrame:
     """One struct of ``habits`` for each account on one side. A "usual" count is a mean of logs over its postings."""
-    weekdays = [f"sum(on_{weekday})" for weekday in range(7)]
-    habits = f"""struct(
-        sum(sizes) AS sizes, sum(size_sum) AS size_sum, sum(size_squares) AS size_squares,
-        sum(together * ln(together)) / sum(together) AS usual_together,
-        array({", ".join(weekdays)}) AS on_weekday,
-        ({" + ".join(f"{count} * ln(greatest({count}, 1))" for count in weekdays)}) / sum(together) AS usual_on_weekday)"""
-    return pairs.groupBy(account).agg(F.expr(habits).alias("habits"))
+    weekdays = [F.sum(f"on_{weekday}") for weekday in range(7)]
+    together, postings = F.col("together"), F.sum("together")
+    habits = F.struct(
+        *(F.sum(name).alias(name) for name in ("sizes", "size_sum", "size_squares")),
+        (F.sum(together * F.log(together)) / postings).alias("usual_together"),
+        F.array(*weekdays).alias("on_weekday"),
+        (sum(count * F.log(F.greatest(count, F.lit(1))) for count in weekdays) / postings).alias("usual_on_weekday"),
+    )
+    return pairs.groupBy(account).agg(habits.alias("habits"))
 
 
 def _surprises() -> dict[str, Column]:

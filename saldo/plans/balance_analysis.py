@@ -65,7 +65,7 @@ def negative_spells(spans: DataFrame) -> DataFrame:
 
 def lost_balances(opening: DataFrame, spans: DataFrame, period: Period) -> DataFrame:
     """The non-zero balances that are not carried to the next day, because the account is not valid then."""
-    eve = opening.selectExpr("account_rk", "on_date AS first_day", "on_date AS last_day", "balance_out", "balance_out_rub")
+    eve = opening.selectExpr("* EXCEPT (on_date)", "on_date AS first_day", "on_date AS last_day")
     followed = eve.unionByName(spans.select(eve.columns)).select(
         "account_rk",
         F.col("last_day").alias("last_date"),
@@ -78,6 +78,25 @@ def lost_balances(opening: DataFrame, spans: DataFrame, period: Period) -> DataF
     return followed.where((F.col("last_date") < period.last) & ~is_carried & holds_money)
 
 
+def snapshot_differences(snapshots: DataFrame, spans: DataFrame, period: Period) -> DataFrame:
+    """The snapshots dated in ``period`` that disagree with the computed balance, or whose account has none."""
+    reported = snapshots.where(period.covers("on_date")).select("on_date", "account_rk", "balance_out")
+    covers = "r.account_rk = s.account_rk AND r.on_date BETWEEN s.first_day AND s.last_day"
+    difference = or_zero("s.balance_out") - or_zero("r.balance_out")
+    return (
+        reported.alias("r")
+        .join(spans.alias("s"), F.expr(covers), "left")
+        .where(F.col("s.balance_out").isNull() | (difference != 0))
+        .select(
+            "on_date",
+            "r.account_rk",
+            F.col("r.balance_out").alias("snapshot_balance"),
+            F.col("s.balance_out").alias("mart_balance"),
+            to_total(difference).alias("difference"),
+        )
+    )
+
+
 def revaluation(spans: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     """The booked rouble balance of each foreign-currency account beside its value at the rate of ``day``.
 
@@ -155,8 +174,8 @@ def top_accounts(turnover: DataFrame, accounts: DataFrame, day: date, places: in
     per_account = turnover.groupBy("account_rk").agg(
         F.sum(or_zero("debet_amount_rub") + or_zero("credit_amount_rub")).alias("turnover_rub")
     )
-    ledgers = in_force_on(accounts, ACCOUNTS.validity, day).select("account_rk", ledger_prefix().alias("ledger_account"))
-    taken = per_account.join(ledgers, "account_rk")
+    versions = in_force_on(accounts, ACCOUNTS.validity, day)
+    taken = per_account.join(versions.select("account_rk", ledger_prefix().alias("ledger_account")), "account_rk")
     totals = taken.groupBy("ledger_account").agg(F.sum("turnover_rub").cast("double").alias("ledger_total"))
     ranking = Window.partitionBy("ledger_account").orderBy(F.desc("turnover_rub"), "account_rk")
     leaders = taken.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= places)

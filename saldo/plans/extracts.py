@@ -204,6 +204,17 @@ def load_summary(deliveries: DataFrame, loaded: FileSet, default_date: date | No
     )
 
 
+def column_profile(cells: DataFrame) -> DataFrame:
+    """For each column of each file: its records, missing values, longest value and first value."""
+    value = F.col("cell_value")
+    return cells.groupBy(*FILE_KEY, "column_no", "column_name").agg(
+        F.count("*").alias("records"),
+        F.count_if(value.isNull()).alias("missing_values"),
+        F.max(F.length(value)).alias("max_length"),
+        F.min_by(value, F.when(value.isNotNull(), F.col("line_no"))).alias("first_value"),
+    )
+
+
 def date_format_profile(cells: DataFrame, default_date: date = DEFAULT_DATE) -> DataFrame:
     """For each date column of each file: the format chosen, how many values fit it, and the range loaded."""
     column = [*FILE_KEY, "column_name"]

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.functions.money import or_zero, scaled, to_amount, to_kopecks
 from saldo.operators.numbering import first_rows
+from saldo.operators.skew import SALT, salt_of
 from saldo.tables import ADJUSTMENTS, FACTOR, REPORT, REPORT_MEASURES
 
 
@@ -57,6 +58,39 @@ def adjust(report: DataFrame, adjustments: DataFrame) -> DataFrame:
     return report.join(factors, list(REPORT.key), "left").withColumns(adjusted).select(report.columns)
 
 
+def adjustment_outcomes(report: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Every adjustment with its ``outcome``: applied, or else why ``adjust`` passes over it.
+
+    The latest request for a cell is found in salted pieces, so that many requests for one cell stay spread out.
+    """
+    cell = [*REPORT.key, "measure_name"]
+    salted = adjustments.dropna().withColumn(SALT, salt_of(adjustments, "adjustment_id"))
+    latest_id = F.max(F.max("adjustment_id")).over(Window.partitionBy(*cell))
+    pieces = salted.groupBy(*cell, SALT).agg(latest_id.alias("latest_id"))
+    addressed = pieces.join(report.select(*REPORT.key, F.lit(True).alias("has_row")), list(REPORT.key), "left")
+    outcome = (
+        F.when(~F.col("measure_name").isin(*REPORT_MEASURES), "unknown_measure")
+        .when(F.col("has_row").isNull(), "unknown_row")
+        .when(F.col("adjustment_id") < F.col("latest_id"), "superseded")
+        .otherwise("applied")
+    )
+    complete = salted.join(addressed, [*cell, SALT]).select(*adjustments.columns, outcome.alias("outcome"))
+    incomplete = adjustments.where(" OR ".join(f"{name} IS NULL" for name in adjustments.columns))
+    return complete.unionByName(incomplete.withColumn("outcome", F.lit("incomplete")))
+
+
+def edited_cells(filed: DataFrame, imported: DataFrame) -> DataFrame:
+    """Each amount in which an imported row differs from the filed row of its month and ledger account."""
+    cells = ", ".join(f"'{measure}', filed.{measure}, imported.{measure}" for measure in REPORT_MEASURES)
+    each_cell = f"stack({len(REPORT_MEASURES)}, {cells}) AS (measure_name, filed_value, imported_value)"
+    return (
+        imported.alias("imported")
+        .join(filed.alias("filed"), list(REPORT.key))
+        .selectExpr("delivery_id", "line_no", "from_date", "ledger_account", each_cell)
+        .where("NOT filed_value <=> imported_value")
+    )
+
+
 def closing_differences(original: DataFrame, modified: DataFrame) -> DataFrame:
     """The months and ledger accounts whose closing balance of rouble accounts differs between two reports."""
     before = original.select(*REPORT.key, F.col("balance_out_rub").alias("original_balance"))

@@ -8,6 +8,7 @@ from saldo.periods import Period
 from saldo.plans import balance_analysis, report_checks
 from saldo.plans.trial_balance import SHEET_AMOUNTS, report_accounts
 from saldo.queries.common import MONTH, open_ledger
+from saldo.tables import SNAPSHOTS
 
 
 def distinct_accounts(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
@@ -39,6 +40,12 @@ def balances_lost_at_closure(spark: SparkSession, data_dir: str, period: Period
     return balance_analysis.lost_balances(ledger.opening, ledger.spans, period)
 
 
+def snapshot_reconciliation(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+    """The delivered balance snapshots within the period that the rolled-forward balances do not confirm."""
+    ledger = open_ledger(spark, data_dir, period)
+    return balance_analysis.snapshot_differences(ledger.source.read(SNAPSHOTS, period.days), ledger.spans, period)
+
+
 def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each stretch of days during which an account's balance is negative."""
     return balance_analysis.negative_spells(open_ledger(spark, data_dir, period).spans)

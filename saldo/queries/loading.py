@@ -46,6 +46,11 @@ def csv_date_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return extracts.date_format_profile(FileSet.of(lines).cells())
 
 
+def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load diagnostics for each column of each delivered file: size, gaps and a sample value."""
+    return extracts.column_profile(csv_read_cells(spark, data_dir))
+
+
 def csv_validate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each extract fits its table, and how many of its records have each kind of fault."""
     verdicts = extracts.check_files(_extract_files(spark, data_dir), _EXTRACTS)
@@ -110,7 +115,9 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     content = {table: source.read(table) for table in (*tables.DETAIL_TABLES, tables.RUNS)}
     content[tables.REPORT] = source.read(tables.REPORT_ARCHIVE)
-    layers.create_layers(warehouse, content, catalog_prefix=f"saldo_{uuid.uuid4().hex}_")
+    # This warehouse ends with the application, so it is kept out of a catalog that lasts longer.
+    is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    layers.create_layers(warehouse, content, catalog_prefix=f"saldo_{uuid.uuid4().hex}_" if is_private else None)
     return layers.table_sizes(warehouse)
 
 

@@ -38,6 +38,12 @@ def apply_report_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(REPORT_COPY)
 
 
+def adjustment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each requested adjustment is applied, and why not if it is passed over."""
+    source = open_tables(spark, data_dir)
+    return report_edits.adjustment_outcomes(source.read(REPORT_ARCHIVE), source.read(ADJUSTMENTS))
+
+
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing rouble balances that the requested adjustments change."""
     source = open_tables(spark, data_dir)
@@ -45,6 +51,11 @@ def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_edits.closing_differences(archive, report_edits.adjust(archive, source.read(ADJUSTMENTS)))
 
 
+def imported_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every amount that a hand-edited report file changes against the filed report."""
+    return report_edits.edited_cells(open_tables(spark, data_dir).read(REPORT_ARCHIVE), import_report(spark, data_dir))
+
+
 def imported_report_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals that hand edits have left stale in the imported reports."""
     return report_checks.stale_totals(import_report(spark, data_dir))

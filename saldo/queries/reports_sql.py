@@ -46,6 +46,18 @@ REPORT_ROUND_TRIP = f"""
 
 APPLY_REPORT_ADJUSTMENTS = f"SELECT * REPLACE ({', '.join(map(_adjusted, REPORT_MEASURES))}) FROM f101_archive a"
 
+ADJUSTMENT_OUTCOMES = f"""
+    SELECT j.*,
+           CASE WHEN j.from_date IS NULL OR j.ledger_account IS NULL OR measure_name IS NULL OR factor IS NULL
+                THEN 'incomplete'
+                WHEN measure_name NOT IN {REPORT_MEASURES} THEN 'unknown_measure'
+                WHEN a.from_date IS NULL THEN 'unknown_row'
+                WHEN count(factor) OVER (PARTITION BY j.from_date, j.ledger_account, measure_name
+                                         ORDER BY adjustment_id DESC) > 1 THEN 'superseded'
+                ELSE 'applied' END AS outcome
+    FROM f101_adjustments j
+    LEFT JOIN f101_archive a ON a.from_date = j.from_date AND a.ledger_account = j.ledger_account"""
+
 REPORT_DIFF = f"""
     SELECT from_date, ledger_account, o.balance_out_rub AS original_balance, m.balance_out_rub AS modified_balance,
            round(m.balance_out_rub - o.balance_out_rub, 2)::DECIMAL(23,2) AS difference

@@ -48,6 +48,7 @@ def restate_trial_balance(spark: SparkSession, data_dir: str, month: Period = MO
     """The effect of late postings on each ledger account of a closed month."""
     source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     queue = source.read(LATE_POSTINGS)
-    marts.build_marts(source, warehouse, month)
+    marts.build_marts(source, warehouse, month, month_ends_only=True)
     marts.fill_reports(source, warehouse, month)
-    return restatement.restate_reports(WithLatePostings(source, queue), warehouse, queue, month).drop("from_date")
+    effect = restatement.restate_reports(WithLatePostings(source, queue), warehouse, queue, month, month_ends_only=True)
+    return effect.drop("from_date")

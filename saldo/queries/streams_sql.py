@@ -5,7 +5,9 @@ from saldo.queries.marts_sql import over_marts, turnover
 from saldo.queries.restatement_sql import RESTATED_REPORT
 
 _ENTRIES = "(SELECT DISTINCT *, make_timestamp(epoch_us(booked_at)) AS booked_utc FROM late_postings)"
-_FEED = cleaned(data_actual_date=date_as("data_actual_date", 0), data_actual_end_date=date_as("data_actual_end_date", 1))
+_FEED = cleaned(
+    data_actual_date=date_as("data_actual_date", 0), data_actual_end_date=date_as("data_actual_end_date", 1)
+)
 
 STREAM_DAILY_TURNOVER = turnover("0001-01-01", "9999-12-31")
 

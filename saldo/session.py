@@ -10,8 +10,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Results do not depend on these. They make printed times UTC and plans quicker to build.
+# ANSI mode, which is Spark's default, makes overflow an error. No result depends on the other settings.
 DEFAULT_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
+from saldo.functions.parsing import literal
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import WAREHOUSE_TABLES, Table
 
@@ -23,13 +24,15 @@ def publish(warehouse: Warehouse, prefix: str = "", tables: Sequence[Table] = WA
         raise ValueError(f"a catalog prefix has only letters, digits and underscores, unlike {prefix!r}")
     spark = warehouse.spark
     for layer in sorted({table.layer for table in tables}):
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer}")
+        # Not the layer's own folder, which dropping the namespace would delete.
+        location = literal(f"{warehouse.root}/catalog/{layer}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {prefix}{layer} LOCATION {location}")
     for table in tables:
-        name, location = catalog_name(table, prefix), warehouse.path(table).replace("'", r"\'")
+        name, location = catalog_name(table, prefix), literal(warehouse.path(table))
         columns = ", ".join(f"{field.name} {field.type.simpleString()}" for field in table.fields)
         partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         warehouse.create(table)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION '{location}'")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
         if table.partition and warehouse.stored_days(table):
             spark.catalog.recoverPartitions(name)
         else:

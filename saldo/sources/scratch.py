@@ -5,7 +5,9 @@ A written table cuts the lineage, outlives the loss of any executor and tells Sp
 
 from __future__ import annotations
 
+import atexit
 import functools
+import shutil
 import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +18,9 @@ from saldo.sources.files import OwnFolder
 
 @functools.cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="saldo-")
+    folder = tempfile.mkdtemp(prefix="saldo-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -114,11 +114,11 @@ class Warehouse:
                 rows = rows.hint("rebalance", table.partition)
         # Measured in the stage that writes, because an earlier stage counts twice if it has to run again.
         observation = Observation()
-        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items())).selectExpr(table.columns)
+        rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
         if table.partition:
-            writer, target = rows.write.partitionBy(table.partition), self.path(table)
+            writer, target = rows.selectExpr(table.columns).write.partitionBy(table.partition), self.path(table)
         else:
-            labelled = rows.withColumn("table", F.lit(table.name))
+            labelled = rows.selectExpr(*table.columns, f"'{table.name}' AS `table`")
             writer, target = labelled.write.partitionBy("table"), self.layer_path(table.layer)
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(target)
         written = observation.get

@@ -27,12 +27,12 @@ from saldo.sources.warehouse import Warehouse
 from saldo.streaming import runner
 from saldo.tables import AMOUNT, BIGINT, DATE, INT, LATE_POSTINGS, REPORT, TEXT, TIMESTAMP, TURNOVER, Field, Table
 
-_ENTRY_FIELDS = (*LATE_POSTINGS.fields, Field("days_late", INT), Field("booked_month", DATE))
+_ENTRY_FIELDS = (*LATE_POSTINGS.fields, Field("days_late", INT), Field("booked_on", DATE))
 
 # Each stream has its own record of entries, so that no table has two writers.
-LATE_ENTRIES = Table("ds", "late_entries", _ENTRY_FIELDS, ("entry_id",), "booked_month")
-_MONITORED_ENTRIES = Table("state", "monitored_entries", _ENTRY_FIELDS, ("entry_id",), "booked_month")
-_REPORTED_ENTRIES = Table("state", "reported_entries", _ENTRY_FIELDS, ("entry_id",), "booked_month")
+LATE_ENTRIES = Table("ds", "late_entries", _ENTRY_FIELDS, key=("entry_id",), partition="booked_on")
+_MONITORED_ENTRIES = Table("state", "monitored_entries", _ENTRY_FIELDS, partition="booked_on")
+_REPORTED_ENTRIES = Table("state", "entries", LATE_POSTINGS.fields, partition="oper_date")
 
 BACKDATING = Table(
     "dm",
@@ -62,7 +62,7 @@ _SHEET = Table(
 
 def _as_entries(queue: DataFrame) -> DataFrame:
     booked_on = utc_date("booked_at")
-    return queue.withColumns({"days_late": F.datediff(booked_on, "oper_date"), "booked_month": month_start(booked_on)})
+    return queue.withColumns({"days_late": F.datediff(booked_on, "oper_date"), "booked_on": booked_on})
 
 
 def stream_entries(queue: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
@@ -79,13 +79,12 @@ def stream_backdating(queue: DataFrame, warehouse: Warehouse, interval: str | No
     """Keep ``BACKDATING`` current: per UTC hour, the entries booked and how far back they reach."""
 
     def recount(batch: DataFrame) -> None:
-        append_new_entries(batch, warehouse, _MONITORED_ENTRIES)
-        hour = utc_hour("booked_at")
-        first, last, months = batch.agg(F.min(F.unix_micros(hour)), F.max(F.unix_micros(hour)), F.collect_set("booked_month")).first()
-        entries = warehouse.read(_MONITORED_ENTRIES, months).where(F.unix_micros(hour).between(first, last))
-        hours = entries.groupBy(hour.alias("window_start")).agg(
+        days = distinct_days(batch, "booked_on")
+        append_new_entries(batch, warehouse, _MONITORED_ENTRIES, days)
+        entries = warehouse.read(_MONITORED_ENTRIES, days)
+        hours = entries.groupBy(utc_hour("booked_at").alias("window_start")).agg(
             F.count("*").alias("entries"),
-            F.count_if(F.col("oper_date") < F.col("booked_month")).alias("prior_month_entries"),
+            F.count_if(F.col("oper_date") < month_start("booked_on")).alias("prior_month_entries"),
             F.min("oper_date").alias("oldest_oper_date"),
         )
         warehouse.replace(BACKDATING, upsert(warehouse.read(BACKDATING), hours, BACKDATING.key))
@@ -132,4 +131,4 @@ def stream_report(
     if not runner.has_started(name, warehouse):
         warehouse.replace(turnover_table, closed.turnover)
         publish(sheet_of(closed.accounts, closed.opening, warehouse.read(turnover_table)))
-    return runner.start(name, _as_entries(queue.where(month.covers("oper_date"))), warehouse, restate, interval)
+    return runner.start(name, queue.where(month.covers("oper_date")), warehouse, restate, interval)

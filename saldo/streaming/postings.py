@@ -1,4 +1,7 @@
-"""Streams over arriving postings."""
+"""Streams over arriving postings.
+
+A stream owns the days that it has postings for, so all postings of those days must come through it.
+"""
 
 from __future__ import annotations
 

@@ -208,9 +208,10 @@ BALANCES = Table(
 REPORT_SECTIONS = ("balance_in", "turn_deb", "turn_cre", "balance_out")
 REPORT_MEASURES = tuple(f"{section}_{part}" for section in REPORT_SECTIONS for part in ("rub", "val", "total"))
 
-REPORT = Table(
+# The copy takes hand-edited files, in which any value may be missing and any row repeated.
+REPORT_COPY = Table(
     "dm",
-    "dm_f101_round_f",
+    "dm_f101_round_f_v2",
     (
         Field("from_date", DATE),
         Field("to_date", DATE),
@@ -219,12 +220,16 @@ REPORT = Table(
         Field("characteristic", TEXT, max_length=30),
         *(Field(measure, AMOUNT) for measure in REPORT_MEASURES),
     ),
+)
+
+REPORT = Table(
+    "dm",
+    "dm_f101_round_f",
+    (Field("from_date", DATE, required=True), *REPORT_COPY.fields[1:]),
     key=("ledger_account", "from_date"),
     partition="from_date",
 )
 
-REPORT_COPY = Table("dm", "dm_f101_round_f_v2", REPORT.fields)
-
 # The audit.
 
 RUNS = Table(

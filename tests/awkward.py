@@ -73,7 +73,8 @@ class _Generator:
         return *self.interval(), account_id, number, char_type, *currency
 
     def currency(self):
-        return self.pick(*CURRENCY_IDS), *self.interval(None), self.pick("643", "810", "840", None), self.pick("RUB", None)
+        codes = self.pick("643", "810", "840", None), self.pick("RUB", None)
+        return self.pick(*CURRENCY_IDS), *self.interval(None), *codes
 
     def rate(self):
         rate = self.pick(None, 0, "0.5", "0.33333333", "57.6002", "1.00000001")
@@ -111,6 +112,7 @@ class _Generator:
     def feed_row(self, line_no):
         odd_dates = (None, "", "31.02.2018", "2018-01-05", "5/1/2018", " 1.1.2018", "1.1.18", "1.1.2018\n")
         odd_ids = (None, "", " ", "007", " 7 ", "-5", "+7", "7.0", "7\t", "7\n", "9223372036854775808", "٧")
+        odd_codes = (None, "", " ", "036", "643.0", "0,5", "000", "12345", "9" * 50, "-1", "RUB", "1.")
         return (
             line_no,
             self.mostly(self.pick("1.1.2018", "01.01.2018", "31.1.2018", "05.02.2018"), *odd_dates),
@@ -119,11 +121,12 @@ class _Generator:
             self.mostly("30102000", None, "", " ", "0" * 20, "0" * 21, "😀" * 20),
             self.mostly(self.pick("А", "П"), None, "", "я" * 31, *TEXTS),
             self.mostly("34", *odd_ids),
-            self.mostly("643", None, "", " ", "036", "643.0", "0,5", "000", "12345", "9" * 50, "-1", "RUB", "1.", share=0.6),
+            self.mostly("643", *odd_codes, share=0.6),
         )
 
     def report_key(self):
-        return date(2017, self.random.randint(1, 6), 1), self.pick("30102", "00123", "9", "a", "Z", "Я", "😀", "ｚ")
+        month = self.mostly(date(2017, self.random.randint(8, 12), 1), jan(1), share=0.7)
+        return month, self.pick("30102", "00123", "9", "a", "Z", "Я", "😀", "ｚ")
 
     def report_row(self):
         first, ledger = self.report_key()
@@ -138,7 +141,8 @@ class _Generator:
         return number, self.mostly(first, None), self.mostly(ledger, None), measure, factor
 
     def run(self, log_id):
-        process = self.mostly("fill_account_turnover_f", "fill_account_balance_f", "x", "Fill_account_turnover_f", share=0.6)
+        other_processes = ("fill_account_balance_f", "x", "Fill_account_turnover_f")
+        process = self.mostly("fill_account_turnover_f", *other_processes, share=0.6)
         start = self.mostly(self.instant(), None, datetime(2018, 4, 30, tzinfo=UTC), share=0.6)
         status = self.pick("SUCCESS", "SUCCESS", "STARTED", "FAILED", "started", None)
         day = jan(self.random.randint(-2, 93))
@@ -194,7 +198,9 @@ class _Generator:
             return ""
         if field.type == tables.DATE:
             days = (OPEN, OPEN, jan(20)) if "end" in field.name else (jan(0), jan(0), jan(self.random.randint(1, 31)))
-            return self.mostly(self.pick(*days).strftime(date_pattern), "", "31.02.2018", "5/1/2018", " 1.1.2018", "0000-1-1")
+            days = (jan(1),) if field.name == "from_date" else days
+            misfits = ("", "31.02.2018", "5/1/2018", " 1.1.2018", "0000-1-1")
+            return self.mostly(self.pick(*days).strftime(date_pattern), *misfits)
         if field.is_code:
             return self.pick("643", "810", "840", "036", " 643.0 ", "0,9", "1" * 45, "")
         if field.type in (tables.AMOUNT, tables.RATE):

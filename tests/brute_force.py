@@ -108,7 +108,7 @@ class _File:
         names, required = set(self.header), {field.name for field in table.fields if field.required}
         if len(names) < len(self.header) or not required <= names <= set(table.columns):
             return None
-        lengths = _LENGTHS | ({"ledger_account": 5} if table == tables.REPORT else {})
+        lengths = _LENGTHS | ({"ledger_account": 5} if table == tables.REPORT_COPY else {})
         counts = [0, 0, 0, 0]
         for fields in self.records.values():
             cells = [(name, text) for name, text in self.cells(fields) if not name.endswith("_date")]
@@ -122,7 +122,7 @@ class _File:
         return self.faults(table) == [0, 0, 0, 0]
 
     def typed(self, table):
-        is_report = table == tables.REPORT
+        is_report = table == tables.REPORT_COPY
         formats = {name: "Y-M-D" if is_report else self.date_format(name) for name in table.date_columns}
         for line_no, fields in self.records.items():
             row = dict.fromkeys(table.columns)
@@ -143,7 +143,8 @@ def _files(data_dir, delimiter=None):
 
 
 def _loaded(files, table):
-    rows = [row for file in files if _EXTRACTS.get(file.name) == table and file.fits(table) for _, row in file.typed(table)]
+    accepted = [file for file in files if _EXTRACTS.get(file.name) == table and file.fits(table)]
+    rows = [row for file in accepted for _, row in file.typed(table)]
     if table.key:
         rows = {tuple(row[name] for name in table.key): row for row in rows}.values()
     return [tuple(row.values()) for row in rows]
@@ -192,6 +193,14 @@ def csv_date_formats(data_dir):
                 yield file.delivery_id, file.name, name, chosen, *counts, min(loaded), max(loaded)
 
 
+def load_profile(data_dir):
+    for file in (file for file in _files(data_dir) if file.records):
+        for index, name in enumerate(file.header):
+            texts = [text for fields in file.records.values() if (text := file.cells(fields)[index][1])]
+            sizes = len(file.records), len(file.records) - len(texts), max(map(len, texts), default=None)
+            yield file.delivery_id, file.name, index + 1, name, *sizes, next(iter(texts), None)
+
+
 def csv_validate_files(data_dir):
     for file in _files(data_dir):
         if table := _EXTRACTS.get(file.name):
@@ -251,11 +260,20 @@ def import_report(data_dir):
     return [
         (file.delivery_id, line_no, *row.values())
         for file in _files(data_dir, "semicolon")
-        if file.name == "f101_report.csv" and file.encoding == "utf-8" and file.fits(tables.REPORT)
-        for line_no, row in file.typed(tables.REPORT)
+        if file.name == "f101_report.csv" and file.encoding == "utf-8" and file.fits(tables.REPORT_COPY)
+        for line_no, row in file.typed(tables.REPORT_COPY)
     ]
 
 
+def imported_report_diff(data_dir):
+    filed = {(row["from_date"], row["ledger_account"]): row for row in _rows(data_dir, tables.REPORT_ARCHIVE)}
+    for delivery_id, line_no, from_date, _, _, ledger_account, _, *amounts in import_report(data_dir):
+        if row := filed.get((from_date, ledger_account)):
+            for measure, amount in zip(tables.REPORT_MEASURES, amounts):
+                if amount != row[measure]:
+                    yield delivery_id, line_no, from_date, ledger_account, measure, row[measure], amount
+
+
 def imported_report_total_check(data_dir):
     for delivery_id, line_no, from_date, _, _, ledger_account, _, *amounts in import_report(data_dir):
         for index, section in enumerate(tables.REPORT_SECTIONS):
@@ -297,7 +315,11 @@ def account_flow_rank(data_dir):
 
 
 def trace_funds(data_dir):
-    transfers = [(a, b, row["oper_date"]) for a, b, row in _links(data_dir) if a != b and (row["debet_amount"] or 0) > 0]
+    transfers = [
+        (credited, debited, row["oper_date"])
+        for credited, debited, row in _links(data_dir)
+        if credited != debited and (row["debet_amount"] or 0) > 0
+    ]
     if not transfers:
         return []
     collected = Counter(target for _, target, _ in transfers)

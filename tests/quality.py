@@ -65,7 +65,8 @@ def approx_counterparties(result, data_dir):
 def approx_amount_quantiles(result, data_dir):
     sql = f"""{WITH_VERSIONS}
         SELECT date_trunc('month', oper_date)::DATE, currency_rk, list(amount ORDER BY amount)
-        FROM {LEGS} JOIN versions USING (oper_date, account_rk) WHERE side = 'debit' AND amount IS NOT NULL GROUP BY ALL"""
+        FROM {LEGS} JOIN versions USING (oper_date, account_rk)
+        WHERE side = 'debit' AND amount IS NOT NULL GROUP BY ALL"""
     for got, (*group, amounts) in zip(rows_of(result), rows_of(run_sql(data_dir, sql)), strict=True):
         count, estimates = len(amounts), list(got[3:])
         assert got[:3] == (*group, count) and estimates == sorted(estimates)
@@ -92,7 +93,8 @@ def forecast_ledger_turnover(result, data_dir):
                   WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-02-28' GROUP BY ALL)"""
     actuals = f"""{debits}
         SELECT ledger_account, on_date, coalesce(amount, 0)::{TOTAL} AS actual_rub
-        FROM known JOIN {calendar("2018-03-01", "2018-03-31")} ON true LEFT JOIN debits USING (ledger_account, on_date)"""
+        FROM known JOIN {calendar("2018-03-01", "2018-03-31")} ON true
+        LEFT JOIN debits USING (ledger_account, on_date)"""
     assert_same_table(result.drop_columns("forecast_rub"), run_sql(data_dir, actuals))
     assert all(math.isfinite(value) and value >= 0 for value in result["forecast_rub"].to_pylist())
 
@@ -123,7 +125,8 @@ def predict_quiet_accounts(result, data_dir):
 
 def segment_accounts(result, data_dir):
     sql = f"""
-        SELECT account_rk, count(*) FILTER (side = 'debit') AS debit_legs, count(*) FILTER (side = 'credit') AS credit_legs,
+        SELECT account_rk, count(*) FILTER (side = 'debit') AS debit_legs,
+               count(*) FILTER (side = 'credit') AS credit_legs,
                count(DISTINCT oper_date) AS active_days, coalesce(avg(abs(amount)), 0) AS mean_amount
         FROM {LEGS} GROUP BY ALL"""
     assert_same_table(result.drop_columns("segment"), run_sql(data_dir, sql))

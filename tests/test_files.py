@@ -95,7 +95,8 @@ def test_merging_overwrites_with_nulls_and_a_rerun_changes_nothing(spark, wareho
 
 
 def test_invalid_feed_rows_are_set_aside_once(spark, warehouse):
-    valid, invalid = (1, "1.1.2018", "2018-01-31", "1", "x", "П", "34", "643"), (2, None, None, "one", "x", "П", "34", "")
+    valid = (1, "1.1.2018", "2018-01-31", "1", "x", "П", "34", "643")
+    invalid = (2, None, None, "one", "x", "П", "34", "")
     warehouse.replace(ACCOUNTS, frame(spark, ACCOUNTS, [account(1)]))
     for action in ("updated", "unchanged"):
         merged = loading.upsert_accounts(frame(spark, tables.ACCOUNT_FEED, [valid, invalid]), warehouse)
@@ -113,12 +114,17 @@ def test_an_export_replaces_the_earlier_one_and_nothing_else(spark, warehouse, t
     header = ";".join(REPORT.columns) + "\n"
     export = reports.export_report(frame(spark, REPORT, rows), warehouse, tmp_path / "out")
     assert export.rows == 2
-    assert exported_text(export.path) == header + ';; А ;10;;;;;;;;;;;;;1500,0\n2017-01-01;;"a;""b""\n";9;;-0,25;;;;;;;;;;;\n'
+    records = [";; А ;10;;;;;;;;;;;;;1500,0\n", '2017-01-01;;"a;""b""\n";9;;-0,25;;;;;;;;;;;\n']
+    assert exported_text(export.path) == header + "".join(records)
 
     export = reports.export_report(frame(spark, REPORT, []), warehouse, tmp_path / "out")
     assert export.rows == 0 and exported_text(export.path) == header
     assert (tmp_path / "out" / "notes.txt").read_text() == "keep me"
 
+    deliver(Path(export.path), "edited.csv", "hours of work")
+    with pytest.raises(FileExistsError, match="edited.csv"):
+        reports.export_report(frame(spark, REPORT, rows), warehouse, tmp_path / "out")
+
 
 def test_an_export_in_several_parts_stays_in_order(spark, tmp_path):
     ledgers = [f"{number:05d}" for number in range(300)]

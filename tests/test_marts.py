@@ -124,7 +124,7 @@ def test_late_postings_are_appended_once_and_restated_from_their_day_on(spark, c
     booked = datetime(2018, 3, 1, tzinfo=UTC)
     entries = [(entry_id, booked, jan(29), 2, 1, 7, 7) for entry_id in (1, 1, 2)]
     queue = frame(spark, LATE_POSTINGS, entries)
-    earlier_files = sorted(closed.read(BALANCES, [jan(28)]).inputFiles() + closed.read(TURNOVER, [jan(25)]).inputFiles())
+    earlier_files = closed.read(BALANCES, [jan(28)]).inputFiles() + closed.read(TURNOVER, [jan(25)]).inputFiles()
 
     # The first append stands for a run that stopped after storing part of the queue.
     assert restatement.append_late_postings(frame(spark, LATE_POSTINGS, entries[:1]), closed) == 1

@@ -4,6 +4,7 @@ from datetime import timedelta
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from saldo.functions.dates import each_of
 from saldo.operators import graph, history
 from saldo.operators.numbering import number_rows
 from saldo.operators.validity import Timeline
@@ -33,7 +34,7 @@ def day_by_day(versions):
 def test_a_timeline_gives_each_day_its_one_version_with_or_without_salting(spark):
     versions, days = tangled_versions(1), [jan(offset) for offset in range(-25, 175)]
     timeline = Timeline(frame(spark, ACCOUNTS, versions), ACCOUNTS.validity, months_of(days))
-    facts = spark.createDataFrame(pa.Table.from_pylist([{"account_rk": n, "day": day} for n in range(41) for day in days]))
+    facts = spark.range(41).toDF("account_rk").withColumn("day", each_of(days))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for hot_keys in ([], [3, 7]):
             assert tuples(timeline.join(facts, "day", ["currency_rk"], hot_keys=hot_keys)) == day_by_day(versions)

@@ -64,8 +64,8 @@ def test_fields_may_be_quoted_and_very_long(spark):
 
 
 def test_products_are_exact_and_rounded_once(spark):
-    cases = {"0.00000001": "0.00000001", "-0.00000001": "-0.00000001", "123456789012345.12345677": "61728394506172.56172839"}
-    cases = {Decimal(amount): Decimal(half) for amount, half in cases.items()}
+    step = Decimal("0.00000001")
+    cases = {step: step, -step: -step, Decimal("123456789012345.12345677"): Decimal("61728394506172.56172839")}
     halved = money.scaled("value", F.lit(Decimal("0.5")).cast(tables.RATE))
     assert evaluate(spark, halved, cases, pa.decimal128(23, 8)) == cases
 

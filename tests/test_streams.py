@@ -94,7 +94,8 @@ def outputs(spark, tmp_path_factory):
     source = folder_of(spark, tmp_path_factory.mktemp("tables"), content)
     homes = {name: tmp_path_factory.mktemp(name) for name in STREAMS}
     with ThreadPoolExecutor(len(STREAMS)) as pool:
-        yield source, {name: pool.submit(run_in_two_batches, spark, name, source, content, homes[name]) for name in homes}
+        futures = {name: pool.submit(run_in_two_batches, spark, name, source, content, homes[name]) for name in homes}
+        yield source, futures
 
 
 @pytest.mark.parametrize("name", STREAMS)
