@@ -50,6 +50,7 @@ _OPTIONS = {
     "encoding": {"choices": ENCODINGS, "help": "by default detected for each file"},
     "catalog_prefix": {"help": "also declare the layers in the SQL catalog, with this before their names"},
     "interval": {"help": 'such as "1 minute"; by default the stream ends when it has caught up'},
+    "single_file": {"action": "store_true", "help": "write one file rather than several in parallel"},
     "rows": {"type": int},
     "places": {"type": int},
     "origin": {"type": int},
@@ -119,10 +120,12 @@ def close_month(
     return month_end.close_month(deliveries, warehouse, report_date, output, snapshot_day)
 
 
-def export_report(warehouse: Warehouse, output: str | None = None, period: Period | None = None) -> object:
+def export_report(
+    warehouse: Warehouse, output: str | None = None, period: Period | None = None, single_file: bool = False
+) -> object:
     """Export the stored reports as CSV."""
     rows = warehouse.read(tables.REPORT, period.months if period else None)
-    return reports.export_report(rows, warehouse, output or warehouse.export_folder)
+    return reports.export_report(rows, warehouse, output or warehouse.export_folder, single_file=single_file)
 
 
 def import_report(warehouse: Warehouse, deliveries: str) -> int:

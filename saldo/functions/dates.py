@@ -17,12 +17,12 @@ def _literals(days: Collection[date]) -> str:
 
 def each_of(days: Collection[date]) -> Column:
     """Repeat a row once for each of ``days``."""
-    return F.explode(F.expr(f"CAST(array({_literals(days)}) AS array<date>)"))
+    return F.expr(f"explode(CAST(array({_literals(days)}) AS array<date>))")
 
 
-def each_day(first: Column | str, last: Column | str) -> Column:
-    """Repeat a row for every day from ``first`` to ``last``. It is an error if ``last`` is earlier."""
-    return F.explode(F.sequence(first, last, F.expr("INTERVAL 1 DAY")))
+def each_day(first: str, last: str) -> Column:
+    """Repeat a row for every day between two SQL expressions. It is an error if ``last`` is earlier."""
+    return F.expr(f"explode(sequence({first}, {last}, INTERVAL 1 DAY))")
 
 
 def is_one_of(column: str, days: Collection[date]) -> Column:

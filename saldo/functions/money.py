@@ -2,6 +2,7 @@
 
 Spark drops decimal places silently once a result would need more than 38 digits. Amounts are
 therefore kept at (23, 8) and rates at (14, 8), whose product still fits, and are rounded once.
+A value may be given as a ``Column`` or as SQL text.
 """
 
 from __future__ import annotations
@@ -16,26 +17,26 @@ KOPECKS = DecimalType(23, 2)
 
 
 def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+    return F.expr(value) if isinstance(value, str) else value
 
 
 def to_amount(value: Column | str) -> Column:
     """Round half away from zero to 8 places. Overflow is an error in Spark's default ANSI mode."""
-    return _column(value).cast(AMOUNT)
+    return _column(value).cast(AMOUNT.simpleString())
 
 
 def to_kopecks(value: Column) -> Column:
     """Round half away from zero to 2 places."""
-    return value.cast(KOPECKS)
+    return value.cast(KOPECKS.simpleString())
 
 
 def to_total(value: Column | str) -> Column:
     """Widen to the type of control totals. Do this last, because adding two of them loses a place."""
-    return _column(value).cast(TOTAL)
+    return _column(value).cast(TOTAL.simpleString())
 
 
 def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+    return F.zeroifnull(_column(value))
 
 
 def sum_or_zero(value: Column | str, where: Column | None = None) -> Column:

@@ -21,10 +21,12 @@ REPORT_FILE = f"{EXPORT_NAME}.csv"
 EDITED_EXPORT_NAME = f"{EXPORT_NAME}_modified"
 
 
-def export_report(report: DataFrame, warehouse: Warehouse, folder: str, name: str = EXPORT_NAME) -> Export:
+def export_report(
+    report: DataFrame, warehouse: Warehouse, folder: str, name: str = EXPORT_NAME, single_file: bool = False
+) -> Export:
     """Write report rows as sorted CSV to ``folder/name``, and return the path and the number of rows."""
     with warehouse.audit.run("report_export", f"export of {name}") as run:
-        export = write_report(report, folder, name)
+        export = write_report(report, folder, name, single_file)
         run.rows_processed, run.message = export.rows, f"export to {export.path}"
     return export
 

@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.dates import each_of, month_start
+from saldo.functions.dates import each_of
 from saldo.operators.keyed import keep_last
 from saldo.operators.skew import SALT, repeat_hot_keys, salt_hot_keys
 from saldo.tables import Validity
@@ -26,7 +26,7 @@ _BROADCAST_ROWS = 2_000_000
 def valid_on(rows: DataFrame, validity: Validity, days: Collection[date], name: str) -> DataFrame:
     """Each row once for every one of ``days`` on which it is valid, with that day in the column ``name``."""
     dated = rows.withColumn(name, each_of(days))
-    return dated.where(F.col(name).between(F.col(validity.start), F.col(validity.end)))
+    return dated.where(f"{validity.start} <= {name} AND {name} <= {validity.end}")
 
 
 def in_force_on(rows: DataFrame, validity: Validity, day: date) -> DataFrame:
@@ -66,17 +66,17 @@ class Timeline:
         entity = entity or self.entity
         names = columns if isinstance(columns, Mapping) else {name: name for name in columns}
         output = facts.columns + list(names.values())
-        spans, keys = self.spans, {self.entity: F.col(entity), "month": month_start(day)}
+        spans, keys = self.spans, {self.entity: entity, "month": f"trunc({day}, 'month')"}
         if hot_keys:
             facts, spans = salt_hot_keys(facts, entity, hot_keys), repeat_hot_keys(spans, self.entity, hot_keys)
-            keys[SALT] = F.col(SALT)
+            keys[SALT] = SALT
         spans = spans.selectExpr(
             *(f"{name} AS _span_{name}" for name in (*keys, "valid_from", "valid_to")),
             *(f"{name} AS {alias}" for name, alias in names.items()),
         )
-        matches = [value == F.col(f"_span_{name}") for name, value in keys.items()]
-        matches.append(F.col(day).between(F.col("_span_valid_from"), F.col("_span_valid_to")))
-        return facts.join(spans.hint("merge") if self._too_large else spans, matches, how).select(output)
+        same_keys = " AND ".join(f"{value} = _span_{name}" for name, value in keys.items())
+        matches = F.expr(f"{same_keys} AND _span_valid_from <= {day} AND {day} <= _span_valid_to")
+        return facts.join(spans.hint("merge") if self._too_large else spans, matches, how).selectExpr(output)
 
 
 def _days_in_force(rows: DataFrame, validity: Validity, months: Collection[date]) -> DataFrame:
@@ -90,22 +90,19 @@ def _days_in_force(rows: DataFrame, validity: Validity, months: Collection[date]
     )
     first_bit = f"datediff(greatest({start}, month), month)"
     last_bit = f"datediff(least({end}, last_day(month)), month)"
-    valid = F.expr(f"shiftleft(2L, {last_bit}) - shiftleft(1L, {first_bit})")
-    later_rows = (
-        Window.partitionBy(validity.entity, "month").orderBy(F.desc(start)).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    claimed = F.coalesce(F.bit_or("_days").over(later_rows), F.lit(0))
-    return monthly.withColumn("_days", valid).withColumn("_days", F.col("_days").bitwiseAND(F.bitwise_not(claimed)))
+    valid = monthly.selectExpr("*", f"shiftleft(2L, {last_bit}) - shiftleft(1L, {first_bit}) AS _valid")
+    later_rows = f"""PARTITION BY {validity.entity}, month ORDER BY {start} DESC
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
+    return valid.selectExpr("* EXCEPT (_valid)", f"_valid & ~coalesce(bit_or(_valid) OVER ({later_rows}), 0) AS _days")
 
 
 def _spans(masked: DataFrame) -> DataFrame:
     """One row for each run of set bits in ``_days``."""
-    first_bits = masked.withColumn("_bit", F.expr("explode(sequence(0, 30))")).where(
-        "bit_get(_days & ~shiftleft(_days, 1), _bit) = 1"
-    )
-    # Adding 1 to the run carries through all of its bits and clears them.
+    bits = masked.selectExpr("*", "explode(sequence(0, 30)) AS _bit")
+    # Adding 1 to a run carries through all of its bits and clears them.
     run = "shiftright(_days, _bit)"
-    length = f"bit_count({run} & ~({run} + 1))"
-    return first_bits.withColumns(
-        {"valid_from": F.expr("date_add(month, _bit)"), "valid_to": F.expr(f"date_add(month, _bit + {length} - 1)")}
-    ).drop("_days", "_bit")
+    return bits.where("bit_get(_days & ~shiftleft(_days, 1), _bit) = 1").selectExpr(
+        "* EXCEPT (_days, _bit)",
+        "date_add(month, _bit) AS valid_from",
+        f"date_add(month, _bit + bit_count({run} & ~({run} + 1)) - 1) AS valid_to",
+    )

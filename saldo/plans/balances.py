@@ -12,12 +12,13 @@ from collections.abc import Collection
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.functions.accounts import signed
+from saldo.functions.accounts import ACTIVE
 from saldo.functions.dates import each_day
-from saldo.functions.money import or_zero, scaled, to_amount
+from saldo.functions.money import scaled, to_amount
+from saldo.functions.parsing import literal
 from saldo.operators.schema import union_all
 from saldo.operators.validity import Timeline, valid_on
 from saldo.periods import Period, months_of
@@ -48,76 +49,62 @@ def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
     its valid days in the period, and carry the ``VERSION_COLUMNS``. An account has at most three events
     per day, so no window grows with the number of postings.
     """
-    in_order = Window.partitionBy("account_rk").orderBy("first_day", "event")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    events = _events(opening, turnover, accounts, period).select(
+    in_order = "PARTITION BY account_rk ORDER BY first_day, event"
+    so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
+    events = _events(opening, turnover, accounts, period).selectExpr(
         "account_rk",
         "first_day",
         "event",
-        "amount",
-        "amount_rub",
-        *(F.last(name, ignorenulls=True).over(so_far).alias(name) for name in ("valid_to", *VERSION_COLUMNS)),
-        F.max("valid_to").over(earlier).alias("covered_to"),
-        F.lead("first_day").over(in_order).alias("next_day"),
+        "change",
+        *(f"last({name}) IGNORE NULLS OVER ({so_far}) AS {name}" for name in ("valid_to", *VERSION_COLUMNS)),
+        f"max(valid_to) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to",
+        f"lead(first_day) OVER ({in_order}) AS next_day",
     )
-
-    after_gap = F.coalesce(F.datediff("first_day", "covered_to") > 1, F.lit(True))
-    valid = events.where(F.col("first_day") <= F.col("valid_to")).withColumns(
-        {
-            "unbroken_since": F.max(F.when(after_gap, F.col("first_day"))).over(so_far),
-            "last_day": F.least("valid_to", F.date_sub("next_day", 1)),
-        }
+    valid = events.where("first_day <= valid_to").selectExpr(
+        "*",
+        f"max(if(datediff(first_day, covered_to) <= 1, NULL, first_day)) OVER ({so_far}) AS unbroken_since",
+        "least(valid_to, date_sub(next_day, 1)) AS last_day",
     )
 
-    unbroken = (
-        Window.partitionBy("account_rk", "unbroken_since")
-        .orderBy("first_day", "event")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    unbroken = "PARTITION BY account_rk, unbroken_since ORDER BY first_day, event ROWS UNBOUNDED PRECEDING"
+    is_inverted = f"event = {_TURNOVER} AND char_type <> '{ACTIVE}'"
+    balances = {
+        name: to_amount(f"coalesce(sum(if({is_inverted}, -change.{part}, change.{part})) OVER ({unbroken}), 0)")
+        for name, part in (("balance_out", "own"), ("balance_out_rub", "rub"))
+    }
+    # Of several events on one day, only the last has a day left to cover.
+    spans = valid.withColumns(balances).where("first_day <= last_day")
+    return spans.selectExpr("account_rk", "first_day", "last_day", *balances, *VERSION_COLUMNS)
 
-    def running(amount: Column) -> Column:
-        change = F.when(F.col("event") == _TURNOVER, signed(amount)).otherwise(amount)
-        return to_amount(or_zero(F.sum(change).over(unbroken)))
 
-    return valid.select(
+def _events(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
+    """Everything that can change an account's row in the balance mart, dated by ``first_day``.
+
+    The amounts travel as one struct, which sorts and windows copy without decoding the decimals.
+    """
+    first, last = literal(period.first), literal(period.last)
+    timeline = Timeline(accounts, ACCOUNTS.validity, period.months)
+    versions = timeline.spans.where(f"valid_from <= {last} AND valid_to >= {first}").selectExpr(
         "account_rk",
-        "first_day",
-        "last_day",
-        running(F.col("amount")).alias("balance_out"),
-        running(F.col("amount_rub")).alias("balance_out_rub"),
+        f"greatest(valid_from, {first}) AS first_day",
+        f"{_NEW_VERSION} AS event",
+        f"least(valid_to, {last}) AS valid_to",
         *VERSION_COLUMNS,
-    ).where(F.col("first_day") <= F.col("last_day"))
-
-
-def _events(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
-    """Everything that can change an account's row in the balance mart, dated by ``first_day``."""
-    versions = (
-        Timeline(accounts, ACCOUNTS.validity, period.months)
-        .spans.where((F.col("valid_from") <= period.last) & (F.col("valid_to") >= period.first))
-        .select(
-            "account_rk",
-            F.greatest("valid_from", F.lit(period.first)).alias("first_day"),
-            F.lit(_NEW_VERSION).alias("event"),
-            F.least("valid_to", F.lit(period.last)).alias("valid_to"),
-            *VERSION_COLUMNS,
-        )
     )
-    brought_forward = opening.where(F.col("on_date") == period.eve).select(
+    brought_forward = opening.where(f"on_date = {literal(period.eve)}").selectExpr(
         "account_rk",
-        F.lit(period.first).alias("first_day"),
-        F.lit(_OPENING).alias("event"),
-        F.col("balance_out").alias("amount"),
-        F.col("balance_out_rub").alias("amount_rub"),
+        f"{first} AS first_day",
+        f"{_OPENING} AS event",
+        "struct(balance_out AS own, balance_out_rub AS rub) AS change",
     )
-    movements = turnover.where(period.covers("on_date")).select(
+    net_debits = turnover.where(period.covers("on_date")).selectExpr(
         "account_rk",
-        F.col("on_date").alias("first_day"),
-        F.lit(_TURNOVER).alias("event"),
-        (or_zero("debet_amount") - or_zero("credit_amount")).alias("amount"),
-        (or_zero("debet_amount_rub") - or_zero("credit_amount_rub")).alias("amount_rub"),
+        "on_date AS first_day",
+        f"{_TURNOVER} AS event",
+        """struct(coalesce(debet_amount, 0) - coalesce(credit_amount, 0) AS own,
+                  coalesce(debet_amount_rub, 0) - coalesce(credit_amount_rub, 0) AS rub) AS change""",
     )
-    return union_all([versions, brought_forward, movements])
+    return union_all([versions, brought_forward, net_debits])
 
 
 def stored_spans(balances: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:

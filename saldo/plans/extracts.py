@@ -64,8 +64,12 @@ def _with_rules(files: FileSet, tables: Mapping[str, Table]) -> FileSet:
     )
 
 
-def _checked_cells(files: FileSet, tables: Mapping[str, Table]) -> DataFrame:
-    """The cells of files with rules and a good header, each with its ``rule``, ``text`` and ``fault`` or null."""
+def _checked_cells(files: FileSet, tables: Mapping[str, Table], wanted: str) -> DataFrame:
+    """The ``wanted`` cells of files with a good header, each with its ``rule``, ``text`` and ``fault`` or null.
+
+    They are picked by a generator. Spark would copy every check into a filter, which doubles the work and
+    makes the generated method too large for the JVM to compile.
+    """
     numeric = {_kind(field): field for table in tables.values() for field in table.fields if parsing.is_numeric(field)}
     unreadable = "".join(
         f"WHEN rule.kind = '{kind}' THEN if({parsing.parse_value('text', field)} IS NULL, '{BAD_NUMBER}', NULL) "
@@ -81,6 +85,7 @@ def _checked_cells(files: FileSet, tables: Mapping[str, Table]) -> DataFrame:
         .selectExpr(*FILE_KEY, "line_no", "inline_outer(arrays_zip(rules, fields)) AS (rule, field)")
         .selectExpr("*", f"{unquote('field')} AS text")
         .selectExpr("*", f"{fault} AS fault")
+        .selectExpr("*", f"explode(if({wanted}, array(true), NULL)) AS is_wanted")
     )
 
 
@@ -90,8 +95,7 @@ def faulty_cells(files: FileSet, tables: Mapping[str, Table]) -> DataFrame:
     headers = files.files.where("bad_header").selectExpr(
         *FILE_KEY, "header_line AS line_no", "'bad_header' AS fault", "array_join(columns, ';') AS cell_value"
     )
-    faulty = _checked_cells(files, tables).where("fault IS NOT NULL")
-    cells = faulty.selectExpr(
+    cells = _checked_cells(files, tables, "fault IS NOT NULL").selectExpr(
         *FILE_KEY, "line_no", "rule.name AS column_name", "fault", "if(rule IS NULL, NULL, text) AS cell_value"
     )
     return union_all([cells.distinct(), headers])
@@ -106,8 +110,7 @@ def check_files(files: FileSet, tables: Mapping[str, Table]) -> DataFrame:
     files = _with_rules(files, tables)
     # Only faulty records keep their line number, so the sound ones of a file shrink to its distinct dates.
     findings = (
-        _checked_cells(files, tables)
-        .where("rule.kind = 'date' OR fault IS NOT NULL")
+        _checked_cells(files, tables, "rule.kind = 'date' OR fault IS NOT NULL")
         .selectExpr(
             *FILE_KEY,
             "fault",

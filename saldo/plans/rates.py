@@ -24,17 +24,16 @@ def daily_rates(rates: DataFrame, months: Collection[date]) -> DataFrame:
     ``matches`` counts the valid intervals. The one that starts last gives ``rate_start`` and ``rate``,
     which may be null. An expired rate is never carried forward.
     """
-    first, last = F.greatest("data_actual_date", "month"), F.least("data_actual_end_date", F.last_day("month"))
+    first, last = "greatest(data_actual_date, month)", "least(data_actual_end_date, last_day(month))"
     return (
-        rates.where(F.col("data_actual_end_date").isNotNull())
-        .withColumn("month", each_of(months))
-        .where(first <= last)
+        rates.withColumn("month", each_of(months))
+        .where(f"data_actual_end_date IS NOT NULL AND {first} <= {last}")
         .withColumn("on_date", each_day(first, last))
         .groupBy("currency_rk", "on_date")
         .agg(
-            F.count("*").alias("matches"),
-            F.max("data_actual_date").alias("rate_start"),
-            F.max_by("reduced_cource", "data_actual_date").alias("rate"),
+            F.expr("count(*) AS matches"),
+            F.expr("max(data_actual_date) AS rate_start"),
+            F.expr("max_by(reduced_cource, data_actual_date) AS rate"),
         )
     )
 
@@ -49,14 +48,15 @@ def with_rate(
 ) -> DataFrame:
     """Add to each fact, as ``name``, the rate of its currency and day from ``daily_rates``, or ``default``."""
     lookup = calendar.selectExpr(f"currency_rk AS {currency}", f"on_date AS {day}", f"rate AS {name}")
-    rate = F.coalesce(name, F.lit(default).cast(RATE)).alias(name)
-    return facts.join(lookup, [currency, day], "left").select(*facts.columns, rate)
+    fallback = f"CAST({'NULL' if default is None else Decimal(default)} AS {RATE.simpleString()})"
+    rated = facts.join(lookup, [currency, day], "left")
+    return rated.selectExpr(*facts.columns, f"coalesce({name}, {fallback}) AS {name}")
 
 
 def rate_calendar(rates: DataFrame, currencies: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """The rate that the marts apply on each day to each currency that any of the three tables knows."""
     known = union_all(table.select("currency_rk") for table in (rates, currencies, accounts)).distinct()
-    days = known.withColumn("on_date", each_day(F.lit(period.first), F.lit(period.last)))
+    days = known.withColumn("on_date", each_of(period.days))
     return days.join(daily_rates(rates, period.months), ["currency_rk", "on_date"], "left").select(
         "on_date",
         "currency_rk",

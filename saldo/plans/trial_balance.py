@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.accounts import currency_class, ledger_number, ledger_prefix
 from saldo.functions.dates import is_one_of
-from saldo.functions.money import or_zero, to_amount
+from saldo.functions.money import to_amount
 from saldo.operators.keyed import keep_last
 from saldo.operators.schema import conform, union_all
 from saldo.operators.validity import valid_on
@@ -69,22 +69,21 @@ def account_figures(turnover: DataFrame, balances: DataFrame, period: Period) ->
         "credit_amount_rub AS credit_rub",
     )
     # A month-end balance closes its own month and opens the next.
-    closes = F.col("to_date") == F.col("on_date")
     month_ends = (
         balances.where(is_one_of("on_date", balance_days(period)))
-        .withColumn("to_date", F.explode(F.array("on_date", F.last_day(F.date_add("on_date", 1)))))
+        .selectExpr("*", "stack(2, on_date, true, last_day(date_add(on_date, 1)), false) AS (to_date, closes)")
         .where(period.covers("to_date"))
-        .select(
+        .selectExpr(
             "to_date",
             "account_rk",
-            F.when(~closes, F.col("balance_out")).alias("opening"),
-            F.when(closes, F.col("balance_out")).alias("closing"),
-            F.when(~closes, F.col("balance_out_rub")).alias("opening_rub"),
-            F.when(closes, F.col("balance_out_rub")).alias("closing_rub"),
+            "if(closes, NULL, balance_out) AS opening",
+            "if(closes, balance_out, NULL) AS closing",
+            "if(closes, NULL, balance_out_rub) AS opening_rub",
+            "if(closes, balance_out_rub, NULL) AS closing_rub",
         )
     )
     stacked = union_all([movements, month_ends])
-    return stacked.groupBy("to_date", "account_rk").agg(*(F.sum(name).alias(name) for name in SHEET_AMOUNTS))
+    return stacked.groupBy("to_date", "account_rk").agg(*(F.expr(f"sum({name}) AS {name}") for name in SHEET_AMOUNTS))
 
 
 def account_sheet(
@@ -95,7 +94,7 @@ def account_sheet(
         raise ValueError(f"a report covers whole months, not {period}")
     covered = report_accounts(accounts, chart, period)
     sheet = covered.join(account_figures(turnover, balances, period), ["to_date", "account_rk"], "left")
-    return sheet.withColumns({name: to_amount(or_zero(name)) for name in SHEET_AMOUNTS})
+    return sheet.withColumns({name: to_amount(f"coalesce({name}, 0)") for name in SHEET_AMOUNTS})
 
 
 def summarize_sheet(sheet: DataFrame) -> DataFrame:

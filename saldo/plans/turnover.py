@@ -14,15 +14,17 @@ from saldo.functions.money import scaled, to_amount
 from saldo.operators.validity import Timeline
 from saldo.periods import months_of
 from saldo.plans.rates import DEFAULT_RATE, daily_rates, with_rate
-from saldo.tables import ACCOUNTS
+from saldo.tables import ACCOUNTS, AMOUNT
+
+_ZERO = f"CAST(0 AS {AMOUNT.simpleString()})"
 
 
 def sided_amounts(postings: DataFrame) -> DataFrame:
     """Two rows per posting, one for each of its accounts, with 0 on the side that is not the account's."""
-    zero = to_amount(F.lit(0))
-    legs = F.stack(F.lit(2), "credit_account_rk", "credit_amount", zero, "debet_account_rk", zero, "debet_amount")
-    return postings.select(
-        F.col("oper_date").alias("on_date"), legs.alias("account_rk", "credit_amount", "debet_amount")
+    return postings.selectExpr(
+        "oper_date AS on_date",
+        f"""stack(2, credit_account_rk, credit_amount, {_ZERO},
+                     debet_account_rk, {_ZERO}, debet_amount) AS (account_rk, credit_amount, debet_amount)""",
     )
 
 

@@ -26,6 +26,11 @@ FILE_KEY = ["delivery_id", "file_name"]
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FACT = 128
 
+# Fewer lines than this per core are stored in too few pieces to keep the cores busy. Parsing costs much
+# more than shuffling, so they are dealt out first, unless they are too few to matter.
+_LINES_PER_CORE = 200_000
+_LINES_WORTH_DEALING = 20_000
+
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines of all deliveries at ``location``, with the columns of ``CSV_LINES``.
@@ -86,19 +91,21 @@ class FileSet:
     """Lines together with ``files``, which has one row for each file that is to be read.
 
     Besides the file's key, ``files`` has its ``encoding``, ``delimiter``, ``header_line``, lower-cased
-    header ``columns`` and ``record_count``. ``size`` is a bound on its size in bytes.
+    header ``columns`` and ``record_count``. ``size`` is a bound on its size in bytes, and ``record_count``
+    on the number of all records.
     """
 
     lines: DataFrame
     files: DataFrame
-    size: int | None
+    size: int
+    record_count: int
 
     @classmethod
     def of(cls, lines: DataFrame, delimiter: str | None = None, encoding: str | None = None) -> FileSet:
         """Detect the dialect of every file. A given ``delimiter`` name or ``encoding`` overrides detection."""
         size = F.expr(f"sum(octet_length(array_join(columns, '')) + (size(columns) + 4) * {_BYTES_PER_FACT})")
-        files = Staged(describe_files(lines, delimiter, encoding), "files", size=size)
-        return cls(lines, files.rows, files.metrics["size"])
+        files = Staged(describe_files(lines, delimiter, encoding), "files", size=size, records=F.sum("record_count"))
+        return cls(lines, files.rows, files.metrics["size"] or 0, files.metrics["records"] or 0)
 
     def with_files(self, files: DataFrame) -> FileSet:
         """The same lines with a subset of the files, or with a few more facts about each."""
@@ -122,8 +129,11 @@ class FileSet:
             f"{csv_text.delimiter_mark('delimiter')} AS mark",
             *(f"{value} AS {name}" for name, value in facts.items()),
         )
+        lines, cores = self.lines, self.lines.sparkSession.sparkContext.defaultParallelism
+        if _LINES_WORTH_DEALING < self.record_count < cores * _LINES_PER_CORE:
+            lines = lines.repartition("delivery_id", F.expr("line_no DIV 256"))
         return (
-            _join_file_facts(self.lines, files, FILE_KEY, "line_no", self.size)
+            _join_file_facts(lines, files, FILE_KEY, "line_no", self.size)
             .where(f"line_no > header_line AND NOT {csv_text.is_blank('line_bytes')}")
             .selectExpr("*", f"{csv_text.without_carriage_return('line_bytes')} AS content")
             .selectExpr("*", f"{csv_text.decode('content', 'encoding')} AS text")

@@ -131,8 +131,10 @@ def test_an_export_in_several_parts_stays_in_order(spark, tmp_path):
     rows = frame(spark, REPORT, [{"ledger_account": ledger} for ledger in reversed(ledgers)])
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         export = report_csv.write_report(rows, tmp_path)
+        single = report_csv.write_report(rows, tmp_path, "single", single_file=True)
         records = tuples(report_csv.read_records(spark, export.path))
     assert len(list(Path(export.path).glob("*.csv"))) > 1
+    assert exported_text(single.path).splitlines() == [text for _, text in records]
     assert [(number, text.split(";")[3]) for number, text in records[1:]] == list(enumerate(ledgers, 2))
 
 
