@@ -50,6 +50,8 @@ _OPTIONS = {
     "encoding": {"choices": ENCODINGS, "help": "by default detected for each file"},
     "catalog_prefix": {"help": "also declare the layers in the SQL catalog, with this before their names"},
     "interval": {"help": 'such as "1 minute"; by default the stream ends when it has caught up'},
+    "lenient": {"action": "store_true", "help": "go ahead without absent and refused files instead of failing"},
+    "name": {"help": "the table's name in the database, if it differs"},
     "single_file": {"action": "store_true", "help": "write one file rather than several in parallel"},
     "rows": {"type": int},
     "places": {"type": int},
@@ -65,16 +67,19 @@ def create(warehouse: Warehouse, inbox: str | None = None, catalog_prefix: str |
     return layers.table_sizes(warehouse)
 
 
-def load(warehouse: Warehouse, deliveries: str, table: str | None = None, encoding: str | None = None) -> object:
+def load(
+    warehouse: Warehouse, deliveries: str, table: str | None = None, encoding: str | None = None, lenient: bool = False
+) -> object:
     """Replace the detail tables, or one of them, with delivered CSV files."""
+    options = loading.LoadOptions(encoding, strict=not lenient)
     if table:
-        return loading.load_table(deliveries, warehouse, _TABLES[table], encoding)
-    return loading.load_detail_layer(deliveries, warehouse, encoding)
+        return loading.load_table(deliveries, warehouse, _TABLES[table], options)
+    return loading.load_detail_layer(deliveries, warehouse, options).orderBy("delivery_id", "table_name")
 
 
 def upsert(warehouse: Warehouse, deliveries: str, encoding: str | None = None) -> DataFrame:
     """Merge delivered CSV files by key into the detail tables."""
-    return loading.upsert_detail_layer(deliveries, warehouse, encoding)
+    return loading.upsert_detail_layer(deliveries, warehouse, loading.LoadOptions(encoding))
 
 
 def upsert_accounts(warehouse: Warehouse, inbox: str) -> DataFrame:
@@ -115,9 +120,12 @@ def close_month(
     report_date: date,
     output: str | None = None,
     snapshot_day: date | None = None,
+    encoding: str | None = None,
+    lenient: bool = False,
 ) -> object:
     """Load CSV files, build the marts, and store and export the month's report."""
-    return month_end.close_month(deliveries, warehouse, report_date, output, snapshot_day)
+    options = loading.LoadOptions(encoding, strict=not lenient)
+    return month_end.close_month(deliveries, warehouse, report_date, output, snapshot_day, options)
 
 
 def export_report(
@@ -128,9 +136,9 @@ def export_report(
     return reports.export_report(rows, warehouse, output or warehouse.export_folder, single_file=single_file)
 
 
-def import_report(warehouse: Warehouse, deliveries: str) -> int:
+def import_report(warehouse: Warehouse, deliveries: str, lenient: bool = False) -> int:
     """Replace the report copy with hand-edited files named f101_report.csv."""
-    return reports.import_report(deliveries, warehouse)
+    return reports.import_report(deliveries, warehouse, strict=not lenient)
 
 
 def adjust_report(warehouse: Warehouse, inbox: str) -> int:
@@ -198,14 +206,14 @@ def stream_accounts(warehouse: Warehouse, inbox: str, interval: str | None = Non
     accounts.stream_accounts(feed, warehouse, interval=interval).awaitTermination()
 
 
-def to_database(warehouse: Warehouse, table: str) -> int:
+def to_database(warehouse: Warehouse, table: str, name: str | None = None) -> int:
     """Replace a table in the database of the spark.saldo.jdbc settings with the warehouse's."""
-    return Database.from_settings(warehouse.spark).replace(_TABLES[table], warehouse.read(_TABLES[table]))
+    return Database.from_settings(warehouse.spark).replace(_TABLES[table], warehouse.read(_TABLES[table]), name)
 
 
-def from_database(warehouse: Warehouse, table: str) -> None:
+def from_database(warehouse: Warehouse, table: str, name: str | None = None) -> None:
     """Replace a table of the warehouse with that in the database of the spark.saldo.jdbc settings."""
-    rows = Database.from_settings(warehouse.spark).read(_TABLES[table])
+    rows = Database.from_settings(warehouse.spark).read(_TABLES[table], name=name)
     layers.create_layers(warehouse, {_TABLES[table]: rows}, validate=True)
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
@@ -28,6 +29,30 @@ from saldo.tables import ACCOUNTS, DETAIL_TABLES, KEYED_DETAIL_TABLES, REFUSED_F
 log = logging.getLogger(__name__)
 
 
+class IncompleteDelivery(ValueError):
+    """A strict load found a file absent or refused, and changed no table."""
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How to read deliveries.
+
+    ``encoding`` overrides detection. ``default_date`` replaces missing and unreadable dates. A ``strict``
+    load fails unless every delivery has an acceptable file for every table; otherwise a full refresh
+    goes ahead with the files that are left, even if there are none.
+    """
+
+    encoding: str | None = None
+    default_date: date = DEFAULT_DATE
+    strict: bool = False
+
+
+def require_complete(delivered: FileSet, taken: FileSet, files_per_delivery: int) -> None:
+    expected = max(delivered.files.select("delivery_id").distinct().count(), 1) * files_per_delivery
+    if missing := expected - taken.files.count():
+        raise IncompleteDelivery(f"{missing} of {expected} files are absent or refused")
+
+
 def refusal_reason() -> Column:
     """Why a file with a verdict from ``check_files`` is refused, such as ``bad_numbers: 2``."""
     counts = (F.expr(f"CASE WHEN {fault} > 0 THEN '{fault}: ' || {fault} END") for fault in extracts.FAULTS)
@@ -48,56 +73,56 @@ def record_verdicts(warehouse: Warehouse, run: Run, verdicts: DataFrame, reason:
 
 
 def _accepted_files(
-    warehouse: Warehouse, run: Run, location: str, tables: Sequence[Table], encoding: str | None
+    warehouse: Warehouse, run: Run, location: str, tables: Sequence[Table], options: LoadOptions
 ) -> FileSet:
     declared = extracts.by_file_name(tables)
-    files = FileSet.of(named(read_lines(warehouse.spark, location), *declared), encoding=encoding)
+    files = FileSet.of(named(read_lines(warehouse.spark, location), *declared), encoding=options.encoding)
     verdicts = record_verdicts(warehouse, run, extracts.check_files(files, declared), refusal_reason())
-    return files.with_files(verdicts).where("accepted")
+    accepted = files.with_files(verdicts).where("accepted")
+    if options.strict:
+        require_complete(files, accepted, len(tables))
+    return accepted
 
 
-def load_table(
-    location: str, warehouse: Warehouse, table: Table, encoding: str | None = None, default_date: date = DEFAULT_DATE
-) -> int:
+def load_table(location: str, warehouse: Warehouse, table: Table, options: LoadOptions = LoadOptions()) -> int:
     """Replace one detail table with its accepted files of all deliveries at ``location``."""
     with warehouse.audit.run(f"load_{table.name}", f"full refresh of {table.name}") as run:
-        accepted = _accepted_files(warehouse, run, location, [table], encoding)
-        run.rows_processed = warehouse.replace(table, extracts.table_rows(accepted, table, default_date))
+        accepted = _accepted_files(warehouse, run, location, [table], options)
+        run.rows_processed = warehouse.replace(table, extracts.table_rows(accepted, table, options.default_date))
     return run.rows_processed
 
 
-def load_detail_layer(
-    location: str, warehouse: Warehouse, encoding: str | None = None, default_date: date = DEFAULT_DATE
-) -> DataFrame:
+def load_detail_layer(location: str, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> DataFrame:
     """Replace all six detail tables with the deliveries at ``location``.
 
     A delivery stops at its first absent or refused file, so that no postings are loaded without their
     accounts and rates. Other deliveries go on. Returns the outcome per delivery and table.
     """
     with warehouse.audit.run("full_load", "full refresh of the detail layer") as run:
-        files = FileSet.of(read_lines(warehouse.spark, location), encoding=encoding)
+        files = FileSet.of(read_lines(warehouse.spark, location), encoding=options.encoding)
         verdicts = extracts.mark_loaded(extracts.check_files(files, extracts.by_file_name(DETAIL_TABLES)))
-        loaded = files.with_files(record_verdicts(warehouse, run, verdicts, refusal_reason())).where("loaded")
+        checked = files.with_files(record_verdicts(warehouse, run, verdicts, refusal_reason()))
+        if options.strict:
+            require_complete(files, checked.where("accepted"), len(DETAIL_TABLES))
+        loaded = checked.where("loaded")
 
         def refresh(table: Table) -> int:
-            return warehouse.replace(table, extracts.table_rows(loaded, table, default_date))
+            return warehouse.replace(table, extracts.table_rows(loaded, table, options.default_date))
 
         run.rows_processed = sum(run_together(warehouse.spark, *(partial(refresh, table) for table in DETAIL_TABLES)))
-    return extracts.load_summary(files.files.select("delivery_id"), loaded, default_date)
+    return extracts.load_summary(files.files.select("delivery_id"), loaded, options.default_date)
 
 
-def upsert_detail_layer(
-    location: str, warehouse: Warehouse, encoding: str | None = None, default_date: date = DEFAULT_DATE
-) -> DataFrame:
+def upsert_detail_layer(location: str, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> DataFrame:
     """Merge the accepted files at ``location`` by key into the five keyed detail tables. Nothing is deleted.
 
     Returns for each table its rows before and after, and how many were inserted and overwritten.
     """
     with warehouse.audit.run("upsert_load", "merge into the detail layer") as run:
-        accepted = _accepted_files(warehouse, run, location, KEYED_DETAIL_TABLES, encoding)
+        accepted = _accepted_files(warehouse, run, location, KEYED_DETAIL_TABLES, options)
 
         def merge(table: Table) -> dict[str, object]:
-            return upsert_table(warehouse, table, extracts.table_rows(accepted, table, default_date))
+            return upsert_table(warehouse, table, extracts.table_rows(accepted, table, options.default_date))
 
         counts = run_together(warehouse.spark, *(partial(merge, table) for table in KEYED_DETAIL_TABLES))
         run.rows_processed = sum(table["inserted"] + table["overwritten"] for table in counts)
@@ -105,17 +130,24 @@ def upsert_detail_layer(
 
 
 def upsert_table(warehouse: Warehouse, table: Table, rows: DataFrame) -> dict[str, object]:
-    """Merge ``rows``, one per key, into a stored table and count what happened."""
+    """Merge ``rows``, one per key, into a stored table and count what happened.
+
+    Of a table that is stored by date, only the days that ``rows`` touch are rewritten.
+    """
     warehouse.create(table)
-    merged = upsert_with_actions(warehouse.read(table), rows, table.key)
+    days = None
+    if table.partition:
+        staged = Staged(rows, "rows", days=F.collect_set(table.partition))
+        rows, days = staged.rows, staged.metrics["days"]
+    merged = upsert_with_actions(warehouse.read(table, days), rows, table.key)
     actions = {action: F.count_if(F.col("action") == action) for action in ("inserted", "kept")}
-    written = warehouse.replace_and_measure(table, merged, **actions)
-    rows_after, inserted, kept = written["rows"], written["inserted"], written["kept"]
+    written = warehouse.overwrite(table, merged, days, **actions)
+    rows_after = warehouse.read(table).count() if table.partition else written["rows"]
     return {
         "table_name": table.name,
-        "rows_before": rows_after - inserted,
-        "inserted": inserted,
-        "overwritten": rows_after - inserted - kept,
+        "rows_before": rows_after - written["inserted"],
+        "inserted": written["inserted"],
+        "overwritten": written["rows"] - written["inserted"] - written["kept"],
         "rows_after": rows_after,
     }
 

@@ -17,6 +17,7 @@ def close_month(
     report_date: date,
     export_folder: str | None = None,
     snapshot_day: date | None = None,
+    options: loading.LoadOptions = loading.LoadOptions(),
 ) -> Export:
     """Load the deliveries at ``location``, then build, store and export the month before ``report_date``.
 
@@ -25,7 +26,7 @@ def close_month(
     audited and replaces its own output, so after a stop the close is simply run again.
     """
     month = Period.month_before(report_date)
-    loading.load_detail_layer(location, warehouse)
+    loading.load_detail_layer(location, warehouse, options)
     marts.build_marts(warehouse, warehouse, month, snapshot_day)
     marts.fill_reports(warehouse, warehouse, month)
     report = warehouse.read(REPORT, month.months)

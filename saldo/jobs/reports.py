@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.csv_text import UTF8
 from saldo.functions.parsing import ISO_FORMAT
-from saldo.jobs.loading import record_verdicts, refusal_reason
+from saldo.jobs.loading import record_verdicts, refusal_reason, require_complete
 from saldo.plans import extracts
 from saldo.plans.report_edits import SAMPLE_EDITS, Edit, adjust, closing_differences, edits_as_adjustments
 from saldo.sources.deliveries import FileSet, named, read_lines
@@ -38,11 +38,12 @@ def import_export(path: str, warehouse: Warehouse) -> int:
     return run.rows_processed
 
 
-def import_report(location: str, warehouse: Warehouse, file_name: str = REPORT_FILE) -> int:
+def import_report(location: str, warehouse: Warehouse, file_name: str = REPORT_FILE, strict: bool = False) -> int:
     """Replace the report copy with the hand-edited report files of the deliveries at ``location``.
 
     Columns may be absent or in any order, and an unreadable date becomes null. A file with any other
-    fault is refused whole and named in ``logs.refused_files``. Totals are not recomputed.
+    fault is refused whole and named in ``logs.refused_files``. Totals are not recomputed. A ``strict``
+    import fails and keeps the copy if a file is refused or there is none.
     """
     with warehouse.audit.run("report_import", f"import of {file_name}") as run:
         lines = named(read_lines(warehouse.spark, location), file_name)
@@ -51,6 +52,8 @@ def import_report(location: str, warehouse: Warehouse, file_name: str = REPORT_F
         verdicts = verdicts.withColumn("accepted", F.col("accepted") & is_utf8)
         reason = F.when(is_utf8, refusal_reason()).otherwise("invalid_utf8")
         accepted = files.with_files(record_verdicts(warehouse, run, verdicts, reason)).where("accepted")
+        if strict:
+            require_complete(files, accepted, 1)
         rows = extracts.typed_records(accepted, REPORT_COPY.fields, date_format=ISO_FORMAT, default_date=None)
         run.rows_processed = warehouse.replace(TRACKED_REPORT_COPY, rows.drop("file_name"))
     return run.rows_processed
@@ -71,5 +74,7 @@ def copy_differences(warehouse: Warehouse) -> DataFrame:
 def round_trip(report: DataFrame, warehouse: Warehouse, folder: str, edits: Sequence[Edit] = SAMPLE_EDITS) -> int:
     """Export a report, write an edited export beside it, and import that into the report copy."""
     exported = read_report(warehouse.spark, export_report(report, warehouse, folder).path)
-    edited = adjust(exported, edits_as_adjustments(report, edits)) if edits else exported
+    # An empty ledger account is read back as null, by which no edit could address its row.
+    exported = exported.fillna({"ledger_account": ""})
+    edited = adjust(exported, edits_as_adjustments(exported, edits)) if edits else exported
     return import_export(export_report(edited, warehouse, folder, EDITED_EXPORT_NAME).path, warehouse)

@@ -89,11 +89,14 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ranks = Staged(nodes, "ranks", nodes=F.count("*"), sinks=F.count_if(is_sink))
     node_count, sink_count = max(ranks.metrics["nodes"], 1), ranks.metrics["sinks"]
 
-    # The links are partitioned once for the join, so an iteration shuffles scores only.
+    # The links are partitioned and sorted once for the join, so an iteration shuffles scores only.
     hubs = pairs.hubs["source"]
-    weights = skew.salt_hot_keys(pairs.rows, "source", hubs)
-    weights = weights.repartition(shuffle_partitions(links.sparkSession), "source", skew.SALT)
-    weights.persist(StorageLevel.MEMORY_AND_DISK)
+    weights = (
+        skew.salt_hot_keys(pairs.rows, "source", hubs)
+        .repartition(shuffle_partitions(links.sparkSession), "source", skew.SALT)
+        .sortWithinPartitions("source", skew.SALT)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
 
     # A score is a part that is the same for all nodes, plus the damped sum that it received over links.
     common, received_by_sinks = 1 / node_count, 0.0

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,7 +11,16 @@ from pyspark.sql import functions as F
 from saldo.session import shuffle_partitions
 
 SALT = "_salt"
+
+# Each hot key with the number of pieces to cut its rows into.
+HotKeys = Mapping[int, int]
+
+# A lookup is broadcast if the size of its files or else a count of its rows shows it to be this small.
+BROADCAST_BYTES = 16 * 2**20
+BROADCAST_ROWS = 1_000_000
+
 _MIN_SALTS = 32
+_PIECES_PER_TASK = 4
 
 # Keys beyond the most frequent hundred hold under 1% of the rows each. They are joined unsalted, and
 # adaptive execution splits their partitions if these still grow too large.
@@ -19,39 +29,52 @@ _SKETCH_SIZE = 2_000
 
 
 def salt_count(rows: DataFrame) -> int:
-    """Into how many pieces a hot key is cut: enough to reach every task of a shuffle."""
+    """Enough pieces to reach every task of a shuffle."""
     return max(shuffle_partitions(rows.sparkSession), _MIN_SALTS)
 
 
+def salt_of(rows: DataFrame, *columns: str) -> Column:
+    """A piece number that depends on ``columns`` only, so a retried task gives the same one."""
+    return F.pmod(F.hash(*columns), F.lit(salt_count(rows)))
+
+
 def frequent_keys(key: str) -> Column:
     """An aggregate that lists the most frequent keys with their estimated counts, in fixed memory."""
     return F.expr(f"approx_top_k({key}, {_SALTED_KEYS}, {_SKETCH_SIZE})")
 
 
-def pick_hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> list[int]:
-    """Those ``frequent_keys`` of ``total`` rows that would fill a quarter of a task or more on their own."""
-    threshold = total / (4 * salt_count(rows))
-    return [key for key, count in frequent if count >= threshold]
+def pick_hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> HotKeys:
+    """Cut the ``frequent_keys`` of ``total`` rows into pieces that fill at most a quarter of a task.
 
+    Pieces go by a key's share, so all keys together have only a few times as many as there are tasks.
+    """
+    scale = _PIECES_PER_TASK * salt_count(rows)
+    pieces = {key: math.ceil(scale * count / total) for key, count in sorted(frequent)}
+    return {key: count for key, count in pieces.items() if count > 1}
 
-def salt_of(rows: DataFrame, *columns: str) -> Column:
-    """A piece number that depends on the row's content only, so a retried task gives the same one."""
-    return F.pmod(F.hash(*(columns or rows.columns)), F.lit(salt_count(rows)))
 
-
-def salt_hot_keys(facts: DataFrame, key: str, hot_keys: Collection[int]) -> DataFrame:
+def salt_hot_keys(facts: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
     """Add the column ``SALT``, which cuts the rows of ``hot_keys`` into pieces and is 0 for the rest."""
-    return facts.withColumn(SALT, F.when(_is_hot(key, hot_keys), salt_of(facts)).otherwise(0))
+    salt = _if_hot(key, hot_keys, f"pmod(hash({', '.join(facts.columns)}), {_pieces(key, hot_keys)})")
+    return facts.selectExpr("*", f"{salt} AS {SALT}")
 
 
-def repeat_hot_keys(lookup: DataFrame, key: str, hot_keys: Collection[int]) -> DataFrame:
+def repeat_hot_keys(lookup: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
     """The counterpart of ``salt_hot_keys``: repeat the rows of ``hot_keys`` once for each piece."""
-    last_piece = F.when(_is_hot(key, hot_keys), salt_count(lookup) - 1).otherwise(0)
-    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_piece)))
+    last_piece = _if_hot(key, hot_keys, f"{_pieces(key, hot_keys)} - 1")
+    return lookup.selectExpr("*", f"explode(sequence(0, {last_piece})) AS {SALT}")
+
+
+def _if_hot(key: str, hot_keys: HotKeys, value: str) -> str:
+    return f"if({key} IN ({', '.join(f'{hot:d}L' for hot in hot_keys)}), {value}, 0)" if hot_keys else "0"
+
+
+def _pieces(key: str, hot_keys: HotKeys) -> str:
+    return f"map({', '.join(f'{hot:d}L, {pieces:d}' for hot, pieces in hot_keys.items())})[{key}]"
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: Collection[int], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], hot_keys: HotKeys, how: str = "inner"
 ) -> DataFrame:
     """An inner or left join that spreads the ``hot_keys`` of the first join column over many tasks."""
     if not hot_keys:
@@ -60,5 +83,18 @@ def salted_join(
     return salted.join(repeated, [*on, SALT], how).drop(SALT)
 
 
-def _is_hot(key: str, hot_keys: Collection[int]) -> Column:
-    return F.expr(f"{key} IN ({', '.join(f'{value:d}L' for value in hot_keys)})" if hot_keys else "false")
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", repeats: int = 1
+) -> DataFrame:
+    """An inner or left join with a narrow table of few, unevenly used keys, such as currencies or ledger accounts.
+
+    The lookup is broadcast once it is shown to be small. Spark's estimate, which comes from file sizes,
+    usually shows that without a job; it does not see that ``lookup`` may hold up to ``repeats`` rows for
+    each one read. A large lookup is shuffled instead, with every key cut into pieces.
+    """
+    estimate = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    if estimate * repeats <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(lookup), list(on), how)
+    salted = facts.withColumn(SALT, F.pmod(F.hash(*facts.columns), F.lit(_MIN_SALTS)))
+    repeated = lookup.selectExpr("*", f"explode(sequence(0, {_MIN_SALTS - 1})) AS {SALT}")
+    return salted.join(repeated.hint("merge"), [*on, SALT], how).drop(SALT)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import each_of
 from saldo.operators.keyed import keep_last
-from saldo.operators.skew import SALT, repeat_hot_keys, salt_hot_keys
+from saldo.operators.skew import SALT, HotKeys, repeat_hot_keys, salt_hot_keys
 from saldo.tables import Validity
 
 # Spark sizes a broadcast by the source table and does not see that a timeline repeats it for every
@@ -56,7 +56,7 @@ class Timeline:
         *,
         entity: str | None = None,
         how: str = "inner",
-        hot_keys: Collection[int] = (),
+        hot_keys: HotKeys | None = None,
     ) -> DataFrame:
         """Add to each fact the ``columns`` of the version that is in force on its ``day``.
 

@@ -17,7 +17,7 @@ from saldo.functions.dates import day_count, each_day
 from saldo.functions.money import mean_in_kopecks, or_zero, scaled, sum_or_zero, to_amount, to_total
 from saldo.operators.validity import in_force_on
 from saldo.periods import Period, months_of
-from saldo.plans.rates import daily_rates, with_rate
+from saldo.plans.rates import with_rate
 from saldo.plans.trial_balance import charted_ledgers
 from saldo.tables import ACCOUNTS
 
@@ -103,7 +103,7 @@ def revaluation(spans: DataFrame, rates: DataFrame, day: date) -> DataFrame:
     Without a usable rate the value is unknown, so it is null rather than converted at the default.
     """
     foreign = spans.where((F.col("first_day") <= day) & (F.col("last_day") >= day) & ~is_rouble())
-    rated = with_rate(foreign.withColumn("on_date", F.lit(day)), daily_rates(rates, months_of([day])), default=None)
+    rated = with_rate(foreign.withColumn("on_date", F.lit(day)), rates, months_of([day]), default=None)
     revalued = scaled("balance_out", "rate")
     return rated.select(
         "account_rk",

@@ -22,7 +22,7 @@ from saldo.functions.parsing import literal
 from saldo.operators.schema import union_all
 from saldo.operators.validity import Timeline, valid_on
 from saldo.periods import Period, months_of
-from saldo.plans.rates import DEFAULT_RATE, daily_rates, with_rate
+from saldo.plans.rates import DEFAULT_RATE, with_rate
 from saldo.tables import ACCOUNTS, BALANCES, Validity
 
 SPAN = Validity("account_rk", "first_day", "last_day")
@@ -37,7 +37,7 @@ def opening_balances(
 ) -> DataFrame:
     """The snapshot of ``day`` as rows of the balance mart, converted by the snapshot's own currency."""
     snapshot = snapshots.where(F.col("on_date") == day)
-    return with_rate(snapshot, daily_rates(rates, months_of([day])), default=default_rate).select(
+    return with_rate(snapshot, rates, months_of([day]), default=default_rate).select(
         "on_date", "account_rk", "balance_out", scaled("balance_out", "rate").alias("balance_out_rub")
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import month_start
 from saldo.functions.money import to_amount
+from saldo.operators.skew import lookup_join
 from saldo.plans.journal import Journal
 from saldo.plans.postings import CREDIT, DEBIT, between_two_accounts, legs
 from saldo.sources.scratch import stage
@@ -98,4 +99,4 @@ def _decimal_quantiles(amounts: DataFrame, group: Sequence[str], quantiles: Mapp
         return f"min({base}) + {offsets}[int(round({_TIE_STEPS} * least(greatest({place}, 0), 1)))]"
 
     values = (to_amount(F.expr(refined(name, quantile))).alias(name) for name, quantile in quantiles.items())
-    return amounts.join(estimates, list(group)).groupBy(*group).agg(F.count("*").alias("postings"), *values)
+    return lookup_join(amounts, estimates, group).groupBy(*group).agg(F.count("*").alias("postings"), *values)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import each_day, each_of
 from saldo.operators.schema import union_all
+from saldo.operators.skew import lookup_join
 from saldo.periods import Period
 from saldo.tables import RATE
 
@@ -18,50 +19,42 @@ from saldo.tables import RATE
 DEFAULT_RATE = Decimal(1)
 
 
-def daily_rates(rates: DataFrame, months: Collection[date]) -> DataFrame:
-    """One row per currency and day of ``months`` that has a valid rate interval.
+def with_rate(
+    facts: DataFrame,
+    rates: DataFrame,
+    months: Collection[date],
+    day: str = "on_date",
+    default: Decimal | None = DEFAULT_RATE,
+) -> DataFrame:
+    """Add to each fact of ``months`` the ``rate`` of its ``currency_rk`` on its ``day``.
 
-    ``matches`` counts the valid intervals. The one that starts last gives ``rate_start`` and ``rate``,
-    which may be null. An expired rate is never carried forward.
+    ``matches`` counts the rate intervals that are valid that day, and the one that starts last, on
+    ``rate_start``, gives the rate. If there is none or its rate is null, the rate is ``default`` and
+    ``is_default`` is true. An expired rate is never carried forward.
     """
     first, last = "greatest(data_actual_date, month)", "least(data_actual_end_date, last_day(month))"
-    return (
+    daily = (
         rates.withColumn("month", each_of(months))
         .where(f"data_actual_end_date IS NOT NULL AND {first} <= {last}")
-        .withColumn("on_date", each_day(first, last))
-        .groupBy("currency_rk", "on_date")
+        .withColumn(day, each_day(first, last))
+        .groupBy("currency_rk", day)
         .agg(
             F.expr("count(*) AS matches"),
             F.expr("max(data_actual_date) AS rate_start"),
             F.expr("max_by(reduced_cource, data_actual_date) AS rate"),
         )
     )
-
-
-def with_rate(
-    facts: DataFrame,
-    calendar: DataFrame,
-    day: str = "on_date",
-    currency: str = "currency_rk",
-    name: str = "rate",
-    default: Decimal | None = DEFAULT_RATE,
-) -> DataFrame:
-    """Add to each fact, as ``name``, the rate of its currency and day from ``daily_rates``, or ``default``."""
-    lookup = calendar.selectExpr(f"currency_rk AS {currency}", f"on_date AS {day}", f"rate AS {name}")
     fallback = f"CAST({'NULL' if default is None else Decimal(default)} AS {RATE.simpleString()})"
-    rated = facts.join(lookup, [currency, day], "left")
-    return rated.selectExpr(*facts.columns, f"coalesce({name}, {fallback}) AS {name}")
+    return lookup_join(facts, daily, ["currency_rk", day], "left", repeats=31 * len(months)).selectExpr(
+        *facts.columns,
+        "coalesce(matches, 0) AS matches",
+        "rate_start",
+        f"coalesce(rate, {fallback}) AS rate",
+        "rate IS NULL AS is_default",
+    )
 
 
 def rate_calendar(rates: DataFrame, currencies: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """The rate that the marts apply on each day to each currency that any of the three tables knows."""
     known = union_all(table.select("currency_rk") for table in (rates, currencies, accounts)).distinct()
-    days = known.withColumn("on_date", each_of(period.days))
-    return days.join(daily_rates(rates, period.months), ["currency_rk", "on_date"], "left").select(
-        "on_date",
-        "currency_rk",
-        F.coalesce("matches", F.lit(0)).alias("matches"),
-        "rate_start",
-        F.coalesce("rate", F.lit(DEFAULT_RATE).cast(RATE)).alias("rate"),
-        F.col("rate").isNull().alias("is_default"),
-    )
+    return with_rate(known.select(each_of(period.days).alias("on_date"), "currency_rk"), rates, period.months)

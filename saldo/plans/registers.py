@@ -12,6 +12,7 @@ from saldo.functions.accounts import ACTIVE, PASSIVE, currency_class, is_rouble,
 from saldo.functions.money import or_zero, to_total
 from saldo.operators import history
 from saldo.operators.schema import union_all
+from saldo.operators.skew import lookup_join
 from saldo.operators.validity import in_force_on
 from saldo.periods import ONE_DAY
 from saldo.tables import ACCOUNTS, CHART, CURRENCIES, Table
@@ -22,20 +23,16 @@ _ENTITY = ("table_name", "entity_id")
 def account_register(accounts: DataFrame, currencies: DataFrame, day: date) -> DataFrame:
     """The accounts that are valid on ``day``, with their ledger account, currency class and currency letters."""
     letters = in_force_on(currencies, CURRENCIES.validity, day).select("currency_rk", "code_iso_char")
-    return (
-        in_force_on(accounts, ACCOUNTS.validity, day)
-        .join(letters, "currency_rk", "left")
-        .select(
-            "account_rk",
-            F.col("data_actual_date").alias("version_start"),
-            "account_number",
-            ledger_prefix().alias("ledger_account"),
-            "char_type",
-            "currency_rk",
-            "currency_code",
-            currency_class().alias("currency_class"),
-            "code_iso_char",
-        )
+    return lookup_join(in_force_on(accounts, ACCOUNTS.validity, day), letters, ["currency_rk"], "left").select(
+        "account_rk",
+        F.col("data_actual_date").alias("version_start"),
+        "account_number",
+        ledger_prefix().alias("ledger_account"),
+        "char_type",
+        "currency_rk",
+        "currency_code",
+        currency_class().alias("currency_class"),
+        "code_iso_char",
     )
 
 
@@ -47,12 +44,8 @@ def account_issues(accounts: DataFrame, chart: DataFrame, currencies: DataFrame,
     codes = in_force_on(currencies, CURRENCIES.validity, day).selectExpr(
         "currency_rk", "currency_code AS listed_code", "true AS in_currencies"
     )
-    joined = (
-        in_force_on(accounts, ACCOUNTS.validity, day)
-        .withColumn("ledger_number", ledger_number())
-        .join(ledgers, "ledger_number", "left")
-        .join(codes, "currency_rk", "left")
-    )
+    versions = in_force_on(accounts, ACCOUNTS.validity, day).withColumn("ledger_number", ledger_number())
+    joined = lookup_join(lookup_join(versions, ledgers, ["ledger_number"], "left"), codes, ["currency_rk"], "left")
     issues = {
         "bad_prefix": F.col("ledger_number").isNull(),
         "no_chart_row": F.col("ledger_number").isNotNull() & F.col("in_chart").isNull(),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import or_zero, scaled, to_amount, to_kopecks
 from saldo.operators.numbering import first_rows
-from saldo.operators.skew import SALT, salt_of
+from saldo.operators.skew import SALT, lookup_join, salt_of
 from saldo.tables import ADJUSTMENTS, FACTOR, REPORT, REPORT_MEASURES
 
 
@@ -81,11 +81,11 @@ def adjustment_outcomes(report: DataFrame, adjustments: DataFrame) -> DataFrame:
 
 def edited_cells(filed: DataFrame, imported: DataFrame) -> DataFrame:
     """Each amount in which an imported row differs from the filed row of its month and ledger account."""
-    cells = ", ".join(f"'{measure}', filed.{measure}, imported.{measure}" for measure in REPORT_MEASURES)
+    amounts = filed.selectExpr(*REPORT.key, f"struct({', '.join(REPORT_MEASURES)}) AS filed")
+    cells = ", ".join(f"'{measure}', filed.{measure}, {measure}" for measure in REPORT_MEASURES)
     each_cell = f"stack({len(REPORT_MEASURES)}, {cells}) AS (measure_name, filed_value, imported_value)"
     return (
-        imported.alias("imported")
-        .join(filed.alias("filed"), list(REPORT.key))
+        lookup_join(imported, amounts, REPORT.key)
         .selectExpr("delivery_id", "line_no", "from_date", "ledger_account", each_cell)
         .where("NOT filed_value <=> imported_value")
     )

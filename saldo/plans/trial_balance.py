@@ -17,6 +17,7 @@ from saldo.functions.dates import is_one_of
 from saldo.functions.money import to_amount
 from saldo.operators.keyed import keep_last
 from saldo.operators.schema import conform, union_all
+from saldo.operators.skew import lookup_join
 from saldo.operators.validity import valid_on
 from saldo.periods import Period
 from saldo.tables import ACCOUNTS, CHART, REPORT, REPORT_SECTIONS
@@ -47,12 +48,14 @@ def report_accounts(accounts: DataFrame, chart: DataFrame, period: Period) -> Da
         ledger_prefix().alias("ledger_account"),
         currency_class().alias("currency_class"),
     )
-    return (
-        keep_last(valid, ["to_date", "account_rk"], ["data_actual_date"])
-        .withColumn("ledger_number", ledger_number("ledger_account"))
-        .join(charted_ledgers(chart, period.month_ends, "to_date"), ["to_date", "ledger_number"])
-        .select("to_date", "account_rk", "ledger_account", "chapter", "char_type", "currency_class")
+    versions = keep_last(valid, ["to_date", "account_rk"], ["data_actual_date"])
+    charted = lookup_join(
+        versions.withColumn("ledger_number", ledger_number("ledger_account")),
+        charted_ledgers(chart, period.month_ends, "to_date"),
+        ["to_date", "ledger_number"],
+        repeats=len(period.months),
     )
+    return charted.select("to_date", "account_rk", "ledger_account", "chapter", "char_type", "currency_class")
 
 
 def account_figures(turnover: DataFrame, balances: DataFrame, period: Period) -> DataFrame:

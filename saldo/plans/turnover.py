@@ -13,7 +13,7 @@ from saldo.functions.dates import is_one_of
 from saldo.functions.money import scaled, to_amount
 from saldo.operators.validity import Timeline
 from saldo.periods import months_of
-from saldo.plans.rates import DEFAULT_RATE, daily_rates, with_rate
+from saldo.plans.rates import DEFAULT_RATE, with_rate
 from saldo.tables import ACCOUNTS, AMOUNT
 
 _ZERO = f"CAST(0 AS {AMOUNT.simpleString()})"
@@ -57,7 +57,7 @@ def value_totals(
     brings only one row per day to these joins.
     """
     valid = Timeline(accounts, ACCOUNTS.validity, months).join(totals, "on_date", ["currency_rk"])
-    return with_rate(valid, daily_rates(rates, months), default=default_rate).select(
+    return with_rate(valid, rates, months, default=default_rate).select(
         "on_date",
         "account_rk",
         to_amount("credit_amount").alias("credit_amount"),

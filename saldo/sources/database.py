@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from saldo.operators.schema import conform
 from saldo.session import runs_in_one_process
 from saldo.sources.scratch import scratch_folder
-from saldo.tables import Table
+from saldo.tables import BIGINT, Table
 
 # Session settings that start with this are JDBC options: ``url``, ``user``, ``password`` and so on.
 SETTINGS_PREFIX = "spark.saldo.jdbc."
@@ -51,9 +51,10 @@ class Database:
     def read(self, table: Table, split_by: str | None = None, name: str | None = None) -> DataFrame:
         """Read a table with its declared types, in parallel ranges of a numeric or date column.
 
-        ``split_by`` defaults to the table's partition column, and ``name`` to its own name.
+        ``split_by`` defaults to the table's partition column or else its first id, and ``name`` to its own.
         """
-        name, split_by = name or table.name, split_by or table.partition
+        first_id = next((each.name for each in table.fields if each.type == BIGINT), None)
+        name, split_by = name or table.name, split_by or table.partition or first_id
         reader = self._reader().option("dbtable", name)
         if split_by:
             low, high = self.query(f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {name}").first()
@@ -90,7 +91,7 @@ class Database:
 
     def _write(self, table: Table, rows: DataFrame, name: str, mode: str) -> None:
         rows = conform(rows, table)
-        if self.url.startswith(("jdbc:derby:", "jdbc:db2:", "jdbc:h2:", "jdbc:oracle:")):
+        if self.url.startswith(("jdbc:derby:", "jdbc:db2:", "jdbc:h2:")):
             # Spark quotes the columns that it creates, and these databases upper-case unquoted names.
             rows = rows.toDF(*map(str.upper, rows.columns))
         options = {"url": self.url, "dbtable": name, "batchsize": _BATCH_ROWS, "truncate": True, **self.options}

@@ -67,29 +67,27 @@ class Warehouse:
 
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole content of a table, creating it if it is missing."""
-        return self.replace_and_measure(table, conform(rows, table))["rows"]
+        return self.overwrite(table, conform(rows, table))["rows"]
 
-    def replace_and_measure(self, table: Table, rows: DataFrame, **metrics: Column) -> dict[str, Any]:
-        """Like ``replace``, returning the count as ``rows`` along with aggregates taken during the write.
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> int:
+        """Replace the partitions of ``days`` with their ``rows`` and keep all others."""
+        return self.overwrite(table, conform(rows, table), days)["rows"]
+
+    def overwrite(
+        self, table: Table, rows: DataFrame, days: Collection[date] | None = None, **metrics: Column
+    ) -> dict[str, Any]:
+        """Replace ``days`` or the whole table. Returns the count as ``rows``, and aggregates taken on the way.
 
-        ``rows`` has the table's columns and types, and may have further columns for the aggregates.
+        ``rows`` has the table's columns and types, and may have further columns for the aggregates. A day
+        without rows becomes empty, which a dynamic overwrite alone would not do.
         """
         earlier_days = self.stored_days(table) if table.partition else set()
-        written = self._write(table, rows, "overwrite", metrics)
+        if days is not None:
+            rows, earlier_days = rows.where(is_one_of(table.partition, days)), earlier_days.intersection(days)
+        written = self._write(table, rows, "overwrite", metrics, gather_days=days is None or len(days) > 1)
         self._clear(table, earlier_days.difference(written.get("days", ())))
         return written
 
-    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date]) -> int:
-        """Replace the partitions of ``days`` with their ``rows`` and keep all others.
-
-        A day without rows becomes empty, which a dynamic overwrite alone would not do.
-        """
-        earlier_days = self.stored_days(table).intersection(days)
-        rows = conform(rows, table).where(is_one_of(table.partition, days))
-        written = self._write(table, rows, "overwrite", gather_days=len(days) > 1)
-        self._clear(table, earlier_days.difference(written["days"]))
-        return written["rows"]
-
     def _day_path(self, table: Table, day: date) -> str:
         return f"{self.path(table)}/{table.partition}={day.isoformat()}"
 

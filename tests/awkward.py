@@ -126,7 +126,7 @@ class _Generator:
 
     def report_key(self):
         month = self.mostly(date(2017, self.random.randint(8, 12), 1), jan(1), share=0.7)
-        return month, self.pick("30102", "00123", "9", "a", "Z", "Я", "😀", "ｚ")
+        return month, self.pick("30102", "00123", "", "9", "a", "Z", "Я", "😀", "ｚ")
 
     def report_row(self):
         first, ledger = self.report_key()

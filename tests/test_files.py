@@ -77,6 +77,16 @@ def test_a_refused_file_is_named_and_adds_nothing(warehouse, tmp_path):
     ]
 
 
+def test_a_strict_load_with_one_bad_file_changes_no_table(spark, warehouse, tmp_path):
+    warehouse.replace(ACCOUNTS, frame(spark, ACCOUNTS, [account(77)]))
+    deliver_small_bank(tmp_path / "in")
+    deliver(tmp_path / "in", "ft_posting_f.csv", "not;the;header")
+    with pytest.raises(loading.IncompleteDelivery, match="1 of 6 files"):
+        loading.load_detail_layer(tmp_path / "in", warehouse, loading.LoadOptions(strict=True))
+    assert tuples(warehouse.read(ACCOUNTS)) == [account(77)]
+    assert tuples(warehouse.read(RUNS), "status") == [("FAILED",)]
+
+
 @pytest.mark.parametrize("job", [loading.load_detail_layer, reports.import_report])
 def test_a_missing_input_fails_the_run_and_touches_no_table(warehouse, tmp_path, job):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):

@@ -1,10 +1,11 @@
+import shutil
 from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
 
 from saldo import Period, Warehouse
-from saldo.jobs import marts, recovery, restatement
+from saldo.jobs import layers, marts, recovery, restatement
 from saldo.plans import balance_analysis
 from saldo.plans.balances import balances_on
 from saldo.plans.ledger import Ledger, StoredLedger
@@ -16,21 +17,26 @@ from tests.builders import SMALL_BANK, account, folder_of, frame, jan, tuples
 JANUARY = Period(jan(1), jan(31))
 
 
-@pytest.fixture
-def bank(spark, tmp_path):
-    return folder_of(spark, tmp_path / "bank", SMALL_BANK)
+@pytest.fixture(scope="module")
+def bank(spark, tmp_path_factory):
+    return folder_of(spark, tmp_path_factory.mktemp("bank"), SMALL_BANK)
 
 
-@pytest.fixture
-def closed(bank, warehouse):
-    """A warehouse that holds the small bank with January closed."""
-    for table in SMALL_BANK:
-        warehouse.replace(table, bank.read(table))
+@pytest.fixture(scope="module")
+def closed_once(spark, bank, tmp_path_factory):
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("closed"))
+    layers.create_layers(warehouse, {table: bank.read(table) for table in SMALL_BANK})
     marts.build_marts(warehouse, warehouse, JANUARY)
     marts.fill_report(warehouse, warehouse, date(2018, 2, 15))
     return warehouse
 
 
+@pytest.fixture
+def closed(spark, closed_once, tmp_path):
+    """A warehouse of the test's own that holds the small bank with January closed."""
+    return Warehouse(spark, shutil.copytree(closed_once.root, tmp_path / "closed"))
+
+
 def test_a_month_worked_out_by_hand(spark, bank, closed):
     assert tuples(closed.read(BALANCES, [jan(31)]).drop("on_date")) == [
         (1, 1120, 1120),

@@ -36,7 +36,7 @@ def test_a_timeline_gives_each_day_its_one_version_with_or_without_salting(spark
     timeline = Timeline(frame(spark, ACCOUNTS, versions), ACCOUNTS.validity, months_of(days))
     facts = spark.range(41).toDF("account_rk").withColumn("day", each_of(days))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        for hot_keys in ([], [3, 7]):
+        for hot_keys in ({}, {3: 5, 7: 40}):
             assert tuples(timeline.join(facts, "day", ["currency_rk"], hot_keys=hot_keys)) == day_by_day(versions)
 
 

@@ -6,25 +6,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo import Period, TableFolder
+from saldo.operators import skew
 from saldo.operators.keyed import without_copies
 from saldo.plans.balances import daily_balances
 from saldo.plans.journal import Journal
 from saldo.plans.ledger import Ledger
 from saldo.queries import analysis, postings, registers, runs
 from saldo.tables import ACCOUNTS, LATE_POSTINGS, POSTINGS
-from tests.builders import account, folder_of, frame, jan, settings
+from tests.builders import account, folder_of, frame, jan, settings, tuples
 
 JANUARY = Period(jan(1), jan(31))
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(spark, capsys, monkeypatch):
     """The plan that a DataFrame gets when no table is small enough to broadcast."""
 
     def explain(rows):
         rows.explain()
         return capsys.readouterr().out
 
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
     large_tables = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
     with settings(spark, large_tables):
         yield explain
@@ -68,6 +71,15 @@ def test_copies_of_an_entry_collapse_before_they_are_joined(spark, data_dir, pla
     assert plan.index("Join") < plan.index("HashAggregate")
 
 
+def test_a_lookup_is_broadcast_only_up_to_its_limit_and_joins_alike_beyond_it(spark, plan_of, monkeypatch):
+    facts, lookup = spark.range(90).selectExpr("id % 3 AS key", "id"), spark.range(2).selectExpr("id AS key", "-id")
+    for limit, broadcasts in [(2, True), (1, False)]:
+        monkeypatch.setattr(skew, "BROADCAST_ROWS", limit)
+        joined = skew.lookup_join(facts, lookup, ["key"], "left")
+        assert ("Broadcast" in plan_of(joined)) == broadcasts
+        assert tuples(joined) == tuples(facts.join(lookup, "key", "left"))
+
+
 def test_reading_some_days_lists_no_other_partition(spark, warehouse):
     warehouse.replace(POSTINGS, frame(spark, POSTINGS, [(jan(day), 1, 2, 1, 1) for day in (1, 2, 3)]))
     (file,) = warehouse.read(POSTINGS, [jan(2), jan(9)]).inputFiles()
@@ -81,5 +93,5 @@ def test_the_postings_of_a_hot_account_are_spread_over_all_tasks(spark, tmp_path
         journal = Journal(source)
         joined = journal.with_account(journal.postings, "debet", {"currency_rk": "currency_rk"})
         sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert journal.hot_accounts == [1, 7]
+    assert sorted(journal.hot_accounts) == [1, 7]
     assert sum(sizes) == 6000 and max(sizes) < 6000 / 5
