@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.operators.skew import salted_join
+from saldo.operators.skew import hot_keys_by_count, salted_join
 from saldo.plans.journal import Journal
 from saldo.sources.scratch import stage
 from saldo.tables import POSTINGS
@@ -38,18 +38,20 @@ def score_postings(journal: Journal) -> DataFrame:
         F.log1p(F.abs("debet_rub")).alias("size"),
         F.weekday("oper_date").alias("weekday"),
     )
-    pairs = stage(
-        valued.groupBy(_PAIR).agg(
-            F.count("*").alias("together"),
-            F.count("size").alias("sizes"),
-            F.sum("size").alias("size_sum"),
-            F.sum(F.pow("size", 2)).alias("size_squares"),
-            *(F.count_if(F.col("weekday") == weekday).alias(f"on_{weekday}") for weekday in range(7)),
-        ),
-        "pairs",
+    per_pair = valued.groupBy(_PAIR).agg(
+        F.count("*").alias("together"),
+        F.count("size").alias("sizes"),
+        F.sum("size").alias("size_sum"),
+        F.sum(F.pow("size", 2)).alias("size_squares"),
+        *(F.count_if(F.col("weekday") == weekday).alias(f"on_{weekday}") for weekday in range(7)),
     )
+    pairs = stage(per_pair, "pairs")
 
-    joined = salted_join(valued, pairs.select(*_PAIR, "together"), _PAIR, journal.hot_accounts)
+    # A busy account has countless pairs, so this join is salted for the busiest pairs instead.
+    pair_id = F.xxhash64(*_PAIR).alias("pair_id")
+    counts = pairs.select(pair_id, "together", *_PAIR)
+    hot_pairs = hot_keys_by_count(counts, "pair_id", "together", journal.posting_count)
+    joined = salted_join(valued.select("*", pair_id), counts, ["pair_id", *_PAIR], hot_pairs)
     for side, account in zip(_SIDES, _PAIR):
         joined = salted_join(joined, _habits(pairs, account), [account], journal.hot_accounts)
         joined = joined.withColumns({f"{side}_{habit}_score": value for habit, value in _surprises().items()})

@@ -46,13 +46,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` with the least id and the size of its ``component``. Direction does not matter.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every node merges into whichever
-    of itself and its neighbours has the least hash. That shrinks even a long chain by a constant
-    factor, so the number of iterations is logarithmic, and the edges never grow.
+    of itself and its neighbours ranks highest: hubs by their size, and all others by a new hash. That
+    shrinks even a long chain by a constant factor, so the number of iterations is logarithmic, and the
+    edges never grow.
     """
     edges, merges = _Edges(_undirected(links, "source", "target")), []
     while edges.count or not merges:
         around = "stack(4, source, source, source, target, target, target, target, source) AS (node, neighbour)"
-        parent = F.min_by("neighbour", F.xxhash64(F.lit(len(merges)), "neighbour")).alias("parent")
+        weight = skew.pieces_of("neighbour", edges.hubs["source"]) + skew.pieces_of("neighbour", edges.hubs["target"])
+        luck = F.xxhash64(F.lit(len(merges)), "neighbour") / 2.0**64
+        parent = F.max_by("neighbour", weight + luck).alias("parent")
         merges.append(Staged(edges.rows.selectExpr(around).groupBy("node").agg(parent), "merges"))
         parents = merges[-1].rows
         moved = edges.join(edges.rows, "source", parents.withColumnRenamed("parent", "one"))

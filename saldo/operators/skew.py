@@ -53,24 +53,29 @@ def pick_hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> HotKe
     return {key: count for key, count in pieces.items() if count > 1}
 
 
-def salt_hot_keys(facts: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
-    """Add the column ``SALT``, which cuts the rows of ``hot_keys`` into pieces and is 0 for the rest."""
-    salt = _if_hot(key, hot_keys, f"pmod(hash({', '.join(facts.columns)}), {_pieces(key, hot_keys)})")
-    return facts.selectExpr("*", f"{salt} AS {SALT}")
+def hot_keys_by_count(counts: DataFrame, key: str, count: str, total: int) -> HotKeys:
+    """Like ``pick_hot_keys``, for keys that have been counted already."""
+    return pick_hot_keys(counts, counts.select(key, count).orderBy(F.desc(count)).take(_SALTED_KEYS), total)
 
 
-def repeat_hot_keys(lookup: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
-    """The counterpart of ``salt_hot_keys``: repeat the rows of ``hot_keys`` once for each piece."""
-    last_piece = _if_hot(key, hot_keys, f"{_pieces(key, hot_keys)} - 1")
-    return lookup.selectExpr("*", f"explode(sequence(0, {last_piece})) AS {SALT}")
+def pieces_of(key: str, hot_keys: HotKeys) -> Column:
+    """Into how many pieces a row's key is cut, which is 1 unless it is hot."""
+    if not hot_keys:
+        return F.lit(1)
+    keys = ", ".join(f"{hot:d}L" for hot in hot_keys)
+    pieces = ", ".join(f"{hot:d}L, {count:d}" for hot, count in hot_keys.items())
+    return F.expr(f"if({key} IN ({keys}), map({pieces})[{key}], 1)")
 
 
-def _if_hot(key: str, hot_keys: HotKeys, value: str) -> str:
-    return f"if({key} IN ({', '.join(f'{hot:d}L' for hot in hot_keys)}), {value}, 0)" if hot_keys else "0"
+def salt_hot_keys(facts: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
+    """Add the column ``SALT``, which cuts the rows of ``hot_keys`` into pieces and is 0 for the rest."""
+    pieces = pieces_of(key, hot_keys)
+    return facts.withColumn(SALT, F.when(pieces > 1, F.pmod(F.hash(*facts.columns), pieces)).otherwise(0))
 
 
-def _pieces(key: str, hot_keys: HotKeys) -> str:
-    return f"map({', '.join(f'{hot:d}L, {pieces:d}' for hot, pieces in hot_keys.items())})[{key}]"
+def repeat_hot_keys(lookup: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
+    """The counterpart of ``salt_hot_keys``: repeat the rows of ``hot_keys`` once for each piece."""
+    return lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), pieces_of(key, hot_keys) - 1)))
 
 
 def salted_join(

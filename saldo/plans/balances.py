@@ -27,6 +27,7 @@ from saldo.tables import ACCOUNTS, BALANCES, Validity
 
 SPAN = Validity("account_rk", "first_day", "last_day")
 VERSION_COLUMNS = ("account_number", "char_type", "currency_rk", "currency_code")
+TURNOVER_COLUMNS = ("debet_amount", "credit_amount", "debet_amount_rub", "credit_amount_rub")
 
 # What can happen to an account on one day, in the order in which it counts.
 _NEW_VERSION, _OPENING, _TURNOVER = range(3)
@@ -46,8 +47,9 @@ def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
     """Balances as spans from ``first_day`` to ``last_day`` with one value and one account version.
 
     ``opening`` holds the balances of the day before the period. The spans of an account cover exactly
-    its valid days in the period, and carry the ``VERSION_COLUMNS``. An account has at most three events
-    per day, so no window grows with the number of postings.
+    its valid days in the period and never cross the end of a month. They carry the ``VERSION_COLUMNS``, and
+    the ``TURNOVER_COLUMNS`` of their first day. An account has at most three events per day, so no window
+    grows with the number of postings.
     """
     in_order = "PARTITION BY account_rk ORDER BY first_day, event"
     so_far = f"{in_order} ROWS UNBOUNDED PRECEDING"
@@ -55,7 +57,8 @@ def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
         "account_rk",
         "first_day",
         "event",
-        "change",
+        "opening",
+        "turnover",
         *(f"last({name}) IGNORE NULLS OVER ({so_far}) AS {name}" for name in ("valid_to", *VERSION_COLUMNS)),
         f"max(valid_to) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to",
         f"lead(first_day) OVER ({in_order}) AS next_day",
@@ -67,20 +70,22 @@ def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
     )
 
     unbroken = "PARTITION BY account_rk, unbroken_since ORDER BY first_day, event ROWS UNBOUNDED PRECEDING"
-    is_inverted = f"event = {_TURNOVER} AND char_type <> '{ACTIVE}'"
-    balances = {
-        name: to_amount(f"coalesce(sum(if({is_inverted}, -change.{part}, change.{part})) OVER ({unbroken}), 0)")
-        for name, part in (("balance_out", "own"), ("balance_out_rub", "rub"))
-    }
+
+    def balance(unit: str) -> Column:
+        net_debit = f"coalesce(turnover.debet_amount{unit}, 0) - coalesce(turnover.credit_amount{unit}, 0)"
+        change = f"coalesce(opening.balance_out{unit}, if(char_type = '{ACTIVE}', {net_debit}, -({net_debit})))"
+        return to_amount(f"sum({change}) OVER ({unbroken})")
+
+    balances = {f"balance_out{unit}": balance(unit) for unit in ("", "_rub")}
     # Of several events on one day, only the last has a day left to cover.
     spans = valid.withColumns(balances).where("first_day <= last_day")
-    return spans.selectExpr("account_rk", "first_day", "last_day", *balances, *VERSION_COLUMNS)
+    return spans.selectExpr("account_rk", "first_day", "last_day", *balances, *VERSION_COLUMNS, "turnover.*")
 
 
 def _events(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Everything that can change an account's row in the balance mart, dated by ``first_day``.
 
-    The amounts travel as one struct, which sorts and windows copy without decoding the decimals.
+    The amounts travel in structs, which sorts and windows copy without decoding the decimals.
     """
     first, last = literal(period.first), literal(period.last)
     timeline = Timeline(accounts, ACCOUNTS.validity, period.months)
@@ -95,20 +100,19 @@ def _events(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period
         "account_rk",
         f"{first} AS first_day",
         f"{_OPENING} AS event",
-        "struct(balance_out AS own, balance_out_rub AS rub) AS change",
+        "struct(balance_out, balance_out_rub) AS opening",
     )
-    net_debits = turnover.where(period.covers("on_date")).selectExpr(
+    movements = turnover.where(period.covers("on_date")).selectExpr(
         "account_rk",
         "on_date AS first_day",
         f"{_TURNOVER} AS event",
-        """struct(coalesce(debet_amount, 0) - coalesce(credit_amount, 0) AS own,
-                  coalesce(debet_amount_rub, 0) - coalesce(credit_amount_rub, 0) AS rub) AS change""",
+        f"struct({', '.join(TURNOVER_COLUMNS)}) AS turnover",
     )
-    return union_all([versions, brought_forward, net_debits])
+    return union_all([versions, brought_forward, movements])
 
 
 def stored_spans(balances: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
-    """Rows of a stored balance mart in the shape of ``balance_spans``, each one day long."""
+    """Rows of a stored balance mart as spans of one day each, with their ``VERSION_COLUMNS``."""
     timeline = Timeline(accounts, ACCOUNTS.validity, period.months)
     return timeline.join(balances.where(period.covers("on_date")), "on_date", VERSION_COLUMNS).selectExpr(
         "account_rk", "on_date AS first_day", "on_date AS last_day", "balance_out", "balance_out_rub", *VERSION_COLUMNS

@@ -6,9 +6,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from saldo.operators.schema import union_all
 from saldo.periods import Period
-from saldo.plans.balances import balance_spans, balances_on, opening_balances, stored_spans
-from saldo.plans.trial_balance import account_sheet, balance_days, summarize_sheet
+from saldo.plans.balances import balance_spans, opening_balances, stored_spans
+from saldo.plans.trial_balance import account_sheet, balance_days, rolled_forward_sheet, summarize_sheet
 from saldo.plans.turnover import account_turnover
 from saldo.sources.folder import TableSource
 from saldo.tables import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, SNAPSHOTS, TURNOVER
@@ -46,13 +47,9 @@ class Ledger:
     def spans(self) -> DataFrame:
         return balance_spans(self.opening, self.turnover, self.accounts, self.period)
 
-    @cached_property
-    def month_end_balances(self) -> DataFrame:
-        return self.opening.unionByName(balances_on(self.spans, self.period.month_ends))
-
     @cached_property
     def sheet(self) -> DataFrame:
-        return account_sheet(self.turnover, self.month_end_balances, self.accounts, self.chart, self.period)
+        return rolled_forward_sheet(self.opening, self.turnover, self.accounts, self.chart, self.period)
 
     @cached_property
     def report(self) -> DataFrame:
@@ -75,5 +72,6 @@ class StoredLedger(Ledger):
         return stored_spans(self.source.read(BALANCES, self.period.days), self.accounts, self.period)
 
     @cached_property
-    def month_end_balances(self) -> DataFrame:
-        return self.source.read(BALANCES, balance_days(self.period))
+    def sheet(self) -> DataFrame:
+        activity = union_all([self.turnover, self.source.read(BALANCES, balance_days(self.period))])
+        return account_sheet(activity, self.accounts, self.chart, self.period)

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import currency_class, ledger_number, ledger_prefix
-from saldo.functions.dates import is_one_of
 from saldo.functions.money import to_amount
 from saldo.operators.keyed import keep_last
 from saldo.operators.schema import conform, union_all
 from saldo.operators.skew import lookup_join
 from saldo.operators.validity import valid_on
 from saldo.periods import Period
+from saldo.plans.balances import balance_spans
 from saldo.tables import ACCOUNTS, CHART, REPORT, REPORT_SECTIONS
 
 # An account's figures for a month, in the order of the report's sections.
@@ -58,48 +58,51 @@ def report_accounts(accounts: DataFrame, chart: DataFrame, period: Period) -> Da
     return charted.select("to_date", "account_rk", "ledger_account", "chapter", "char_type", "currency_class")
 
 
-def account_figures(turnover: DataFrame, balances: DataFrame, period: Period) -> DataFrame:
-    """The ``SHEET_AMOUNTS`` per month and account, null where the marts have nothing to sum.
+def account_figures(activity: DataFrame, period: Period) -> DataFrame:
+    """The ``SHEET_AMOUNTS`` per month and account, null where there is nothing to sum.
 
-    Both marts are stacked and summed once, in place of one join per section of the report.
+    ``activity`` has the columns of both marts, each null in rows that do not carry it. Summing it once
+    takes the place of one join per section of the report.
     """
-    movements = turnover.where(period.covers("on_date")).selectExpr(
-        "last_day(on_date) AS to_date",
-        "account_rk",
-        "debet_amount AS debit",
-        "credit_amount AS credit",
-        "debet_amount_rub AS debit_rub",
-        "credit_amount_rub AS credit_rub",
-    )
     # A month-end balance closes its own month and opens the next.
-    month_ends = (
-        balances.where(is_one_of("on_date", balance_days(period)))
-        .selectExpr("*", "stack(2, on_date, true, last_day(date_add(on_date, 1)), false) AS (to_date, closes)")
+    months = "if(on_date = month_end, array(month_end, last_day(date_add(month_end, 1))), array(month_end))"
+    sources = {
+        "opening": ("balance_out", "to_date > month_end"),
+        "debit": ("debet_amount", "to_date = month_end"),
+        "credit": ("credit_amount", "to_date = month_end"),
+        "closing": ("balance_out", "to_date = on_date"),
+    }
+    sums = [
+        F.expr(f"sum({column}{unit}) FILTER (WHERE {applies}) AS {figure}{unit}")
+        for unit in ("", "_rub")
+        for figure, (column, applies) in sources.items()
+    ]
+    return (
+        activity.selectExpr("*", "last_day(on_date) AS month_end")
+        .selectExpr("*", f"explode({months}) AS to_date")
         .where(period.covers("to_date"))
-        .selectExpr(
-            "to_date",
-            "account_rk",
-            "if(closes, NULL, balance_out) AS opening",
-            "if(closes, balance_out, NULL) AS closing",
-            "if(closes, NULL, balance_out_rub) AS opening_rub",
-            "if(closes, balance_out_rub, NULL) AS closing_rub",
-        )
+        .groupBy("to_date", "account_rk")
+        .agg(*sums)
     )
-    stacked = union_all([movements, month_ends])
-    return stacked.groupBy("to_date", "account_rk").agg(*(F.expr(f"sum({name}) AS {name}") for name in SHEET_AMOUNTS))
 
 
-def account_sheet(
-    turnover: DataFrame, balances: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
-) -> DataFrame:
-    """The rows of ``report_accounts`` with their ``SHEET_AMOUNTS``. Nulls and missing rows count as 0."""
+def account_sheet(activity: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
+    """The rows of ``report_accounts`` with their ``account_figures``. Nulls and missing rows count as 0."""
     if (period.first, period.last) != (period.months[0], period.month_ends[-1]):
         raise ValueError(f"a report covers whole months, not {period}")
     covered = report_accounts(accounts, chart, period)
-    sheet = covered.join(account_figures(turnover, balances, period), ["to_date", "account_rk"], "left")
+    sheet = covered.join(account_figures(activity, period), ["to_date", "account_rk"], "left")
     return sheet.withColumns({name: to_amount(f"coalesce({name}, 0)") for name in SHEET_AMOUNTS})
 
 
+def rolled_forward_sheet(
+    opening: DataFrame, turnover: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
+) -> DataFrame:
+    """The ``account_sheet`` without a balance mart. Spans carry their turnover, so that is computed only once."""
+    spans = balance_spans(opening, turnover, accounts, period).withColumnRenamed("last_day", "on_date")
+    return account_sheet(union_all([spans, opening]), accounts, chart, period)
+
+
 def summarize_sheet(sheet: DataFrame) -> DataFrame:
     """The report: an ``account_sheet`` summed in roubles per month and ledger account.
 
@@ -124,4 +127,4 @@ def trial_balance(
     turnover: DataFrame, balances: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
 ) -> DataFrame:
     """The report of each month of the period, from the two marts."""
-    return summarize_sheet(account_sheet(turnover, balances, accounts, chart, period))
+    return summarize_sheet(account_sheet(union_all([turnover, balances]), accounts, chart, period))

@@ -53,6 +53,7 @@ class OwnFolder:
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
 
     def remove_at_exit(self) -> None:
         self._file_system.deleteOnExit(self._location)

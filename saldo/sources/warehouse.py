@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from saldo.functions.dates import is_one_of
 from saldo.operators.schema import conform, empty_table
+from saldo.session import run_together
 from saldo.sources import files
 from saldo.sources.audit import AuditLog
 from saldo.tables import RUNS, Table
@@ -92,10 +94,12 @@ class Warehouse:
         return f"{self.path(table)}/{table.partition}={day.isoformat()}"
 
     def _clear(self, table: Table, days: Iterable[date]) -> None:
-        for day in days:
+        def clear(day: date) -> None:
             nothing = empty_table(self.spark, table).drop(table.partition)
             nothing.write.mode("overwrite").parquet(self._day_path(table, day))
 
+        run_together(self.spark, *(partial(clear, day) for day in days))
+
     def _write(
         self,
         table: Table,

@@ -17,12 +17,10 @@ from saldo.jobs.restatement import append_new_entries
 from saldo.operators.calendar import distinct_days
 from saldo.operators.keyed import upsert
 from saldo.periods import Period
-from saldo.plans.balances import balance_spans, balances_on
 from saldo.plans.ledger import Ledger
-from saldo.plans.trial_balance import SHEET_AMOUNTS, account_sheet, summarize_sheet
+from saldo.plans.trial_balance import SHEET_AMOUNTS, rolled_forward_sheet, summarize_sheet
 from saldo.plans.turnover import sided_amounts, sum_by_account_day, value_totals
 from saldo.sources.folder import TableSource
-from saldo.sources.scratch import Staged
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming import runner
 from saldo.tables import AMOUNT, BIGINT, DATE, INT, LATE_POSTINGS, REPORT, TEXT, TIMESTAMP, TURNOVER, Field, Table
@@ -106,10 +104,6 @@ def stream_report(
         replace(table, name=f"{name}_{table.name}") for table in (_CLOSED_TURNOVER, _REPORTED_ENTRIES, _SHEET)
     )
 
-    def sheet_of(accounts: DataFrame, opening: DataFrame, turnover: DataFrame) -> DataFrame:
-        closing = balances_on(balance_spans(opening, turnover, accounts, month), month.month_ends)
-        return account_sheet(turnover, opening.unionByName(closing), accounts, closed.chart, month)
-
     def publish(sheet: DataFrame) -> None:
         warehouse.replace(sheet_table, sheet)
         warehouse.replace_days(REPORT, summarize_sheet(warehouse.read(sheet_table)), month.months)
@@ -123,12 +117,13 @@ def stream_report(
 
         late = sum_by_account_day(sided_amounts(warehouse.read(entry_table)))
         totals = sum_by_account_day(limit(warehouse.read(turnover_table).select(late.columns).unionByName(late)))
-        turnover = Staged(value_totals(totals, closed.accounts, closed.rates, month.months), "turnover")
-        changed = sheet_of(limit(closed.accounts), limit(closed.opening), turnover.rows)
+        accounts = limit(closed.accounts)
+        turnover = value_totals(totals, accounts, closed.rates, month.months)
+        changed = rolled_forward_sheet(limit(closed.opening), turnover, accounts, closed.chart, month)
         publish(upsert(warehouse.read(sheet_table), changed, ["account_rk"], replaced=touched))
-        turnover.discard()
 
     if not runner.has_started(name, warehouse):
         warehouse.replace(turnover_table, closed.turnover)
-        publish(sheet_of(closed.accounts, closed.opening, warehouse.read(turnover_table)))
+        stored = warehouse.read(turnover_table)
+        publish(rolled_forward_sheet(closed.opening, stored, closed.accounts, closed.chart, month))
     return runner.start(name, queue.where(month.covers("oper_date")), warehouse, restate, interval)
