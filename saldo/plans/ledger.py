@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from saldo.operators.schema import union_all
+from saldo.operators.schema import empty_table, union_all
 from saldo.periods import Period
-from saldo.plans.balances import balance_spans, opening_balances, stored_spans
-from saldo.plans.trial_balance import account_sheet, balance_days, rolled_forward_sheet, summarize_sheet
+from saldo.plans.balances import balance_spans, balances_on, opening_balances, stored_spans
+from saldo.plans.trial_balance import account_sheet, balance_days, rolled_forward_sheet, summarize_sheet, trial_balance
 from saldo.plans.turnover import account_turnover
 from saldo.sources.folder import TableSource
-from saldo.tables import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, SNAPSHOTS, TURNOVER
+from saldo.tables import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT_MEASURES, SNAPSHOTS, TURNOVER
 
 
 class Ledger:
@@ -55,6 +56,21 @@ class Ledger:
     def report(self) -> DataFrame:
         return summarize_sheet(self.sheet)
 
+    def sections(self, *names: str) -> DataFrame:
+        """Some of the report's sections per month and ledger account, from only the data that they need."""
+        report = self.report if "balance_out" in names else self._report_without_closing(names)
+        measures = (measure for measure in REPORT_MEASURES if measure.startswith(names))
+        return report.select("from_date", "ledger_account", *measures)
+
+    def _report_without_closing(self, names: Collection[str]) -> DataFrame:
+        turnover, balances = (empty_table(self.source.spark, table) for table in (TURNOVER, BALANCES))
+        if "turn_deb" in names or "turn_cre" in names:
+            turnover = self.turnover
+        if "balance_in" in names:
+            later_eves = self.period.month_ends[:-1]
+            balances = self.opening.unionByName(balances_on(self.spans, later_eves)) if later_eves else self.opening
+        return trial_balance(turnover, balances, self.accounts, self.chart, self.period)
+
 
 class StoredLedger(Ledger):
     """The same DataFrames from a warehouse whose marts are built, so that no posting is read."""

@@ -17,6 +17,21 @@ def distinct_accounts(spark: SparkSession, data_dir: str, month: Period = MONTH)
     return report_accounts(ledger.accounts, ledger.chart, month)
 
 
+def opening_balances(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
+    """The opening section of the trial balance, which is known before any of the month's postings."""
+    return open_ledger(spark, data_dir, month).sections("balance_in")
+
+
+def period_turnovers(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
+    """The debit and credit sections of the trial balance, which need no snapshot."""
+    return open_ledger(spark, data_dir, month).sections("turn_deb", "turn_cre")
+
+
+def closing_balances(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
+    """The closing section of the trial balance, as a preview that stores nothing."""
+    return open_ledger(spark, data_dir, month).sections("balance_out")
+
+
 def account_turnover_sheet(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """Opening balance, turnover and closing balance of every account behind the trial balance."""
     sheet = open_ledger(spark, data_dir, month).sheet

@@ -34,6 +34,10 @@ DISTINCT_ACCOUNTS = over_marts("""
     SELECT on_date AS to_date, account_rk, ledger_account, chapter, char_type, currency_class
     FROM charted WHERE on_date = DATE '2018-01-31'""")
 
+OPENING_BALANCES = over_marts("SELECT from_date, ledger_account, COLUMNS('^balance_in') FROM report")
+PERIOD_TURNOVERS = over_marts("SELECT from_date, ledger_account, COLUMNS('^turn_') FROM report")
+CLOSING_BALANCES = over_marts("SELECT from_date, ledger_account, COLUMNS('^balance_out') FROM report")
+
 ACCOUNT_TURNOVER_SHEET = over_marts("""
     SELECT account_rk, ledger_account, currency_class, opening, debit, credit, closing,
            opening_rub, debit_rub, credit_rub, closing_rub

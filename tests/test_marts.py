@@ -91,6 +91,13 @@ def test_the_version_that_starts_last_decides_the_sign_and_the_balance_carries_o
     assert [balance for *_, balance in balances] == [101, 81, 381, 0, 0, 0]
 
 
+def test_a_later_month_opens_with_the_closing_balances_of_the_one_before(spark, tmp_path):
+    content = SMALL_BANK | {ACCOUNTS: [account(1, last=90)]}
+    ledger = Ledger(folder_of(spark, tmp_path, content), Period.parse("2018-01..2018-02"))
+    for report in (ledger.report, ledger.sections("balance_in")):
+        assert tuples(report, "from_date", "balance_in_total") == [(jan(1), 1000), (jan(32), 1120)]
+
+
 def turnover_of(spark, postings, rates=(), **options):
     accounts = frame(spark, ACCOUNTS, [account(1), account(2)])
     rows = account_turnover(frame(spark, POSTINGS, postings), accounts, frame(spark, RATES, rates), [jan(1)], **options)

@@ -56,6 +56,11 @@ def test_turnover_scans_the_postings_once_and_sums_them_before_any_shuffle(spark
     assert "partial_sum" in plan.partition(scan)[0].rpartition("Exchange")[2]
 
 
+@pytest.mark.parametrize(("query", "scans"), [(analysis.roll_forward_check, 1), (analysis.opening_balances, 0)])
+def test_a_report_scans_the_postings_no_more_than_it_must(spark, data_dir, plan_of, query, scans):
+    assert plan_of(query(spark, data_dir)).count(POSTINGS.name) == scans
+
+
 def test_balances_are_expanded_to_days_after_the_last_shuffle(spark, data_dir, plan_of):
     plan = plan_of(daily_balances(Ledger(TableFolder(spark, data_dir), JANUARY).spans))
     assert plan.index("Generate explode(sequence(first_day") < plan.index("Exchange")
