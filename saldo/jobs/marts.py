@@ -58,6 +58,8 @@ def fill_balances(source: TableSource, warehouse: Warehouse, period: Period, mon
     """
     with warehouse.audit.run(BALANCE_PROCESS, f"balances of {period}") as run:
         warehouse.create(BALANCES)
+        if period.eve not in warehouse.stored_days(BALANCES):
+            run.message += "; starting from 0, because the day before has no balances"
         opening, turnover = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, period.days)
         spans = balance_spans(opening, turnover, source.read(ACCOUNTS), period)
         days = [day for day in period.month_ends if day <= period.last] if month_ends_only else period.days

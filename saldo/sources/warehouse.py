@@ -8,6 +8,7 @@ partition. The swap itself is not a transaction: run one job at a time on a ware
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Iterable, Mapping
 from datetime import date
 from functools import partial
@@ -122,6 +123,8 @@ class Warehouse:
         else:
             labelled = rows.selectExpr(*table.columns, f"'{table.name}' AS `table`")
             writer, target = labelled.write.partitionBy("table"), self.layer_path(table.layer)
+        # Under the default id, an append would also commit the finished tasks of an application that was killed.
+        writer.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
         writer.mode(mode).option("partitionOverwriteMode", "dynamic").parquet(target)
         written = observation.get
         if not table.partition and not written["rows"]:

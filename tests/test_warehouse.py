@@ -46,6 +46,13 @@ def test_a_failed_write_keeps_the_earlier_content(spark, warehouse, table, rows)
     assert tuples(warehouse.read(table)) == rows
 
 
+def test_an_append_does_not_pick_up_what_a_killed_application_left_behind(spark, warehouse):
+    finished_task = f"{warehouse.path(SNAPSHOTS)}/_temporary/0/task_20180101000000_0001_m_000000"
+    snapshots(spark, 1).write.partitionBy("on_date").parquet(finished_task)
+    assert warehouse.append(SNAPSHOTS, snapshots(spark, 1)) == 1
+    assert tuples(warehouse.read(SNAPSHOTS), "on_date") == [(jan(1),)]
+
+
 def test_reading_a_missing_table_is_an_error(warehouse):
     with pytest.raises(AnalysisException):
         warehouse.read(POSTINGS)
