@@ -70,17 +70,12 @@ def delimiter_mark(delimiter: str) -> str:
 
 
 def split_fields(text: str, mark: str) -> str:
-    """The fields of a line, still quoted. Only lines that hold a quote pay for the pattern match."""
-    field = f"""concat('("(?:[^"]++|"")*+"|[^', {mark}, ']*+)', {mark})"""
-    return f"if(contains({text}, {_QUOTE}), regexp_extract_all({text} || {mark}, {field}), split({text}, {mark}))"
-
-
-def unquote(field: str) -> str:
-    """The content of a field, or null if it is empty."""
-    inner = f"replace(substring({field}, 2, length({field}) - 2), {_TWO_QUOTES}, {_QUOTE})"
-    return f"""CASE WHEN {field} IN ('', {_TWO_QUOTES}) THEN NULL
-                    WHEN startswith({field}, {_QUOTE}) AND {field} LIKE '"%"' THEN {inner}
-                    ELSE {field} END"""
+    """The fields of a line, without their quotes. Only lines that hold a quote pay for the pattern match."""
+    pattern = f"""concat('("(?:[^"]++|"")*+"|[^', {mark}, ']*+)', {mark})"""
+    inner = f"replace(substring(field, 2, length(field) - 2), {_TWO_QUOTES}, {_QUOTE})"
+    unquote = f"""field -> if(field LIKE '"%"', {inner}, field)"""
+    quoted_fields = f"transform(regexp_extract_all({text} || {mark}, {pattern}), {unquote})"
+    return f"if(contains({text}, {_QUOTE}), {quoted_fields}, split({text}, {mark}))"
 
 
 def quote(text: str, mark: str) -> str:

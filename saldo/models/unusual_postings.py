@@ -9,6 +9,8 @@ accounts that deal with everybody, or that have hardly any history, are not flag
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,55 +42,65 @@ def score_postings(journal: Journal) -> DataFrame:
     )
     per_pair = valued.groupBy(_PAIR).agg(
         F.count("*").alias("together"),
-        F.count("size").alias("sizes"),
+        F.count("size").alias("size_count"),
         F.sum("size").alias("size_sum"),
         F.sum(F.pow("size", 2)).alias("size_squares"),
         *(F.count_if(F.col("weekday") == weekday).alias(f"on_{weekday}") for weekday in range(7)),
     )
     pairs = stage(per_pair, "pairs")
 
-    # A busy account has countless pairs, so this join is salted for the busiest pairs instead.
-    pair_id = F.xxhash64(*_PAIR).alias("pair_id")
-    counts = pairs.select(pair_id, "together", *_PAIR)
-    hot_pairs = hot_keys_by_count(counts, "pair_id", "together", journal.posting_count)
-    joined = salted_join(valued.select("*", pair_id), counts, ["pair_id", *_PAIR], hot_pairs)
+    # Habits are attached to the pairs, so that the postings themselves are shuffled only once.
+    known = pairs.select(*_PAIR, "together")
     for side, account in zip(_SIDES, _PAIR):
-        joined = salted_join(joined, _habits(pairs, account), [account], journal.hot_accounts)
-        joined = joined.withColumns({f"{side}_{habit}_score": value for habit, value in _surprises().items()})
-        joined = joined.drop("habits")
+        known = salted_join(known, _habits(pairs, account).toDF(account, side), [account], journal.hot_accounts)
+    habits, pair_id = [F.col(side) for side in _SIDES], F.xxhash64(*_PAIR).alias("pair_id")
+    known = known.select(
+        pair_id,
+        *_PAIR,
+        _score(each.usual_together - F.log("together") for each in habits).alias("counterparty_score"),
+        F.array(*(_score(each.weekdays[weekday] for each in habits) for weekday in range(7))).alias("weekday_scores"),
+        *(each.sizes.alias(f"{side}_sizes") for side, each in zip(_SIDES, habits)),
+    )
+
+    # A busy account has countless pairs, so this join is salted for the busiest pairs instead.
+    hot_pairs = hot_keys_by_count(pairs.select(pair_id, "together"), "pair_id", "together", journal.posting_count)
+    scored = salted_join(valued.select("*", pair_id), known, ["pair_id", *_PAIR], hot_pairs).select(
+        *POSTINGS.columns,
+        "amount_rub",
+        _score(_amount_surprise(F.col(f"{side}_sizes")) for side in _SIDES).alias("amount_score"),
+        "counterparty_score",
+        F.get("weekday_scores", "weekday").alias("weekday_score"),
+    )
+    parts = [F.col(f"{habit}_score") for habit in HABITS]
+    reason = F.when(F.greatest(*parts) == 0, None)
+    for habit, part in zip(HABITS, parts):
+        reason = reason.when(part == F.greatest(*parts), habit)
+    return scored.withColumns({"score": _score([sum(parts)]), "reason": reason})
+
 
-    names = [f"{habit}_score" for habit in HABITS]
-    parts = (F.round(F.greatest(*(f"{side}_{name}" for side in _SIDES), F.lit(0.0)), 4).alias(name) for name in names)
-    reason = F.when(F.greatest(*names) == 0, None)
-    for habit, name in zip(HABITS, names):
-        reason = reason.when(F.col(name) == F.greatest(*names), habit)
-    scored = joined.select(*POSTINGS.columns, "amount_rub", *parts)
-    return scored.withColumns({"score": F.round(sum(map(F.col, names)), 4), "reason": reason})
+def _score(surprises: Iterable[Column]) -> Column:
+    """The greatest surprise to 4 places, or 0 if none is positive."""
+    return F.rint(F.greatest(*surprises, F.lit(0.0)) * 10_000) / 10_000
 
 
 def _habits(pairs: DataFrame, account: str) -> DataFrame:
-    """One struct of ``habits`` for each account on one side. A "usual" count is a mean of logs over its postings."""
-    weekdays = [F.sum(f"on_{weekday}") for weekday in range(7)]
+    """One struct of habits for each account on one side. A "usual" count is a mean of logs over its postings."""
     together, postings = F.col("together"), F.sum("together")
+    weekdays = [F.sum(f"on_{weekday}") for weekday in range(7)]
+    usual_on_weekday = sum(count * F.log(F.greatest(count, F.lit(1))) for count in weekdays) / postings
     habits = F.struct(
-        *(F.sum(name).alias(name) for name in ("sizes", "size_sum", "size_squares")),
+        F.struct(*(F.sum(f"size_{name}").alias(name) for name in ("count", "sum", "squares"))).alias("sizes"),
         (F.sum(together * F.log(together)) / postings).alias("usual_together"),
-        F.array(*weekdays).alias("on_weekday"),
-        (sum(count * F.log(F.greatest(count, F.lit(1))) for count in weekdays) / postings).alias("usual_on_weekday"),
+        F.array(*(usual_on_weekday - F.log(count) for count in weekdays)).alias("weekdays"),
     )
-    return pairs.groupBy(account).agg(habits.alias("habits"))
+    return pairs.groupBy(account).agg(habits)
 
 
-def _surprises() -> dict[str, Column]:
-    """How much a posting breaks each habit. Its amount is compared with the account's other amounts only."""
-    habits, size = F.col("habits"), F.col("size")
-    others = habits.sizes - 1
-    mean = F.try_divide(habits.size_sum - size, others)
-    squares = habits.size_squares - size * size - others * mean * mean
+def _amount_surprise(sizes: Column) -> Column:
+    """How far a posting's size lies from the account's other sizes. It is null without any."""
+    size, others = F.col("size"), sizes["count"] - 1
+    mean = F.try_divide(sizes["sum"] - size, others)
+    squares = sizes["squares"] - size * size - others * mean * mean
     variance = (squares + _PRIOR_POSTINGS * _PRIOR_VARIANCE) / (others + _PRIOR_POSTINGS)
-    z_squared = F.pow(size - mean, 2) * F.try_divide(others, variance * habits.sizes)
-    return {
-        "amount": (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(z_squared / _DEGREES_OF_FREEDOM),
-        "counterparty": habits.usual_together - F.log("together"),
-        "weekday": habits.usual_on_weekday - F.log(F.get(habits.on_weekday, "weekday")),
-    }
+    z_squared = F.pow(size - mean, 2) * F.try_divide(others, variance * sizes["count"])
+    return (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(z_squared / _DEGREES_OF_FREEDOM)

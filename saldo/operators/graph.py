@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.operators import skew
-from saldo.operators.keyed import keep_last
 from saldo.operators.schema import local_rows, union_all
 from saldo.session import shuffle_partitions
 from saldo.sources.scratch import Staged
 
-# After this many steps most of a well-connected graph is reached and most edges can be dropped.
-_STEPS_BEFORE_PRUNING = 4
+# After this many steps most of a well-connected graph is reached, so most edges can be dropped. A search
+# that takes twice as many is probably following long chains.
+_FIRST_PRUNING = 4
 
 
 class _Edges(Staged):
@@ -60,9 +60,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         parents = merges[-1].rows
         moved = edges.join(edges.rows, "source", parents.withColumnRenamed("parent", "one"))
         moved = edges.join(moved, "target", parents.withColumnRenamed("parent", "other"))
-        contracted = _Edges(_undirected(moved.where("one <> other"), "one", "other"))
-        edges.discard()
-        edges = contracted
+        edges = _instead_of(edges, _Edges(_undirected(moved.where("one <> other"), "one", "other")))
 
     roots = merges[-1].rows
     for merge in reversed(merges[:-1]):
@@ -111,8 +109,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             arrivals = [sent.selectExpr("target AS node", "weight * per_link AS received"), ranks.rows.drop("received")]
             received = F.coalesce(F.sum("received"), F.lit(0.0)).alias("received")
             summed = union_all(arrivals).groupBy("node").agg(F.max("outgoing").alias("outgoing"), received)
-            previous, ranks = ranks, Staged(summed, "ranks", sinks=F.sum(F.when(is_sink, F.col("received"))))
-            previous.discard()
+            ranks = _instead_of(ranks, Staged(summed, "ranks", sinks=F.sum(F.when(is_sink, F.col("received")))))
             held_by_sinks = sink_count * common + damping * received_by_sinks
             common = (1 - damping + damping * held_by_sinks) / node_count
             received_by_sinks = ranks.metrics["sinks"] or 0.0
@@ -126,46 +123,60 @@ def earliest_arrivals(links: DataFrame, origin: int, start: date) -> DataFrame:
     """Each ``node`` that chains of links reach from ``origin``, with the first day on which one does.
 
     Links have a ``day``, which may not decrease along a chain or lie before ``start``. Arrivals are
-    improved until none changes. From the fifth step on, links that can no longer improve anything are
-    dropped and shortcuts of doubling length are added, so a long chain does not take a step per link.
+    improved until none changes. Each time the number of steps has doubled, links that can no longer
+    improve anything are dropped. A long search also keeps one shortcut into each node and doubles its
+    length with every step, so a chain does not take a step per link.
     """
     usable = links.where(F.col("day") >= start).selectExpr("source", "target", "day AS leaves", "day AS arrives")
-    edges = _Edges(usable.distinct().withColumn("is_shortcut", F.lit(False)))
-    reached, state = local_rows(links.sparkSession, [{"node": origin, "reached_on": start}]), None
+    edges, shortcuts, state, next_pruning = _Edges(usable.distinct()), None, None, _FIRST_PRUNING
+    reached = frontier = local_rows(links.sparkSession, [{"node": origin, "reached_on": start}])
     for step in itertools.count(1):
-        offers = edges.join(edges.rows, "source", reached).where("reached_on <= leaves")
-        candidates = [offers.selectExpr("target AS node", "arrives AS offered"), reached]
-        best = union_all(candidates).groupBy("node").agg(
-            F.min(F.least("offered", "reached_on")).alias("reached_on"), F.min("reached_on").alias("before")
-        )
-        previous, state = state, Staged(best, "arrivals", improved=F.expr("count_if(NOT before <=> reached_on)"))
-        reached = state.rows.drop("before")
-        if previous:
-            previous.discard()
+        offers = [_offers(edges, frontier), *([_offers(shortcuts, reached)] if shortcuts else [])]
+        arrival = F.min(F.least("offered", "reached_on"))
+        per_node = union_all([*offers, reached]).groupBy("node")
+        best = per_node.agg(arrival.alias("reached_on"), (~arrival.eqNullSafe(F.min("reached_on"))).alias("improved"))
+        state = _instead_of(state, Staged(best, "arrivals", improved=F.count_if("improved")))
+        reached, frontier = state.rows.drop("improved"), state.rows.where("improved")
         if not state.metrics["improved"]:
-            edges.discard()
-            return reached
-        if step >= _STEPS_BEFORE_PRUNING:
-            kept = _with_shortcuts(edges) if step > _STEPS_BEFORE_PRUNING else edges.rows
-            promising = edges.join(kept, "target", reached, "left").where("reached_on IS NULL OR arrives < reached_on")
-            previous, edges = edges, _Edges(promising.select(kept.columns))
-            previous.discard()
+            break
+        if step == next_pruning:
+            promising = edges.join(edges.rows, "target", reached, "left").where("(arrives < reached_on) IS NOT FALSE")
+            edges, next_pruning = _instead_of(edges, _Edges(promising.select(usable.columns))), 2 * step
+            if step > _FIRST_PRUNING:
+                shortcuts = _instead_of(shortcuts, _doubled(edges, _earliest_ways_in(edges.rows)))
+        elif shortcuts:
+            shortcuts = _instead_of(shortcuts, _doubled(shortcuts, shortcuts.rows))
+    for staged in filter(None, (edges, shortcuts)):
+        staged.discard()
+    return reached
+
+
+def _instead_of[T: Staged](previous: T | None, current: T) -> T:
+    if previous:
+        previous.discard()
+    return current
+
+
+def _offers(edges: _Edges, reached: DataFrame) -> DataFrame:
+    in_time = edges.join(edges.rows, "source", reached).where("reached_on <= leaves")
+    return in_time.selectExpr("target AS node", "arrives AS offered")
 
 
-def _with_shortcuts(edges: _Edges) -> DataFrame:
-    """The real edges, plus one shortcut into each node in place of the earlier one.
+def _earliest_ways_in(edges: DataFrame) -> DataFrame:
+    earliest = F.min(F.struct("arrives", "leaves", "source")).alias("way")
+    return edges.groupBy("target").agg(earliest).select("target", "way.*")
 
-    A node's shortcut is its earliest way in, extended backwards by the earliest way into that way's
-    source if the days allow. It stands for a real chain, so it cannot change the result.
+
+def _doubled(edges: _Edges, ways_in: DataFrame) -> _Edges:
+    """Extend each node's one way in backwards by that of its source, if the days allow.
+
+    A shortcut always stands for a real chain, so it cannot change the result.
     """
-    ranked = edges.rows.withColumn("earliness", -F.unix_date("arrives"))
-    ways_in = keep_last(ranked, ["target"], ["earliness", "is_shortcut", "leaves", "source"])
     before = ways_in.selectExpr("target AS node", "source AS far_source", "leaves AS far_leaves", "arrives AS ready")
-    shortcuts = edges.join(ways_in, "source", before, "left").selectExpr(
+    extended = edges.join(ways_in, "source", before, "left").selectExpr(
         "if(ready <= leaves, far_source, source) AS source",
-        "if(ready <= leaves, far_leaves, leaves) AS leaves",
         "target",
+        "if(ready <= leaves, far_leaves, leaves) AS leaves",
         "arrives",
-        "true AS is_shortcut",
     )
-    return edges.rows.where("NOT is_shortcut").unionByName(shortcuts)
+    return _Edges(extended)

@@ -87,16 +87,18 @@ def _decimal_quantiles(amounts: DataFrame, group: Sequence[str], quantiles: Mapp
     counts the amounts below each estimate and sketches those that equal it by their distance from it,
     which is small enough to be exact.
     """
-    sketch = F.percentile_approx(F.col("amount").cast("double"), list(quantiles.values()), _QUANTILE_ACCURACY)
+    amounts = amounts.withColumn("rough", F.col("amount").cast("double"))
+    sketch = F.percentile_approx("rough", list(quantiles.values()), _QUANTILE_ACCURACY)
     first_pass = amounts.groupBy(*group).agg(*(sketch[index].alias(name) for index, name in enumerate(quantiles)))
     estimates = stage(first_pass, "quantiles")
+    grid = f"array({', '.join(f'{step / _TIE_STEPS}D' for step in range(_TIE_STEPS + 1))})"
 
     def refined(name: str, quantile: float) -> str:
-        base, is_tied = f"CAST({name} AS decimal(24, 8))", f"double(amount) = {name}"
-        grid = f"array({', '.join(f'{step / _TIE_STEPS}D' for step in range(_TIE_STEPS + 1))})"
-        offsets = f"percentile_approx(if({is_tied}, amount - {base}, NULL), {grid}, {_QUANTILE_ACCURACY})"
-        place = f"({quantile}D * count(*) - count_if(double(amount) < {name})) / count_if({is_tied})"
-        return f"min({base}) + {offsets}[int(round({_TIE_STEPS} * least(greatest({place}, 0), 1)))]"
+        offset = f"amount - CAST({name} AS decimal(24, 8))"
+        offsets = f"percentile_approx({offset}, {grid}, {_QUANTILE_ACCURACY}) FILTER (WHERE rough = {name})"
+        place = f"({quantile}D * count(*) - count_if(rough < {name})) / count_if(rough = {name})"
+        step = f"int(round({_TIE_STEPS} * least(greatest({place}, 0), 1)))"
+        return f"CAST(min({name}) AS decimal(24, 8)) + get({offsets}, {step})"
 
     values = (to_amount(F.expr(refined(name, quantile))).alias(name) for name, quantile in quantiles.items())
     return lookup_join(amounts, estimates, group).groupBy(*group).agg(F.count("*").alias("postings"), *values)

@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions import parsing
-from saldo.functions.csv_text import unquote
-from saldo.functions.parsing import DEFAULT_DATE, array_of, literal
+from saldo.functions.parsing import DEFAULT_DATE, array_of, empty_to_null, literal
 from saldo.operators.keyed import keep_last
 from saldo.operators.schema import union_all
 from saldo.sources.deliveries import FILE_KEY, FileSet
@@ -83,7 +82,7 @@ def _checked_cells(files: FileSet, tables: Mapping[str, Table], wanted: str) ->
         files.where("NOT bad_header")
         .records(rules="rules")
         .selectExpr(*FILE_KEY, "line_no", "inline_outer(arrays_zip(rules, fields)) AS (rule, field)")
-        .selectExpr("*", f"{unquote('field')} AS text")
+        .selectExpr("*", f"{empty_to_null('field')} AS text")
         .selectExpr("*", f"{fault} AS fault")
         .selectExpr("*", f"explode(if({wanted}, array(true), NULL)) AS is_wanted")
     )
@@ -148,24 +147,20 @@ def typed_records(
     is an SQL array of those, computed per file.
     """
     names = header_names or array_of(field.name for field in fields)
-    chosen_format = literal(date_format) if date_format else "date_formats[name]"
-    records = files.records(
-        positions=f"transform({names}, name -> int(array_position(columns, name)) - 1)",
-        formats=f"transform({names}, name -> {chosen_format})",
-    )
-    in_field_order = "transform(positions, position -> get(fields, position))"
-    texts = records.selectExpr("*", f"transform({in_field_order}, field -> {unquote('field')}) AS texts")
-
-    def value(index: int, field: Field) -> str:
+    facts, texts, values = {}, [], []
+    for index, field in enumerate(fields):
+        position, chosen_format, text = (f"{field.name}_{part}" for part in ("position", "format", "text"))
+        facts[position] = f"int(array_position(columns, {names}[{index}])) - 1"
+        texts.append(f"{empty_to_null(f'get(fields, {position})')} AS {text}")
         if field.type == DATE:
-            parsed = parsing.parse_date(f"get(texts, {index})", f"get(formats, {index})", default_date)
+            facts[chosen_format] = literal(date_format) if date_format else f"date_formats[{names}[{index}]]"
+            value = parsing.parse_date(text, chosen_format, default_date)
         else:
-            parsed = parsing.parse_value(f"get(texts, {index})", field)
-        has_default = field.type == DATE or field.is_code
-        return f"if(get(positions, {index}) < 0, NULL, {parsed})" if has_default else parsed
-
-    values = (f"{value(index, field)} AS {field.name}" for index, field in enumerate(fields))
-    return texts.selectExpr(*FILE_KEY, "line_no", *values)
+            value = parsing.parse_value(text, field)
+        if field.type == DATE or field.is_code:
+            value = f"if({position} < 0, NULL, {value})"
+        values.append(f"{value} AS {field.name}")
+    return files.records(**facts).selectExpr("*", *texts).selectExpr(*FILE_KEY, "line_no", *values)
 
 
 def table_rows(files: FileSet, table: Table, default_date: date | None = DEFAULT_DATE) -> DataFrame:
@@ -188,7 +183,7 @@ def load_summary(deliveries: DataFrame, loaded: FileSet, default_date: date | No
     keyed = by_file_name(KEYED_DETAIL_TABLES)
     key_names = " ".join(f"WHEN '{name}' THEN {array_of(table.key)}" for name, table in keyed.items())
     keys = typed_records(
-        loaded.named(*keyed), _KEY_FIELDS, default_date=default_date, header_names=f"CASE file_name {key_names} END"
+        loaded.named(*keyed), _KEY_FIELDS, default_date=default_date, header_names=f"(CASE file_name {key_names} END)"
     )
     steps = f"posexplode({array_of(by_file_name(DETAIL_TABLES))}) AS (step, file_name)"
     facts = [

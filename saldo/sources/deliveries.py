@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import csv_text
-from saldo.functions.parsing import literal
+from saldo.functions.parsing import empty_to_null, literal
 from saldo.operators.skew import SALT, salt_of
 from saldo.sources.files import depth
 from saldo.sources.folder import TableFolder
@@ -118,7 +118,7 @@ class FileSet:
         return replace(self, lines=named(self.lines, *file_names), files=named(self.files, *file_names))
 
     def records(self, **facts: str) -> DataFrame:
-        """Every non-empty line after its header, with ``line_no`` and an array of still quoted ``fields``.
+        """Every non-empty line after its header, with ``line_no`` and the array of its ``fields``.
 
         Keyword arguments are SQL expressions over ``files``, computed once per file and added to its records.
         """
@@ -151,7 +151,7 @@ class FileSet:
                 "line_no",
                 "position + 1 AS column_no",
                 "cell.header AS column_name",
-                f"{csv_text.unquote('cell.fields')} AS cell_value",
+                f"{empty_to_null('cell.fields')} AS cell_value",
             )
         )
 
@@ -182,7 +182,7 @@ def describe_files(lines: DataFrame, delimiter: str | None = None, encoding: str
             "encoding",
             "delimiter",
             "header_line",
-            f"transform({fields}, field -> lower(coalesce({csv_text.unquote('field')}, ''))) AS columns",
+            f"transform({fields}, name -> lower(name)) AS columns",
             f"filled_lines - int(NOT {csv_text.is_blank('first_line')}) AS record_count",
         )
     )

@@ -55,12 +55,11 @@ def test_names_are_cut_by_characters_and_null_stays_null(spark):
 def test_fields_may_be_quoted_and_very_long(spark):
     long_text = 'a"b;' * 50_000
     cases = {
-        'a;"b;c";"say ""x""";': ["a", "b;c", 'say "x"', None],
-        '"";\\;" "': [None, "\\", " "],
+        'a;"b;c";"say ""x""";': ["a", "b;c", 'say "x"', ""],
+        '"";\\;" "': ["", "\\", " "],
         '"' + long_text.replace('"', '""') + '";z': [long_text, "z"],
     }
-    fields = csv_text.split_fields("value", "';'")
-    assert evaluate(spark, f"transform({fields}, field -> {csv_text.unquote('field')})", cases) == cases
+    assert evaluate(spark, csv_text.split_fields("value", "';'"), cases) == cases
 
 
 def test_products_are_exact_and_rounded_once(spark):
