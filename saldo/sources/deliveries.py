@@ -43,11 +43,17 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _read_csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read files as raw lines. Each split of a file is numbered on from the splits before it."""
+    """Land files as raw lines. Each split of a file is numbered on from the splits before it.
+
+    The lines are stored with their file name, so that a later pass over one table skips the other files.
+    """
     text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    name = F.col("_metadata.file_name")
+    unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
     raw = stage(
         text.select(
             F.col("_metadata.file_path").alias("path"),
+            F.when(name.contains("%"), unescaped).otherwise(name).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row_id"),
             F.col("value").cast("binary").alias("line_bytes"),
@@ -67,7 +73,6 @@ def _read_csv_files(spark: SparkSession, location: str) -> DataFrame:
             "path",
             "split",
             delivery_id.alias("delivery_id"),
-            F.url_decode(F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name"),
             (last_line - F.col("last_id")).alias("offset"),
         ),
         "splits",
