@@ -44,10 +44,5 @@ def upsert_with_actions(target: DataFrame, source: DataFrame, key: Sequence[str]
 
 
 def without_copies(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
-    """One of each set of equal ``rows``, unless its ``key`` is among those of ``known``.
-
-    This is an outer join because Spark would move an anti join below the deduplication, where all
-    copies of a row meet in one task.
-    """
-    seen = known.select(key, F.lit(True).alias("_seen"))
-    return rows.distinct().join(seen, key, "left").where(F.col("_seen").isNull()).select(rows.columns)
+    """One of each set of equal ``rows``, unless its ``key`` is in ``known``. Copies collapse before the join."""
+    return rows.distinct().join(known, key, "left_anti").select(rows.columns)

@@ -6,6 +6,7 @@ for ever at no cost in memory, and lets the copies of an entry collapse before t
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -19,18 +20,31 @@ from saldo.operators.keyed import upsert
 from saldo.periods import Period
 from saldo.plans.ledger import Ledger
 from saldo.plans.trial_balance import SHEET_AMOUNTS, rolled_forward_sheet, summarize_sheet
-from saldo.plans.turnover import sided_amounts, sum_by_account_day, value_totals
+from saldo.plans.turnover import leg_totals, sided_amounts, sum_by_account_day, value_totals
 from saldo.sources.folder import TableSource
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming import runner
-from saldo.tables import AMOUNT, BIGINT, DATE, INT, LATE_POSTINGS, REPORT, TEXT, TIMESTAMP, TURNOVER, Field, Table
+from saldo.tables import (
+    AMOUNT,
+    BIGINT,
+    DATE,
+    INT,
+    LATE_POSTINGS,
+    REPORT,
+    TEXT,
+    TIMESTAMP,
+    TRACKED_POSTINGS,
+    TURNOVER,
+    Field,
+    Table,
+)
 
 _ENTRY_FIELDS = (*LATE_POSTINGS.fields, Field("days_late", INT), Field("booked_on", DATE))
 
 # Each stream has its own record of entries, so that no table has two writers.
 LATE_ENTRIES = Table("ds", "late_entries", _ENTRY_FIELDS, key=("entry_id",), partition="booked_on")
 _MONITORED_ENTRIES = Table("state", "monitored_entries", _ENTRY_FIELDS, partition="booked_on")
-_REPORTED_ENTRIES = Table("state", "entries", LATE_POSTINGS.fields, partition="oper_date")
+_REPORTED_ENTRIES = Table("state", "entries", TRACKED_POSTINGS.fields, partition="oper_date")
 
 BACKDATING = Table(
     "dm",
@@ -44,8 +58,8 @@ BACKDATING = Table(
     key=("window_start",),
 )
 
-# A month's turnover as it was closed, and the current figures of each account behind its report.
-_CLOSED_TURNOVER = Table("state", "closed_turnover", TURNOVER.fields)
+# A month's leg totals without any late entry, and the current figures of each account behind its report.
+_CLOSED_TOTALS = Table("state", "closed_totals", tuple(each for each in TURNOVER.fields if "_rub" not in each.name))
 _SHEET = Table(
     "state",
     "account_sheet",
@@ -94,36 +108,36 @@ def stream_backdating(queue: DataFrame, warehouse: Warehouse, interval: str | No
 def stream_report(
     queue: DataFrame, source: TableSource, warehouse: Warehouse, month: Period, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep a closed month's trial balance current with the queue. ``source`` holds the postings as closed.
+    """Keep a closed month's trial balance current with the queue.
 
-    A batch recomputes the accounts that it touches, from their closed turnover and all their entries
-    so far, and the report is then summed again from the figures of all accounts.
+    A batch recomputes the accounts that it touches, from their closed totals and all their entries
+    so far, and the report is then summed again from the figures of all accounts. Entries that had been
+    appended to the postings of ``source`` before the stream first started count once too.
     """
     name, closed = f"report_{month.first:%Y_%m}", Ledger(source, month)
-    turnover_table, entry_table, sheet_table = (
-        replace(table, name=f"{name}_{table.name}") for table in (_CLOSED_TURNOVER, _REPORTED_ENTRIES, _SHEET)
+    totals_table, entry_table, sheet_table = (
+        replace(table, name=f"{name}_{table.name}") for table in (_CLOSED_TOTALS, _REPORTED_ENTRIES, _SHEET)
     )
 
     def publish(sheet: DataFrame) -> None:
         warehouse.replace(sheet_table, sheet)
         warehouse.replace_days(REPORT, summarize_sheet(warehouse.read(sheet_table)), month.months)
 
+    def current_sheet(limit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        amounts = warehouse.read(totals_table).unionByName(leg_totals(warehouse.read(entry_table)))
+        accounts = limit(closed.accounts)
+        turnover = value_totals(sum_by_account_day(limit(amounts)), accounts, closed.rates, month.months)
+        return rolled_forward_sheet(limit(closed.opening), turnover, accounts, closed.chart, month)
+
     def restate(batch: DataFrame) -> None:
         append_new_entries(batch, warehouse, entry_table)
         touched = sided_amounts(batch).select("account_rk").distinct()
-
-        def limit(rows: DataFrame) -> DataFrame:
-            return rows.join(touched, "account_rk", "left_semi")
-
-        late = sum_by_account_day(sided_amounts(warehouse.read(entry_table)))
-        totals = sum_by_account_day(limit(warehouse.read(turnover_table).select(late.columns).unionByName(late)))
-        accounts = limit(closed.accounts)
-        turnover = value_totals(totals, accounts, closed.rates, month.months)
-        changed = rolled_forward_sheet(limit(closed.opening), turnover, accounts, closed.chart, month)
+        changed = current_sheet(lambda rows: rows.join(touched, "account_rk", "left_semi"))
         publish(upsert(warehouse.read(sheet_table), changed, ["account_rk"], replaced=touched))
 
     if not runner.has_started(name, warehouse):
-        warehouse.replace(turnover_table, closed.turnover)
-        stored = warehouse.read(turnover_table)
-        publish(rolled_forward_sheet(closed.opening, stored, closed.accounts, closed.chart, month))
+        postings = source.read(TRACKED_POSTINGS, month.days)
+        warehouse.replace(entry_table, postings.where("entry_id IS NOT NULL"))
+        warehouse.replace(totals_table, leg_totals(postings.where("entry_id IS NULL")))
+        publish(current_sheet(lambda rows: rows))
     return runner.start(name, queue.where(month.covers("oper_date")), warehouse, restate, interval)

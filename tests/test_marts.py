@@ -11,6 +11,7 @@ from saldo.plans.balances import balances_on
 from saldo.plans.ledger import Ledger, StoredLedger
 from saldo.plans.turnover import account_turnover
 from saldo.queries.common import open_ledger
+from saldo.streaming.late_postings import stream_report
 from saldo.tables import ACCOUNTS, BALANCES, LATE_POSTINGS, POSTINGS, RATES, REPORT, RUNS, SNAPSHOTS, TURNOVER
 from tests.builders import SMALL_BANK, account, folder_of, frame, jan, tuples
 
@@ -148,3 +149,11 @@ def test_late_postings_are_appended_once_and_restated_from_their_day_on(spark, c
     assert tuples(effect.drop("from_date")) == [("30102", 1739, 1753, 14, 0, 14), ("30111", 665, 679, 0, 14, 14)]
     assert tuples(restatement.restate_balances(closed, closed, queue, JANUARY)) == []
     assert set(earlier_files) <= {*closed.read(BALANCES).inputFiles(), *closed.read(TURNOVER).inputFiles()}
+
+
+def test_the_report_stream_counts_an_entry_once_that_was_appended_before(spark, closed, tmp_path):
+    entries = [(entry_id, datetime(2018, 3, 1, tzinfo=UTC), jan(29), 2, 1, 7, 7) for entry_id in (1, 2, 3)]
+    restatement.append_late_postings(frame(spark, LATE_POSTINGS, entries[:2]), closed)
+    queue = folder_of(spark, tmp_path / "inbox", {LATE_POSTINGS: entries[1:]}).stream(LATE_POSTINGS)
+    stream_report(queue, closed, closed, JANUARY).awaitTermination()
+    assert tuples(closed.read(REPORT), "ledger_account", "balance_out_total") == [("30102", 1760), ("30111", 686)]
