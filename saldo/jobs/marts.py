@@ -92,13 +92,16 @@ def build_marts(
     """Seed the balances, then fill both marts for ``period``.
 
     The snapshot is that of the period's eve unless ``snapshot_day`` names an earlier one. The days in
-    between are then filled too, because each balance builds on the one before.
+    between are then filled too, because each balance builds on the one before. If that day has stored
+    balances but no snapshot, as after the close of the month before, the marts carry on from those.
     """
     snapshot_day = snapshot_day or period.eve
     if snapshot_day > period.eve:
         raise ValueError(f"the snapshot of {snapshot_day} cannot open {period}")
     filled = Period(snapshot_day + ONE_DAY, period.last)
-    seed_balances(source, warehouse, snapshot_day)
+    has_balances = snapshot_day in warehouse.stored_days(BALANCES)
+    if not (has_balances and source.read(SNAPSHOTS, [snapshot_day]).isEmpty()):
+        seed_balances(source, warehouse, snapshot_day)
     fill_turnover(source, warehouse, filled)
     fill_balances(source, warehouse, filled, month_ends_only)
 

@@ -21,9 +21,10 @@ def close_month(
 ) -> Export:
     """Load the deliveries at ``location``, then build, store and export the month before ``report_date``.
 
-    Balances start from the snapshot of the month's eve, or from an earlier ``snapshot_day``. The export
-    goes to the warehouse's ``exports`` folder unless ``export_folder`` names another. Every stage is
-    audited and replaces its own output, so after a stop the close is simply run again.
+    Balances start from the snapshot of the month's eve or of an earlier ``snapshot_day``, and without one
+    from the stored close of the month before. The export goes to the warehouse's ``exports`` folder
+    unless ``export_folder`` names another. Every stage is audited and replaces its own output, so after
+    a stop the close is simply run again.
     """
     month = Period.month_before(report_date)
     loading.load_detail_layer(location, warehouse, options)

@@ -21,8 +21,8 @@ _REGULARIZATION = 0.001
 # One silent account that stayed silent and one busy account that stayed busy. They keep the fit
 # defined when the history is empty or has a single outcome.
 _PRIOR = [
-    {"features": [0.0, 0.0, 1.0], "label": 1.0, "weight": 1},
-    {"features": [4.0, 1.0, 0.0], "label": 0.0, "weight": 1},
+    {"features": [0.0, 0.0, 0.0, 1.0], "label": 1.0, "weight": 1},
+    {"features": [4.0, 4.0, 1.0, 0.0], "label": 0.0, "weight": 1},
 ]
 
 
@@ -38,7 +38,7 @@ def predict_quiet(postings: DataFrame, accounts: DataFrame, month: Period) -> Da
     examples = (
         activity.where("open_previous")
         .groupBy(
-            F.array(*_features("previous", previous)).alias("features"),
+            F.array(*_features(previous=previous)).alias("features"),
             (F.col("legs_current") == 0).cast("double").alias("label"),
         )
         .agg(F.count("*").alias("weight"))
@@ -49,7 +49,8 @@ def predict_quiet(postings: DataFrame, accounts: DataFrame, month: Period) -> Da
     regression = LogisticRegression(weightCol="weight", regParam=_REGULARIZATION, tol=1e-4)
     model = regression.fit(ordered.withColumn("features", array_to_vector("features")))
 
-    terms = (float(weight) * feature for weight, feature in zip(model.coefficients, _features("current", month)))
+    features = _features(previous=previous, current=month)
+    terms = (float(weight) * feature for weight, feature in zip(model.coefficients.toArray(), features))
     return activity.where("open_current").select(
         "account_rk",
         F.col("legs_current").alias("legs"),
@@ -72,12 +73,19 @@ def _activity(postings: DataFrame, accounts: DataFrame, months: dict[str, Period
     return accounts.groupBy("account_rk").agg(*is_open).join(moves, "account_rk", "left").fillna(0)
 
 
-def _features(name: str, month: Period) -> list[Column]:
-    """The log of the legs per 30 days, the share of days with a posting, and the share of days since the last."""
+def _features(**seen: Period) -> list[Column]:
+    """Features at the end of the last of the months ``seen`` so far.
+
+    They are the log of the legs per 30 days in that month and in all of them, the share of its days
+    with a posting, and the share of its days since the last. In training both rates are the same, so the
+    fit splits their weight evenly and a prediction leans on both months.
+    """
+    name, month = list(seen.items())[-1]
     length, days = len(month.days), F.col(f"days_{name}")
     last_active_day = F.when(days == 0, 0).otherwise(F.length(F.bin(days)))
-    return [
-        F.round(F.log1p(F.col(f"legs_{name}") * 30 / length), 1),
-        F.bit_count(days) / length,
-        1 - last_active_day / length,
-    ]
+
+    def rate(months: dict[str, Period]) -> Column:
+        total = sum(F.col(f"legs_{each}") for each in months)
+        return F.round(F.log1p(total * 30 / sum(len(each.days) for each in months.values())), 1)
+
+    return [rate({name: month}), rate(seen), F.bit_count(days) / length, 1 - last_active_day / length]

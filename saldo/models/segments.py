@@ -53,13 +53,20 @@ def segment_accounts(postings: DataFrame, segments: int = 6) -> DataFrame:
 
     features = [standardized(name) for name in BEHAVIOUR]
     cell = F.array(*(F.round(feature * _GRID_STEPS) / _GRID_STEPS for feature in features))
-    cells = accounts.rows.groupBy(cell.alias("cell")).count()
-    ordered = cells.repartition(_FIT_PARTITIONS, "cell").sortWithinPartitions("cell")
-    k_means = KMeans(k=segments, weightCol="count", seed=_SEED, tol=0.01)
-    centres = k_means.fit(ordered.withColumn("features", array_to_vector("cell"))).clusterCenters()
+    centres = _centres(accounts.rows.groupBy(cell.alias("cell")).count(), segments)
 
     def distance_to(centre: list[float]) -> Column:
         return sum(F.pow(feature - value, 2) for feature, value in zip(features, centre))
 
-    distances = F.array(*map(distance_to, sorted(centre.round(6).tolist() for centre in centres)))
+    distances = F.array(*map(distance_to, sorted(centres)))
     return accounts.rows.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+
+
+def _centres(cells: DataFrame, segments: int) -> list[list[float]]:
+    """The k-means centres of weighted cells. With no more cells than segments, each is its own centre."""
+    if len(few := cells.take(segments + 1)) <= segments:
+        return [row.cell for row in few]
+    ordered = cells.repartition(_FIT_PARTITIONS, "cell").sortWithinPartitions("cell")
+    k_means = KMeans(k=segments, weightCol="count", seed=_SEED, tol=0.01)
+    model = k_means.fit(ordered.withColumn("features", array_to_vector("cell")))
+    return [centre.round(6).tolist() for centre in model.clusterCenters()]

@@ -88,7 +88,7 @@ class Warehouse:
         if days is not None:
             rows, earlier_days = rows.where(is_one_of(table.partition, days)), earlier_days.intersection(days)
         written = self._write(table, rows, "overwrite", metrics, gather_days=days is None or len(days) > 1)
-        self._clear(table, earlier_days.difference(written.get("days", ())))
+        self._clear(table, earlier_days.difference(map(date.fromisoformat, written.get("days", ()))))
         return written
 
     def _day_path(self, table: Table, day: date) -> str:
@@ -111,7 +111,7 @@ class Warehouse:
     ) -> dict[str, Any]:
         metrics = {"rows": F.count("*"), **(metrics or {})}
         if table.partition:
-            metrics["days"] = F.collect_set(table.partition)
+            metrics["days"] = F.collect_set(table.partition).cast("array<string>")
             if gather_days:
                 # Few files per day, while a day that is too large for one task is split over many.
                 rows = rows.hint("rebalance", table.partition)

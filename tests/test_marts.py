@@ -69,6 +69,13 @@ def test_a_range_in_pieces_gives_the_same_mart_and_reruns_change_nothing(spark,
     assert tuples(pieces.read(BALANCES)) == tuples(warehouse.read(BALANCES))
 
 
+def test_the_next_month_carries_on_from_the_stored_balances_without_a_snapshot(spark, closed):
+    closed.replace(ACCOUNTS, frame(spark, ACCOUNTS, [account(1, last=32)]))
+    marts.build_marts(closed, closed, Period.parse("2018-02"))
+    balances = closed.read(BALANCES, [jan(31), jan(32), jan(33)]).where("account_rk = 1")
+    assert tuples(balances, "on_date", "balance_out") == [(jan(31), 1120), (jan(32), 1120)]
+
+
 def test_an_empty_result_clears_its_own_day_or_month_only(spark, closed, tmp_path):
     nothing = folder_of(spark, tmp_path / "nothing", {})
     closed.append(REPORT, frame(spark, REPORT, [{"from_date": date(2017, 12, 1), "ledger_account": "30102"}]))

@@ -38,6 +38,11 @@ def test_segments_do_not_depend_on_the_partitioning(spark, data_dir):
         assert tuples(models.segment_accounts(spark, data_dir)) == expected
 
 
+def test_accounts_that_all_behave_alike_form_one_segment(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {POSTINGS: [(jan(1), number, number, 5, 5) for number in range(20)]})
+    assert tuples(models.segment_accounts(spark, data_dir), "segment") == [(0,)] * 20
+
+
 def test_planted_breaks_of_habit_get_the_highest_scores(spark, tmp_path):
     chance = random.Random(1)
     weekdays = [jan(day) for day in range(1, 60) if jan(day).weekday() < 5]
