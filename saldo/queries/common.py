@@ -14,7 +14,7 @@ from saldo.sources import files
 from saldo.sources.folder import TableFolder, TableSource
 from saldo.sources.scratch import scratch_folder
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import ACCOUNTS, BALANCES, Table
+from saldo.tables import ACCOUNTS, BALANCES, REPORT, REPORT_ARCHIVE, Table
 
 REPORT_DATE = date(2018, 2, 1)
 MONTH = Period.month_before(REPORT_DATE)
@@ -34,6 +34,11 @@ def open_ledger(spark: SparkSession, data_dir: str, period: Period) -> Ledger:
     return (StoredLedger if is_built else Ledger)(source, period)
 
 
+def filed_reports(source: TableSource) -> DataFrame:
+    """The report table of a warehouse, or the archive in a folder of tables."""
+    return source.read(REPORT if isinstance(source, Warehouse) else REPORT_ARCHIVE)
+
+
 def new_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts until the application ends."""
     return Warehouse(spark, scratch_folder(spark, "warehouse").path)

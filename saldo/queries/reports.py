@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs import reports
 from saldo.plans import report_checks, report_edits
-from saldo.queries.common import new_warehouse, open_tables
+from saldo.queries.common import filed_reports, new_warehouse, open_tables
 from saldo.sources.report_csv import read_records
-from saldo.tables import ADJUSTMENTS, REPORT_ARCHIVE, REPORT_COPY, TRACKED_REPORT_COPY
+from saldo.tables import ADJUSTMENTS, REPORT_COPY, TRACKED_REPORT_COPY
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered CSV records that an export of the filed reports writes."""
-    archive, warehouse = open_tables(spark, data_dir).read(REPORT_ARCHIVE), new_warehouse(spark)
+    archive, warehouse = filed_reports(open_tables(spark, data_dir)), new_warehouse(spark)
     return read_records(spark, reports.export_report(archive, warehouse, warehouse.export_folder).path)
 
 
@@ -26,7 +26,7 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report copy after exporting the filed reports, editing four figures and importing the result."""
-    archive, warehouse = open_tables(spark, data_dir).read(REPORT_ARCHIVE), new_warehouse(spark)
+    archive, warehouse = filed_reports(open_tables(spark, data_dir)), new_warehouse(spark)
     reports.round_trip(archive, warehouse, warehouse.export_folder)
     return warehouse.read(REPORT_COPY)
 
@@ -34,26 +34,26 @@ def report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_report_adjustments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report copy after scaling the requested cells of the filed reports."""
     source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    reports.adjust_report(source.read(REPORT_ARCHIVE), source.read(ADJUSTMENTS), warehouse)
+    reports.adjust_report(filed_reports(source), source.read(ADJUSTMENTS), warehouse)
     return warehouse.read(REPORT_COPY)
 
 
 def adjustment_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each requested adjustment is applied, and why not if it is passed over."""
     source = open_tables(spark, data_dir)
-    return report_edits.adjustment_outcomes(source.read(REPORT_ARCHIVE), source.read(ADJUSTMENTS))
+    return report_edits.adjustment_outcomes(filed_reports(source), source.read(ADJUSTMENTS))
 
 
 def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The closing rouble balances that the requested adjustments change."""
     source = open_tables(spark, data_dir)
-    archive = source.read(REPORT_ARCHIVE)
+    archive = filed_reports(source)
     return report_edits.closing_differences(archive, report_edits.adjust(archive, source.read(ADJUSTMENTS)))
 
 
 def imported_report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount that a hand-edited report file changes against the filed report."""
-    return report_edits.edited_cells(open_tables(spark, data_dir).read(REPORT_ARCHIVE), import_report(spark, data_dir))
+    return report_edits.edited_cells(filed_reports(open_tables(spark, data_dir)), import_report(spark, data_dir))
 
 
 def imported_report_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,4 +63,4 @@ def imported_report_total_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 def report_continuity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filed months that skip a period or do not open with the previous closing balance."""
-    return report_checks.continuity_breaks(open_tables(spark, data_dir).read(REPORT_ARCHIVE))
+    return report_checks.continuity_breaks(filed_reports(open_tables(spark, data_dir)))

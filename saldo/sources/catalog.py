@@ -6,6 +6,7 @@ import re
 from collections.abc import Sequence
 
 from saldo.functions.parsing import literal
+from saldo.sources.files import qualified
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import WAREHOUSE_TABLES, Table
 
@@ -23,6 +24,8 @@ def publish(warehouse: Warehouse, prefix: str = "", tables: Sequence[Table] = WA
     if not re.fullmatch(r"\w*", prefix, re.ASCII):
         raise ValueError(f"a catalog prefix has only letters, digits and underscores, unlike {prefix!r}")
     spark = warehouse.spark
+    # The catalog would resolve a relative location against its own folder.
+    warehouse = Warehouse(spark, qualified(spark, warehouse.root))
     for layer in sorted({table.layer for table in tables}):
         # Not the layer's own folder, which dropping the namespace would delete.
         location = literal(f"{warehouse.root}/catalog/{layer}")

@@ -23,6 +23,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in absolute form, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """How many levels a path lies below the root of its file system."""
     file_system, location = _locate(spark, path)

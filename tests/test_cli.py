@@ -32,6 +32,9 @@ def test_setting_up_closing_restating_and_publishing(spark, warehouse, tmp_path,
     assert "|30111|672.00000000|1344.00000000|672.00|" in run("diff")
     assert "|inserted|1|" in run("upsert-accounts", *inbox)
 
+    cli.main(["query", "export_report", "--data-dir", warehouse.root])
+    assert "2018-01-01;2018-01-31;А;30111;П;570,0;" in capsys.readouterr().out
+
     run("stream-entries", *inbox)
     assert tuples(warehouse.read(LATE_ENTRIES), "entry_id", "days_late") == [(1, 29)]
 

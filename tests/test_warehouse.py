@@ -1,3 +1,4 @@
+import os
 from datetime import UTC, datetime
 
 import pytest
@@ -82,7 +83,8 @@ def test_content_that_breaks_a_constraint_replaces_no_table(spark, warehouse):
     assert warehouse.stored_days(SNAPSHOTS) == set()
 
 
-def test_setting_up_again_neither_empties_nor_doubles_a_table(spark, warehouse):
+def test_setting_up_again_neither_empties_nor_doubles_a_table(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path))
     content = {SNAPSHOTS: snapshots(spark, 1), ACCOUNTS: frame(spark, ACCOUNTS, [account(1)])}
     layers.create_layers(warehouse, content, catalog_prefix="bank_")
     layers.create_layers(warehouse, content, catalog_prefix="bank_")
