@@ -7,6 +7,8 @@ a ``line`` is binary.
 
 from __future__ import annotations
 
+import string
+
 from saldo.functions.parsing import literal
 
 # Delimiters in order of preference, and the one assumed for a header that holds none of them.
@@ -78,6 +80,12 @@ def split_fields(text: str, mark: str) -> str:
     return f"if(contains({text}, {_QUOTE}), {quoted_fields}, split({text}, {mark}))"
 
 
+def lower_case(text: str) -> str:
+    """Like ``lower``, which takes seconds to load its Unicode tables in each JVM and is not needed for ASCII."""
+    plain = f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    return f"if(octet_length({text}) = length({text}), {plain}, lower({text}))"
+
+
 def quote(text: str, mark: str) -> str:
     """Text as a field. It is quoted only if it holds the delimiter, a quote or a line break."""
     wrapped = f"concat({_QUOTE}, replace({text}, {_QUOTE}, {_TWO_QUOTES}), {_QUOTE})"

@@ -187,7 +187,7 @@ def describe_files(lines: DataFrame, delimiter: str | None = None, encoding: str
             "encoding",
             "delimiter",
             "header_line",
-            f"transform({fields}, name -> lower(name)) AS columns",
+            f"transform({fields}, name -> {csv_text.lower_case('name')}) AS columns",
             f"filled_lines - int(NOT {csv_text.is_blank('first_line')}) AS record_count",
         )
     )

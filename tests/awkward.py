@@ -160,6 +160,7 @@ class _Generator:
         files |= {
             (20, "notes.txt"): [b"", b"after an empty header", b"\r", b"\r\r"],
             (20, "MD_ACCOUNT_D.CSV"): [b'"a;b",due_date,due_date', b'"x""y",1/2/2018,2018-3-4,extra', b"z"],
+            (20, "остатки.csv"): ["СЧЁТ;Сумма_RUB".encode("cp1251"), b"1;2"],
             (21, "md_account_d.csv"): [b"account_rk|char_type", b"1|\x98\xff"],
             (21, "ft_balance_f.csv"): [b"on_date;account_rk;ON_DATE"],
             (21, "md_currency_d.csv"): [b"\xef\xbb\xbfcurrency_rk;data_actual_date;code_iso_char", b"9;;\xc0\xc1"],
