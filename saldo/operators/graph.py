@@ -28,7 +28,7 @@ class _Edges(Staged):
     """Staged edges that know their ``count`` and their ``hubs``."""
 
     def __init__(self, edges: DataFrame) -> None:
-        ends = {end: skew.frequent_keys(end) for end in ("source", "target")}
+        ends = {end: skew.frequent_keys(edges, end) for end in ("source", "target")}
         super().__init__(edges, "edges", count=F.count("*"), **ends)
         self.count = self.metrics["count"]
         self.hubs = {end: skew.pick_hot_keys(edges, self.metrics[end], self.count) for end in ends}

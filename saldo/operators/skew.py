@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
@@ -22,10 +23,9 @@ BROADCAST_ROWS = 1_000_000
 _MIN_SALTS = 32
 _PIECES_PER_TASK = 4
 
-# Keys beyond the most frequent hundred hold under 1% of the rows each. They are joined unsalted, and
-# adaptive execution splits their partitions if these still grow too large.
-_SALTED_KEYS = 100
-_SKETCH_SIZE = 2_000
+# A sketch of frequent keys tracks this many for each that it reports, up to the most that Spark allows.
+_TRACKED_PER_KEY = 16
+_MOST_TRACKED = 1_000_000
 
 
 def salt_count(rows: DataFrame) -> int:
@@ -38,9 +38,15 @@ def salt_of(rows: DataFrame, *columns: str) -> Column:
     return F.pmod(F.hash(*columns), F.lit(salt_count(rows)))
 
 
-def frequent_keys(key: str) -> Column:
-    """An aggregate that lists the most frequent keys with their estimated counts, in fixed memory."""
-    return F.expr(f"approx_top_k({key}, {_SALTED_KEYS}, {_SKETCH_SIZE})")
+def _piece_count(rows: DataFrame) -> int:
+    """How many pieces a whole table makes. A key is hot if it fills more than one, so fewer keys than this are."""
+    return _PIECES_PER_TASK * salt_count(rows)
+
+
+def frequent_keys(rows: DataFrame, key: str) -> Column:
+    """An aggregate that lists every key that can be hot with its estimated count, in bounded memory."""
+    tracked = min(_TRACKED_PER_KEY * _piece_count(rows), _MOST_TRACKED)
+    return F.expr(f"approx_top_k({key}, {min(_piece_count(rows), tracked)}, {tracked})")
 
 
 def pick_hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> HotKeys:
@@ -48,23 +54,27 @@ def pick_hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> HotKe
 
     Pieces go by a key's share, so all keys together have only a few times as many as there are tasks.
     """
-    scale = _PIECES_PER_TASK * salt_count(rows)
+    scale = _piece_count(rows)
     pieces = {key: math.ceil(scale * count / total) for key, count in sorted(frequent)}
-    return {key: count for key, count in pieces.items() if count > 1}
+    return {key: 1 << (count - 1).bit_length() for key, count in pieces.items() if count > 1}
 
 
 def hot_keys_by_count(counts: DataFrame, key: str, count: str, total: int) -> HotKeys:
-    """Like ``pick_hot_keys``, for keys that have been counted already."""
-    return pick_hot_keys(counts, counts.select(key, count).orderBy(F.desc(count)).take(_SALTED_KEYS), total)
+    """Like ``pick_hot_keys``, for keys whose counts are known and add up to at most ``total``."""
+    hot = counts.where(F.col(count) > (total or 0) // _piece_count(counts))
+    return pick_hot_keys(counts, hot.select(key, count).collect(), total)
 
 
 def pieces_of(key: str, hot_keys: HotKeys) -> Column:
     """Into how many pieces a row's key is cut, which is 1 unless it is hot."""
     if not hot_keys:
         return F.lit(1)
-    keys = ", ".join(f"{hot:d}L" for hot in hot_keys)
-    pieces = ", ".join(f"{hot:d}L, {count:d}" for hot, count in hot_keys.items())
-    return F.expr(f"if({key} IN ({keys}), map({pieces})[{key}], 1)")
+    # The numbers of pieces are powers of two, so a row takes a few hash lookups however many keys are hot.
+    by_pieces = defaultdict(list)
+    for hot, pieces in hot_keys.items():
+        by_pieces[pieces].append(f"{hot:d}L")
+    cases = " ".join(f"WHEN {key} IN ({', '.join(keys)}) THEN {pieces:d}" for pieces, keys in by_pieces.items())
+    return F.expr(f"CASE {cases} ELSE 1 END")
 
 
 def salt_hot_keys(facts: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
