@@ -1,7 +1,8 @@
 """Saldo: a bank ledger warehouse on Spark, from delivered CSV files to the monthly trial balance."""
 
 from saldo.periods import Period
+from saldo.rules import Rules
 from saldo.sources.folder import TableFolder
 from saldo.sources.warehouse import Warehouse
 
-__all__ = ["Period", "TableFolder", "Warehouse"]
+__all__ = ["Period", "Rules", "TableFolder", "Warehouse"]

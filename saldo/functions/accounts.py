@@ -7,15 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from saldo.rules import STANDARD_RULES
+
 # Account types. Both letters are Cyrillic; a Latin "A" is not an active account.
 ACTIVE = "А"
 PASSIVE = "П"
 
-# The numeric codes of the rouble.
-ROUBLE_CODES = ("643", "810")
-
-# How many leading characters of an account number name its ledger account.
-LEDGER_DIGITS = 5
+ROUBLE_CODES, LEDGER_DIGITS = STANDARD_RULES.rouble_codes, STANDARD_RULES.ledger_digits
 
 
 def is_active(char_type: str = "char_type") -> Column:
@@ -36,12 +34,12 @@ def currency_class(currency_code: str = "currency_code", codes: Sequence[str] =
     return F.when(is_rouble(currency_code, codes), "RUB").otherwise("VAL")
 
 
-def ledger_prefix(account_number: str = "account_number") -> Column:
+def ledger_prefix(account_number: str = "account_number", digits: int = LEDGER_DIGITS) -> Column:
     """The ledger account as text, whether or not it is well formed."""
-    return F.substring(account_number, 1, LEDGER_DIGITS)
+    return F.substring(account_number, 1, digits)
 
 
-def ledger_number(account_number: str = "account_number") -> Column:
-    """The ledger account as the chart's numeric key, or null unless the number starts with five digits."""
-    well_formed = F.col(account_number).rlike(rf"\A[0-9]{{{LEDGER_DIGITS}}}")
-    return F.when(well_formed, ledger_prefix(account_number).try_cast("bigint"))
+def ledger_number(account_number: str = "account_number", digits: int = LEDGER_DIGITS) -> Column:
+    """The ledger account as the chart's numeric key, or null unless the number starts with so many digits."""
+    well_formed = F.col(account_number).rlike(rf"\A[0-9]{{{digits}}}")
+    return F.when(well_formed, ledger_prefix(account_number, digits).try_cast("bigint"))

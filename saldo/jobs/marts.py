@@ -6,7 +6,7 @@ days or months that it was asked for, is audited, and returns the number of rows
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import each_of
 from saldo.functions.money import sum_or_zero, to_total
 from saldo.operators.schema import union_all
-from saldo.periods import ONE_DAY, Period
-from saldo.plans.balances import balance_spans, balances_on, daily_balances, opening_balances
+from saldo.periods import ONE_DAY, Period, unbroken_periods
+from saldo.plans.balances import balance_spans, daily_balances, opening_balances
+from saldo.plans.ledger import stored_balance_days
 from saldo.plans.trial_balance import balance_days, trial_balance
 from saldo.plans.turnover import account_turnover
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.sources.folder import TableSource
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT, SNAPSHOTS, TURNOVER
@@ -30,56 +32,75 @@ BALANCE_PROCESS = "fill_account_balance_f"
 REPORT_PROCESS = "fill_f101_round_f"
 
 
-def seed_balances(source: TableSource, warehouse: Warehouse, day: date) -> int:
+def seed_balances(source: TableSource, warehouse: Warehouse, day: date, rules: Rules = STANDARD_RULES) -> int:
     """Start the balance mart from the snapshot of ``day``."""
     with warehouse.audit.run(SEED_PROCESS, f"opening balances of {day}") as run:
-        rows = opening_balances(source.read(SNAPSHOTS, [day]), source.read(RATES), day)
+        rows = opening_balances(source.read(SNAPSHOTS, [day]), source.read(RATES), day, rules.default_rate)
         run.rows_processed = warehouse.replace_days(BALANCES, rows, [day])
     return run.rows_processed
 
 
-def write_turnover(source: TableSource, warehouse: Warehouse, days: Collection[date]) -> int:
+def copy_balances(source: Warehouse, warehouse: Warehouse, day: date) -> int:
+    """Start the balance mart from the balances that another warehouse has for ``day``."""
+    with warehouse.audit.run(SEED_PROCESS, f"balances of {day} from {source.root}") as run:
+        run.rows_processed = warehouse.replace_days(BALANCES, source.read(BALANCES, [day]), [day])
+    return run.rows_processed
+
+
+def write_turnover(
+    source: TableSource, warehouse: Warehouse, days: Collection[date], rules: Rules = STANDARD_RULES
+) -> int:
     """Replace any set of days in the turnover mart. The caller audits the run."""
-    rows = account_turnover(source.read(POSTINGS, days), source.read(ACCOUNTS), source.read(RATES), days)
+    postings = source.read(POSTINGS, days)
+    rows = account_turnover(postings, source.read(ACCOUNTS), source.read(RATES), days, rules.default_rate)
     return warehouse.replace_days(TURNOVER, rows, days)
 
 
-def fill_turnover(source: TableSource, warehouse: Warehouse, period: Period) -> int:
+def fill_turnover(source: TableSource, warehouse: Warehouse, period: Period, rules: Rules = STANDARD_RULES) -> int:
     """Replace the days of ``period`` in the turnover mart."""
     with warehouse.audit.run(TURNOVER_PROCESS, f"turnover of {period}") as run:
-        run.rows_processed = write_turnover(source, warehouse, period.days)
+        run.rows_processed = write_turnover(source, warehouse, period.days, rules)
     return run.rows_processed
 
 
-def fill_balances(source: TableSource, warehouse: Warehouse, period: Period, month_ends_only: bool = False) -> int:
-    """Replace the days of ``period`` in the balance mart, from stored turnover and the balances of its eve.
+def fill_turnover_days(
+    source: TableSource, warehouse: Warehouse, days: Sequence[date], rules: Rules = STANDARD_RULES
+) -> dict[date, int]:
+    """Replace ``days`` in one pass but audit them one by one, so that a restart skips them. Returns their rows."""
+    if not days:
+        return {}
+    with warehouse.audit.runs(TURNOVER_PROCESS, [f"turnover of {day}" for day in days]) as runs:
+        write_turnover(source, warehouse, days, rules)
+        written = dict.fromkeys(days, 0) | dict(warehouse.read(TURNOVER, days).groupBy("on_date").count().collect())
+        for day, run in zip(days, runs):
+            run.rows_processed = written[day]
+    return written
 
-    ``month_ends_only`` writes just the days that reports read, which is a thirtieth of the rows.
-    """
+
+def fill_balances(source: TableSource, warehouse: Warehouse, period: Period) -> int:
+    """Replace the days of ``period`` in the balance mart, from stored turnover and the balances of its eve."""
     with warehouse.audit.run(BALANCE_PROCESS, f"balances of {period}") as run:
         warehouse.create(BALANCES)
         if period.eve not in warehouse.stored_days(BALANCES):
             run.message += "; starting from 0, because the day before has no balances"
         opening, turnover = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, period.days)
         spans = balance_spans(opening, turnover, source.read(ACCOUNTS), period)
-        days = [day for day in period.month_ends if day <= period.last] if month_ends_only else period.days
-        rows = balances_on(spans, days) if month_ends_only else daily_balances(spans)
-        run.rows_processed = warehouse.replace_days(BALANCES, rows, days)
+        run.rows_processed = warehouse.replace_days(BALANCES, daily_balances(spans), period.days)
     return run.rows_processed
 
 
-def fill_reports(source: TableSource, warehouse: Warehouse, period: Period) -> int:
+def fill_reports(source: TableSource, warehouse: Warehouse, period: Period, rules: Rules = STANDARD_RULES) -> int:
     """Replace the whole months of ``period`` in the report table, from the stored marts."""
     with warehouse.audit.run(REPORT_PROCESS, f"trial balance of {period}") as run:
         turnover, balances = warehouse.read(TURNOVER, period.days), warehouse.read(BALANCES, balance_days(period))
-        rows = trial_balance(turnover, balances, source.read(ACCOUNTS), source.read(CHART), period)
+        rows = trial_balance(turnover, balances, source.read(ACCOUNTS), source.read(CHART), period, rules)
         run.rows_processed = warehouse.replace_days(REPORT, rows, period.months)
     return run.rows_processed
 
 
-def fill_report(source: TableSource, warehouse: Warehouse, report_date: date) -> int:
+def fill_report(source: TableSource, warehouse: Warehouse, report_date: date, rules: Rules = STANDARD_RULES) -> int:
     """Replace the calendar month before ``report_date`` in the report table."""
-    return fill_reports(source, warehouse, Period.month_before(report_date))
+    return fill_reports(source, warehouse, Period.month_before(report_date), rules)
 
 
 def build_marts(
@@ -87,23 +108,33 @@ def build_marts(
     warehouse: Warehouse,
     period: Period,
     snapshot_day: date | None = None,
-    month_ends_only: bool = False,
+    rules: Rules = STANDARD_RULES,
 ) -> None:
-    """Seed the balances, then fill both marts for ``period``.
+    """Seed the balances, then fill both marts for every day of ``period``.
 
     The snapshot is that of the period's eve unless ``snapshot_day`` names an earlier one. The days in
     between are then filled too, because each balance builds on the one before. If that day has stored
-    balances but no snapshot, as after the close of the month before, the marts carry on from those.
+    balances but no snapshot, as after the close of the month before, the marts carry on from those. If
+    ``source`` is another warehouse, its stored balances of that day come before any snapshot.
     """
     snapshot_day = snapshot_day or period.eve
     if snapshot_day > period.eve:
         raise ValueError(f"the snapshot of {snapshot_day} cannot open {period}")
     filled = Period(snapshot_day + ONE_DAY, period.last)
     has_balances = snapshot_day in warehouse.stored_days(BALANCES)
-    if not (has_balances and source.read(SNAPSHOTS, [snapshot_day]).isEmpty()):
-        seed_balances(source, warehouse, snapshot_day)
-    fill_turnover(source, warehouse, filled)
-    fill_balances(source, warehouse, filled, month_ends_only)
+    if not has_balances and snapshot_day in stored_balance_days(source):
+        copy_balances(source, warehouse, snapshot_day)
+    elif not (has_balances and source.read(SNAPSHOTS, [snapshot_day]).isEmpty()):
+        seed_balances(source, warehouse, snapshot_day, rules)
+    fill_turnover(source, warehouse, filled, rules)
+    fill_balances(source, warehouse, filled)
+
+
+def built_periods(warehouse: Warehouse, including: Period | None = None) -> list[Period]:
+    """The stretches of days whose stored balances build on one another. Each opens with the balances of its eve."""
+    stored = warehouse.stored_days(BALANCES)
+    built = {day for day in stored if day - ONE_DAY in stored}
+    return unbroken_periods(built.union(including.days if including else ()))
 
 
 def control_totals(warehouse: Warehouse, period: Period) -> DataFrame:

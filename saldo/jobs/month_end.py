@@ -6,6 +6,7 @@ from datetime import date
 
 from saldo.jobs import loading, marts, reports
 from saldo.periods import Period
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.sources.report_csv import Export
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import REPORT
@@ -18,6 +19,7 @@ def close_month(
     export_folder: str | None = None,
     snapshot_day: date | None = None,
     options: loading.LoadOptions = loading.LoadOptions(),
+    rules: Rules = STANDARD_RULES,
 ) -> Export:
     """Load the deliveries at ``location``, then build, store and export the month before ``report_date``.
 
@@ -28,7 +30,7 @@ def close_month(
     """
     month = Period.month_before(report_date)
     loading.load_detail_layer(location, warehouse, options)
-    marts.build_marts(warehouse, warehouse, month, snapshot_day)
-    marts.fill_reports(warehouse, warehouse, month)
+    marts.build_marts(warehouse, warehouse, month, snapshot_day, rules)
+    marts.fill_reports(warehouse, warehouse, month, rules)
     report = warehouse.read(REPORT, month.months)
     return reports.export_report(report, warehouse, export_folder or warehouse.export_folder)

@@ -7,14 +7,15 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saldo.jobs.marts import TURNOVER_PROCESS, write_turnover
+from saldo.jobs.marts import TURNOVER_PROCESS, fill_turnover_days
 from saldo.operators.schema import local_rows
 from saldo.periods import Period
 from saldo.plans.runs import PATIENCE, fail_abandoned, unfinished_days
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.sources.folder import TableSource
 from saldo.sources.scratch import Staged
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import BIGINT, RUNS, TURNOVER
+from saldo.tables import BIGINT, RUNS
 
 
 def close_abandoned_runs(warehouse: Warehouse, clock: datetime, patience: timedelta = PATIENCE) -> DataFrame:
@@ -29,7 +30,9 @@ def close_abandoned_runs(warehouse: Warehouse, clock: datetime, patience: timede
     return runs.rows
 
 
-def resume_turnover(source: TableSource, warehouse: Warehouse, period: Period) -> DataFrame:
+def resume_turnover(
+    source: TableSource, warehouse: Warehouse, period: Period, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Compute the turnover of those days of ``period`` that the audit table does not show as done.
 
     The days are computed in one pass but audited one by one, so that the next restart skips them.
@@ -38,12 +41,6 @@ def resume_turnover(source: TableSource, warehouse: Warehouse, period: Period) -
     warehouse.create(RUNS)
     pending = unfinished_days(warehouse.read(RUNS), TURNOVER_PROCESS, period)
     last_runs = {row.on_date: row.asDict() for row in pending.collect()}
-    days, written = sorted(last_runs), {}
-    if days:
-        with warehouse.audit.runs(TURNOVER_PROCESS, [f"turnover of {day}" for day in days]) as runs:
-            write_turnover(source, warehouse, days)
-            written = dict(warehouse.read(TURNOVER, days).groupBy("on_date").count().collect())
-            for day, run in zip(days, runs):
-                run.rows_processed = written.get(day, 0)
-    outcome = [{**last_runs[day], "rows_written": written.get(day, 0)} for day in days]
+    written = fill_turnover_days(source, warehouse, sorted(last_runs), rules)
+    outcome = [{**last_runs[day], "rows_written": rows} for day, rows in written.items()]
     return local_rows(warehouse.spark, outcome, pending.withColumn("rows_written", F.lit(0).cast(BIGINT)).schema)

@@ -18,28 +18,30 @@ from saldo.functions.dates import is_one_of
 from saldo.jobs import marts
 from saldo.operators.calendar import distinct_days
 from saldo.operators.keyed import without_copies
-from saldo.periods import Period
+from saldo.periods import Period, unbroken_periods
 from saldo.plans.report_edits import restatement_effect
 from saldo.plans.turnover import sided_amounts
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.sources.folder import TableSource
 from saldo.sources.scratch import stage
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import BALANCES, POSTINGS, REPORT, TRACKED_POSTINGS, Table
+from saldo.tables import BALANCES, POSTINGS, REPORT, TRACKED_POSTINGS, TURNOVER, Table
 
 
 @dataclass(frozen=True)
 class WithLatePostings:
-    """A source whose postings are joined by each entry of a queue, without storing them."""
+    """A source whose postings are joined by each new entry of a queue, without storing them."""
 
     source: TableSource
     queue: DataFrame
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
-        rows = self.source.read(table, days)
         if table != POSTINGS:
-            return rows
+            return self.source.read(table, days)
+        rows = self.source.read(TRACKED_POSTINGS, days)
         late = self.queue if days is None else self.queue.where(is_one_of("oper_date", days))
-        return rows.unionByName(late.select(TRACKED_POSTINGS.columns).distinct().select(POSTINGS.columns))
+        new = without_copies(late.select(rows.columns), rows.select("entry_id").dropna(), "entry_id")
+        return rows.unionByName(new).select(POSTINGS.columns)
 
 
 def append_new_entries(
@@ -63,43 +65,65 @@ def append_late_postings(queue: DataFrame, warehouse: Warehouse) -> int:
     return run.rows_processed
 
 
-def restate_turnover(source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period) -> list[date]:
-    """Compute again those days of ``period`` that the queue touches, and return them."""
-    with warehouse.audit.run("restate_turnover", f"late postings in {period}") as run:
-        days = distinct_days(queue.where(period.covers("oper_date")), "oper_date")
+def restate_turnover(
+    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, rules: Rules = STANDARD_RULES
+) -> list[date]:
+    """Compute again the days that the queue touches, in ``period`` or anywhere in the marts, and return them."""
+    with warehouse.audit.run("restate_turnover", f"late postings in {period} and on other stored days") as run:
+        closed = warehouse.stored_days(TURNOVER).union(*(each.days for each in marts.built_periods(warehouse, period)))
+        days = [day for day in distinct_days(queue, "oper_date") if day in closed]
         run.message += f"; {len(days)} days affected"
-        run.rows_processed = marts.write_turnover(source, warehouse, days) if days else 0
+        run.rows_processed = marts.write_turnover(source, warehouse, days, rules) if days else 0
     return days
 
 
 def restate_marts(
-    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, month_ends_only: bool = False
-) -> None:
-    """Restate the turnover, then the balances from the earliest affected day to the end of ``period``.
+    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, rules: Rules = STANDARD_RULES
+) -> list[Period]:
+    """Restate the turnover, then the balances from the earliest affected day to the last one that builds on it.
 
-    A balance mart that holds ``month_ends_only`` is restated from the start of that day's month.
+    That is the end of ``period`` or of the stored days that follow it. Returns the days with new balances.
     """
-    if days := restate_turnover(source, warehouse, queue, period):
-        first = days[0].replace(day=1) if month_ends_only else days[0]
-        marts.fill_balances(source, warehouse, Period(first, period.last), month_ends_only)
+    days = restate_turnover(source, warehouse, queue, period, rules)
+    restated = []
+    for stretch in marts.built_periods(warehouse, period):
+        if affected := [day for day in days if day in stretch]:
+            restated.append(Period(affected[0], stretch.last))
+            marts.fill_balances(source, warehouse, restated[-1])
+    return restated
 
 
-def restate_balances(source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period) -> DataFrame:
-    """Restate both marts, and return the balances that changed with their old values."""
-    touched = sided_amounts(queue.where(period.covers("oper_date"))).select("account_rk").distinct()
+def restate_balances(
+    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Restate the marts and their stored reports. Returns the balances of ``period`` that changed, old and new."""
+    touched = sided_amounts(queue.where(F.col("oper_date") <= period.last)).select("account_rk").distinct()
     before = warehouse.read(BALANCES, period.days).join(touched, "account_rk", "left_semi")
     renamed = {"balance_out": "old_balance", "balance_out_rub": "old_balance_rub"}
     old = stage(before.withColumnsRenamed(renamed), "balances")
-    restate_marts(source, warehouse, queue, period)
+    for months in unbroken_periods(_reported_days(warehouse, restate_marts(source, warehouse, queue, period, rules))):
+        marts.fill_reports(source, warehouse, months, rules)
     both = warehouse.read(BALANCES, period.days).join(old, list(BALANCES.key))
     return both.where(F.struct(*renamed) != F.struct(*renamed.values()))
 
 
 def restate_reports(
-    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, month_ends_only: bool = False
+    source: TableSource, warehouse: Warehouse, queue: DataFrame, period: Period, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
-    """Restate both marts and the reports of whole months, and return the effect on each ledger account."""
-    old = stage(warehouse.read(REPORT, period.months), "report")
-    restate_marts(source, warehouse, queue, period, month_ends_only)
-    marts.fill_reports(source, warehouse, period)
-    return restatement_effect(old, warehouse.read(REPORT, period.months))
+    """Restate both marts, the reports of the whole months of ``period``, and any other affected stored report.
+
+    Returns the effect on each month and ledger account.
+    """
+    days = {*period.days, *_reported_days(warehouse, restate_marts(source, warehouse, queue, period, rules))}
+    old = stage(warehouse.read(REPORT, days), "report")
+    for months in unbroken_periods(days):
+        marts.fill_reports(source, warehouse, months, rules)
+    return restatement_effect(old, warehouse.read(REPORT, days))
+
+
+def _reported_days(warehouse: Warehouse, restated: Collection[Period]) -> set[date]:
+    """The days of each month that has a stored report and whole marts, and that ends on a restated day."""
+    reported = warehouse.stored_days(REPORT)
+    months = (month for built in marts.built_periods(warehouse) for month in built.whole_months)
+    stale = (month for month in months if month.first in reported and any(month.last in each for each in restated))
+    return {day for month in stale for day in month.days}

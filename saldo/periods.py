@@ -69,6 +69,15 @@ class Period:
         """The last day of every month that the period touches."""
         return [Period.month_of(month).last for month in self.months]
 
+    @property
+    def whole_months(self) -> list[Period]:
+        """The months that lie entirely within the period."""
+        months = map(Period.month_of, self.months)
+        return [month for month in months if self.first <= month.first and month.last <= self.last]
+
+    def __contains__(self, day: date) -> bool:
+        return self.first <= day <= self.last
+
     def covers(self, column: str) -> Column:
         """Whether a date column lies in the period."""
         return F.expr(f"{column} >= DATE'{self.first}' AND {column} <= DATE'{self.last}'")
@@ -77,3 +86,10 @@ class Period:
 def months_of(days: Iterable[date]) -> list[date]:
     """The first day of every month that holds one of ``days``, in order."""
     return sorted({day.replace(day=1) for day in days})
+
+
+def unbroken_periods(days: Iterable[date]) -> list[Period]:
+    """The fewest periods that hold exactly ``days``, in order."""
+    days = set(days)
+    firsts, lasts = (sorted(day for day in days if day + step not in days) for step in (-ONE_DAY, ONE_DAY))
+    return list(map(Period, firsts, lasts))

@@ -3,25 +3,52 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from saldo.operators.calendar import distinct_days
 from saldo.operators.schema import empty_table, union_all
-from saldo.periods import Period
+from saldo.periods import ONE_DAY, Period
 from saldo.plans.balances import balance_spans, balances_on, opening_balances, stored_spans
 from saldo.plans.trial_balance import account_sheet, balance_days, rolled_forward_sheet, summarize_sheet, trial_balance
 from saldo.plans.turnover import account_turnover
 from saldo.sources.folder import TableSource
+from saldo.sources.warehouse import Warehouse
 from saldo.tables import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT_MEASURES, SNAPSHOTS, TURNOVER
 
 
+def stored_balance_days(source: TableSource) -> set[date]:
+    """The days in the source's balance mart. Only a warehouse has one."""
+    return source.stored_days(BALANCES) if isinstance(source, Warehouse) else set()
+
+
+def latest_opening(source: TableSource, period: Period) -> date:
+    """The last day before ``period`` on which all balances are known: from the mart, or a month-end snapshot.
+
+    Snapshots of other days usually hold only some accounts, so they open a period only if they are asked for.
+    """
+    known = {day for day in stored_balance_days(source) if day <= period.eve}
+    if period.eve not in known:
+        month_ends = source.read(SNAPSHOTS).where(f"on_date = last_day(on_date) AND on_date <= DATE'{period.eve}'")
+        known.update(distinct_days(month_ends, "on_date"))
+    if not known:
+        raise ValueError(f"neither stored balances nor a month-end snapshot come before {period}")
+    return max(known)
+
+
 class Ledger:
-    """Turnover, balances and report, derived from the detail tables and the snapshot of the period's eve."""
+    """Turnover, balances and report, derived from the detail tables.
 
-    def __init__(self, source: TableSource, period: Period) -> None:
+    Balances are rolled forward from ``opening_day``, by default the period's eve: from that day's stored
+    balances if the source has them, and otherwise from its snapshot.
+    """
+
+    def __init__(self, source: TableSource, period: Period, opening_day: date | None = None) -> None:
         self.source = source
         self.period = period
+        self.opening_day = opening_day or period.eve
 
     @cached_property
     def accounts(self) -> DataFrame:
@@ -37,7 +64,12 @@ class Ledger:
 
     @cached_property
     def opening(self) -> DataFrame:
-        return opening_balances(self.source.read(SNAPSHOTS, [self.period.eve]), self.rates, self.period.eve)
+        eve = self.period.eve
+        if self.opening_day < eve:
+            return balances_on(Ledger(self.source, Period(self.opening_day + ONE_DAY, eve)).spans, [eve])
+        if eve in stored_balance_days(self.source):
+            return self.source.read(BALANCES, [eve])
+        return opening_balances(self.source.read(SNAPSHOTS, [eve]), self.rates, eve)
 
     @cached_property
     def turnover(self) -> DataFrame:
@@ -75,10 +107,6 @@ class Ledger:
 class StoredLedger(Ledger):
     """The same DataFrames from a warehouse whose marts are built, so that no posting is read."""
 
-    @cached_property
-    def opening(self) -> DataFrame:
-        return self.source.read(BALANCES, [self.period.eve])
-
     @cached_property
     def turnover(self) -> DataFrame:
         return self.source.read(TURNOVER, self.period.days)

@@ -13,10 +13,10 @@ from saldo.functions.dates import each_day, each_of
 from saldo.operators.schema import union_all
 from saldo.operators.skew import lookup_join
 from saldo.periods import Period
+from saldo.rules import STANDARD_RULES
 from saldo.tables import RATE
 
-# The rate of a currency without a valid, non-null rate. The rouble has none.
-DEFAULT_RATE = Decimal(1)
+DEFAULT_RATE = STANDARD_RULES.default_rate
 
 
 def with_rate(

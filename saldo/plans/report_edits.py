@@ -9,10 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.functions.money import or_zero, scaled, to_amount, to_kopecks
+from saldo.functions.money import or_zero, scaled, to_amount, to_kopecks, to_total
 from saldo.operators.numbering import first_rows
 from saldo.operators.skew import SALT, lookup_join, salt_of
-from saldo.tables import ADJUSTMENTS, FACTOR, REPORT, REPORT_MEASURES
+from saldo.tables import ADJUSTMENTS, FACTOR, REPORT, REPORT_MEASURES, REPORT_SECTIONS
 
 
 class Edit(NamedTuple):
@@ -116,3 +116,21 @@ def restatement_effect(old: DataFrame, new: DataFrame) -> DataFrame:
         change("turn_cre_total").alias("credit_change"),
         change("balance_out_total").alias("closing_change"),
     )
+
+
+def report_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each month and ledger account: added, removed, changed or the same, and the change in each total."""
+    before, after = F.col("before"), F.col("after")
+    both = old.select(*REPORT.key, F.struct(REPORT.columns).alias("before")).join(
+        new.select(*REPORT.key, F.struct(REPORT.columns).alias("after")), list(REPORT.key), "full"
+    )
+    outcome = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(before == after, "same")
+    totals = zip(("opening", "debit", "credit", "closing"), (f"{section}_total" for section in REPORT_SECTIONS))
+    return both.select(
+        "from_date",
+        "ledger_account",
+        outcome.otherwise("changed").alias("outcome"),
+        before.balance_out_total.alias("old_closing"),
+        after.balance_out_total.alias("new_closing"),
+        *(to_total(or_zero(after[total]) - or_zero(before[total])).alias(f"{name}_change") for name, total in totals),
+    )

@@ -20,6 +20,7 @@ from saldo.operators.skew import lookup_join
 from saldo.operators.validity import valid_on
 from saldo.periods import Period
 from saldo.plans.balances import balance_spans
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.tables import ACCOUNTS, CHART, REPORT, REPORT_SECTIONS
 
 # An account's figures for a month, in the order of the report's sections.
@@ -38,19 +39,19 @@ def charted_ledgers(chart: DataFrame, days: Collection[date], name: str) -> Data
     return valid.groupBy(name, F.col("ledger_account").alias("ledger_number")).agg(F.min("chapter").alias("chapter"))
 
 
-def report_accounts(accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
+def report_accounts(accounts: DataFrame, chart: DataFrame, period: Period, rules: Rules = STANDARD_RULES) -> DataFrame:
     """One row per month, named by its ``to_date``, and account that the month's report covers."""
     valid = valid_on(accounts, ACCOUNTS.validity, period.month_ends, "to_date").select(
         "to_date",
         "account_rk",
         "data_actual_date",
         "char_type",
-        ledger_prefix().alias("ledger_account"),
-        currency_class().alias("currency_class"),
+        ledger_prefix(digits=rules.ledger_digits).alias("ledger_account"),
+        currency_class(codes=rules.rouble_codes).alias("currency_class"),
     )
     versions = keep_last(valid, ["to_date", "account_rk"], ["data_actual_date"])
     charted = lookup_join(
-        versions.withColumn("ledger_number", ledger_number("ledger_account")),
+        versions.withColumn("ledger_number", ledger_number("ledger_account", rules.ledger_digits)),
         charted_ledgers(chart, period.month_ends, "to_date"),
         ["to_date", "ledger_number"],
         repeats=len(period.months),
@@ -86,11 +87,13 @@ def account_figures(activity: DataFrame, period: Period) -> DataFrame:
     )
 
 
-def account_sheet(activity: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period) -> DataFrame:
+def account_sheet(
+    activity: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """The rows of ``report_accounts`` with their ``account_figures``. Nulls and missing rows count as 0."""
     if (period.first, period.last) != (period.months[0], period.month_ends[-1]):
         raise ValueError(f"a report covers whole months, not {period}")
-    covered = report_accounts(accounts, chart, period)
+    covered = report_accounts(accounts, chart, period, rules)
     sheet = covered.join(account_figures(activity, period), ["to_date", "account_rk"], "left")
     return sheet.withColumns({name: to_amount(f"coalesce({name}, 0)") for name in SHEET_AMOUNTS})
 
@@ -124,7 +127,12 @@ def summarize_sheet(sheet: DataFrame) -> DataFrame:
 
 
 def trial_balance(
-    turnover: DataFrame, balances: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
+    turnover: DataFrame,
+    balances: DataFrame,
+    accounts: DataFrame,
+    chart: DataFrame,
+    period: Period,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The report of each month of the period, from the two marts."""
-    return summarize_sheet(account_sheet(union_all([turnover, balances]), accounts, chart, period))
+    return summarize_sheet(account_sheet(union_all([turnover, balances]), accounts, chart, period, rules))

@@ -7,14 +7,15 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
+from saldo.jobs.marts import build_marts
 from saldo.periods import Period
-from saldo.plans.ledger import Ledger, StoredLedger
+from saldo.plans.ledger import Ledger, StoredLedger, latest_opening
 from saldo.session import run_together
 from saldo.sources import files
 from saldo.sources.folder import TableFolder, TableSource
 from saldo.sources.scratch import scratch_folder
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import ACCOUNTS, BALANCES, REPORT, REPORT_ARCHIVE, Table
+from saldo.tables import ACCOUNTS, BALANCES, REPORT, REPORT_ARCHIVE, WITH_BOOKKEEPING, Table
 
 REPORT_DATE = date(2018, 2, 1)
 MONTH = Period.month_before(REPORT_DATE)
@@ -27,11 +28,16 @@ def open_tables(spark: SparkSession, data_dir: str) -> TableSource:
     return warehouse if files.exists(spark, warehouse.layer_path(ACCOUNTS.layer)) else TableFolder(spark, data_dir)
 
 
+def opening_day(source: TableSource, period: Period) -> date:
+    """The day that a query rolls balances forward from. The default month always opens with its own eve."""
+    return period.eve if period.first == MONTH.first else latest_opening(source, period)
+
+
 def open_ledger(spark: SparkSession, data_dir: str, period: Period) -> Ledger:
     """The marts of a period: those of a warehouse that has them for every day, and otherwise derived ones."""
     source = open_tables(spark, data_dir)
     is_built = isinstance(source, Warehouse) and source.stored_days(BALANCES) >= {period.eve, *period.days}
-    return (StoredLedger if is_built else Ledger)(source, period)
+    return StoredLedger(source, period) if is_built else Ledger(source, period, opening_day(source, period))
 
 
 def filed_reports(source: TableSource) -> DataFrame:
@@ -47,5 +53,13 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
 def warehouse_with(source: TableSource, *tables: Table) -> Warehouse:
     """A new warehouse that starts with the source's ``tables``."""
     warehouse = new_warehouse(source.spark)
-    run_together(source.spark, *(partial(warehouse.replace, table, source.read(table)) for table in tables))
+    whole = (WITH_BOOKKEEPING.get(table, table) for table in tables)
+    run_together(source.spark, *(partial(warehouse.replace, table, source.read(table)) for table in whole))
+    return warehouse
+
+
+def warehouse_with_marts(source: TableSource, period: Period, snapshot_day: date | None = None) -> Warehouse:
+    """A new warehouse with both marts built for every day of ``period``, from ``snapshot_day`` if it is given."""
+    warehouse = new_warehouse(source.spark)
+    build_marts(source, warehouse, period, snapshot_day or opening_day(source, period))
     return warehouse

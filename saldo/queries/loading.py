@@ -13,7 +13,7 @@ from saldo.jobs import layers, loading
 from saldo.jobs.month_end import close_month
 from saldo.jobs.reports import REPORT_FILE
 from saldo.plans import extracts
-from saldo.queries.common import REPORT_DATE, new_warehouse, open_tables, warehouse_with
+from saldo.queries.common import REPORT_DATE, filed_reports, new_warehouse, open_tables, warehouse_with
 from saldo.sources.deliveries import FILE_KEY, FileSet, describe_files, named, read_lines
 
 _EXTRACTS = extracts.by_file_name(tables.DETAIL_TABLES)
@@ -114,7 +114,7 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table of a new warehouse after moving in the details, the filed reports and the audit."""
     source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
     content = {table: source.read(table) for table in (*tables.DETAIL_TABLES, tables.RUNS)}
-    content[tables.REPORT] = source.read(tables.REPORT_ARCHIVE)
+    content[tables.REPORT] = filed_reports(source)
     # This warehouse ends with the application, so it is kept out of a catalog that lasts longer.
     is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
     layers.create_layers(warehouse, content, catalog_prefix=f"saldo_{uuid.uuid4().hex}_" if is_private else None)

@@ -1,4 +1,7 @@
-"""Queries that run the mart jobs and return what they stored."""
+"""Queries that run the mart jobs and return what they stored.
+
+Balances are rolled forward from ``snapshot_day``, or else from the last stored day or month-end snapshot.
+"""
 
 from __future__ import annotations
 
@@ -8,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from saldo.jobs import marts
 from saldo.periods import Period
-from saldo.queries.common import MONTH, QUARTER, REPORT_DATE, new_warehouse, open_tables
+from saldo.queries.common import MONTH, QUARTER, REPORT_DATE, new_warehouse, open_tables, warehouse_with_marts
 from saldo.tables import BALANCES, REPORT, TURNOVER
 
 
@@ -31,36 +34,40 @@ def daily_turnover(spark: SparkSession, data_dir: str, day: date = date(2018, 1,
     return turnover_backfill(spark, data_dir, Period.day(day))
 
 
-def balance_backfill(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
+def balance_backfill(
+    spark: SparkSession, data_dir: str, period: Period = MONTH, snapshot_day: date | None = None
+) -> DataFrame:
     """The end-of-day balance of every valid account on every day, with or without postings."""
-    warehouse = new_warehouse(spark)
-    marts.build_marts(open_tables(spark, data_dir), warehouse, period)
-    return warehouse.read(BALANCES, period.days)
+    return warehouse_with_marts(open_tables(spark, data_dir), period, snapshot_day).read(BALANCES, period.days)
 
 
-def daily_balance(spark: SparkSession, data_dir: str, day: date = MONTH.first) -> DataFrame:
-    """The balances of a single day, rolled forward from the snapshot of the day before."""
-    return balance_backfill(spark, data_dir, Period.day(day))
+def daily_balance(
+    spark: SparkSession, data_dir: str, day: date = MONTH.first, snapshot_day: date | None = None
+) -> DataFrame:
+    """The balances of a single day, rolled forward from those of the day before."""
+    return balance_backfill(spark, data_dir, Period.day(day), snapshot_day)
 
 
-def build_marts(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
-    """Daily row counts and rouble sums of both marts after building them, from the snapshot day on."""
-    warehouse = new_warehouse(spark)
-    marts.build_marts(open_tables(spark, data_dir), warehouse, period)
+def build_marts(
+    spark: SparkSession, data_dir: str, period: Period = MONTH, snapshot_day: date | None = None
+) -> DataFrame:
+    """Daily row counts and rouble sums of both marts after building them, from the period's eve on."""
+    warehouse = warehouse_with_marts(open_tables(spark, data_dir), period, snapshot_day)
     return marts.control_totals(warehouse, Period(period.eve, period.last))
 
 
-def trial_balance(spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE) -> DataFrame:
+def trial_balance(
+    spark: SparkSession, data_dir: str, report_date: date = REPORT_DATE, snapshot_day: date | None = None
+) -> DataFrame:
     """Opening balance, turnover and closing balance per ledger account for the month before ``report_date``."""
-    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    marts.build_marts(source, warehouse, Period.month_before(report_date), month_ends_only=True)
-    marts.fill_report(source, warehouse, report_date)
-    return warehouse.read(REPORT)
+    return quarter_trial_balances(spark, data_dir, Period.month_before(report_date), snapshot_day)
 
 
-def quarter_trial_balances(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+def quarter_trial_balances(
+    spark: SparkSession, data_dir: str, period: Period = QUARTER, snapshot_day: date | None = None
+) -> DataFrame:
     """The trial balances of several months in a row, from one opening snapshot."""
-    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    marts.build_marts(source, warehouse, period, month_ends_only=True)
+    source = open_tables(spark, data_dir)
+    warehouse = warehouse_with_marts(source, period, snapshot_day)
     marts.fill_reports(source, warehouse, period)
     return warehouse.read(REPORT)

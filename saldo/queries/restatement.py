@@ -1,4 +1,4 @@
-"""Queries that close a month, then carry the late postings into it."""
+"""Queries that close a month, then carry late postings or new deliveries into it."""
 
 from __future__ import annotations
 
@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import is_one_of
-from saldo.jobs import marts, restatement
+from saldo.jobs import corrections, marts, restatement
 from saldo.jobs.restatement import WithLatePostings
 from saldo.periods import Period
 from saldo.plans.postings import daily_totals
-from saldo.queries.common import MONTH, new_warehouse, open_tables, warehouse_with
-from saldo.tables import LATE_POSTINGS, POSTINGS, TRACKED_POSTINGS, TURNOVER
+from saldo.queries.common import MONTH, QUARTER, new_warehouse, open_tables, warehouse_with, warehouse_with_marts
+from saldo.tables import DETAIL_TABLES, LATE_POSTINGS, POSTINGS, TRACKED_POSTINGS, TURNOVER
 
 
 def append_late_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,17 +38,22 @@ def restate_turnover(spark: SparkSession, data_dir: str, period: Period = MONTH)
 
 def restate_balances(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """The daily balances that late postings change, with their new and old values."""
-    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    queue = source.read(LATE_POSTINGS)
-    marts.build_marts(source, warehouse, period)
+    source = open_tables(spark, data_dir)
+    queue, warehouse = source.read(LATE_POSTINGS), warehouse_with_marts(source, period)
     return restatement.restate_balances(WithLatePostings(source, queue), warehouse, queue, period)
 
 
 def restate_trial_balance(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """The effect of late postings on each ledger account of a closed month."""
-    source, warehouse = open_tables(spark, data_dir), new_warehouse(spark)
-    queue = source.read(LATE_POSTINGS)
-    marts.build_marts(source, warehouse, month, month_ends_only=True)
+    source = open_tables(spark, data_dir)
+    queue, warehouse = source.read(LATE_POSTINGS), warehouse_with_marts(source, month)
     marts.fill_reports(source, warehouse, month)
-    effect = restatement.restate_reports(WithLatePostings(source, queue), warehouse, queue, month, month_ends_only=True)
-    return effect.drop("from_date")
+    return restatement.restate_reports(WithLatePostings(source, queue), warehouse, queue, month).drop("from_date")
+
+
+def merge_and_restate(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """How the closed reports change when the delivered files are merged in and carried through the marts."""
+    warehouse = warehouse_with(open_tables(spark, data_dir), *DETAIL_TABLES)
+    marts.build_marts(warehouse, warehouse, period)
+    marts.fill_reports(warehouse, warehouse, period)
+    return corrections.merge_and_restate(data_dir, warehouse, period=period)

@@ -230,6 +230,14 @@ REPORT = Table(
     partition="from_date",
 )
 
+# The sum of the reports that branches hand in, and how many branches report each row.
+CONSOLIDATED_REPORT = Table(
+    "dm",
+    "dm_f101_consolidated",
+    (*(replace(each, type=TOTAL) if each.type == AMOUNT else each for each in REPORT.fields), Field("branches", BIGINT)),
+    key=REPORT.key,
+)
+
 # The audit.
 
 RUNS = Table(
@@ -278,6 +286,8 @@ LATE_POSTINGS = Table(
 
 REPORT_ARCHIVE = Table("inbox", "f101_archive", REPORT.fields, key=REPORT.key)
 
+CLOSING_SNAPSHOTS = replace(SNAPSHOTS, layer="inbox", name="closing_snapshots")
+
 ADJUSTMENTS = Table(
     "inbox",
     "f101_adjustments",
@@ -296,12 +306,18 @@ ADJUSTMENTS = Table(
 # The queue entry that a late posting came from, by which it is never appended twice.
 TRACKED_POSTINGS = POSTINGS.extended(Field("entry_id", BIGINT))
 
+# The file and line that a merged posting came from, by which no delivered file is appended twice.
+DELIVERED_POSTINGS = TRACKED_POSTINGS.extended(Field("file_digest", BIGINT), Field("line_no", BIGINT))
+
 # The feed line that a version came from, by which an older line never overwrites a newer one.
 TRACKED_ACCOUNTS = ACCOUNTS.extended(Field("source_line_no", BIGINT))
 
 # The line of a hand-edited file that a row of the report copy came from.
 TRACKED_REPORT_COPY = REPORT_COPY.extended(Field("delivery_id", BIGINT), Field("line_no", BIGINT))
 
+# Each table with all of its bookkeeping, which a copy of the table has to keep.
+WITH_BOOKKEEPING = {POSTINGS: DELIVERED_POSTINGS, ACCOUNTS: TRACKED_ACCOUNTS, REPORT_COPY: TRACKED_REPORT_COPY}
+
 REJECTED_FEED_ROWS = Table("logs", "rejected_account_rows", ACCOUNT_FEED.fields)
 
 REFUSED_FILES = Table(

@@ -4,16 +4,18 @@ from decimal import Decimal
 
 import pytest
 
-from saldo import Period, Warehouse
+from saldo import Period, Rules, Warehouse
 from saldo.jobs import layers, marts, recovery, restatement
 from saldo.plans import balance_analysis
 from saldo.plans.balances import balances_on
 from saldo.plans.ledger import Ledger, StoredLedger
 from saldo.plans.turnover import account_turnover
-from saldo.queries.common import open_ledger
+from saldo.queries import marts as mart_queries
+from saldo.queries.common import open_ledger, warehouse_with_marts
+from saldo.queries.loading import create_layers
 from saldo.streaming.late_postings import stream_report
-from saldo.tables import ACCOUNTS, BALANCES, LATE_POSTINGS, POSTINGS, RATES, REPORT, RUNS, SNAPSHOTS, TURNOVER
-from tests.builders import SMALL_BANK, account, folder_of, frame, jan, tuples
+from saldo.tables import ACCOUNTS, BALANCES, CHART, LATE_POSTINGS, POSTINGS, RATES, REPORT, RUNS, SNAPSHOTS, TURNOVER
+from tests.builders import SMALL_BANK, account, chart_row, folder_of, frame, jan, tuples
 
 JANUARY = Period(jan(1), jan(31))
 
@@ -164,3 +166,62 @@ def test_the_report_stream_counts_an_entry_once_that_was_appended_before(spark,
     queue = folder_of(spark, tmp_path / "inbox", {LATE_POSTINGS: entries[1:]}).stream(LATE_POSTINGS)
     stream_report(queue, closed, closed, JANUARY).awaitTermination()
     assert tuples(closed.read(REPORT), "ledger_account", "balance_out_total") == [("30102", 1760), ("30111", 686)]
+
+
+def test_a_query_stores_every_day_and_audits_that_count(bank):
+    warehouse = warehouse_with_marts(bank, JANUARY)
+    assert warehouse.stored_days(BALANCES) == {jan(day) for day in range(32)}
+    audited = dict(tuples(warehouse.read(RUNS), "process_name", "rows_processed"))[marts.BALANCE_PROCESS]
+    assert audited == warehouse.read(BALANCES, JANUARY.days).count() == 140
+
+
+@pytest.mark.parametrize("restate", [restatement.restate_balances, restatement.restate_reports])
+def test_restating_a_month_reaches_the_end_of_what_is_stored(spark, closed, warehouse, restate):
+    february, both = Period.parse("2018-02"), Period.parse("2018-01..2018-02")
+    closed.replace(ACCOUNTS, frame(spark, ACCOUNTS, [account(1, last=90), *SMALL_BANK[ACCOUNTS][1:]]))
+    marts.build_marts(closed, closed, february)
+    marts.fill_reports(closed, closed, february)
+    filed = frame(spark, REPORT, [{"from_date": date(2018, 6, 1), "ledger_account": "30102"}])
+    closed.append(REPORT, filed)
+    earlier_files = closed.read(BALANCES, Period(jan(0), jan(28)).days).inputFiles()
+
+    booked = datetime(2018, 3, 1, tzinfo=UTC)
+    queue = frame(spark, LATE_POSTINGS, [(1, booked, jan(29), 2, 1, 7, 7), (2, booked, jan(40), 2, 1, 100, 100)])
+    restatement.append_late_postings(queue, closed)
+    restate(closed, closed, queue, JANUARY)
+    first_account = closed.read(BALANCES, [jan(28), jan(31), jan(32), jan(59)]).where("account_rk = 1")
+    assert tuples(first_account, "balance_out") == [(1120,), (1127,), (1127,), (1227,)]
+    assert set(earlier_files) <= set(closed.read(BALANCES).inputFiles())
+
+    marts.build_marts(closed, warehouse, both)
+    marts.fill_reports(closed, warehouse, both)
+    warehouse.append(REPORT, filed)
+    for table in (TURNOVER, BALANCES, REPORT):
+        assert tuples(closed.read(table)) == tuples(warehouse.read(table))
+
+
+def test_queries_open_from_stored_balances_or_roll_forward_from_a_snapshot(spark, bank, closed):
+    closed.replace(SNAPSHOTS, frame(spark, SNAPSHOTS, [(jan(15), 2, 34, 5)]))
+    for root in (closed.root, bank.root):
+        balances = mart_queries.daily_balance(spark, root, jan(16))
+        assert tuples(balances.where("account_rk = 1"), "balance_out") == [(1120,)]
+
+    closed.replace(ACCOUNTS, frame(spark, ACCOUNTS, [account(1, last=90)]))
+    built = mart_queries.trial_balance(spark, closed.root, date(2018, 3, 1))
+    for report in (built, open_ledger(spark, closed.root, Period.parse("2018-03")).report):
+        assert tuples(report, "balance_in_total", "balance_out_total") == [(1120, 1120)]
+    with pytest.raises(ValueError, match="neither stored balances nor a month-end snapshot"):
+        mart_queries.daily_balance(spark, bank.root, jan(-5))
+
+
+def test_a_new_warehouse_can_be_filled_from_another(spark, closed_once):
+    assert ("dm_f101_round_f", 2) in tuples(create_layers(spark, closed_once.root), "table_name", "row_count")
+
+
+def test_the_default_rate_rouble_codes_and_prefix_length_are_parameters(spark, warehouse, tmp_path):
+    source = folder_of(spark, tmp_path / "bank", SMALL_BANK | {CHART: [chart_row(301)]})
+    rules = Rules(default_rate=Decimal(2), rouble_codes=("840",), ledger_digits=3)
+    marts.build_marts(source, warehouse, JANUARY, rules=rules)
+    marts.fill_reports(source, warehouse, JANUARY, rules)
+    columns = ("ledger_account", "balance_in_rub", "balance_in_val", "turn_cre_rub")
+    assert tuples(warehouse.read(REPORT), *columns) == [("301", 500, 3140, 2)]
