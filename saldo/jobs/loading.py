@@ -1,7 +1,8 @@
 """Jobs that load delivered CSV files and account extracts into the detail layer.
 
 All files are checked before any table is touched, and a file is taken or refused whole. Refused
-files are named in the table ``logs.refused_files`` under the id of the run.
+files are named in the table ``logs.refused_files`` under the id of the run. A location without any
+of the files is an error that changes nothing.
 """
 
 from __future__ import annotations
@@ -39,7 +40,7 @@ class LoadOptions:
 
     ``encoding`` overrides detection. ``default_date`` replaces missing and unreadable dates. A ``strict``
     load fails unless every delivery has an acceptable file for every table; otherwise a full refresh
-    goes ahead with the files that are left, even if there are none.
+    goes ahead with the files that are left, even if all are refused.
     """
 
     encoding: str | None = None
@@ -72,11 +73,13 @@ def record_verdicts(warehouse: Warehouse, run: Run, verdicts: DataFrame, reason:
     return staged.rows
 
 
-def _accepted_files(
+def accepted_files(
     warehouse: Warehouse, run: Run, location: str, tables: Sequence[Table], options: LoadOptions
 ) -> FileSet:
+    """Check the files for ``tables`` at ``location``, record the refused ones, and return the others."""
     declared = extracts.by_file_name(tables)
-    files = FileSet.of(named(read_lines(warehouse.spark, location), *declared), encoding=options.encoding)
+    lines = named(read_lines(warehouse.spark, location, declared), *declared)
+    files = FileSet.of(lines, encoding=options.encoding).split_once()
     verdicts = record_verdicts(warehouse, run, extracts.check_files(files, declared), refusal_reason())
     accepted = files.with_files(verdicts).where("accepted")
     if options.strict:
@@ -87,7 +90,7 @@ def _accepted_files(
 def load_table(location: str, warehouse: Warehouse, table: Table, options: LoadOptions = LoadOptions()) -> int:
     """Replace one detail table with its accepted files of all deliveries at ``location``."""
     with warehouse.audit.run(f"load_{table.name}", f"full refresh of {table.name}") as run:
-        accepted = _accepted_files(warehouse, run, location, [table], options)
+        accepted = accepted_files(warehouse, run, location, [table], options)
         run.rows_processed = warehouse.replace(table, extracts.table_rows(accepted, table, options.default_date))
     return run.rows_processed
 
@@ -99,18 +102,20 @@ def load_detail_layer(location: str, warehouse: Warehouse, options: LoadOptions
     accounts and rates. Other deliveries go on. Returns the outcome per delivery and table.
     """
     with warehouse.audit.run("full_load", "full refresh of the detail layer") as run:
-        files = FileSet.of(read_lines(warehouse.spark, location), encoding=options.encoding)
-        verdicts = extracts.mark_loaded(extracts.check_files(files, extracts.by_file_name(DETAIL_TABLES)))
+        declared = extracts.by_file_name(DETAIL_TABLES)
+        delivered = FileSet.of(read_lines(warehouse.spark, location, declared), encoding=options.encoding)
+        files = delivered.named(*declared).split_once()
+        verdicts = extracts.mark_loaded(extracts.check_files(files, declared))
         checked = files.with_files(record_verdicts(warehouse, run, verdicts, refusal_reason()))
         if options.strict:
-            require_complete(files, checked.where("accepted"), len(DETAIL_TABLES))
+            require_complete(delivered, checked.where("accepted"), len(DETAIL_TABLES))
         loaded = checked.where("loaded")
 
         def refresh(table: Table) -> int:
             return warehouse.replace(table, extracts.table_rows(loaded, table, options.default_date))
 
         run.rows_processed = sum(run_together(warehouse.spark, *(partial(refresh, table) for table in DETAIL_TABLES)))
-    return extracts.load_summary(files.files.select("delivery_id"), loaded, options.default_date)
+    return extracts.load_summary(delivered.files.select("delivery_id"), loaded, options.default_date)
 
 
 def upsert_detail_layer(location: str, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> DataFrame:
@@ -119,7 +124,7 @@ def upsert_detail_layer(location: str, warehouse: Warehouse, options: LoadOption
     Returns for each table its rows before and after, and how many were inserted and overwritten.
     """
     with warehouse.audit.run("upsert_load", "merge into the detail layer") as run:
-        accepted = _accepted_files(warehouse, run, location, KEYED_DETAIL_TABLES, options)
+        accepted = accepted_files(warehouse, run, location, KEYED_DETAIL_TABLES, options)
 
         def merge(table: Table) -> dict[str, object]:
             return upsert_table(warehouse, table, extracts.table_rows(accepted, table, options.default_date))

@@ -1,4 +1,4 @@
-"""Jobs that export the report and fill its copy, the table that takes hand edits and adjustments."""
+"""Jobs that export the report, consolidate those of branches, and fill the copy that takes edits and adjustments."""
 
 from __future__ import annotations
 
@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from saldo.functions.csv_text import UTF8
 from saldo.functions.parsing import ISO_FORMAT
-from saldo.jobs.loading import record_verdicts, refusal_reason, require_complete
+from saldo.jobs.loading import IncompleteDelivery, record_verdicts, refusal_reason
 from saldo.plans import extracts
+from saldo.plans.consolidation import consolidate
 from saldo.plans.report_edits import SAMPLE_EDITS, Edit, adjust, closing_differences, edits_as_adjustments
-from saldo.sources.deliveries import FileSet, named, read_lines
+from saldo.sources.audit import Run
+from saldo.sources.deliveries import FileSet, named, read_lines, read_named_files
 from saldo.sources.report_csv import DELIMITER, EXPORT_NAME, Export, read_report, write_report
 from saldo.sources.warehouse import Warehouse
-from saldo.tables import REPORT, REPORT_COPY, TRACKED_REPORT_COPY
+from saldo.tables import CONSOLIDATED_REPORT, REPORT, REPORT_COPY, TRACKED_REPORT_COPY
 
 REPORT_FILE = f"{EXPORT_NAME}.csv"
 EDITED_EXPORT_NAME = f"{EXPORT_NAME}_modified"
+CONSOLIDATED_EXPORT_NAME = f"{EXPORT_NAME}_consolidated"
 
 
 def export_report(
@@ -38,27 +41,55 @@ def import_export(path: str, warehouse: Warehouse) -> int:
     return run.rows_processed
 
 
-def import_report(location: str, warehouse: Warehouse, file_name: str = REPORT_FILE, strict: bool = False) -> int:
-    """Replace the report copy with the hand-edited report files of the deliveries at ``location``.
+def import_report(
+    location: str | Sequence[str], warehouse: Warehouse, file_name: str = REPORT_FILE, strict: bool = False
+) -> int:
+    """Replace the report copy with hand-edited report files.
+
+    These are the files called ``file_name`` in the deliveries at ``location``. A list of paths instead names
+    files of any name, or folders of CSV files such as an export. Missing input is an error that changes nothing.
 
     Columns may be absent or in any order, and an unreadable date becomes null. A file with any other
     fault is refused whole and named in ``logs.refused_files``. Totals are not recomputed. A ``strict``
-    import fails and keeps the copy if a file is refused or there is none.
+    import fails and keeps the copy if a file is refused.
     """
-    with warehouse.audit.run("report_import", f"import of {file_name}") as run:
-        lines = named(read_lines(warehouse.spark, location), file_name)
-        files, is_utf8 = FileSet.of(lines, delimiter=DELIMITER), F.col("encoding") == UTF8
-        verdicts = extracts.check_files(files, {file_name: REPORT_COPY}).drop("date_formats")
-        verdicts = verdicts.withColumn("accepted", F.col("accepted") & is_utf8)
-        reason = F.when(is_utf8, refusal_reason()).otherwise("invalid_utf8")
-        accepted = files.with_files(record_verdicts(warehouse, run, verdicts, reason)).where("accepted")
-        if strict:
-            require_complete(files, accepted, 1)
-        rows = extracts.typed_records(accepted, REPORT_COPY.fields, date_format=ISO_FORMAT, default_date=None)
-        run.rows_processed = warehouse.replace(TRACKED_REPORT_COPY, rows.drop("file_name"))
+    with warehouse.audit.run("report_import", f"import from {location}") as run:
+        records = _report_records(location, warehouse, run, file_name, strict)
+        run.rows_processed = warehouse.replace(TRACKED_REPORT_COPY, records.drop("file_name"))
     return run.rows_processed
 
 
+def consolidate_reports(
+    location: str | Sequence[str], warehouse: Warehouse, folder: str, file_name: str = REPORT_FILE, strict: bool = False
+) -> Export:
+    """Add up the reports of the branches, replace the consolidated report with the sums, and export it to ``folder``.
+
+    Files are found and read as by ``import_report``. Each delivery, or each path of a list, is one branch.
+    """
+    with warehouse.audit.run("report_consolidation", f"branch reports from {location}") as run:
+        records = _report_records(location, warehouse, run, file_name, strict)
+        run.rows_processed = warehouse.replace(CONSOLIDATED_REPORT, consolidate(records))
+    return export_report(warehouse.read(CONSOLIDATED_REPORT), warehouse, folder, CONSOLIDATED_EXPORT_NAME)
+
+
+def _report_records(
+    location: str | Sequence[str], warehouse: Warehouse, run: Run, file_name: str, strict: bool
+) -> DataFrame:
+    """The typed records of the accepted report files."""
+    if isinstance(location, list | tuple):
+        lines = read_named_files(warehouse.spark, location)
+    else:
+        lines = named(read_lines(warehouse.spark, location, [file_name]), file_name)
+    files, is_utf8 = FileSet.of(lines, delimiter=DELIMITER).split_once(), F.col("encoding") == UTF8
+    verdicts = extracts.check_files(files, {extracts.ANY_NAME: REPORT_COPY}).drop("date_formats")
+    verdicts = verdicts.withColumn("accepted", F.col("accepted") & is_utf8)
+    verdicts = record_verdicts(warehouse, run, verdicts, F.when(is_utf8, refusal_reason()).otherwise("invalid_utf8"))
+    if strict and not verdicts.agg(F.bool_and("accepted")).first()[0]:
+        raise IncompleteDelivery("a report file is refused, or there is none")
+    accepted = files.with_files(verdicts).where("accepted")
+    return extracts.typed_records(accepted, REPORT_COPY.fields, date_format=ISO_FORMAT, default_date=None)
+
+
 def adjust_report(report: DataFrame, adjustments: DataFrame, warehouse: Warehouse) -> int:
     """Replace the report copy with ``report`` scaled by a table of adjustments."""
     with warehouse.audit.run("report_adjustment", "adjusted copy of the report") as run:

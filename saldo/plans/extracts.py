@@ -21,6 +21,9 @@ FAULTS = SURPLUS, MISSING, TOO_LONG, BAD_NUMBER = ("surplus_fields", "missing_va
 
 _RULE = "struct<name: string, kind: string, required: boolean, needs_value: boolean, max_length: int>"
 
+# As the only name in a mapping of file names to tables, this stands for every name.
+ANY_NAME = "*"
+
 # The key of every keyed detail table has these types.
 _KEY_FIELDS = (Field("entity_id", BIGINT), Field("since", DATE))
 
@@ -49,9 +52,9 @@ def _rule(field: Field) -> dict[str, object]:
 
 def _with_rules(files: FileSet, tables: Mapping[str, Table]) -> FileSet:
     """The files that ``tables`` names, with ``rules`` for their columns in their own order, and ``bad_header``."""
-    files = files.named(*tables)
-    rules = json.dumps({name: {field.name: _rule(field) for field in table.fields} for name, table in tables.items()})
-    declared = f"from_json({literal(rules)}, 'map<string, map<string, {_RULE}>>')[file_name]"
+    files, name = (files, literal(ANY_NAME)) if ANY_NAME in tables else (files.named(*tables), "file_name")
+    rules = json.dumps({file: {field.name: _rule(field) for field in table.fields} for file, table in tables.items()})
+    declared = f"from_json({literal(rules)}, 'map<string, map<string, {_RULE}>>')[{name}]"
     unknown_or_repeated = "size(array_intersect(columns, map_keys(declared))) < size(columns)"
     incomplete = "exists(map_values(declared), rule -> rule.required AND NOT array_contains(columns, rule.name))"
     return files.with_files(
@@ -139,15 +142,16 @@ def typed_records(
     date_format: str | None = None,
     default_date: date | None = DEFAULT_DATE,
     header_names: str | None = None,
+    file_facts: Sequence[str] = (),
 ) -> DataFrame:
     """The records of checked files as typed ``fields``, after their file's key and their ``line_no``.
 
     Dates are read in ``date_format`` or else in the format that ``check_files`` chose. A column that a
     file lacks is null and gets no default. If the files call the fields by other names, ``header_names``
-    is an SQL array of those, computed per file.
+    is an SQL array of those, computed per file. ``file_facts`` are columns of the files to pass on.
     """
     names = header_names or array_of(field.name for field in fields)
-    facts, texts, values = {}, [], []
+    facts, texts, values = {name: name for name in file_facts}, [], list(file_facts)
     for index, field in enumerate(fields):
         position, chosen_format, text = (f"{field.name}_{part}" for part in ("position", "format", "text"))
         facts[position] = f"int(array_position(columns, {names}[{index}])) - 1"

@@ -8,7 +8,7 @@ from saldo.jobs import reports
 from saldo.plans import report_checks, report_edits
 from saldo.queries.common import filed_reports, new_warehouse, open_tables
 from saldo.sources.report_csv import read_records
-from saldo.tables import ADJUSTMENTS, REPORT_COPY, TRACKED_REPORT_COPY
+from saldo.tables import ADJUSTMENTS, CONSOLIDATED_REPORT, REPORT_COPY, TRACKED_REPORT_COPY
 
 
 def export_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,13 @@ def import_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(TRACKED_REPORT_COPY).select("delivery_id", "line_no", *REPORT_COPY.columns)
 
 
+def consolidate_branch_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole bank's trial balance, added up from the report files that its branches hand in."""
+    warehouse = new_warehouse(spark)
+    reports.consolidate_reports(data_dir, warehouse, warehouse.export_folder)
+    return warehouse.read(CONSOLIDATED_REPORT)
+
+
 def report_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report copy after exporting the filed reports, editing four figures and importing the result."""
     archive, warehouse = filed_reports(open_tables(spark, data_dir)), new_warehouse(spark)

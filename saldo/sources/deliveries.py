@@ -7,15 +7,17 @@ files need no loop.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from saldo.functions import csv_text
 from saldo.functions.parsing import empty_to_null, literal
+from saldo.operators.schema import union_all
 from saldo.operators.skew import SALT, salt_of
-from saldo.sources.files import depth
+from saldo.sources.files import depth, is_file
 from saldo.sources.folder import TableFolder
 from saldo.sources.scratch import Staged, stage
 from saldo.tables import CSV_LINES
@@ -26,59 +28,73 @@ FILE_KEY = ["delivery_id", "file_name"]
 BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FACT = 128
 
-# Fewer lines than this per core are stored in too few pieces to keep the cores busy. Parsing costs much
-# more than shuffling, so they are dealt out first, unless they are too few to matter.
-_LINES_PER_CORE = 200_000
-_LINES_WORTH_DEALING = 20_000
+# Small row groups let a pass over one table skip the records of the others, and share its own among many tasks.
+_RECORD_LAYOUT = {"parquet.block.row.count.limit": 10_000}
 
 
-def read_lines(spark: SparkSession, location: str) -> DataFrame:
+def read_lines(spark: SparkSession, location: str, wanted: Collection[str] = ()) -> DataFrame:
     """The lines of all deliveries at ``location``, with the columns of ``CSV_LINES``.
 
-    The location holds either the table ``csv_lines.parquet``, or CSV files: directly, as delivery 0, or
-    in folders named by delivery number. A location that does not exist is an error.
+    The location holds either the table ``csv_lines.parquet``, which may be empty, or CSV files: directly, as
+    delivery 0, or in folders named by delivery number. It is an error if it has neither, or if none of its
+    files has one of the ``wanted`` names. A file without a single byte counts as absent.
     """
     folder = TableFolder(spark, location)
-    return folder.read(CSV_LINES) if folder.exists(CSV_LINES) else _read_csv_files(spark, folder.root)
+    if folder.exists(CSV_LINES):
+        return folder.read(CSV_LINES)
+    text = _scan(spark, folder.root, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    raw = Staged(text, "lines", found=F.count_if(F.col("file_name").isin(*wanted)) if wanted else F.count("*"))
+    if not raw.metrics["found"]:
+        raise FileNotFoundError(f"{folder.root} holds no {' or '.join(wanted) or 'CSV file'}")
+
+    parts = F.slice(F.split(F.parse_url("path", F.lit("PATH")), "/"), depth(spark, folder.root) + 2, 3)
+    delivery_id = F.coalesce(
+        F.when(F.size(parts) == 1, 0).when(F.size(parts) == 2, parts[0].try_cast("bigint")),
+        F.raise_error(F.concat(F.lit("not in a numbered delivery folder: "), "path")),
+    )
+    return _number_lines(raw.rows, ["path"], delivery_id)
 
 
-def _read_csv_files(spark: SparkSession, location: str) -> DataFrame:
-    """Land files as raw lines. Each split of a file is numbered on from the splits before it.
+def read_named_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Like ``read_lines``, for files of any name. Each path is one delivery, numbered from 0.
 
-    The lines are stored with their file name, so that a later pass over one table skips the other files.
+    A path names a file, or a folder of CSV files such as an export. One that holds no line is an error.
     """
-    text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    if not paths:
+        raise ValueError("name at least one file")
+    scans = []
+    for number, path in enumerate(map(str, paths)):
+        only_csv = {} if is_file(spark, path) else {"pathGlobFilter": "*.csv"}
+        scans.append(_scan(spark, path, **only_csv).withColumn("number", F.lit(number)))
+    raw = Staged(union_all(scans), "lines", found=F.collect_set("number"))
+    if absent := set(range(len(paths))).difference(raw.metrics["found"]):
+        raise FileNotFoundError(f"{paths[min(absent)]} holds no CSV line")
+    return _number_lines(raw.rows, ["number", "path"], F.col("number").cast("bigint"))
+
+
+def _scan(spark: SparkSession, location: str, **options: object) -> DataFrame:
+    """Raw lines with their file's ``path`` and name, their ``split`` of it, and a ``row_id`` that rises within that."""
     name = F.col("_metadata.file_name")
     unescaped = F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
-    raw = stage(
-        text.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.when(name.contains("%"), unescaped).otherwise(name).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("row_id"),
-            F.col("value").cast("binary").alias("line_bytes"),
-        ),
-        "lines",
+    return spark.read.text(location, lineSep="\n", **options).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.when(name.contains("%"), unescaped).otherwise(name).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("row_id"),
+        F.col("value").cast("binary").alias("line_bytes"),
     )
-    splits = raw.groupBy("path", "split").agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
-    last_line = F.sum("lines").over(Window.partitionBy("path").orderBy("split"))
 
-    parts = F.slice(F.split(F.parse_url("path", F.lit("PATH")), "/"), depth(spark, location) + 2, 3)
-    delivery_id = F.coalesce(
-        F.when(F.size(parts) == 1, 0).when(F.size(parts) == 2, parts[0].try_cast("bigint")),
-        F.raise_error(F.concat(F.lit("not in a numbered delivery folder: "), "path")),
-    )
+
+def _number_lines(raw: DataFrame, file: list[str], delivery_id: Column) -> DataFrame:
+    """Turn a stored ``_scan`` into ``CSV_LINES``. Each split of a ``file`` is numbered on from the splits before it."""
+    splits = raw.groupBy(*file, "split").agg(F.max("row_id").alias("last_id"), F.count("*").alias("lines"))
+    last_line = F.sum("lines").over(Window.partitionBy(*file).orderBy("split"))
     offsets = Staged(
-        splits.select(
-            "path",
-            "split",
-            delivery_id.alias("delivery_id"),
-            (last_line - F.col("last_id")).alias("offset"),
-        ),
+        splits.select(*file, "split", delivery_id.alias("delivery_id"), (last_line - F.col("last_id")).alias("offset")),
         "splits",
         size=F.sum(F.octet_length("path") + _BYTES_PER_FACT),
     )
-    numbered = _join_file_facts(raw, offsets.rows, ["path", "split"], "row_id", offsets.metrics["size"])
+    numbered = _join_file_facts(raw, offsets.rows, [*file, "split"], "row_id", offsets.metrics["size"])
     return numbered.withColumn("line_no", F.col("row_id") + F.col("offset")).select(CSV_LINES.columns)
 
 
@@ -93,57 +109,53 @@ def _join_file_facts(lines: DataFrame, facts: DataFrame, key: list[str], positio
 
 @dataclass(frozen=True)
 class FileSet:
-    """Lines together with ``files``, which has one row for each file that is to be read.
+    """The ``fields`` of all records, together with ``files``, which has one row for each file that is to be read.
 
     Besides the file's key, ``files`` has its ``encoding``, ``delimiter``, ``header_line``, lower-cased
-    header ``columns`` and ``record_count``. ``size`` is a bound on its size in bytes, and ``record_count``
-    on the number of all records.
+    header ``columns`` and ``record_count``. ``size`` is a bound on its size in bytes.
     """
 
-    lines: DataFrame
+    fields: DataFrame
     files: DataFrame
     size: int
-    record_count: int
 
     @classmethod
     def of(cls, lines: DataFrame, delimiter: str | None = None, encoding: str | None = None) -> FileSet:
         """Detect the dialect of every file. A given ``delimiter`` name or ``encoding`` overrides detection."""
         size = F.expr(f"sum(octet_length(array_join(columns, '')) + (size(columns) + 4) * {_BYTES_PER_FACT})")
-        files = Staged(describe_files(lines, delimiter, encoding), "files", size=size, records=F.sum("record_count"))
-        return cls(lines, files.rows, files.metrics["size"] or 0, files.metrics["records"] or 0)
+        files = Staged(describe_files(lines, delimiter, encoding), "files", size=size)
+        mark = f"{csv_text.delimiter_mark('delimiter')} AS mark"
+        dialects = files.rows.selectExpr(*FILE_KEY, "encoding", "header_line", mark)
+        fields = (
+            _join_file_facts(lines, dialects, FILE_KEY, "line_no", files.metrics["size"])
+            .where(f"line_no > header_line AND NOT {csv_text.is_blank('line_bytes')}")
+            .selectExpr("*", f"{csv_text.without_carriage_return('line_bytes')} AS content")
+            .selectExpr("*", f"{csv_text.decode('content', 'encoding')} AS text")
+            .selectExpr(*FILE_KEY, "line_no", f"{csv_text.split_fields('text', 'mark')} AS fields")
+        )
+        return cls(fields, files.rows, files.metrics["size"] or 0)
+
+    def split_once(self) -> FileSet:
+        """Decode and split every line now, for a job that goes over the records more than once."""
+        return replace(self, fields=stage(self.fields, "records", _RECORD_LAYOUT))
 
     def with_files(self, files: DataFrame) -> FileSet:
-        """The same lines with a subset of the files, or with a few more facts about each."""
+        """The same records with a subset of the files, or with a few more facts about each."""
         return replace(self, files=files)
 
     def where(self, condition: str) -> FileSet:
         return self.with_files(self.files.where(condition))
 
     def named(self, *file_names: str) -> FileSet:
-        return replace(self, lines=named(self.lines, *file_names), files=named(self.files, *file_names))
+        return replace(self, fields=named(self.fields, *file_names), files=named(self.files, *file_names))
 
     def records(self, **facts: str) -> DataFrame:
         """Every non-empty line after its header, with ``line_no`` and the array of its ``fields``.
 
         Keyword arguments are SQL expressions over ``files``, computed once per file and added to its records.
         """
-        files = self.files.selectExpr(
-            *FILE_KEY,
-            "encoding",
-            "header_line",
-            f"{csv_text.delimiter_mark('delimiter')} AS mark",
-            *(f"{value} AS {name}" for name, value in facts.items()),
-        )
-        lines, cores = self.lines, self.lines.sparkSession.sparkContext.defaultParallelism
-        if _LINES_WORTH_DEALING < self.record_count < cores * _LINES_PER_CORE:
-            lines = lines.repartition("delivery_id", F.expr("line_no DIV 256"))
-        return (
-            _join_file_facts(lines, files, FILE_KEY, "line_no", self.size)
-            .where(f"line_no > header_line AND NOT {csv_text.is_blank('line_bytes')}")
-            .selectExpr("*", f"{csv_text.without_carriage_return('line_bytes')} AS content")
-            .selectExpr("*", f"{csv_text.decode('content', 'encoding')} AS text")
-            .selectExpr(*FILE_KEY, "line_no", f"{csv_text.split_fields('text', 'mark')} AS fields", *facts)
-        )
+        files = self.files.selectExpr(*FILE_KEY, *(f"{value} AS {name}" for name, value in facts.items()))
+        return _join_file_facts(self.fields, files, FILE_KEY, "line_no", self.size)
 
     def cells(self) -> DataFrame:
         """One row per record and header field, with its ``column_no``, ``column_name`` and ``cell_value``."""
@@ -170,12 +182,16 @@ def describe_files(lines: DataFrame, delimiter: str | None = None, encoding: str
     """The ``files`` of a ``FileSet``. The whole file decides the encoding, and its header the delimiter."""
     if delimiter not in (None, *csv_text.DELIMITERS) or encoding not in (None, *csv_text.ENCODINGS):
         raise ValueError(f"delimiters are {list(csv_text.DELIMITERS)} and encodings are {list(csv_text.ENCODINGS)}")
-    files = lines.groupBy(*FILE_KEY).agg(
+    # An aggregate that kept the header itself would have to sort the lines, so headers are fetched by their number.
+    measured = lines.groupBy(*FILE_KEY).agg(
         F.expr(f"{literal(encoding) if encoding else csv_text.detect_encoding('line_bytes')} AS encoding"),
-        F.expr("min(line_no) AS header_line"),
-        F.expr("min_by(line_bytes, line_no) AS first_line"),
+        F.expr("min(line_no) AS line_no"),
         F.expr(f"count_if(NOT {csv_text.is_blank('line_bytes')}) AS filled_lines"),
     )
+    facts = Staged(measured, "file-facts", size=F.sum(F.octet_length("file_name") + _BYTES_PER_FACT))
+    is_small = (facts.metrics["size"] or 0) <= BROADCAST_BYTES
+    headers = lines.join(facts.rows.hint("broadcast" if is_small else "shuffle_hash"), [*FILE_KEY, "line_no"])
+    files = headers.withColumnsRenamed({"line_no": "header_line", "line_bytes": "first_line"})
     fields = csv_text.split_fields("header", csv_text.delimiter_mark("delimiter"))
     return (
         files.selectExpr("*", f"{csv_text.without_byte_order_mark('first_line')} AS unmarked")

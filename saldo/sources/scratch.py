@@ -9,6 +9,7 @@ import atexit
 import functools
 import shutil
 import tempfile
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -45,12 +46,14 @@ class Staged:
     Keyword arguments are aggregates to measure during the write; ``metrics`` holds their values.
     """
 
-    def __init__(self, rows: DataFrame, label: str, **metrics: Column) -> None:
+    def __init__(
+        self, rows: DataFrame, label: str, options: Mapping[str, object] | None = None, /, **metrics: Column
+    ) -> None:
         spark, observation = rows.sparkSession, Observation()
         if metrics:
             rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
         self._folder, self._schema = scratch_folder(spark, label), rows.schema
-        rows.write.mode("append").parquet(self._folder.path)
+        rows.write.options(**options or {}).mode("append").parquet(self._folder.path)
         self.metrics = observation.get if metrics else {}
         self.rows = self.read(spark)
 
@@ -62,6 +65,6 @@ class Staged:
         self._folder.remove()
 
 
-def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now and return a DataFrame that reads the result."""
-    return Staged(rows, label).rows
+def stage(rows: DataFrame, label: str, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute ``rows`` now and return a DataFrame that reads the result. ``options`` go to the Parquet writer."""
+    return Staged(rows, label, options).rows

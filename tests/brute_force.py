@@ -6,6 +6,7 @@ Each public function takes a folder of tables and returns the rows of the query
 import csv
 import functools
 import re
+import tempfile
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from datetime import date
@@ -15,7 +16,7 @@ import pyarrow.parquet as pq
 
 from saldo import tables
 from saldo.queries import marts_sql
-from tests.builders import jan
+from tests.builders import jan, write_tables
 from tests.compare import run_sql
 
 _FORMATS = ("D.M.Y", "Y-M-D", "D-M-Y", "D/M/Y")
@@ -265,6 +266,37 @@ def import_report(data_dir):
     ]
 
 
+def consolidate_branch_reports(data_dir):
+    records = sorted(import_report(data_dir), key=lambda record: record[:2])
+    winners = {(row[0], row[3], branch): row for branch, _, *row in records if row[0] and row[3] is not None}
+    groups = defaultdict(list)
+    for (*key, _), row in winners.items():
+        groups[tuple(key)].append(row)
+    for (from_date, ledger_account), rows in groups.items():
+        _, ends, chapters, _, kinds, *amounts = ([v for v in column if v is not None] for column in zip(*rows))
+        parts = [(sum(amounts[index]), sum(amounts[index + 1])) for index in range(0, 12, 3)]
+        heading = max(ends, default=None), min(chapters, default=None), ledger_account, min(kinds, default=None)
+        yield from_date, *heading, *(value for rub, val in parts for value in (rub, val, rub + val)), len(rows)
+
+
+def merge_and_restate(data_dir):
+    def merged(table):
+        rows = _rows(data_dir, table) + [dict(zip(table.columns, row)) for row in _load(table, data_dir)]
+        return list({tuple(row[name] for name in table.key): row for row in rows}.values()) if table.key else rows
+
+    def reports(folder):
+        rows = run_sql(folder, marts_sql.QUARTER_TRIAL_BALANCES).to_pylist()
+        return {(row["from_date"], row["ledger_account"]): row for row in rows}
+
+    with tempfile.TemporaryDirectory() as folder:
+        old, new = reports(data_dir), reports(write_tables(folder, {each: merged(each) for each in _EXTRACTS.values()}))
+    for key in old | new:
+        before, after = old.get(key, {}), new.get(key, {})
+        outcome = "added" if not before else "removed" if not after else "same" if before == after else "changed"
+        changes = (after.get(f"{name}_total", 0) - before.get(f"{name}_total", 0) for name in tables.REPORT_SECTIONS)
+        yield *key, outcome, before.get("balance_out_total"), after.get("balance_out_total"), *changes
+
+
 def imported_report_diff(data_dir):
     filed = {(row["from_date"], row["ledger_account"]): row for row in _rows(data_dir, tables.REPORT_ARCHIVE)}
     for delivery_id, line_no, from_date, _, _, ledger_account, _, *amounts in import_report(data_dir):

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from saldo import cli, tables
-from saldo.jobs import loading, reports
+from saldo.jobs import corrections, loading, month_end, reports
 from saldo.sources import deliveries, report_csv
 from saldo.tables import ACCOUNTS, CHART, CSV_LINES, POSTINGS, REFUSED_FILES, REPORT, REPORT_COPY, RUNS, SNAPSHOTS
 from tests.builders import SMALL_BANK, account, file_lines, frame, jan, settings, to_arrow, tuples
@@ -95,6 +95,69 @@ def test_a_missing_input_fails_the_run_and_touches_no_table(warehouse, tmp_path,
     assert not warehouse.exists(ACCOUNTS) and not warehouse.exists(REPORT_COPY)
 
 
+JOBS_THAT_READ_FILES = {
+    "load_table": lambda location, warehouse: loading.load_table(location, warehouse, ACCOUNTS),
+    "load_detail_layer": loading.load_detail_layer,
+    "close_month": lambda location, warehouse: month_end.close_month(location, warehouse, date(2018, 2, 1)),
+    "merge_and_restate": corrections.merge_and_restate,
+    "import_report": reports.import_report,
+    "consolidate": lambda location, warehouse: reports.consolidate_reports(location, warehouse, location),
+}
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_READ_FILES)
+def test_a_folder_without_the_files_fails_the_run_and_keeps_every_table(spark, warehouse, tmp_path, name):
+    warehouse.replace(ACCOUNTS, frame(spark, ACCOUNTS, [account(77)]))
+    warehouse.replace(REPORT_COPY, frame(spark, REPORT, [{"ledger_account": "30102"}]))
+    before = set(Path(warehouse.root).glob("d?/**/*"))
+    (tmp_path / "empty").mkdir()
+    deliver(tmp_path / "other", "notes.csv", "a;b")
+    for location in ("empty", "other"):
+        with pytest.raises(FileNotFoundError, match="holds no"):
+            JOBS_THAT_READ_FILES[name](tmp_path / location, warehouse)
+    assert tuples(warehouse.read(RUNS), "status") == [("FAILED",)] * 2
+    assert set(Path(warehouse.root).glob("d?/**/*")) == before
+
+
+def test_branch_reports_of_any_name_are_added_up_stored_and_exported(spark, warehouse, tmp_path):
+    rows = [{"from_date": jan(1), "ledger_account": f"301{n:02d}", "chapter": "Б", "balance_in_rub": n} for n in (1, 2)]
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        north = reports.export_report(frame(spark, REPORT, rows), warehouse, tmp_path / "north").path
+    records = ["2018-01-01;30102;А;9;9", "2018-01-01;30102;В;0,5;77", ";30102;А;1000;1000"]
+    header = "from_date;ledger_account;chapter;balance_in_val;balance_in_total"
+    deliver(tmp_path, "south.txt", "\n".join([header, *records]))
+    deliver(tmp_path, "west.csv", "from_date;ledger_account;balance_in_rub\n2018-01-01;30102;much")
+    paths = [north, tmp_path / "south.txt", tmp_path / "west.csv"]
+
+    export = reports.consolidate_reports(paths, warehouse, tmp_path / "out")
+    assert "2018-01-01;;Б;30102;;2,0;0,5;2,5;0,0;" in exported_text(export.path)
+    assert tuples(warehouse.read(REFUSED_FILES), "delivery_id", "file_name") == [(2, "west.csv")]
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        reports.consolidate_reports([north, tmp_path / "east.csv"], warehouse, tmp_path / "out")
+    stored = tuples(warehouse.read(tables.CONSOLIDATED_REPORT), "ledger_account", "balance_in_total", "branches")
+    assert stored == [("30101", 1, 1), ("30102", Decimal("2.5"), 2)]
+
+
+def test_a_delivery_is_merged_into_a_closed_month_once_however_often_it_is_run(spark, warehouse, tmp_path):
+    def merge(location):
+        return tuples(corrections.merge_and_restate(tmp_path / location, warehouse), "outcome", "closing_change")
+
+    deliver_small_bank(tmp_path / "in")
+    month_end.close_month(tmp_path / "in", warehouse, date(2018, 2, 1))
+    header = "oper_date;credit_account_rk;debet_account_rk;debet_amount"
+    deliver(tmp_path / "new", "ft_posting_f.csv", header + "\n29.01.2018;9;1;7" * 2)
+    deliver(tmp_path / "new", "ft_balance_f.csv", "on_date;account_rk;balance_out\n31.12.2017;1;1100")
+    assert merge("new") == [("changed", 114), ("same", 0)]
+
+    # As after a stop that left one of the file's two postings unwritten.
+    stored = warehouse.read(tables.DELIVERED_POSTINGS, [jan(29)])
+    warehouse.replace_days(tables.DELIVERED_POSTINGS, stored.where("line_no = 2"), [jan(29)])
+    assert merge("new") == [("same", 0)] * 2
+    deliver(tmp_path / "newer", "ft_posting_f.csv", header + "\n29.01.2018;9;1;7")
+    assert merge("newer") == [("changed", 7), ("same", 0)]
+    assert warehouse.read(POSTINGS, [jan(29)]).count() == 3
+
+
 def test_merging_overwrites_with_nulls_and_a_rerun_changes_nothing(spark, warehouse):
     warehouse.replace(SNAPSHOTS, frame(spark, SNAPSHOTS, [(jan(0), 1, 34, 1), (jan(0), 2, 34, 2), (jan(1), 1, 34, 3)]))
     rows = frame(spark, SNAPSHOTS, [(jan(0), 1, None, None), (jan(2), 1, 35, 4)])
@@ -172,6 +235,8 @@ def test_the_command_line_closes_a_month_twice_and_compares_a_hand_edit(warehous
     edited = exported_text(f"{warehouse.export_folder}/f101_report").replace(";1120,0;", ";1232.5;")
     deliver(tmp_path / "edited", "f101_report.csv", edited)
     assert run("import-report", "--deliveries", tmp_path / "edited") == "2 rows\n"
+    deliver(tmp_path, "my copy.txt", edited)
+    assert run("import-report", "--files", tmp_path / "my copy.txt") == "2 rows\n"
     assert "|30102|1120.00000000|1232.50000000|112.50|" in run("diff").replace(" ", "")
 
     cli.main(["query", "latest_run", "--data-dir", warehouse.root])
