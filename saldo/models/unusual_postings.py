@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saldo.operators.skew import hot_keys_by_count, salted_join
+from saldo.operators.skew import PLACE, hot_keys_by_count, salted_join
 from saldo.plans.journal import Journal
 from saldo.sources.scratch import stage
 from saldo.tables import POSTINGS
@@ -36,6 +36,7 @@ def score_postings(journal: Journal) -> DataFrame:
     """Every posting with its rouble value, a score for each of the ``HABITS``, their sum and the main ``reason``."""
     valued = journal.with_value(journal.postings, "debet", "left").select(
         *POSTINGS.columns,
+        PLACE,
         F.col("debet_rub").alias("amount_rub"),
         F.log1p(F.abs("debet_rub")).alias("size"),
         F.weekday("oper_date").alias("weekday"),

@@ -32,11 +32,30 @@ class _Edges(Staged):
         super().__init__(edges, "edges", count=F.count("*"), **ends)
         self.count = self.metrics["count"]
         self.hubs = {end: skew.pick_hot_keys(edges, self.metrics[end], self.count) for end in ends}
+        self._by_source: DataFrame | None = None
 
     def join(self, edges: DataFrame, end: str, nodes: DataFrame, how: str = "inner") -> DataFrame:
         """Add the columns of ``nodes``, keyed by ``node``, to one ``end`` of these or of derived edges."""
         return skew.salted_join(edges, nodes.withColumnRenamed("node", end), [end], self.hubs[end], how)
 
+    def leaving(self, nodes: DataFrame) -> DataFrame:
+        """The edges out of ``nodes``, with their columns.
+
+        The edges are partitioned and sorted by source on first use, so later calls shuffle only the nodes.
+        """
+        hubs, keys = self.hubs["source"], ["source", skew.SALT]
+        if self._by_source is None:
+            salted = skew.salt_hot_keys(self.rows, "source", hubs)
+            dealt = salted.repartition(shuffle_partitions(nodes.sparkSession), *keys)
+            self._by_source = dealt.sortWithinPartitions(*keys).persist(StorageLevel.MEMORY_AND_DISK)
+        sources = skew.repeat_hot_keys(nodes.withColumnRenamed("node", "source"), "source", hubs)
+        return self._by_source.join(sources, keys)
+
+    def discard(self) -> None:
+        if self._by_source is not None:
+            self._by_source.unpersist()
+        super().discard()
+
 
 def _undirected(edges: DataFrame, one: str, other: str) -> DataFrame:
     return edges.select(F.least(one, other).alias("source"), F.greatest(one, other).alias("target")).distinct()
@@ -56,7 +75,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         weight = skew.pieces_of("neighbour", edges.hubs["source"]) + skew.pieces_of("neighbour", edges.hubs["target"])
         luck = F.xxhash64(F.lit(len(merges)), "neighbour") / 2.0**64
         parent = F.max_by("neighbour", weight + luck).alias("parent")
-        merges.append(Staged(edges.rows.selectExpr(around).groupBy("node").agg(parent), "merges"))
+        chosen = edges.rows.selectExpr(around).groupBy("node").agg(parent)
+        merges.append(Staged(chosen, "merges", count=F.count("*"), parents=skew.frequent_keys(chosen, "parent")))
         parents = merges[-1].rows
         moved = edges.join(edges.rows, "source", parents.withColumnRenamed("parent", "one"))
         moved = edges.join(moved, "target", parents.withColumnRenamed("parent", "other"))
@@ -65,7 +85,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     roots = merges[-1].rows
     for merge in reversed(merges[:-1]):
         above = roots.selectExpr("node AS parent", "parent AS root")
-        roots = merge.rows.join(above, "parent", "left").select("node", F.coalesce("root", "parent").alias("parent"))
+        hubs = skew.pick_hot_keys(links, merge.metrics["parents"], merge.metrics["count"])
+        joined = skew.salted_join(merge.rows, above, ["parent"], hubs, "left")
+        roots = joined.select("node", F.coalesce("root", "parent").alias("parent"))
     members = Staged(roots.withColumn(skew.SALT, skew.salt_of(roots, "node")), "components").rows
     for staged in (edges, *merges):
         staged.discard()
@@ -90,22 +112,12 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     ranks = Staged(nodes, "ranks", nodes=F.count("*"), sinks=F.count_if(is_sink))
     node_count, sink_count = max(ranks.metrics["nodes"], 1), ranks.metrics["sinks"]
 
-    # The links are partitioned and sorted once for the join, so an iteration shuffles scores only.
-    hubs = pairs.hubs["source"]
-    weights = (
-        skew.salt_hot_keys(pairs.rows, "source", hubs)
-        .repartition(shuffle_partitions(links.sparkSession), "source", skew.SALT)
-        .sortWithinPartitions("source", skew.SALT)
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-
     # A score is a part that is the same for all nodes, plus the damped sum that it received over links.
     common, received_by_sinks = 1 / node_count, 0.0
     try:
         for _ in range(iterations):
             per_link = (common + damping * F.col("received")) / F.col("outgoing")
-            senders = ranks.rows.where(~is_sink).select(F.col("node").alias("source"), per_link.alias("per_link"))
-            sent = weights.join(skew.repeat_hot_keys(senders, "source", hubs), ["source", skew.SALT])
+            sent = pairs.leaving(ranks.rows.where(~is_sink).select("node", per_link.alias("per_link")))
             arrivals = [sent.selectExpr("target AS node", "weight * per_link AS received"), ranks.rows.drop("received")]
             received = F.coalesce(F.sum("received"), F.lit(0.0)).alias("received")
             summed = union_all(arrivals).groupBy("node").agg(F.max("outgoing").alias("outgoing"), received)
@@ -114,8 +126,7 @@ def page_rank(links: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             common = (1 - damping + damping * held_by_sinks) / node_count
             received_by_sinks = ranks.metrics["sinks"] or 0.0
     finally:
-        weights.unpersist()
-    pairs.discard()
+        pairs.discard()
     return ranks.rows.select("node", (common + damping * F.col("received")).alias("score"))
 
 
@@ -131,7 +142,9 @@ def earliest_arrivals(links: DataFrame, origin: int, start: date) -> DataFrame:
     edges, shortcuts, state, next_pruning = _Edges(usable.distinct()), None, None, _FIRST_PRUNING
     reached = frontier = local_rows(links.sparkSession, [{"node": origin, "reached_on": start}])
     for step in itertools.count(1):
-        offers = [_offers(edges, frontier), *([_offers(shortcuts, reached)] if shortcuts else [])]
+        offers = [_offers(edges.leaving(frontier))]
+        if shortcuts:
+            offers.append(_offers(shortcuts.join(shortcuts.rows, "source", reached)))
         arrival = F.min(F.least("offered", "reached_on"))
         per_node = union_all([*offers, reached]).groupBy("node")
         best = per_node.agg(arrival.alias("reached_on"), (~arrival.eqNullSafe(F.min("reached_on"))).alias("improved"))
@@ -157,9 +170,8 @@ def _instead_of[T: Staged](previous: T | None, current: T) -> T:
     return current
 
 
-def _offers(edges: _Edges, reached: DataFrame) -> DataFrame:
-    in_time = edges.join(edges.rows, "source", reached).where("reached_on <= leaves")
-    return in_time.selectExpr("target AS node", "arrives AS offered")
+def _offers(ways_out: DataFrame) -> DataFrame:
+    return ways_out.where("reached_on <= leaves").selectExpr("target AS node", "arrives AS offered")
 
 
 def _earliest_ways_in(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from saldo.session import shuffle_partitions
 
 SALT = "_salt"
+PLACE = "_place"
 
 # Each hot key with the number of pieces to cut its rows into.
 HotKeys = Mapping[int, int]
@@ -60,7 +61,7 @@ def pick_hot_keys(rows: DataFrame, frequent: Sequence[Row], total: int) -> HotKe
 
 
 def hot_keys_by_count(counts: DataFrame, key: str, count: str, total: int) -> HotKeys:
-    """Like ``pick_hot_keys``, for keys whose counts are known and add up to at most ``total``."""
+    """Like ``pick_hot_keys``, for keys that are counted already. Only the hot ones are collected."""
     hot = counts.where(F.col(count) > (total or 0) // _piece_count(counts))
     return pick_hot_keys(counts, hot.select(key, count).collect(), total)
 
@@ -77,6 +78,14 @@ def pieces_of(key: str, hot_keys: HotKeys) -> Column:
     return F.expr(f"CASE {cases} ELSE 1 END")
 
 
+def tell_apart(scanned: DataFrame) -> DataFrame:
+    """Add each row's ``PLACE`` unless it has one, so that salting spreads equal rows too.
+
+    Call this before any shuffle. Only there is the order of rows fixed, so that a retried task gives the same places.
+    """
+    return scanned if PLACE in scanned.columns else scanned.withColumn(PLACE, F.monotonically_increasing_id())
+
+
 def salt_hot_keys(facts: DataFrame, key: str, hot_keys: HotKeys) -> DataFrame:
     """Add the column ``SALT``, which cuts the rows of ``hot_keys`` into pieces and is 0 for the rest."""
     pieces = pieces_of(key, hot_keys)
@@ -105,11 +114,11 @@ def lookup_join(
 
     The lookup is broadcast once it is shown to be small. Spark's estimate, which comes from file sizes,
     usually shows that without a job; it does not see that ``lookup`` may hold up to ``repeats`` rows for
-    each one read. A large lookup is shuffled instead, with every key cut into pieces.
+    each one read. A large lookup is shuffled instead, after a pass over the facts that finds their hot keys.
     """
     estimate = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
     if estimate * repeats <= BROADCAST_BYTES or lookup.count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(lookup), list(on), how)
-    salted = facts.withColumn(SALT, F.pmod(F.hash(*facts.columns), F.lit(_MIN_SALTS)))
-    repeated = lookup.selectExpr("*", f"explode(sequence(0, {_MIN_SALTS - 1})) AS {SALT}")
-    return salted.join(repeated.hint("merge"), [*on, SALT], how).drop(SALT)
+    hashed, known = (rows.withColumn("_key", F.xxhash64(F.concat_ws(" ", *on))) for rows in (facts, lookup))
+    hot_keys = pick_hot_keys(facts, *hashed.agg(frequent_keys(facts, "_key"), F.count("*")).first())
+    return salted_join(hashed, known.hint("merge"), ["_key", *on], hot_keys, how).drop("_key")

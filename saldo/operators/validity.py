@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saldo.functions.dates import each_of
 from saldo.operators.keyed import keep_last
 from saldo.operators.skew import SALT, HotKeys, repeat_hot_keys, salt_hot_keys
+from saldo.sources.scratch import stage
 from saldo.tables import Validity
 
 # Spark sizes a broadcast by the source table and does not see that a timeline repeats it for every
@@ -41,12 +42,19 @@ class Timeline:
     ``spans`` has the table's columns and ``month``, ``valid_from`` and ``valid_to``. The spans of one
     entity never overlap or cross the end of a month. A join on entity and month therefore meets at
     most 31 of them and matches at most one, however many versions the entity has.
+
+    ``months`` are those of all entities, or a table of each entity's own, with the id and a ``month``. Use
+    the table for facts of all time, so that a month costs only the entities that have facts in it.
     """
 
-    def __init__(self, rows: DataFrame, validity: Validity, months: Collection[date]) -> None:
+    def __init__(self, rows: DataFrame, validity: Validity, months: Collection[date] | DataFrame) -> None:
         self.entity = validity.entity
-        self.spans = _spans(_days_in_force(rows, validity, months))
-        self._too_large = len(months) > _MONTHS_WITHOUT_COUNT and rows.count() * len(months) > _BROADCAST_ROWS
+        if isinstance(months, DataFrame):
+            monthly = rows.join(months.select(self.entity, "month"), self.entity)
+            self.spans, self._too_large = stage(_spans(_days_in_force(monthly, validity)), "timeline"), False
+        else:
+            self.spans = _spans(_days_in_force(rows.withColumn("month", each_of(months)), validity))
+            self._too_large = len(months) > _MONTHS_WITHOUT_COUNT and rows.count() * len(months) > _BROADCAST_ROWS
 
     def join(
         self,
@@ -79,15 +87,13 @@ class Timeline:
         return facts.join(spans.hint("merge") if self._too_large else spans, matches, how).selectExpr(output)
 
 
-def _days_in_force(rows: DataFrame, validity: Validity, months: Collection[date]) -> DataFrame:
-    """Each row once per month, with the days on which it is in force as the bits of ``_days``.
+def _days_in_force(rows: DataFrame, validity: Validity) -> DataFrame:
+    """Rows with a ``month``, and the days of it on which each is in force as the bits of ``_days``.
 
     Bit 0 is the first of the month. A row keeps those of its valid days that no later row claims.
     """
     start, end = validity.start, validity.end
-    monthly = rows.withColumn("month", each_of(months)).where(
-        f"{start} <= {end} AND {start} <= last_day(month) AND {end} >= month"
-    )
+    monthly = rows.where(f"{start} <= {end} AND {start} <= last_day(month) AND {end} >= month")
     first_bit = f"datediff(greatest({start}, month), month)"
     last_bit = f"datediff(least({end}, last_day(month)), month)"
     valid = monthly.selectExpr("*", f"shiftleft(2L, {last_bit}) - shiftleft(1L, {first_bit}) AS _valid")
@@ -97,11 +103,13 @@ def _days_in_force(rows: DataFrame, validity: Validity, months: Collection[date]
 
 
 def _spans(masked: DataFrame) -> DataFrame:
-    """One row for each run of set bits in ``_days``."""
-    bits = masked.selectExpr("*", "explode(sequence(0, 30)) AS _bit")
+    """One row for each run of set bits in ``_days``. Only the rare row with several runs tries every bit."""
+    starts = "(_days & ~shiftleft(_days, 1))"
+    places = f"if(bit_count({starts}) = 1, array(bit_count({starts} - 1)), sequence(0, 30))"
+    bits = masked.selectExpr("*", f"explode({places}) AS _bit")
     # Adding 1 to a run carries through all of its bits and clears them.
     run = "shiftright(_days, _bit)"
-    return bits.where("bit_get(_days & ~shiftleft(_days, 1), _bit) = 1").selectExpr(
+    return bits.where(f"bit_get({starts}, _bit) = 1").selectExpr(
         "* EXCEPT (_days, _bit)",
         "date_add(month, _bit) AS valid_from",
         f"date_add(month, _bit + bit_count({run} & ~({run} + 1)) - 1) AS valid_to",

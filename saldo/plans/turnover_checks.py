@@ -6,20 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from saldo.functions.accounts import is_rouble
-from saldo.functions.dates import month_start
 from saldo.functions.money import sum_or_zero, to_total
-from saldo.operators.calendar import distinct_days
-from saldo.operators.validity import Timeline
+from saldo.plans.journal import Journal
 from saldo.plans.postings import CREDIT, DEBIT, daily_legs
-from saldo.plans.rates import with_rate
 from saldo.tables import ACCOUNTS
 
 
-def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+def dropped_legs(journal: Journal) -> DataFrame:
     """The legs of any date that have no valid account, by account, side and reason."""
-    timeline = Timeline(accounts, ACCOUNTS.validity, distinct_days(postings, month_start("oper_date")))
-    dropped = timeline.join(daily_legs(postings), "oper_date", ["valid_to"], how="left").where("valid_to IS NULL")
-    lifetimes = accounts.groupBy("account_rk").agg(
+    legs = journal.timeline.join(daily_legs(journal.postings), "oper_date", ["valid_to"], how="left")
+    dropped = legs.where("valid_to IS NULL")
+    lifetimes = journal.source.read(ACCOUNTS).groupBy("account_rk").agg(
         F.min("data_actual_date").alias("opened"), F.max("data_actual_end_date").alias("closed")
     )
     day = F.col("oper_date")
@@ -41,18 +38,16 @@ def dropped_legs(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
-def missing_rates(postings: DataFrame, accounts: DataFrame, rates: DataFrame) -> DataFrame:
+def missing_rates(journal: Journal) -> DataFrame:
     """Foreign-currency turnover that has no usable rate and is converted at the default, per day and currency."""
-    months = distinct_days(postings, month_start("oper_date"))
-    timeline = Timeline(accounts, ACCOUNTS.validity, months)
-    foreign = timeline.join(daily_legs(postings), "oper_date", ["currency_rk", "currency_code"]).where(~is_rouble())
+    legs = journal.timeline.join(daily_legs(journal.postings), "oper_date", ["currency_rk", "currency_code"])
     reason = F.when(F.col("matches") == 0, "no_rate").otherwise("null_rate")
 
     def amount_of(side: str) -> Column:
         return to_total(sum_or_zero("amount", F.col("side") == side))
 
     return (
-        with_rate(foreign, rates, months, "oper_date")
+        journal.with_rate(legs.where(~is_rouble()))
         .where("is_default")
         .groupBy("oper_date", "currency_rk", reason.alias("reason"))
         .agg(

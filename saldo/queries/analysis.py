@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from saldo.periods import Period
 from saldo.plans import balance_analysis, report_checks
 from saldo.plans.trial_balance import SHEET_AMOUNTS, report_accounts
-from saldo.queries.common import MONTH, open_ledger
-from saldo.tables import SNAPSHOTS
+from saldo.queries.common import MONTH, QUARTER, open_ledger
+from saldo.tables import CLOSING_SNAPSHOTS, SNAPSHOTS
 
 
 def distinct_accounts(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
@@ -61,6 +61,12 @@ def snapshot_reconciliation(spark: SparkSession, data_dir: str, period: Period =
     return balance_analysis.snapshot_differences(ledger.source.read(SNAPSHOTS, period.days), ledger.spans, period)
 
 
+def closing_snapshot_check(spark: SparkSession, data_dir: str, period: Period = QUARTER) -> DataFrame:
+    """The month-end balances that branches report from their own books and the warehouse does not confirm."""
+    ledger = open_ledger(spark, data_dir, period)
+    return balance_analysis.snapshot_differences(ledger.source.read(CLOSING_SNAPSHOTS), ledger.spans, period)
+
+
 def negative_balance_spells(spark: SparkSession, data_dir: str, period: Period = MONTH) -> DataFrame:
     """Each stretch of days during which an account's balance is negative."""
     return balance_analysis.negative_spells(open_ledger(spark, data_dir, period).spans)

@@ -69,6 +69,15 @@ SNAPSHOT_RECONCILIATION = over_marts(f"""
     FROM ft_balance_f s LEFT JOIN balances b USING (on_date, account_rk)
     WHERE last_day(on_date) = DATE '2018-01-31' AND (mart_balance IS NULL OR difference <> 0)""")
 
+CLOSING_SNAPSHOT_CHECK = over_marts(
+    f"""
+    SELECT on_date, account_rk, s.balance_out AS snapshot_balance, b.balance_out AS mart_balance,
+           (coalesce(b.balance_out, 0) - coalesce(s.balance_out, 0))::{TOTAL} AS difference
+    FROM closing_snapshots s LEFT JOIN balances b USING (on_date, account_rk)
+    WHERE on_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31' AND (mart_balance IS NULL OR difference <> 0)""",
+    last="2018-03-31",
+)
+
 NEGATIVE_BALANCE_SPELLS = over_marts("""
     SELECT account_rk, min(on_date) AS start_date, max(on_date) AS end_date, count(*)::INT AS days,
            min(balance_out) AS lowest_balance, first(on_date ORDER BY balance_out, on_date) AS lowest_date

@@ -1,6 +1,6 @@
 """The results of the posting queries in DuckDB SQL."""
 
-from saldo.queries.marts_sql import TOTAL, accounts_on, rate_on, times, version_on
+from saldo.queries.marts_sql import AMOUNT, TOTAL, accounts_on, over_marts, rate_on, times, version_on
 
 LEGS = """(
     SELECT oper_date, debet_account_rk AS account_rk, 'debit' AS side, credit_account_rk AS other_account_rk,
@@ -23,6 +23,20 @@ POSTING_JOURNAL = f"""{WITH_VERSIONS}
            if((side = 'debit') = (char_type = chr(1040)), amount, -amount) AS signed_amount
     FROM {LEGS} JOIN versions USING (oper_date, account_rk)"""
 
+ACCOUNT_STATEMENTS = over_marts(
+    f"""
+    SELECT account_rk, line_no, oper_date, side, other_account_rk, amount,
+           (balance - change)::{AMOUNT} AS balance_before, balance::{AMOUNT} AS balance_after
+    FROM (
+        SELECT l.*, coalesce(eve.balance_out, 0)
+                    + sum(change) OVER (PARTITION BY l.account_rk, oper_date ORDER BY line_no) AS balance
+        FROM (SELECT *, coalesce(signed_amount, 0) AS change, row_number() OVER in_order AS line_no
+              FROM ({POSTING_JOURNAL}) WHERE oper_date BETWEEN DATE '2018-01-01' AND DATE '2018-03-31'
+              WINDOW in_order AS (PARTITION BY account_rk ORDER BY oper_date, side, other_account_rk, amount)) l
+        LEFT JOIN mart eve ON eve.account_rk = l.account_rk AND eve.on_date = l.oper_date - 1)""",
+    last="2018-03-31",
+)
+
 SUM_POSTING_LEGS = f"""
     SELECT oper_date, account_rk, side, count(*) AS legs, coalesce(sum(amount), 0)::{TOTAL} AS amount
     FROM {LEGS} GROUP BY ALL"""

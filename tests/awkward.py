@@ -41,8 +41,12 @@ class _Generator:
             tables.REPORT_ARCHIVE: self.keyed(tables.REPORT_ARCHIVE, self.report_row, 40),
             tables.ADJUSTMENTS: [self.adjustment(number) for number in range(300)],
             tables.RUNS: [self.run(log_id) for log_id in [2**62, *range(-3, 150)]],
+            tables.CLOSING_SNAPSHOTS: self.keyed(tables.SNAPSHOTS, self.closing_snapshot, 60),
         }
 
+    def closing_snapshot(self):
+        return jan(self.pick(0, 30, 31, 59, 90, 91)), *self.snapshot()[1:]
+
     def pick(self, *choices):
         return self.random.choice(choices)
 

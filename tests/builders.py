@@ -18,6 +18,7 @@ INPUT_TABLES = (
     tables.CSV_LINES,
     tables.ACCOUNT_FEED,
     tables.LATE_POSTINGS,
+    tables.CLOSING_SNAPSHOTS,
     tables.REPORT_ARCHIVE,
     tables.ADJUSTMENTS,
     tables.RUNS,

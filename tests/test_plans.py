@@ -3,10 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from saldo import Period, TableFolder
-from saldo.operators import skew
+from saldo.jobs import loading
+from saldo.operators import graph, skew
 from saldo.operators.keyed import without_copies
 from saldo.plans.balances import daily_balances
 from saldo.plans.journal import Journal
@@ -91,12 +93,53 @@ def test_reading_some_days_lists_no_other_partition(spark, warehouse):
     assert "oper_date=2018-01-02" in file
 
 
-def test_the_postings_of_a_hot_account_are_spread_over_all_tasks(spark, tmp_path):
-    rows = [(jan(5), 1, 7 if number % 3 == 0 else number % 500, number, number) for number in range(6000)]
+def test_a_load_scans_the_delivered_lines_three_times_and_never_sorts_them(data_dir, warehouse, capsys, monkeypatch):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+    loading.load_detail_layer(data_dir, warehouse).explain()
+    over_lines = [plan for plan in capsys.readouterr().out.split("== Physical Plan ==") if "line_bytes" in plan]
+    assert [len(re.findall("FileScan.*line_bytes", plan)) for plan in over_lines] == [1, 1, 1]
+    assert not any("Sort" in plan for plan in over_lines)
+
+
+def test_stray_months_add_versions_only_for_the_accounts_that_post_in_them(spark, tmp_path):
+    usual = [(jan(5), number, number + 1, 1, 1) for number in range(0, 200, 2)]
+    stray = [(jan(-31 * months), 1, 2, 1, 1) for months in range(1, 121)]
+    accounts = [account(number, first=-9000) for number in range(200)]
+    journal = Journal(folder_of(spark, tmp_path, {POSTINGS: usual + stray, ACCOUNTS: accounts}))
+    assert journal.timeline.spans.count() == journal.entries().count() == 200 + 2 * 120
+
+
+WITHOUT_HELP = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+
+
+def fullest_task_over_mean(rows):
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) / sum(sizes)
+
+
+def test_the_postings_of_a_hot_account_are_spread_over_all_tasks_even_if_they_are_equal(spark, tmp_path):
+    rows = [(jan(5), 1, 7, 1, 1) if number % 3 == 0 else (jan(5), 1, number % 500, number, 1) for number in range(6000)]
     source = folder_of(spark, tmp_path, {POSTINGS: rows, ACCOUNTS: [account(number) for number in range(500)]})
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, WITHOUT_HELP):
         journal = Journal(source)
-        joined = journal.with_account(journal.postings, "debet", {"currency_rk": "currency_rk"})
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sorted(journal.hot_accounts) == [1, 7]
-    assert sum(sizes) == 6000 and max(sizes) < 6000 / 5
+        debited = journal.with_account(journal.postings, "debet", {"currency_rk": "currency_rk"})
+        for joined in (debited, journal.with_account(debited, "credit", {}), journal.entries()):
+            assert fullest_task_over_mean(joined) < 2
+    assert sorted(journal.hot_accounts) == [1, 7] and debited.count() == 6000
+
+
+def test_no_join_gathers_the_rays_of_a_star_in_one_task(spark, monkeypatch):
+    join, loads = skew.salted_join, {}
+
+    def measured_join(facts, lookup, on, *options):
+        joined = join(facts, lookup, on, *options)
+        if joined.count() > 1000:
+            loads[on[0]] = fullest_task_over_mean(joined)
+        return joined
+
+    monkeypatch.setattr(skew, "salted_join", measured_join)
+    star_with_a_tail = spark.range(1, 4003).selectExpr("if(id > 4000, id - 1, 0) AS source", "id AS target")
+    with settings(spark, WITHOUT_HELP):
+        assert tuples(graph.connected_components(star_with_a_tail).drop("node").distinct()) == [(0, 4003)]
+    assert set(loads) == {"source", "target", "parent"} and max(loads.values()) < 2
