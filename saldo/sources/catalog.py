@@ -19,7 +19,7 @@ def publish(warehouse: Warehouse, prefix: str = "", tables: Sequence[Table] = WA
     """Declare each layer as a namespace and each table as an external table, such as ``ds.md_account_d``.
 
     ``prefix`` goes before the layer names and keeps several warehouses apart. Existing entries stay
-    and are refreshed, so call this again after jobs have added days.
+    and are refreshed, so call this again after jobs have added days or streams have amended rows.
     """
     if not re.fullmatch(r"\w*", prefix, re.ASCII):
         raise ValueError(f"a catalog prefix has only letters, digits and underscores, unlike {prefix!r}")
@@ -35,6 +35,7 @@ def publish(warehouse: Warehouse, prefix: str = "", tables: Sequence[Table] = WA
         columns = ", ".join(f"{field.name} {field.type.simpleString()}" for field in table.fields)
         partitioning = f"PARTITIONED BY ({table.partition})" if table.partition else ""
         warehouse.create(table)
+        warehouse.compact(table)
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning} LOCATION {location}")
         if table.partition and warehouse.stored_days(table):
             spark.catalog.recoverPartitions(name)

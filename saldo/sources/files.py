@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import date
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,15 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def list_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """The values that a folder has partitions for, which are named ``column=VALUE``."""
+    return [name.removeprefix(f"{column}=") for name in list_names(spark, path) if name.startswith(f"{column}=")]
+
+
+def list_days(spark: SparkSession, path: str, column: str) -> set[date]:
+    return set(map(date.fromisoformat, list_values(spark, path, column)))
+
+
 class OwnFolder:
     """A folder that this process has created under a new name, and so may remove."""
 

@@ -4,6 +4,8 @@ Every replacement is a dynamic partition overwrite. Spark writes the new files a
 in only after all tasks have succeeded, so a failed write keeps the earlier content and a job may
 read the table that it replaces. The ``table=NAME`` level extends this to tables without a date
 partition. The swap itself is not a transaction: run one job at a time on a warehouse.
+
+Streams change few rows at a time. Their ``Amendments`` lie beside a table, and ``read`` applies them.
 """
 
 from __future__ import annotations
@@ -14,25 +16,28 @@ from datetime import date
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.functions.dates import is_one_of
 from saldo.operators.schema import conform, empty_table
 from saldo.session import run_together
 from saldo.sources import files
+from saldo.sources.amendments import Amendments
 from saldo.sources.audit import AuditLog
-from saldo.tables import RUNS, Table
+from saldo.tables import RUNS, WITH_BOOKKEEPING, Table
+
+_REVISIONS_BEFORE_COMPACTION = 32
 
 
 class Warehouse:
     """The detail layer, the marts and the audit under one root. Writes return their row count."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, audit: AuditLog | None = None) -> None:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.export_folder = f"{self.root}/exports"
-        self.audit = AuditLog(spark, self.path(RUNS))
+        self.audit = audit or AuditLog(spark, self.path(RUNS))
 
     def layer_path(self, layer: str) -> str:
         return f"{self.root}/{layer}"
@@ -49,18 +54,21 @@ class Warehouse:
 
     def stored_days(self, table: Table) -> set[date]:
         """The days that have a partition, though it may be empty."""
-        prefix = f"{table.partition}="
-        names = files.list_names(self.spark, self.path(table))
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names if name.startswith(prefix)}
+        amended = Amendments(self.spark, self.root, table).revisions
+        return files.list_days(self.spark, self.path(table), table.partition).union(amended)
 
     def read(self, table: Table, days: Collection[date] | None = None) -> DataFrame:
         """The rows of a table. With ``days``, no other partition is even listed."""
+        return Amendments(self.spark, self.root, table, days).apply_to(self._read_files(table, days))
+
+    def _read_files(self, table: Table, days: Collection[date] | None) -> DataFrame:
         reader = self.spark.read.schema(table.schema)
         if days is None:
             return reader.parquet(self.path(table)).selectExpr(table.columns)
         if not self.exists(table):
             raise FileNotFoundError(f"{table.name} does not exist in {self.root}")
-        paths = [self._day_path(table, day) for day in sorted(self.stored_days(table).intersection(days))]
+        stored = files.list_days(self.spark, self.path(table), table.partition)
+        paths = [self._day_path(table, day) for day in sorted(stored.intersection(days))]
         if not paths:
             return empty_table(self.spark, table)
         return reader.option("basePath", self.path(table)).parquet(*paths).selectExpr(table.columns)
@@ -68,6 +76,22 @@ class Warehouse:
     def append(self, table: Table, rows: DataFrame) -> int:
         return self._write(table, conform(rows, table), "append")["rows"]
 
+    def amend(self, table: Table, rows: DataFrame) -> None:
+        """Insert or overwrite ``rows`` by key without touching a stored file. Doing so twice changes nothing.
+
+        A day, or an undated table, is compacted once it has gathered enough amendments.
+        """
+        self.create(table)
+        Amendments(self.spark, self.root, table).add(conform(rows, table))
+        self.compact(table, _REVISIONS_BEFORE_COMPACTION)
+
+    def compact(self, table: Table, min_revisions: int = 1) -> None:
+        """Fold a table's amendments into its own files, which is all that other programs read."""
+        revisions = Amendments(self.spark, self.root, table).revisions
+        if due := [day for day, numbers in revisions.items() if len(numbers) >= min_revisions]:
+            table, days = WITH_BOOKKEEPING.get(table, table), due if table.partition else None
+            self.overwrite(table, self.read(table, days), days)
+
     def replace(self, table: Table, rows: DataFrame) -> int:
         """Replace the whole content of a table, creating it if it is missing."""
         return self.overwrite(table, conform(rows, table))["rows"]
@@ -89,6 +113,7 @@ class Warehouse:
             rows, earlier_days = rows.where(is_one_of(table.partition, days)), earlier_days.intersection(days)
         written = self._write(table, rows, "overwrite", metrics, gather_days=days is None or len(days) > 1)
         self._clear(table, earlier_days.difference(map(date.fromisoformat, written.get("days", ()))))
+        Amendments(self.spark, self.root, table, days).clear()
         return written
 
     def _day_path(self, table: Table, day: date) -> str:

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.jobs.loading import set_aside
 from saldo.operators.keyed import keep_last
 from saldo.plans.account_feed import DateFormats, clean_feed, invalid_rows
+from saldo.sources.scratch import Staged
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming import runner
 from saldo.tables import TRACKED_ACCOUNTS
@@ -24,11 +25,16 @@ def stream_accounts(
     A stored version remembers its ``source_line_no``, so the highest line wins in any order of arrival.
     """
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         set_aside(warehouse, invalid_rows(batch, formats))
         valid = clean_feed(batch, formats).where("is_valid").withColumnRenamed("line_no", "source_line_no")
-        versions = warehouse.read(TRACKED_ACCOUNTS).unionByName(valid.select(TRACKED_ACCOUNTS.columns))
-        warehouse.replace(TRACKED_ACCOUNTS, keep_last(versions, TRACKED_ACCOUNTS.key, ["source_line_no"]))
+        key, columns = list(TRACKED_ACCOUNTS.key), TRACKED_ACCOUNTS.columns
+        staged = Staged(keep_last(valid.select(columns), key, ["source_line_no"]), "versions")
+        fed = warehouse.read(TRACKED_ACCOUNTS).selectExpr(*key, "source_line_no AS stored_line_no").dropna()
+        versions = staged.read(warehouse.spark)
+        outdated = versions.join(fed, key).where("stored_line_no >= source_line_no").select(key)
+        warehouse.amend(TRACKED_ACCOUNTS, versions.join(outdated, key, "left_anti"))
+        staged.discard()
 
     warehouse.create(TRACKED_ACCOUNTS)
     return runner.start("accounts", feed, warehouse, merge, interval)

@@ -16,12 +16,12 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.functions.dates import month_start, utc_date, utc_hour
 from saldo.jobs.restatement import append_new_entries
 from saldo.operators.calendar import distinct_days
-from saldo.operators.keyed import upsert
 from saldo.periods import Period
 from saldo.plans.ledger import Ledger
 from saldo.plans.trial_balance import SHEET_AMOUNTS, rolled_forward_sheet, summarize_sheet
 from saldo.plans.turnover import leg_totals, sided_amounts, sum_by_account_day, value_totals
 from saldo.sources.folder import TableSource
+from saldo.sources.scratch import Staged
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming import runner
 from saldo.tables import (
@@ -69,6 +69,7 @@ _SHEET = Table(
         *(Field(name, TEXT) for name in ("ledger_account", "chapter", "char_type", "currency_class")),
         *(Field(name, AMOUNT) for name in SHEET_AMOUNTS),
     ),
+    key=("account_rk",),
 )
 
 
@@ -80,7 +81,7 @@ def _as_entries(queue: DataFrame) -> DataFrame:
 def stream_entries(queue: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Store each entry of the queue exactly once in ``LATE_ENTRIES``, with how many days late it was booked."""
 
-    def store(batch: DataFrame) -> None:
+    def store(batch: DataFrame, _: int) -> None:
         append_new_entries(batch, warehouse, LATE_ENTRIES)
 
     warehouse.create(LATE_ENTRIES)
@@ -90,7 +91,7 @@ def stream_entries(queue: DataFrame, warehouse: Warehouse, interval: str | None
 def stream_backdating(queue: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Keep ``BACKDATING`` current: per UTC hour, the entries booked and how far back they reach."""
 
-    def recount(batch: DataFrame) -> None:
+    def recount(batch: DataFrame, _: int) -> None:
         days = distinct_days(batch, "booked_on")
         append_new_entries(batch, warehouse, _MONITORED_ENTRIES, days)
         entries = warehouse.read(_MONITORED_ENTRIES, days)
@@ -99,7 +100,7 @@ def stream_backdating(queue: DataFrame, warehouse: Warehouse, interval: str | No
             F.count_if(F.col("oper_date") < month_start("booked_on")).alias("prior_month_entries"),
             F.min("oper_date").alias("oldest_oper_date"),
         )
-        warehouse.replace(BACKDATING, upsert(warehouse.read(BACKDATING), hours, BACKDATING.key))
+        warehouse.amend(BACKDATING, hours)
 
     warehouse.create(BACKDATING)
     return runner.start("backdating", _as_entries(queue), warehouse, recount, interval)
@@ -110,7 +111,7 @@ def stream_report(
 ) -> StreamingQuery:
     """Keep a closed month's trial balance current with the queue.
 
-    A batch recomputes the accounts that it touches, from their closed totals and all their entries
+    A batch writes only the accounts that it touches, from their closed totals and all their entries
     so far, and the report is then summed again from the figures of all accounts. Entries that had been
     appended to the postings of ``source`` before the stream first started count once too.
     """
@@ -119,8 +120,7 @@ def stream_report(
         replace(table, name=f"{name}_{table.name}") for table in (_CLOSED_TOTALS, _REPORTED_ENTRIES, _SHEET)
     )
 
-    def publish(sheet: DataFrame) -> None:
-        warehouse.replace(sheet_table, sheet)
+    def publish() -> None:
         warehouse.replace_days(REPORT, summarize_sheet(warehouse.read(sheet_table)), month.months)
 
     def current_sheet(limit: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -129,15 +129,18 @@ def stream_report(
         turnover = value_totals(sum_by_account_day(limit(amounts)), accounts, closed.rates, month.months)
         return rolled_forward_sheet(limit(closed.opening), turnover, accounts, closed.chart, month)
 
-    def restate(batch: DataFrame) -> None:
+    def restate(batch: DataFrame, _: int) -> None:
         append_new_entries(batch, warehouse, entry_table)
-        touched = sided_amounts(batch).select("account_rk").distinct()
-        changed = current_sheet(lambda rows: rows.join(touched, "account_rk", "left_semi"))
-        publish(upsert(warehouse.read(sheet_table), changed, ["account_rk"], replaced=touched))
+        staged = Staged(sided_amounts(batch).select("account_rk").distinct(), "accounts")
+        touched = staged.read(warehouse.spark)
+        warehouse.amend(sheet_table, current_sheet(lambda rows: rows.join(touched, "account_rk", "left_semi")))
+        staged.discard()
+        publish()
 
     if not runner.has_started(name, warehouse):
         postings = source.read(TRACKED_POSTINGS, month.days)
         warehouse.replace(entry_table, postings.where("entry_id IS NOT NULL"))
         warehouse.replace(totals_table, leg_totals(postings.where("entry_id IS NULL")))
-        publish(current_sheet(lambda rows: rows))
+        warehouse.replace(sheet_table, current_sheet(lambda rows: rows))
+        publish()
     return runner.start(name, queue.where(month.covers("oper_date")), warehouse, restate, interval)

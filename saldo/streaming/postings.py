@@ -1,6 +1,7 @@
 """Streams over arriving postings.
 
-A stream owns the days that it has postings for, so all postings of those days must come through it.
+They add what arrives to the turnover that is stored, so a posting may come through only one of them, and
+only if the mart does not count it yet. Computing a day anew from the posting table replaces these sums.
 """
 
 from __future__ import annotations
@@ -11,22 +12,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saldo.operators.keyed import upsert
+from saldo.jobs.marts import built_periods
 from saldo.periods import Period, months_of
-from saldo.plans.balances import balance_spans, balances_on, opening_balances
-from saldo.plans.turnover import leg_totals, value_totals
+from saldo.plans.balances import balance_spans, balances_on
+from saldo.plans.ledger import Ledger
+from saldo.plans.turnover import leg_totals, sum_by_account_day, value_totals
 from saldo.sources.folder import TableSource
 from saldo.sources.scratch import Staged
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming import runner
-from saldo.tables import ACCOUNTS, BALANCES, RATES, SNAPSHOTS, TURNOVER
+from saldo.tables import ACCOUNTS, BALANCES, BIGINT, RATES, TURNOVER, Field, Table
 
 
 def stream_turnover(
     postings: DataFrame, source: TableSource, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the turnover mart current with a stream of postings."""
-    return _start("turnover", postings, source, warehouse, interval, lambda totals: None)
+    return _start("turnover", postings, source, warehouse, interval, lambda changed: None)
 
 
 def stream_closing_balances(
@@ -34,26 +36,27 @@ def stream_closing_balances(
 ) -> StreamingQuery:
     """Keep the turnover of ``period`` and the balances of its last day current with a stream of postings.
 
-    Balances start from the snapshot of the period's eve. A batch recomputes only its own accounts.
+    Balances start from the stored ones of the period's eve, or else from its snapshot. Any other stored days that
+    build on the period's turnover are kept current too. A batch recomputes only its own accounts.
     """
-    name, last_day = f"balances_{period.last:%Y_%m_%d}", [period.last]
+    name, stored = f"balances_{period.last:%Y_%m_%d}", warehouse.stored_days(BALANCES)
+    ends = (built.last for built in built_periods(warehouse) if built.eve <= period.last)
+    reach = Period(period.first, max([period.last, *ends]))
+    days = [day for day in reach.days if day in stored or day == period.last]
 
-    def closing(limit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        opening = opening_balances(limit(source.read(SNAPSHOTS, [period.eve])), source.read(RATES), period.eve)
-        turnover = limit(warehouse.read(TURNOVER, period.days))
-        return balances_on(balance_spans(opening, turnover, limit(source.read(ACCOUNTS)), period), last_day)
+    def spans(limit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        opening = Ledger(warehouse if period.eve in stored else source, period).opening
+        inputs = opening, warehouse.read(TURNOVER, reach.days), source.read(ACCOUNTS)
+        return balance_spans(*map(limit, inputs), reach)
 
-    def update_balances(totals: DataFrame) -> None:
-        touched = totals.select("account_rk").distinct()
-        changed = closing(lambda rows: rows.join(touched, "account_rk", "left_semi"))
-        merged = upsert(warehouse.read(BALANCES, last_day), changed, ["account_rk"], replaced=touched)
-        warehouse.replace_days(BALANCES, merged, last_day)
+    def update_balances(changed: DataFrame) -> None:
+        touched = changed.select("account_rk").distinct()
+        warehouse.amend(BALANCES, balances_on(spans(lambda rows: rows.join(touched, "account_rk", "left_semi")), days))
 
     warehouse.create(TURNOVER)
-    if not runner.has_started(name, warehouse):
-        warehouse.replace_days(BALANCES, closing(lambda rows: rows), last_day)
-    in_period = postings.where(period.covers("oper_date"))
-    return _start(name, in_period, source, warehouse, interval, update_balances)
+    if period.last not in stored:
+        warehouse.replace_days(BALANCES, balances_on(spans(lambda rows: rows), [period.last]), [period.last])
+    return _start(name, postings.where(period.covers("oper_date")), source, warehouse, interval, update_balances)
 
 
 def _start(
@@ -64,21 +67,31 @@ def _start(
     interval: str | None,
     after_merge: Callable[[DataFrame], None],
 ) -> StreamingQuery:
-    """Sum each account's day in the stream's state, and merge the sums that change into the turnover mart.
+    """Add each batch to the stored sums of its accounts and days.
 
-    Roubles are converted from the whole day's sum, so they do not depend on how it was split into batches.
+    The new rows are first kept under the batch's id, so a batch that is handed over again writes the same rows
+    rather than adding once more. Roubles are converted from the whole day's sum, never batch by batch.
     """
+    last_batch = Table("state", f"{name}_last_batch", (*TURNOVER.fields, Field("batch_id", BIGINT)))
 
-    def merge(batch: DataFrame) -> None:
-        staged = Staged(batch, "totals", days=F.collect_set("on_date"))
+    def keep_new_rows(batch: DataFrame, batch_id: int) -> None:
+        staged = Staged(leg_totals(batch), "totals", days=F.collect_set("on_date"))
         # The stream's own session has adaptive execution switched off.
         totals, days = staged.read(warehouse.spark), staged.metrics["days"]
-        if days:
-            changed = value_totals(totals, source.read(ACCOUNTS), source.read(RATES), months_of(days))
-            merged = upsert(warehouse.read(TURNOVER, days), changed, TURNOVER.key, replaced=totals)
-            warehouse.replace_days(TURNOVER, merged, days)
-            after_merge(totals)
+        before = warehouse.read(TURNOVER, days).join(totals, list(TURNOVER.key), "left_semi").select(totals.columns)
+        summed = sum_by_account_day(totals.unionByName(before))
+        changed = value_totals(summed, source.read(ACCOUNTS), source.read(RATES), months_of(days))
+        warehouse.replace(last_batch, changed.withColumn("batch_id", F.lit(batch_id)))
         staged.discard()
 
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if warehouse.read(last_batch).where(F.col("batch_id") == batch_id).isEmpty():
+            keep_new_rows(batch, batch_id)
+        changed = warehouse.read(last_batch).drop("batch_id")
+        warehouse.amend(TURNOVER, changed)
+        after_merge(changed)
+
     warehouse.create(TURNOVER)
-    return runner.start(name, leg_totals(postings), warehouse, merge, interval)
+    if not runner.has_started(name, warehouse):
+        warehouse.replace(last_batch, warehouse.read(TURNOVER, []))
+    return runner.start(name, postings, warehouse, merge, interval)

@@ -2,7 +2,8 @@
 
 Spark hands a batch over again if it stopped before recording it as done. Every stream therefore
 writes in a way that can be repeated: it merges absolute values by key, or appends only what is
-missing. No stream has a watermark, because a ledger may not drop a posting for being late.
+missing. No stream has a watermark, because a ledger may not drop a posting for being late. What
+they remember is in warehouse tables rather than in Spark's state, which would grow for ever.
 """
 
 from __future__ import annotations
@@ -12,18 +13,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from saldo.session import default_settings
 from saldo.sources import files
 from saldo.sources.warehouse import Warehouse
 
-# State without a watermark keeps growing, so it belongs on disk rather than on the heap.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+BatchHandler = Callable[[DataFrame, int], object]
 
 
 def _checkpoint(name: str, warehouse: Warehouse) -> str:
@@ -36,18 +29,16 @@ def has_started(name: str, warehouse: Warehouse) -> bool:
 
 
 def start(
-    name: str, rows: DataFrame, warehouse: Warehouse, on_batch: Callable[[DataFrame], object], interval: str | None
+    name: str, rows: DataFrame, warehouse: Warehouse, on_batch: BatchHandler, interval: str | None
 ) -> StreamingQuery:
-    """Pass each batch of new or updated ``rows`` to ``on_batch``, resuming where the stream ``name`` stopped.
+    """Pass each batch of new ``rows`` and its id to ``on_batch``, resuming where the stream ``name`` stopped.
 
     With an ``interval`` such as ``"1 minute"`` the stream runs until it is stopped. Without one it
     works off the input that is there and ends.
     """
-    writer = (
-        rows.writeStream.outputMode("update")
-        .option("checkpointLocation", _checkpoint(name, warehouse))
+    return (
+        rows.writeStream.option("checkpointLocation", _checkpoint(name, warehouse))
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .foreachBatch(lambda batch, _: on_batch(batch))
+        .foreachBatch(on_batch)
+        .start()
     )
-    with default_settings(rows.sparkSession, _STATE_SETTINGS):
-        return writer.start()

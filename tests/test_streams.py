@@ -1,7 +1,9 @@
 """Streams must reach the same table for any order and split of their input, and across stops."""
 
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,10 +11,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from saldo import Period, TableFolder, Warehouse, tables
+from saldo.jobs import layers, marts
 from saldo.queries import streams_sql
 from saldo.streaming import accounts, late_postings, postings
 from tests.awkward import awkward_tables
-from tests.builders import folder_of, jan, to_arrow
+from tests.builders import SMALL_BANK, folder_of, frame, jan, to_arrow, tuples
 from tests.compare import assert_same_table, run_sql
 
 JANUARY = Period(jan(1), jan(31))
@@ -54,9 +57,9 @@ STREAMS = {
 
 
 class StoppingWarehouse(Warehouse):
-    """Can stop a batch right after its first write, before the stream records the batch as done."""
+    """Can stop a batch right after its first write or amendment, before the stream records the batch as done."""
 
-    stops = False
+    stops = stops_amending = False
 
     def _write(self, *arguments, **options):
         written = super()._write(*arguments, **options)
@@ -64,6 +67,11 @@ class StoppingWarehouse(Warehouse):
             raise RuntimeError("stopped halfway")
         return written
 
+    def amend(self, table, rows):
+        super().amend(table, rows)
+        if self.stops_amending:
+            raise RuntimeError("stopped halfway")
+
 
 def run_in_two_batches(spark, name, source, content, home):
     table, start, output, _ = STREAMS[name]
@@ -103,3 +111,51 @@ def test_a_stream_that_stops_halfway_loses_and_repeats_nothing(name, outputs):
     source, futures = outputs
     expected = run_sql(source.root, STREAMS[name][-1])
     assert_same_table(futures[name].result().select(expected.schema.names), expected)
+
+
+@pytest.fixture(scope="module")
+def bank(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, tmp_path_factory.mktemp("closed"))
+    layers.create_layers(warehouse, {table: frame(spark, table, rows) for table, rows in SMALL_BANK.items()})
+    marts.build_marts(warehouse, warehouse, JANUARY)
+    marts.fill_reports(warehouse, warehouse, JANUARY)
+    return warehouse.root
+
+
+# One more debit of 1 on a day when the first account has 200, and a new version of that account.
+DEBIT = (jan(9), 99, 1, 1, 1)
+ONE_ROW = {
+    tables.POSTINGS: DEBIT,
+    tables.LATE_POSTINGS: (1, datetime(2018, 3, 1, tzinfo=UTC), *DEBIT),
+    tables.ACCOUNT_FEED: (1, "1.1.2018", "2018-01-31", "1", "30102", "А", "77", "643"),
+}
+
+
+@pytest.mark.parametrize(
+    ("name", "rows", "column", "expected"),
+    [
+        ("turnover", "account_rk = 1", "debet_amount", [0, 40, 201]),
+        ("balances", "account_rk = 1 AND day(on_date) IN (8, 9, 31)", "balance_out", [1000, 1000, 1121, 1201]),
+        ("report", "true", "balance_out_total", [665, 1740]),
+        ("accounts", "account_rk < 3", "currency_rk", [34, 77]),
+    ],
+)
+def test_one_row_adds_to_stored_figures_and_rewrites_nothing(spark, bank, tmp_path, name, rows, column, expected):
+    table, start, output, _ = STREAMS[name]
+    warehouse = StoppingWarehouse(spark, shutil.copytree(bank, tmp_path / "bank"))
+    inbox = TableFolder(spark, tmp_path / "inbox")
+    Path(inbox.path(table)).mkdir(parents=True)
+
+    def catch_up():
+        start(inbox.stream(table), warehouse, warehouse).awaitTermination()
+
+    catch_up()
+    files = {path for path in Path(warehouse.root).rglob("*.parquet") if path.is_file()}
+    pq.write_table(to_arrow(table, [ONE_ROW[table]]), f"{inbox.path(table)}/one.parquet")
+    warehouse.stops_amending = True
+    with pytest.raises(StreamingQueryException, match="stopped halfway"):
+        catch_up()
+    warehouse.stops_amending = False
+    catch_up()
+    assert [value for (value,) in tuples(warehouse.read(output).where(rows), column)] == expected
+    assert all(path.exists() or tables.REPORT.name in str(path) or "last_batch" in str(path) for path in files)

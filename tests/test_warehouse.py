@@ -1,5 +1,6 @@
 import os
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,6 +11,7 @@ from saldo.jobs import layers, recovery
 from saldo.operators.constraints import ConstraintError, constraint_counts
 from saldo.operators.schema import conform
 from saldo.sources import scratch
+from saldo.sources import warehouse as warehouse_module
 from saldo.sources.catalog import publish
 from saldo.tables import ACCOUNTS, POSTINGS, RUNS, SNAPSHOTS
 from tests.builders import account, frame, jan, tuples
@@ -54,6 +56,27 @@ def test_an_append_does_not_pick_up_what_a_killed_application_left_behind(spark,
     assert tuples(warehouse.read(SNAPSHOTS), "on_date") == [(jan(1),)]
 
 
+def test_the_latest_amendment_wins_until_its_day_is_replaced(spark, warehouse):
+    warehouse.replace(SNAPSHOTS, snapshots(spark, 1, 2))
+    warehouse.amend(SNAPSHOTS, snapshots(spark, 2, 3, 4, balance=5))
+    warehouse.amend(SNAPSHOTS, snapshots(spark, 2, balance=None))
+    warehouse.replace_days(SNAPSHOTS, snapshots(spark), [jan(4)])
+    assert tuples(warehouse.read(SNAPSHOTS), "on_date", "balance_out") == [(jan(1), 1), (jan(2), None), (jan(3), 5)]
+    assert tuples(warehouse.read(SNAPSHOTS, [jan(3)]), "balance_out") == [(5,)]
+    assert warehouse.stored_days(SNAPSHOTS) >= {jan(1), jan(2), jan(3)}
+
+
+@pytest.mark.parametrize("table", [ACCOUNTS, SNAPSHOTS], ids=["unpartitioned", "partitioned"])
+def test_amendments_are_folded_into_the_table_now_and_then(spark, warehouse, monkeypatch, table):
+    monkeypatch.setattr(warehouse_module, "_REVISIONS_BEFORE_COMPACTION", 3)
+    for count, (number, currency_rk) in enumerate([(1, 5), (2, 6), (1, 7), (2, 8)], 1):
+        row = account(number, currency_rk=currency_rk) if table == ACCOUNTS else (jan(1), number, currency_rk, 0)
+        warehouse.amend(table, frame(spark, table, [row]))
+        assert any("amendments" in Path(file).parts for file in warehouse.read(table).inputFiles()) == (count != 3)
+    assert tuples(spark.read.parquet(warehouse.path(table)), "account_rk", "currency_rk") == [(1, 7), (2, 6)]
+    assert tuples(warehouse.read(table), "account_rk", "currency_rk") == [(1, 7), (2, 8)]
+
+
 def test_reading_a_missing_table_is_an_error(warehouse):
     with pytest.raises(AnalysisException):
         warehouse.read(POSTINGS)
