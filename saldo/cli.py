@@ -7,14 +7,16 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo import tables
 from saldo.functions.csv_text import ENCODINGS
-from saldo.jobs import layers, loading, marts, month_end, recovery, reports, restatement
+from saldo.jobs import corrections, database_close, layers, loading, marts, month_end, recovery, reports, restatement
 from saldo.periods import Period
 from saldo.queries.index import all_queries
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.session import build_session
 from saldo.sources.database import Database
 from saldo.sources.folder import TableFolder
@@ -25,6 +27,7 @@ _TABLES = {
     table.name: table
     for table in (
         *tables.WAREHOUSE_TABLES,
+        tables.CONSOLIDATED_REPORT,
         tables.REFUSED_FILES,
         tables.REJECTED_FEED_ROWS,
         late_postings.LATE_ENTRIES,
@@ -51,13 +54,22 @@ _OPTIONS = {
     "catalog_prefix": {"help": "also declare the layers in the SQL catalog, with this before their names"},
     "interval": {"help": 'such as "1 minute"; by default the stream ends when it has caught up'},
     "lenient": {"action": "store_true", "help": "go ahead without absent and refused files instead of failing"},
-    "name": {"help": "the table's name in the database, if it differs"},
+    "name": {"help": "the table's name in the database, if it differs, optionally with a schema"},
+    "files": {"nargs": "+", "help": "report files of any name, or folders of them such as exports"},
+    "audit_each_day": {"action": "store_true", "help": "write an audit row per day, so that resume skips them all"},
     "single_file": {"action": "store_true", "help": "write one file rather than several in parallel"},
     "rows": {"type": int},
     "places": {"type": int},
     "origin": {"type": int},
 }
 
+# The options that make up the parameter ``rules``.
+_RULE_OPTIONS = {
+    "default_rate": {"type": Decimal, "help": "the rate of a currency that has none, by default 1"},
+    "rouble_codes": {"type": lambda text: tuple(text.split(",")), "help": "by default 643,810"},
+    "ledger_digits": {"type": int, "help": "how many digits of an account number name its ledger account"},
+}
+
 
 def create(warehouse: Warehouse, inbox: str | None = None, catalog_prefix: str | None = None) -> DataFrame:
     """Create the missing tables, and fill those that a folder of Parquet tables has."""
@@ -88,14 +100,16 @@ def upsert_accounts(warehouse: Warehouse, inbox: str) -> DataFrame:
     return loading.upsert_accounts(feed, warehouse).groupBy("action").count()
 
 
-def seed(warehouse: Warehouse, day: date) -> int:
+def seed(warehouse: Warehouse, day: date, rules: Rules = STANDARD_RULES) -> int:
     """Start the balance mart from one day's snapshot."""
-    return marts.seed_balances(warehouse, warehouse, day)
+    return marts.seed_balances(warehouse, warehouse, day, rules)
 
 
-def turnover(warehouse: Warehouse, period: Period) -> int:
+def turnover(warehouse: Warehouse, period: Period, audit_each_day: bool = False, rules: Rules = STANDARD_RULES) -> int:
     """Replace days in the turnover mart."""
-    return marts.fill_turnover(warehouse, warehouse, period)
+    if audit_each_day:
+        return sum(marts.fill_turnover_days(warehouse, warehouse, period.days, rules).values())
+    return marts.fill_turnover(warehouse, warehouse, period, rules)
 
 
 def balances(warehouse: Warehouse, period: Period) -> int:
@@ -103,15 +117,17 @@ def balances(warehouse: Warehouse, period: Period) -> int:
     return marts.fill_balances(warehouse, warehouse, period)
 
 
-def build_marts(warehouse: Warehouse, period: Period, snapshot_day: date | None = None) -> DataFrame:
+def build_marts(
+    warehouse: Warehouse, period: Period, snapshot_day: date | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Seed the balances and fill both marts."""
-    marts.build_marts(warehouse, warehouse, period, snapshot_day)
+    marts.build_marts(warehouse, warehouse, period, snapshot_day, rules)
     return marts.control_totals(warehouse, period).orderBy("on_date")
 
 
-def report(warehouse: Warehouse, report_date: date) -> int:
+def report(warehouse: Warehouse, report_date: date, rules: Rules = STANDARD_RULES) -> int:
     """Replace a month in the report table."""
-    return marts.fill_report(warehouse, warehouse, report_date)
+    return marts.fill_report(warehouse, warehouse, report_date, rules)
 
 
 def close_month(
@@ -122,10 +138,11 @@ def close_month(
     snapshot_day: date | None = None,
     encoding: str | None = None,
     lenient: bool = False,
+    rules: Rules = STANDARD_RULES,
 ) -> object:
     """Load CSV files, build the marts, and store and export the month's report."""
     options = loading.LoadOptions(encoding, strict=not lenient)
-    return month_end.close_month(deliveries, warehouse, report_date, output, snapshot_day, options)
+    return month_end.close_month(deliveries, warehouse, report_date, output, snapshot_day, options, rules)
 
 
 def export_report(
@@ -136,9 +153,29 @@ def export_report(
     return reports.export_report(rows, warehouse, output or warehouse.export_folder, single_file=single_file)
 
 
-def import_report(warehouse: Warehouse, deliveries: str, lenient: bool = False) -> int:
-    """Replace the report copy with hand-edited files named f101_report.csv."""
-    return reports.import_report(deliveries, warehouse, strict=not lenient)
+def import_report(
+    warehouse: Warehouse, deliveries: str | None = None, files: list[str] | None = None, lenient: bool = False
+) -> int:
+    """Replace the report copy with hand-edited files: those given, or each f101_report.csv of some deliveries."""
+    return reports.import_report(_report_input(deliveries, files), warehouse, strict=not lenient)
+
+
+def consolidate(
+    warehouse: Warehouse,
+    deliveries: str | None = None,
+    files: list[str] | None = None,
+    output: str | None = None,
+    lenient: bool = False,
+) -> object:
+    """Add up, store and export the reports of the branches, which are one file, export or delivery each."""
+    folder = output or warehouse.export_folder
+    return reports.consolidate_reports(_report_input(deliveries, files), warehouse, folder, strict=not lenient)
+
+
+def _report_input(deliveries: str | None, files: list[str] | None) -> str | list[str]:
+    if (deliveries is None) == (files is None):
+        raise ValueError("give either --deliveries or --files")
+    return deliveries or files
 
 
 def adjust_report(warehouse: Warehouse, inbox: str) -> int:
@@ -157,17 +194,25 @@ def diff(warehouse: Warehouse) -> DataFrame:
     return reports.copy_differences(warehouse).orderBy(*tables.REPORT.key)
 
 
-def restate(warehouse: Warehouse, inbox: str, period: Period) -> DataFrame:
-    """Append late postings and carry them through the marts and reports of whole months."""
+def restate(warehouse: Warehouse, inbox: str, period: Period, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Append late postings and carry them through whole months, and through every other stored day and report."""
     queue = TableFolder(warehouse.spark, inbox).read(tables.LATE_POSTINGS)
     restatement.append_late_postings(queue, warehouse)
-    return restatement.restate_reports(warehouse, warehouse, queue, period).orderBy(*tables.REPORT.key)
+    return restatement.restate_reports(warehouse, warehouse, queue, period, rules).orderBy(*tables.REPORT.key)
+
 
+def merge_and_restate(
+    warehouse: Warehouse, deliveries: str, encoding: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Merge delivered CSV files into the detail tables and rebuild every stored day and report."""
+    changes = corrections.merge_and_restate(deliveries, warehouse, loading.LoadOptions(encoding), rules)
+    return changes.orderBy(*tables.REPORT.key)
 
-def resume(warehouse: Warehouse, period: Period) -> DataFrame:
+
+def resume(warehouse: Warehouse, period: Period, rules: Rules = STANDARD_RULES) -> DataFrame:
     """After a stop, fail the abandoned runs and compute the turnover of the unfinished days."""
     recovery.close_abandoned_runs(warehouse, datetime.now(UTC))
-    return recovery.resume_turnover(warehouse, warehouse, period)
+    return recovery.resume_turnover(warehouse, warehouse, period, rules)
 
 
 def stream_turnover(warehouse: Warehouse, inbox: str, interval: str | None = None) -> None:
@@ -206,15 +251,35 @@ def stream_accounts(warehouse: Warehouse, inbox: str, interval: str | None = Non
     accounts.stream_accounts(feed, warehouse, interval=interval).awaitTermination()
 
 
+def compact(warehouse: Warehouse) -> None:
+    """Fold what streams have changed into the tables' own files, for programs that read those directly."""
+    for table in _TABLES.values():
+        warehouse.compact(table)
+
+
 def to_database(warehouse: Warehouse, table: str, name: str | None = None) -> int:
     """Replace a table in the database of the spark.saldo.jdbc settings with the warehouse's."""
-    return Database.from_settings(warehouse.spark).replace(_TABLES[table], warehouse.read(_TABLES[table]), name)
+    declared = _TABLES[table]
+    whole = tables.WITH_BOOKKEEPING.get(declared, declared)
+    rows = warehouse.read(whole)
+    # Bookkeeping that is in use has to travel too, or a copy back would let late postings in a second time.
+    bookkeeping = whole.fields[len(declared.fields) :]
+    copied = declared.extended(*(each for each in bookkeeping if not rows.dropna(subset=each.name).isEmpty()))
+    return Database.from_settings(warehouse.spark).replace(copied, rows.select(copied.columns), name)
 
 
 def from_database(warehouse: Warehouse, table: str, name: str | None = None) -> None:
     """Replace a table of the warehouse with that in the database of the spark.saldo.jdbc settings."""
-    rows = Database.from_settings(warehouse.spark).read(_TABLES[table], name=name)
-    layers.create_layers(warehouse, {_TABLES[table]: rows}, validate=True)
+    whole = tables.WITH_BOOKKEEPING.get(_TABLES[table], _TABLES[table])
+    rows = Database.from_settings(warehouse.spark).read(whole, name=name)
+    layers.create_layers(warehouse, {whole: rows}, validate=True)
+
+
+def close_in_database(warehouse: Warehouse, report_date: date, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Close a month in the database of the spark.saldo.jdbc settings. The warehouse takes only the audit."""
+    database = Database.from_settings(warehouse.spark)
+    database_close.close_month(database, warehouse.audit, report_date, rules)
+    return database_close.control_totals(database).orderBy("table_name", "on_date")
 
 
 def show(warehouse: Warehouse, table: str, period: Period | None = None) -> DataFrame:
@@ -237,10 +302,12 @@ _COMMANDS = (
     close_month,
     export_report,
     import_report,
+    consolidate,
     adjust_report,
     round_trip,
     diff,
     restate,
+    merge_and_restate,
     resume,
     stream_turnover,
     stream_balances,
@@ -248,8 +315,10 @@ _COMMANDS = (
     stream_entries,
     stream_backdating,
     stream_accounts,
+    compact,
     to_database,
     from_database,
+    close_in_database,
     show,
 )
 
@@ -260,6 +329,9 @@ def _add_function(parser: argparse.ArgumentParser, function: Callable[..., objec
         if name in _OPTIONS:
             flag, required = f"--{name.replace('_', '-')}", parameter.default is parameter.empty
             parser.add_argument(flag, required=required, default=argparse.SUPPRESS, **_OPTIONS[name])
+        elif name == "rules":
+            for rule, spelling in _RULE_OPTIONS.items():
+                parser.add_argument(f"--{rule.replace('_', '-')}", default=argparse.SUPPRESS, **spelling)
     parser.add_argument("--show", type=int, default=40, metavar="N", help="how many result rows to print")
     parser.add_argument("--save", metavar="FOLDER", help="write all result rows to this new Parquet folder instead")
     parser.set_defaults(function=function)
@@ -273,7 +345,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(function.__name__.replace("_", "-"), help=summary, description=summary)
         command.add_argument("--warehouse", required=True, help="root folder of the warehouse")
         _add_function(command, function)
-    query = commands.add_parser("query", help="Run a ready-made query. It changes no stored table.")
+    query = commands.add_parser("query", help="Run a ready-made query. It changes no table of a warehouse.")
     names = query.add_subparsers(required=True, metavar="NAME")
     for name, function in all_queries().items():
         _add_function(names.add_parser(name, help=function.__doc__, description=function.__doc__), function)
@@ -283,6 +355,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     function, shown_rows, save_to = (arguments.pop(name) for name in ("function", "show", "save"))
+    if changed_rules := {name: arguments.pop(name) for name in _RULE_OPTIONS if name in arguments}:
+        arguments["rules"] = Rules(**changed_rules)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("saldo").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()

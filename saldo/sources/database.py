@@ -2,34 +2,49 @@
 
 from __future__ import annotations
 
+import itertools
 import logging
-from collections.abc import Mapping
+import math
+import re
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from saldo.operators.schema import conform
+from saldo.functions.dates import is_one_of
+from saldo.operators.schema import conform, empty_table
 from saldo.session import runs_in_one_process
 from saldo.sources.scratch import scratch_folder
 from saldo.tables import BIGINT, Table
 
-# Session settings that start with this are JDBC options: ``url``, ``user``, ``password`` and so on.
+# Session settings that start with this are JDBC options: ``url``, ``user``, ``password`` and so on. Besides
+# those there are ``connections``, ``schema.LAYER`` and ``table.NAME``.
 SETTINGS_PREFIX = "spark.saldo.jdbc."
 
 _BATCH_ROWS = 10_000
 _LOAD_ATTEMPTS = 3
 
+# A load goes in waves of whole days, with about this many rows for each connection and no more than so many days.
+_ROWS_PER_TRANSACTION = 2_000_000
+_DAYS_PER_STATEMENT = 500
+
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC ``url`` with further ``options``. No transfer opens more than ``connections`` at a time."""
+    """A JDBC ``url`` with further ``options``. No transfer opens more than ``connections`` at a time.
+
+    ``schemas`` maps layers, and ``tables`` maps table names, to what the database calls them.
+    """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    schemas: Mapping[str, str] = field(default_factory=dict)
+    tables: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_settings(cls, spark: SparkSession, or_embedded: bool = False) -> Database:
@@ -38,56 +53,107 @@ class Database:
         With ``or_embedded``, a session without them that runs in one process gets a new Derby database,
         which lasts until the application ends. The executors of a cluster could not reach one.
         """
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): text for key, text in settings if key.startswith(SETTINGS_PREFIX)}
-        connections = int(options.pop("connections", cls.connections))
+        options = _take(dict(spark.conf.getAll), SETTINGS_PREFIX)
+        layout = int(options.pop("connections", cls.connections)), _take(options, "schema."), _take(options, "table.")
         if "url" in options:
-            return cls(spark, options.pop("url"), options, connections)
+            return cls(spark, options.pop("url"), options, *layout)
         if not (or_embedded and runs_in_one_process(spark)):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         home = scratch_folder(spark, "derby").path.removeprefix("file:")
-        return cls(spark, f"jdbc:derby:{home}/ledger;create=true", options, connections)
-
-    def read(self, table: Table, split_by: str | None = None, name: str | None = None) -> DataFrame:
-        """Read a table with its declared types, in parallel ranges of a numeric or date column.
-
-        ``split_by`` defaults to the table's partition column or else its first id, and ``name`` to its own.
-        """
-        first_id = next((each.name for each in table.fields if each.type == BIGINT), None)
-        name, split_by = name or table.name, split_by or table.partition or first_id
-        reader = self._reader().option("dbtable", name)
-        if split_by:
-            low, high = self.query(f"SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {name}").first()
-            if low != high:
-                bounds = {"lowerBound": str(low), "upperBound": str(high), "numPartitions": self.connections}
-                reader = reader.options(partitionColumn=split_by, **bounds)
-        return conform(reader.load(), table)
+        return cls(spark, f"jdbc:derby:{home}/ledger;create=true", options, *layout)
+
+    def name_of(self, table: Table, name: str | None = None) -> str:
+        """A table's name in statements. A given ``name``, which may have a schema, overrides the mappings."""
+        mapped = (self.schemas.get(table.layer), self.tables.get(table.name, table.name))
+        name = name or ".".join(filter(None, mapped))
+        if not re.fullmatch(r'(\w+|"[^"]+")(\.(\w+|"[^"]+"))*', name):
+            raise ValueError(f"{name!r} is not the name of a table")
+        return name
+
+    def read(self, table: Table, days: Collection[date] | None = None, name: str | None = None) -> DataFrame:
+        """The rows of a table, or of ``days``, with the declared types, over several connections."""
+        name = self.name_of(table, name)
+        if table.partition:
+            pieces = _even_pieces(table, self._counts(table, name, days), self.connections)
+        else:
+            pieces = _split_by_ids(table, "1 = 1", self.connections)
+        rows = self.spark.read.jdbc(self.url, name, predicates=list(pieces) or ["1 = 0"], properties=self._reading())
+        return conform(rows.coalesce(self.connections), table)
 
     def query(self, sql: str) -> DataFrame:
         """The result of a statement that the database runs, over one connection."""
-        return self._reader().option("query", sql).load()
+        return self.spark.read.format("jdbc").options(url=self.url, query=sql, **self._reading()).load()
+
+    def daily_totals(self, table: Table, aggregates: Mapping[str, str], name: str | None = None) -> DataFrame:
+        """SQL ``aggregates`` for each day of a table, computed by the database so that no row travels."""
+        values = ", ".join(f"{value} AS total_{number}" for number, value in enumerate(aggregates.values()))
+        sql = f"SELECT {table.partition}, {values} FROM {self.name_of(table, name)} GROUP BY {table.partition}"
+        return self.query(sql).toDF(table.partition, *aggregates)
+
+    def create(self, table: Table, name: str | None = None) -> None:
+        """Create an empty table unless it exists."""
+        self.append(table, empty_table(self.spark, table), name)
 
     def append(self, table: Table, rows: DataFrame, name: str | None = None) -> None:
         """Append rows by column name. A task that is retried after its commit appends its rows twice."""
-        self._write(table, rows, name or table.name, "append")
+        self._write(table, rows, self.name_of(table, name), "append")
 
     def replace(self, table: Table, rows: DataFrame, name: str | None = None) -> int:
-        """Make a table hold exactly ``rows``, keeping its definition or creating it if it is missing.
-
-        Each task commits on its own, so losing an executor can leave rows twice but cannot lose any.
-        The count therefore proves the load, which is repeated if it is off.
+        """Make a table hold exactly ``rows``, keeping its definition or creating it if it is missing."""
+        name = self.name_of(table, name)
+        expected = _count_days(table, rows)
+        self._write(table, empty_table(self.spark, table), name, "overwrite")
+        return self._load(table, rows, name, expected)
+
+    def replace_days(self, table: Table, rows: DataFrame, days: Collection[date], name: str | None = None) -> int:
+        """Make ``days`` hold exactly their ``rows``, which may be none, and keep all other days."""
+        name, rows = self.name_of(table, name), rows.where(is_one_of(table.partition, days))
+        expected = _count_days(table, rows)
+        self.create(table, name)
+        self._delete(table, name, days)
+        return self._load(table, rows, name, expected)
+
+    def _load(self, table: Table, rows: DataFrame, name: str, expected: Mapping[date | None, int]) -> int:
+        """Fill days that are empty in the database.
+
+        Each task commits on its own, so losing an executor can leave rows twice but cannot lose any. Its count
+        therefore proves each day, and only a day whose count is off is loaded again.
         """
-        name, expected = name or table.name, rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            self._write(table, rows, name, "overwrite")
-            (stored,) = self.query(f"SELECT COUNT(*) AS stored_rows FROM {name}").first()
-            if stored == expected:
-                return stored
-            log.warning("%s holds %s rows instead of %s", name, stored, expected)
-        raise RuntimeError(f"{name} does not hold the expected {expected} rows after {_LOAD_ATTEMPTS} loads")
-
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": _BATCH_ROWS, **self.options})
+        for days in _gather(expected, self.connections * _ROWS_PER_TRANSACTION):
+            for _ in range(_LOAD_ATTEMPTS):
+                self._write(table, _rows_of(table, rows, days), name, "append")
+                stored = self._counts(table, name, days)
+                if not (days := [day for day in days if stored.get(day) != expected[day]]):
+                    break
+                log.warning("%s days of %s have the wrong number of rows", len(days), name)
+                self._delete(table, name, days)
+            else:
+                raise RuntimeError(f"{name} does not hold the expected rows after {_LOAD_ATTEMPTS} loads")
+        return sum(expected.values())
+
+    def _counts(self, table: Table, name: str, days: Collection[date | None] | None) -> dict[date | None, int]:
+        """The stored rows of ``days``, or of all. Rows without a date count under None."""
+        if not table.partition:
+            return {None: self.query(f"SELECT COUNT(*) AS stored_rows FROM {name}").first()[0]}
+        day, wanted = table.partition, "1 = 1" if days is None else _is_on(table, days)
+        counted = self.query(f"SELECT {day}, COUNT(*) AS stored_rows FROM {name} WHERE {wanted} GROUP BY {day}")
+        return {day: int(count) for day, count in counted.collect()}
+
+    def _delete(self, table: Table, name: str, days: Collection[date | None]) -> None:
+        """DataFrames cannot delete rows, so this borrows the connection that Spark itself would open."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap({"url": self.url, "dbtable": name, **self.options})
+        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")(settings)
+        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
+        connection = dialect.createConnectionFactory(options).apply(-1)
+        try:
+            for some in itertools.batched(days, _DAYS_PER_STATEMENT):
+                connection.createStatement().executeUpdate(f"DELETE FROM {name} WHERE {_is_on(table, some)}")
+        finally:
+            connection.close()
+
+    def _reading(self) -> dict[str, str]:
+        return {"fetchsize": str(_BATCH_ROWS), **self.options}
 
     def _write(self, table: Table, rows: DataFrame, name: str, mode: str) -> None:
         rows = conform(rows, table)
@@ -96,3 +162,64 @@ class Database:
             rows = rows.toDF(*map(str.upper, rows.columns))
         options = {"url": self.url, "dbtable": name, "batchsize": _BATCH_ROWS, "truncate": True, **self.options}
         rows.repartition(self.connections).write.format("jdbc").options(**options).mode(mode).save()
+
+
+def exact_sum(amount: str) -> str:
+    """The database's sum of an amount. It is widened first, because some databases sum in the column's own type."""
+    return f"SUM(CAST({amount} AS DECIMAL(31, 8)))"
+
+
+def _take(settings: dict[str, str], prefix: str) -> dict[str, str]:
+    """Remove the settings that start with ``prefix``, and return them without it."""
+    return {key.removeprefix(prefix): settings.pop(key) for key in list(settings) if key.startswith(prefix)}
+
+
+def _count_days(table: Table, rows: DataFrame) -> dict[date | None, int]:
+    return dict(rows.groupBy(table.partition).count().collect()) if table.partition else {None: rows.count()}
+
+
+def _rows_of(table: Table, rows: DataFrame, days: Sequence[date | None]) -> DataFrame:
+    if not table.partition:
+        return rows
+    is_dated = is_one_of(table.partition, list(filter(None, days)))
+    return rows.where(is_dated | rows[table.partition].isNull() if None in days else is_dated)
+
+
+def _is_on(table: Table, days: Collection[date | None]) -> str:
+    """The database's condition for ``days``, with dates in the escape syntax that every JDBC connector reads."""
+    if not table.partition:
+        return "1 = 1"
+    listed = ", ".join(f"{{d '{day.isoformat()}'}}" for day in days if day)
+    is_dated = f"{table.partition} IN ({listed})" if listed else "1 = 0"
+    return f"({is_dated} OR {table.partition} IS NULL)" if None in days else is_dated
+
+
+def _gather(counts: Mapping[date | None, int], size: float) -> Iterator[list[date | None]]:
+    """The days in order, in lists that each end as soon as they have ``size`` rows."""
+    days, rows = [], 0
+    for day in sorted(counts, key=lambda day: day or date.min):
+        days, rows = [*days, day], rows + counts[day]
+        if rows >= size or len(days) == _DAYS_PER_STATEMENT:
+            yield days
+            days, rows = [], 0
+    if days:
+        yield days
+
+
+def _even_pieces(table: Table, counts: Mapping[date | None, int], connections: int) -> Iterator[str]:
+    """Conditions for about equal shares of the rows: light days go together, and a heavy one is split."""
+    share = sum(counts.values()) / connections
+    for days in _gather({day: count for day, count in counts.items() if count <= share}, share):
+        yield _is_on(table, days)
+    for day, count in counts.items():
+        if count > share:
+            yield from _split_by_ids(table, _is_on(table, [day]), math.ceil(count / share))
+
+
+def _split_by_ids(table: Table, condition: str, pieces: int) -> list[str]:
+    """Split by the sum of all ids, so that the postings of one busy account are split too."""
+    ids = [each.name for each in table.fields if each.type == BIGINT and each.required]
+    if not ids:
+        return [condition]
+    total = " + ".join(f"MOD(COALESCE({name}, 0), {pieces})" for name in ids)
+    return [f"{condition} AND MOD(ABS({total}), {pieces}) = {piece}" for piece in range(pieces)]

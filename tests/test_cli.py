@@ -5,8 +5,9 @@ from datetime import UTC, datetime
 import pytest
 
 from saldo import cli, tables
+from saldo.jobs.restatement import append_late_postings
 from saldo.streaming.late_postings import LATE_ENTRIES
-from tests.builders import SMALL_BANK, jan, settings, tuples, write_tables
+from tests.builders import SMALL_BANK, frame, jan, settings, tuples, write_tables
 
 INBOX = SMALL_BANK | {
     tables.LATE_POSTINGS: [(1, datetime(2018, 3, 1, tzinfo=UTC), jan(31), 2, 1, 7, 7)] * 2,
@@ -23,9 +24,10 @@ def test_setting_up_closing_restating_and_publishing(spark, warehouse, tmp_path,
     inbox = ("--inbox", write_tables(tmp_path / "inbox", INBOX))
     assert "|ds|ft_posting_f|5|5|" in run("create", *inbox)
     assert run("seed", "--day", "2017-12-31") == "5rows\n"
-    assert run("turnover", "--period", "2018-01-09") == "2rows\n"
+    assert run("turnover", "--period", "2018-01-08..2018-01-09", "--audit-each-day") == "2rows\n"
     assert "2018-01-09" not in run("resume", "--period", "2018-01")
     assert run("balances", "--period", "2018-01") == "140rows\n"
+    assert run("report", "--report-date", "2018-02-01", "--ledger-digits", "3", "--rouble-codes", "1,2") == "0rows\n"
     assert run("report", "--report-date", "2018-02-01") == "2rows\n"
     assert "|30111|665.00000000|672.00000000|" in run("restate", *inbox, "--period", "2018-01")
     assert run("adjust-report", *inbox) == "2rows\n"
@@ -42,6 +44,10 @@ def test_setting_up_closing_restating_and_publishing(spark, warehouse, tmp_path,
     with settings(spark, {"spark.saldo.jdbc.url": f"jdbc:derby:{tmp_path}/bank;create=true"}):
         assert run("to-database", "--table", "md_account_d", "--name", "accounts") == "7rows\n"
         run("from-database", "--table", "md_account_d", "--name", "accounts")
+        assert run("to-database", "--table", "ft_posting_f", "--name", "ds.postings") == "6rows\n"
+        run("from-database", "--table", "ft_posting_f", "--name", "ds.postings")
+    assert append_late_postings(frame(spark, tables.LATE_POSTINGS, INBOX[tables.LATE_POSTINGS]), warehouse) == 0
+    run("compact")
     run("show", "--table", "md_account_d", "--save", str(tmp_path / "saved"))
     assert tuples(spark.read.parquet(str(tmp_path / "saved"))) == accounts
 

@@ -1,20 +1,26 @@
 """JDBC transfers, against a Derby database that runs inside the test's own JVM."""
 
+from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from saldo.jobs import database_close
+from saldo.queries.database import database_append_postings
 from saldo.sources import database as database_module
 from saldo.sources.database import Database
-from saldo.tables import POSTINGS
-from tests.builders import frame, jan, settings, tuples
+from saldo.tables import ACCOUNTS, BALANCES, POSTINGS, REPORT, RUNS, TURNOVER
+from tests.builders import SMALL_BANK, account, frame, jan, settings, tuples, write_tables
 
 ROWS = [(jan(1), 1, 2, None, Decimal("123456789012345.12345678"))] * 2 + [(jan(30), 3, 4, Decimal("-1e-8"), 0)]
 
 
 @pytest.fixture
 def database(spark, tmp_path):
-    named = {"spark.saldo.jdbc.url": f"jdbc:derby:{tmp_path}/bank;create=true", "spark.saldo.jdbc.connections": "3"}
+    url = f"jdbc:derby:{tmp_path}/bank;create=true"
+    options = {"url": url, "connections": "3", "schema.dm": "marts", "table.ft_posting_f": "journal"}
+    named = {f"spark.saldo.jdbc.{name}": value for name, value in options.items()}
     with settings(spark, named):
         return Database.from_settings(spark)
 
@@ -28,17 +34,58 @@ def test_replacing_empties_the_table_and_appending_does_not(spark, database):
     assert stored.rdd.getNumPartitions() == 3
 
 
-def test_a_load_that_a_retried_task_has_doubled_is_repeated(spark, database, monkeypatch):
-    write, retries = Database._write, ["append"]
+def test_only_the_day_that_a_retried_task_has_doubled_is_loaded_again(spark, database, monkeypatch):
+    write, sizes = Database._write, []
 
     def write_with_one_retry(self, table, rows, name, mode):
         write(self, table, rows, name, mode)
-        if retries:
-            write(self, table, rows.limit(1), name, retries.pop())
+        sizes.append(rows.count())
+        if sizes == [0, 3]:
+            write(self, table, rows.where("credit_account_rk = 3"), name, mode)
 
     monkeypatch.setattr(Database, "_write", write_with_one_retry)
     assert database.replace(POSTINGS, frame(spark, POSTINGS, ROWS)) == 3
-    assert tuples(database.read(POSTINGS)) == ROWS
+    assert sizes == [0, 3, 1] and tuples(database.read(POSTINGS)) == ROWS
+
+
+def test_a_heavy_day_is_read_over_several_connections_after_a_load_in_waves(spark, database, monkeypatch):
+    monkeypatch.setattr(database_module, "_ROWS_PER_TRANSACTION", 2)
+    rows = [(jan(5 if number > 9 else number + 1), -number, 7, 1, 1) for number in range(300)]
+    database.replace(POSTINGS, frame(spark, POSTINGS, rows))
+    stored = database.read(POSTINGS)
+    assert tuples(stored) == sorted(rows)
+    assert max(size for _, size in tuples(stored.groupBy(F.spark_partition_id()).count())) < 200
+
+
+def test_the_database_computes_the_totals_of_the_table_that_the_caller_names(spark, database, tmp_path, capsys):
+    totals = database_append_postings(spark, write_tables(tmp_path / "in", {POSTINGS: ROWS}), database, "ds.entries")
+    totals.explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert tuples(totals) == [(jan(1), 2, 2, 0, 2 * ROWS[0][-1]), (jan(30), 1, 0, Decimal("-1e-8"), 0)]
+    assert tuples(database.query("SELECT COUNT(*) AS entries FROM ds.entries")) == [(3,)]
+
+
+def test_a_close_that_stops_is_run_again_and_the_next_month_carries_on(spark, database, warehouse, monkeypatch):
+    content = SMALL_BANK | {ACCOUNTS: [account(1, last=90)], TURNOVER: [(jan(day), 8, 1, 1, 1, 1) for day in (-3, 2)]}
+    for table, rows in content.items():
+        database.replace(table, frame(spark, table, rows))
+
+    def stop_after_balances(self, table, *arguments, load=Database._load):
+        loaded = load(self, table, *arguments)
+        if table == BALANCES:
+            raise RuntimeError("stopped halfway")
+        return loaded
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped halfway"):
+        patch.setattr(Database, "_load", stop_after_balances)
+        database_close.close_month(database, warehouse.audit, date(2018, 2, 1))
+    assert tuples(warehouse.read(RUNS).where("status = 'FAILED'"), "process_name") == [("database_write",)]
+
+    for month in (2, 3):
+        database_close.close_month(database, warehouse.audit, date(2018, month, 1))
+    assert tuples(database.read(TURNOVER), "on_date") == [(jan(day),) for day in (-3, 9, 10, 12)]
+    assert tuples(database.query("SELECT COUNT(*) AS days FROM marts.dm_account_balance_f")) == [(5 + 31 + 28,)]
+    assert tuples(database.read(REPORT), "balance_in_total", "balance_out_total") == [(1000, 1120), (1120, 1120)]
 
 
 def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
