@@ -17,6 +17,10 @@ KEY = ["doc", "variant"]
 
 _LAST_ID = 2**63 - 1
 
+# Findings are broadcast up to this size, counted as their numbers plus an allowance for each row.
+FINDINGS_BROADCAST_BYTES = 32 * 2**20
+_ROW_BYTES = 64
+
 
 def _key_columns() -> list[Column]:
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
@@ -57,6 +61,22 @@ def settle(rows: DataFrame, label: str, **metrics: Column) -> Staged:
         return Staged(rows, label, **metrics)
 
 
+class Findings:
+    """A staged table with one row for some of the documents, and perhaps an array of ``numbers`` in each.
+
+    Texts far outweigh findings, so these are broadcast while their measured size allows, and shuffled beyond that.
+    """
+
+    def __init__(self, rows: DataFrame, label: str, numbers: str | None = None) -> None:
+        count = F.size(numbers).cast("long") if numbers else F.lit(0)
+        self._table = settle(rows, label, size=F.sum(_ROW_BYTES + 8 * count))
+        is_small = (self._table.metrics["size"] or 0) <= FINDINGS_BROADCAST_BYTES
+        self.rows = self._table.rows.hint("broadcast" if is_small else "merge")
+
+    def discard(self) -> None:
+        self._table.discard()
+
+
 class Groups:
     """Staged aggregates of ``rows`` by ``keys``, the first of them a number, with each group's count of ``members``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -20,8 +21,9 @@ def or_empty(text: Column | str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space, which is what Java's ``\\s`` matches."""
-    return F.array_remove(F.split(or_empty(text), r"\s"), "")
+    """The runs of characters between ASCII white space. Splitting at a single character needs no pattern matching."""
+    spaced = functools.reduce(lambda rest, sign: F.replace(rest, F.lit(sign), F.lit(" ")), "\t\n\v\f\r", or_empty(text))
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def shingle_set(text: Column | str, size: int = SHINGLE_WORDS) -> Column:

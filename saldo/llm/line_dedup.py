@@ -2,9 +2,9 @@
 
 The join is PPJoin (Xiao et al., 2008). With all tokens in one order, two similar lines share a token among
 the first few of each, their *prefixes*. The prefix filter is applied twice. In hash order, which needs no
-counts, it rules out the great majority of lines, which share no prefix token with any other. The remaining
-lines order their tokens by rarity, meet on their prefixes under the length and positional filters, and
-are verified on their whole sets.
+counts, it rules out the great majority of lines, which share too little with all others together. The
+remaining lines order their tokens by rarity, meet on their prefixes under the length and positional filters,
+and are verified on their whole sets.
 
 One earlier match is enough to remove a line. So each line first tries the two likeliest partners of each token,
 which settles a crowd of near copies in linear time, and only the lines left over try all their partners.
@@ -18,13 +18,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.corpus import KEY, Groups, keyed_rows, keyed_texts, new_text, settle, unpack
+from saldo.llm.corpus import KEY, Findings, Groups, keyed_rows, keyed_texts, new_text, settle, unpack
 from saldo.llm.expressions import SHINGLE_WORDS, let, shingle_set
 from saldo.operators import skew
 
 # A line's tokens are also XORed into this many 64-bit numbers. Bits that differ bound the overlap from above.
 _PARITY_WORDS = 4
 
+# This many lines per task show which tokens would overload one. They decide only how the work is dealt out.
+_SAMPLED_LINES = 100
+
 
 @dataclass(frozen=True)
 class LineDedup:
@@ -47,8 +50,7 @@ class LineDedup:
         Lines end at line feeds, and are ordered by document and then by position. They are judged on the input,
         so a line that goes still removes later ones. Lines without words stay, and a null text stays null.
         """
-        places = self.later_matches(docs).groupBy(*KEY).agg(F.collect_set("number").alias("removed"))
-        removed = F.col("removed")
+        places, removed = _per_document(self.later_matches(docs), "removed-lines").rows, F.col("numbers")
 
         def without_removed(lines: Column) -> Column:
             staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
@@ -62,17 +64,19 @@ class LineDedup:
     def later_matches(self, docs: DataFrame) -> DataFrame:
         """The document ``KEY`` and the ``number``, from 0, of each line that matches an earlier one."""
         texts = keyed_texts(docs)
-        lines = settle(self._outline(texts), "lines")
-
-        # Lines with equal sets have equal partners, so the first stands for all, and the others go at once.
-        sets = Groups(lines.rows, ["digest", "least"], first=F.min("place"))
-        repeated = sets.rows.where("members > 1")
-        copies = skew.salted_join(lines.rows.drop("prefix"), repeated, sets.keys, sets.hot_keys).where("place > first")
-
-        suspects = sets.rows.join(_sharing_a_prefix_token(lines.rows), "digest", "left_semi").select("first.*")
-        wanted = settle(suspects.groupBy(*KEY).agg(F.collect_list("number").alias("numbers")), "suspects")
-        later = settle(copies.select("place.*"), "copies").rows
-        for table in (lines, sets):
+        place = F.struct(*KEY, "number").alias("place")
+        outline = _lines(texts).select(place, _digest(0, "digest"), _digest(1, "rest"))
+        lines = settle(outline, "lines", count=F.count("*"))
+
+        # Equal lines have equal partners, so the first stands for all, and the others go at once.
+        equal = Groups(lines.rows, ["digest", "rest"], min_members=2, first=F.min("place"))
+        later = settle(equal.join(lines.rows).where("place > first").select("place.*"), "copies").rows
+
+        passed = self._screen(_lines(texts).select("line"), lines.metrics["count"])
+        screened = skew.salted_join(lines.rows, passed, ["digest"], equal.hot_keys)
+        suspects = screened.groupBy("digest", "rest").agg(F.min("place").alias("first")).select("first.*")
+        wanted = _per_document(suspects, "suspects")
+        for table in (lines, equal):
             table.discard()
 
         candidates = settle(self._token_sets(texts.join(wanted.rows, KEY)), "candidates")
@@ -82,16 +86,39 @@ class LineDedup:
             table.discard()
         return later
 
-    def _outline(self, texts: DataFrame) -> DataFrame:
-        """For each line with a word: its ``place``, 128 bits that stand for its set, and its prefix in hash order."""
-        lines = texts.select(*KEY, F.posexplode(F.split("text", "\n")).alias("number", "line"))
-        sets = lines.where(F.col("line").rlike(r"\S")).withColumn("tokens", shingle_set("line", self.shingle_words))
-        return sets.select(
-            F.struct(*KEY, "number").alias("place"),
-            F.xxhash64("tokens").alias("digest"),
-            F.col("tokens")[0].alias("least"),
-            F.slice("tokens", 1, self._prefix_length(F.size("tokens"))).alias("prefix"),
-        )
+    def _screen(self, lines: DataFrame, count: int) -> DataFrame:
+        """The ``digest`` of each of ``count`` lines that shares enough of its prefix in hash order to match another.
+
+        Prefixes that are longer by k tokens have k more in common (Wang, Li and Feng, 2012). A few more tokens
+        thus keep a chance phrase or a short quotation from making a long line a candidate.
+        """
+        numerator, denominator = self._ratio()
+        size = F.size("tokens")
+        least_overlap = F.ceil(size * numerator / denominator)
+
+        def extension(size: Column) -> Column:
+            return (2 + size / 16).cast("int")
+
+        def postings(lines: DataFrame) -> DataFrame:
+            prefixes = lines.withColumn("tokens", shingle_set("line", self.shingle_words)).select(
+                _digest(0, "digest"),
+                F.least(extension(least_overlap) + 1, least_overlap).alias("needed"),
+                F.slice("tokens", 1, self._prefix_length(size) + extension(size)).alias("prefix"),
+            )
+            return prefixes.select("digest", "needed", F.explode_outer("prefix").alias("token"))
+
+        # A hot token is taken as shared. It gets a scattered odd key, at which a line may meet itself.
+        sample = postings(lines.sample(min(1.0, _SAMPLED_LINES * skew.salt_count(lines) / max(count, 1)), seed=0))
+        hot = skew.pick_hot_keys(lines, *sample.agg(skew.frequent_keys(lines, "token"), F.count("*")).first())
+        scattered = F.xxhash64("token", "digest").bitwiseOR(1)
+        key = F.when(F.col("token").isin(list(hot)), scattered).otherwise(F.col("token").bitwiseAND(-2))
+        keyed = postings(lines.distinct()).withColumn("token", key)
+
+        # Both sides use all columns, so that they are one and the same shuffle.
+        meets = "a.token = b.token AND (a.digest <> b.digest OR a.needed <> b.needed OR a.token & b.token & 1 = 1)"
+        shared = keyed.alias("a").join(keyed.hint("shuffle_hash").alias("b"), F.expr(meets), "left_semi")
+        per_line = shared.groupBy("digest").agg((F.count("*") >= F.min("needed")).alias("passes"))
+        return per_line.where("passes").select("digest")
 
     def _token_sets(self, texts: DataFrame) -> DataFrame:
         """The lines ``numbers`` of ``texts``, each with a ``line`` id, its ``place`` and its ``tokens``."""
@@ -146,12 +173,15 @@ class LineDedup:
         listed = settle(distinct, "pairs", count=F.count("*"), partners=skew.frequent_keys(pairs, "partner"))
         popular = skew.pick_hot_keys(pairs, listed.metrics["partners"], listed.metrics["count"])
 
+        involved = Findings(listed.rows.selectExpr("stack(2, line, partner) AS line").distinct(), "paired-lines")
+        lines = lines.select("line", "tokens").join(involved.rows, "line")
         partners = lines.select(F.col("line").alias("partner"), F.col("tokens").alias("others"))
         both = skew.salted_join(listed.rows, partners, ["partner"], popular).join(lines, "line")
         overlap = F.size(F.array_intersect("tokens", "others"))
         matches = both.where(self._is_enough(overlap, F.size("tokens") + F.size("others")))
         verified = settle(matches.select("line").distinct(), "matches")
-        listed.discard()
+        for table in (listed, involved):
+            table.discard()
         return verified.rows
 
     def _may_match(self, own: Column, other: Column) -> Column:
@@ -175,12 +205,18 @@ class LineDedup:
         return [F.lit(part).cast("long") for part in exact.as_integer_ratio()]
 
 
-def _sharing_a_prefix_token(lines: DataFrame) -> DataFrame:
-    """The ``digest`` of each set that has a prefix token in common with a different set."""
-    postings = lines.select("digest", F.explode("prefix").alias("token"))
-    shared = postings.groupBy("token").agg((F.min("digest") < F.max("digest")).alias("shared")).where("shared")
-    tokens = settle(shared.select("token"), "shared-tokens").rows
-    return postings.join(tokens.hint("shuffle_hash"), "token", "left_semi").select("digest").distinct()
+def _lines(texts: DataFrame) -> DataFrame:
+    """``KEY``, ``number`` and ``line`` of each line with a word."""
+    lines = texts.select(*KEY, F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    return lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
+
+
+def _per_document(places: DataFrame, label: str) -> Findings:
+    return Findings(places.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")), label, "numbers")
+
+
+def _digest(half: int, name: str) -> Column:
+    return F.xxhash64(F.lit(half), "line").alias(name)
 
 
 def _parity(tokens: str) -> Column:
