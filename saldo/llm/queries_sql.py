@@ -1,4 +1,4 @@
-"""DuckDB SQL for the corpus queries whose results SQL can state. It compares words, not hashes, and needs unique ids."""
+"""DuckDB SQL for the corpus queries that SQL can state. It compares words, not hashes, and needs unique ids."""
 
 _WORD = r"'[^\x20\x09-\x0D]+'"
 
@@ -56,7 +56,8 @@ LINE_DEDUP = f"""
             FROM (SELECT doc_id, string_split(text, chr(10)) AS list FROM documents)
         )
     ), sets AS (
-        SELECT id, {_shingles("words")} AS shingles FROM (SELECT id, regexp_extract_all(line, {_WORD}) AS words FROM lines)
+        SELECT id, {_shingles("words")} AS shingles
+        FROM (SELECT id, regexp_extract_all(line, {_WORD}) AS words FROM lines)
     ), {_SIMILAR_SETS}, shortened AS (
         SELECT doc_id, count(*) FILTER (goes) AS removed,
                coalesce(string_agg(line, chr(10) ORDER BY id) FILTER (NOT goes), '') AS kept

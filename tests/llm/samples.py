@@ -26,8 +26,8 @@ def frame(spark, rows, clashing=True):
 
 
 def labels_frame(spark, rows):
-    columns = {"doc_id": pa.array([row[0] for row in rows], "int64"), "quality": pa.array([row[1] for row in rows], "int32")}
-    return spark.createDataFrame(pa.table(columns))
+    schema = pa.schema({"doc_id": "int64", "quality": "int32"})
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
 def assert_passed_through(table):

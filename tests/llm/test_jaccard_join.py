@@ -32,7 +32,8 @@ def families():
         original = samples.prose(size, size)
         texts += [samples.edited(original, rng, rng.randrange(size // 25 + 2)) for _ in range(8)]
         texts += [original[: len(original) * share // 20] for share in (14, 15, 16)]
-    texts += itertools.accumulate(range(15), lambda words, _: samples.edited(words, rng, 2), initial=samples.prose(1, 90))
+    start = samples.prose(1, 90)
+    texts += itertools.accumulate(range(15), lambda words, _: samples.edited(words, rng, 2), initial=start)
     texts += [passage + samples.prose(f"tail{number}", rng.randrange(3, 25)) for number in range(60)]
     return [(doc_id, " ".join(words)) for doc_id, words in zip(rng.sample(range(900), len(texts)), texts)]
 

@@ -33,9 +33,11 @@ def test_mined_rules_and_their_verdicts_are_those_of_trying_every_combination(sp
     for number in range(600):
         name, zone = rng.choice(["casino", "free", "news", "shop"]), rng.choice(["test", "invalid"])
         folder, page = rng.choice(["pills", "docs", "blog"]), rng.choice(["buy", "read"])
-        is_bad = name == "casino" or (name, folder) == ("free", "pills") or (name, zone, page) == ("shop", "test", "buy")
+        is_bad = name == "casino" or (name, folder) == ("free", "pills")
+        is_bad |= (name, zone, page) == ("shop", "test", "buy")
+        is_bad ^= rng.random() < 0.02
         tokens = {f"host:{name}", f"host:{zone}", f"path:{folder}", "path:0", f"query:{page}"}
-        examples[f"https://{name.upper()}.{zone}/{folder}/{number}?{page}#top"] = (tokens, is_bad ^ (rng.random() < 0.02))
+        examples[f"https://{name.upper()}.{zone}/{folder}/{number}?{page}#top"] = (tokens, is_bad)
 
     confident = {}
     for size in (1, 2, 3):
@@ -78,5 +80,6 @@ def test_long_urls_with_the_same_tokens_do_not_blow_up_and_an_override_beats_a_m
     path = "/".join(a + b for a, b in itertools.product("abcdefgh", repeat=2))
     rows = [(f"http://spam.test/{path}/{number}", True) for number in range(30)]
     rules = mine_rules(labelled(spark, rows), Mining(basket_size=8))
-    judged = judge_urls(pages(spark, [f"http://example.{zone}/{path}" for zone in ("net", "org")]), rules, URL_OVERRIDES)
+    urls = [f"http://example.{zone}/{path}" for zone in ("net", "org")]
+    judged = judge_urls(pages(spark, urls), rules, URL_OVERRIDES)
     assert tuples(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
