@@ -234,9 +234,9 @@ REPORT = Table(
 CONSOLIDATED_REPORT = Table(
     "dm",
     "dm_f101_consolidated",
-    (*(replace(each, type=TOTAL) if each.type == AMOUNT else each for each in REPORT.fields), Field("branches", BIGINT)),
+    tuple(replace(each, type=TOTAL) if each.type == AMOUNT else each for each in REPORT.fields),
     key=REPORT.key,
-)
+).extended(Field("branches", BIGINT))
 
 # The audit.
 

@@ -60,9 +60,10 @@ def test_money_is_lost_at_a_gap_or_closure_before_the_last_day_even_if_only_in_r
 
 
 def test_a_leg_is_dropped_one_day_outside_a_version_but_not_on_its_ends(run):
+    known = [debit(day, 1, day) for day in (4, 5, 10, 11, 11, 12, 20, 21)]
     content = {
         ACCOUNTS: [account(1, 5, 10), account(1, 12, 20), account(99)],
-        POSTINGS: [*(debit(day, 1, day) for day in (4, 5, 10, 11, 11, 12, 20, 21)), debit(3, 2, None), debit(9, 2, None)],
+        POSTINGS: [*known, debit(3, 2, None), debit(9, 2, None)],
     }
     assert run(postings.dropped_posting_legs, content) == [
         (1, "debit", "closed", 1, 21, jan(21), jan(21)),
@@ -100,10 +101,11 @@ def test_an_average_halfway_between_two_kopecks_is_rounded_away_from_zero(run):
 
 
 def test_a_statement_runs_on_across_tasks_and_restarts_after_a_gap(spark, run):
+    second_day = [debit(2, 1, None), debit(2, 1, 5), debit(2, 1, 5), (jan(2), 1, 99, 30, 0)]
     content = {
         ACCOUNTS: [account(1, last=10), account(1, first=12, last=90)],
         SNAPSHOTS: [(jan(0), 1, 34, 100)],
-        POSTINGS: [debit(2, 1, None), *[debit(2, 1, 5)] * 2, (jan(2), 1, 99, 30, 0), debit(11, 1, 9), debit(40, 1, LEAST)],
+        POSTINGS: [*second_day, debit(11, 1, 9), debit(40, 1, LEAST)],
     }
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert run(postings.account_statements, content) == [
