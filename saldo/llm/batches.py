@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 # A task works on about this many bytes of text at a time, or on one longer text.
 _BLOCK_BYTES = 2 * 2**20
 
+# Spark's own batches have 64 MB, of which a worker and its JVM hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 6 * 2**20
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -26,6 +29,13 @@ def blocks(batches: Iterable[pa.RecordBatch], size: int = _BLOCK_BYTES) -> Itera
             yield batch.slice(start, count)
 
 
+def map_batches(rows: DataFrame, function: Callable, schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over texts. A session that sets no size for Arrow batches gets a small one from now on."""
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def map_texts(
     rows: DataFrame, measure: Callable[[pa.RecordBatch], Sequence[np.ndarray]], results: str, keep: Sequence[str]
 ) -> DataFrame:
@@ -36,7 +46,7 @@ def map_texts(
         for block in blocks(batches):
             yield pa.record_batch([*(block[name] for name in keep), *measure(block)], schema.names)
 
-    return rows.mapInArrow(measured, schema)
+    return map_batches(rows, measured, schema)
 
 
 def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -72,8 +82,9 @@ def pack_by(destinations: np.ndarray, records: np.ndarray) -> tuple[np.ndarray,
     return destinations[order[starts]], pa.Array.from_buffers(pa.binary(), len(starts), buffers)
 
 
-def unpack_records(packed: pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_pylist()), dtype)
+def unpack_records(packed: pa.Array | pa.ChunkedArray, dtype: np.dtype | str) -> np.ndarray:
+    """The records of binary values, end to end."""
+    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), dtype)
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,18 +1,18 @@
-"""Byte-level BPE encoding and decoding with Spark's higher-order functions.
+"""Byte-level BPE: encoding with Spark's higher-order functions, and decoding.
 
-A task splits its texts into words and lists the distinct ones, which are about one in twenty. A fold over
-the bytes of each distinct word then applies the merges in order of rank, looked up in a literal map, and the
-documents gather the ids of their words. Nothing is shuffled. The ids are those of the tiktoken library.
+A fold over the bytes of a word applies the merges in order of rank, looked up in a literal map. It is slow, so
+it sees only distinct words: the most frequent ones are folded once and broadcast, and each task folds the other
+distinct words of its own texts. The documents then gather the ids of their words, which are those of the
+tiktoken library. Decoding lays the tokens' bytes end to end. No text is shuffled.
 """
 
 from __future__ import annotations
 
 import base64
+import functools
 import heapq
 import itertools
 import json
-import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
@@ -22,131 +22,173 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
-from saldo.llm.batches import as_lists, blocks, runs
+from saldo.llm.batches import as_lists, blocks, map_batches, runs, unpack_records
+from saldo.llm.corpus import settle
 from saldo.llm.expressions import let, or_empty
 
 # The public split pattern of GPT-2: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The bytes that a white-space character can end with. A space after any other byte always starts a new word,
+# and so does any other ASCII sign after an ASCII letter.
+_ENDS_OF_WHITE_SPACE = sorted({sign.encode()[-1] for sign in map(chr, range(0x3001)) if sign.isspace()})
+
 # Words are made distinct within this many bytes of text.
-_BLOCK_BYTES = 32 * 2**20
+_BLOCK_BYTES = 8 * 2**20
 _WORDS_PER_BATCH = 200_000
 
+# Up to this many words of up to so many bytes are broadcast, picked from this share of the texts. They only save
+# work: a word has the same ids wherever it is folded.
+_SHARED_WORDS, _SHARED_WORD_BYTES, _SAMPLED_SHARE = 500_000, 32, 0.2
+
 # The fold is quadratic in a word's bytes. The rare longer word gets the same merges from a heap.
 _LONGEST_FOLDED = 1024
 
-# A part of a word is one number: the rank of its merge with the next part, and below that its first byte's
-# offset. The least number is thus the best merge, and the leftmost one among equals.
-_OFFSET_BITS = 32
-_NO_MERGE = 2**30
+# A part of a word is one number of three fields: the rank of its merge with the next part, its index, and its
+# own id. The least number is thus the best merge, the leftmost among equals, and says where it is.
+_FIELD_BITS = 21
+_FIELD_MASK = _NO_MERGE = 2**_FIELD_BITS - 1
+
+# A prime that scatters the many pairs of small ids over the buckets of the rank map.
+_BUCKET_STRIDE = 4099
 
 
 class BytePairCodec:
     """Encodes and decodes by ``ranks``, which map each token's bytes to its id and must have all single bytes."""
 
-    def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
+    def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self.ranks, self.pattern = dict(ranks), pattern
+        if not all(0 <= rank < _NO_MERGE for rank in ranks.values()):
+            raise ValueError(f"ranks must lie from 0 to under {_NO_MERGE}")
+        self.ranks = dict(ranks)
 
     @classmethod
-    def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> BytePairCodec:
+    def from_file(cls, path: str) -> BytePairCodec:
         """Read a local rank file: on each line a token in base64 and its rank."""
         with open(path, "rb") as lines:
             entries = [line.split() for line in lines if line.strip()]
-        return cls({base64.b64decode(token): int(rank) for token, rank in entries}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
-    def encode(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the ``ids`` of the whole text for every row. A null text has no ids; no token is special."""
-        pattern, ranks = self.pattern, docs.sparkSession.sparkContext.broadcast(self.ranks)
+    def encode(self, docs: DataFrame, packed: bool = False, round_trip: bool = False) -> DataFrame:
+        """``doc_id`` and the ``ids`` of the whole text for every row. A null text has no ids; no token is special.
+
+        The ids are an array, or if ``packed`` unsigned 32-bit integers with the low byte first, as in training files.
+        ``round_trip`` also does the work of ``decode``, before the ids leave the worker.
+        """
+        pieces, ranks = self._pieces(), docs.sparkSession.sparkContext.broadcast(self.ranks)
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-        listed = texts.mapInArrow(
-            lambda batches: (_list_words(block, pattern) for block in blocks(batches, _BLOCK_BYTES)),
-            "doc_ids array<long>, counts binary, places binary, words array<binary>, long_words array<binary>",
+        shared = docs.sparkSession.sparkContext.broadcast(self._fold_frequent_words(texts, pieces))
+        listed = map_batches(
+            texts,
+            lambda batches: (_list_words(block, pieces, shared.value) for block in blocks(batches, _BLOCK_BYTES)),
+            "doc_ids array<long>, counts binary, places binary,"
+            " known array<array<int>>, words array<array<int>>, long_words array<binary>",
         )
-        merged = listed.withColumn("words", F.transform("words", lambda word: self.merge(word)))
-        return merged.mapInArrow(lambda batches: _gather(batches, ranks), "doc_id long, ids array<int>")
-
-    def decode(self, ids: Column | str) -> Column:
-        """The bytes that ``ids`` stand for, which need not end on a character. An unknown id is an error."""
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        listed = [base64.b64encode(by_id[rank]).decode() if rank in by_id else None for rank in range(max(by_id) + 1)]
-        pieces = F.from_json(F.lit(json.dumps(listed)), "array<binary>")
-
-        # Spark joins only strings, but its casts between binary and string leave any bytes as they are.
-        def piece(token: Column) -> Column:
-            unknown = F.raise_error(F.concat_ws(" ", F.lit("unknown token id"), token.cast("string")))
-            return F.coalesce(F.get(pieces, token), unknown).cast("string")
-
-        return F.concat_ws("", F.transform(ids, piece)).cast("binary")
-
-    def merge(self, word: Column) -> Column:
-        """The ids of one binary ``word``, which may not be empty."""
-        table, bucket_count = self._rank_table()
-
-        def rank_of(table: Column, piece: Column) -> Column:
-            # Maps compare strings directly, and JSON wants them valid; hexadecimal digits serve both.
-            return F.get(table, F.crc32(piece).bitwiseAND(bucket_count - 1).cast("int"))[F.hex(piece)]
-
-        def encoded(table: Column) -> Column:
-            def rank_between(start: Column, end: Column) -> Column:
-                return rank_of(table, F.substring(word, start + 1, end - start))
-
-            whole = rank_of(table, word)
-            return F.when(whole.isNotNull(), F.array(whole)).otherwise(_fold(F.length(word), rank_between))
+        merged = listed.withColumn("words", self._merge_each(listed.words))
+        schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
+        gather = functools.partial(_gather, ranks=ranks, packed=packed)
+        if not round_trip:
+            return merged.mapInArrow(gather, schema)
+        return merged.mapInArrow(lambda batches: _concatenate(gather(batches), pieces), f"{schema}, decoded binary")
+
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """Every row of ``encoded`` with the bytes of its ``ids``, packed or not, joined as ``decoded``.
+
+        The bytes need not end on a character. Null ids give no bytes, and an unknown id is an error.
+        """
+        rows, pieces = encoded.drop("decoded"), self._pieces()
+        schema = StructType([*rows.schema, StructField("decoded", BinaryType())])
+        return rows.mapInArrow(lambda batches: _concatenate(batches, pieces), schema)
+
+    def _fold_frequent_words(self, texts: DataFrame, pieces: pa.BinaryArray) -> pa.Table:
+        """``word`` and ``ids`` of the words that most blocks of a sample have."""
+
+        def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"word": _split(block["text"])[0]}) for block in blocks(batches))
+
+        def unmerged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (batch.append_column("ids", _unmerged_ids(batch["word"], pieces)) for batch in batches)
+
+        words = map_batches(texts.sample(_SAMPLED_SHARE, seed=0), per_block, "word binary")
+        counted = words.where(F.length("word") <= _SHARED_WORD_BYTES).groupBy("word").count()
+        # Words fall into a few thousand classes, by count and then by shortness, and whole classes are taken.
+        priority = F.floor(4 * F.log2("count")) * _SHARED_WORD_BYTES - F.length("word")
+        ranked = settle(counted.select("word", priority.alias("priority")), "words")
+        classes = sorted(ranked.rows.groupBy("priority").count().collect(), reverse=True)
+        totals = itertools.accumulate(size for _, size in classes)
+        taken = [each.priority for each, total in zip(classes, totals, strict=True) if total <= _SHARED_WORDS]
+
+        frequent = ranked.rows.where(F.col("priority").isin(taken)).select("word")
+        dealt = frequent.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+        listed = dealt.mapInArrow(unmerged, "word binary, ids array<int>")
+        folded = listed.withColumn("ids", self._merge_each(F.array("ids"))[0]).toArrow().combine_chunks()
+        ranked.discard()
+        return folded
+
+    def _merge_each(self, words: Column) -> Column:
+        """Turn each of ``words`` from the ids of its single bytes into the ids of its tokens.
+
+        The rank map has every pair of tokens that make a third. Spark searches a map entry by entry, so it is cut
+        into so many buckets that the left id alone identifies a pair within one.
+        """
+        bucket_count = max(self.ranks.values()) + 1
+
+        def bucket_of[T: (int, Column)](left: T, right: T) -> T:
+            return (left * _BUCKET_STRIDE + right) % bucket_count
 
-        return let(table, encoded)
-
-    def _rank_table(self) -> tuple[Column, int]:
-        """The ranks as a literal. Spark searches a map entry by entry, so it is cut into buckets by a checksum."""
-        bucket_count = 1 << (len(self.ranks) // 4).bit_length()
         buckets = [{} for _ in range(bucket_count)]
         for token, rank in self.ranks.items():
-            buckets[zlib.crc32(token) % bucket_count][token.hex().upper()] = rank
-        return F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,int>>"), bucket_count
+            for cut in range(1, len(token)):
+                if None not in (pair := (self.ranks.get(token[:cut]), self.ranks.get(token[cut:]))):
+                    buckets[bucket_of(*pair)][pair[0]] = rank
+        parsed = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,long>>")
 
+        def merged(rank_map: Column) -> Column:
+            def rank_of(left: Column, right: Column) -> Column:
+                return rank_map[bucket_of(left, right)][left]
 
-def little_endian(ids: Column | str) -> Column:
-    """Ids as unsigned 32-bit integers, low byte first, which is how training files usually hold them."""
-    pairs = json.dumps([base64.b64encode(number.to_bytes(2, "little")).decode() for number in range(2**16)])
-    table = F.from_json(F.lit(pairs), "array<binary>")
+            return F.transform(words, lambda word: _fold(word, rank_of))
 
-    def packed(token: Column) -> Column:
-        return F.concat(table[token.bitwiseAND(2**16 - 1)], table[F.shiftright(token, 16)]).cast("string")
+        return let(parsed.cast("array<map<long,long>>"), merged)
 
-    return F.concat_ws("", F.transform(ids, packed)).cast("binary")
+    def _pieces(self) -> pa.BinaryArray:
+        """The bytes of each id, or null for one that the vocabulary skips."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
 
-def _fold(length: Column, rank_between: Callable[[Column, Column], Column]) -> Column:
-    """Merge the bytes of a word until no neighbours make a token. A last, empty part marks the word's end."""
+def _fold(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+    """Merge the ids of a word, best rank first, until no neighbours make a token. A merge's rank is the new id."""
 
-    def part(start: Column, end_of_next: Column) -> Column:
-        rank = F.coalesce(rank_between(start, end_of_next), F.lit(_NO_MERGE))
-        return F.shiftleft(rank.cast("long"), _OFFSET_BITS).bitwiseOR(start.cast("long"))
+    def part(index: Column, own: Column, following: Column) -> Column:
+        rank = F.coalesce(rank_of(own, following), F.lit(_NO_MERGE))
+        return F.shiftleft(F.shiftleft(rank, _FIELD_BITS).bitwiseOR(index), _FIELD_BITS).bitwiseOR(own)
 
-    def offset(parts: Column, index: Column) -> Column:
-        return F.get(parts, index).bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
+    def merge(parts: Column, best: Column) -> Column:
+        # The part after the best goes, and only the best and the one before it get new ranks.
+        new_id = F.shiftright(best, 2 * _FIELD_BITS)
 
-    def merge_at(parts: Column, at: Column) -> Column:
-        # The part after ``at`` goes, and only the merged part and the one before it get new ranks.
-        def after_merge(following: Column, index: Column) -> Column:
-            renewed = part(offset(parts, index), offset(parts, index + 3))
-            return F.when(index > at, following).when(index < at - 1, F.get(parts, index)).otherwise(renewed)
+        def renewed(at: Column, following: Column, index: Column) -> Column:
+            return (
+                F.when(index > at, following - 2**_FIELD_BITS)
+                .when(index == at, part(index, new_id, F.get(parts, index + 2).bitwiseAND(_FIELD_MASK)))
+                .when(following == best, part(index, parts[index].bitwiseAND(_FIELD_MASK), new_id))
+                .otherwise(parts[index])
+            )
 
-        return F.transform(F.slice(parts, 2, F.size(parts)), after_merge)
+        at, followers = F.shiftright(best, _FIELD_BITS).bitwiseAND(_FIELD_MASK), F.slice(parts, 2, _LONGEST_FOLDED)
+        return let(at.cast("int"), lambda at: F.transform(followers, functools.partial(renewed, at)))
 
     def merge_best(parts: Column, _: Column) -> Column:
-        best = F.array_min(parts)
-        merged = let(F.array_position(parts, best).cast("int") - 1, lambda at: merge_at(parts, at))
-        return F.when(best < _NO_MERGE << _OFFSET_BITS, merged).otherwise(parts)
-
-    def ids(parts: Column) -> Column:
-        indexes = F.sequence(F.lit(0), F.size(parts) - 2)
-        return F.transform(indexes, lambda index: rank_between(offset(parts, index), offset(parts, index + 1)))
+        can_merge = F.array_min(parts) < _NO_MERGE << 2 * _FIELD_BITS
+        return F.when(can_merge, let(F.array_min(parts), lambda best: merge(parts, best))).otherwise(parts)
 
-    single_bytes = F.transform(F.sequence(F.lit(0), length), lambda at: part(at, F.when(at + 2 <= length, at + 2)))
-    return F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_best, ids)
+    single_bytes = F.transform(word, lambda own, index: part(index, own.cast("long"), F.get(word, index + 1)))
+    parts = F.aggregate(word, single_bytes, merge_best)
+    return F.transform(parts, lambda last: last.bitwiseAND(_FIELD_MASK).cast("int"))
 
 
 def _merge_long(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -171,33 +213,98 @@ def _merge_long(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
-def _list_words(block: pa.RecordBatch, pattern: str) -> pa.RecordBatch:
-    """One row for a block: its distinct words, long ones last, and the ``places`` among them of all its words."""
-    split, numbers = regex.compile(pattern).findall, defaultdict(itertools.count().__next__)
-    per_text = [np.fromiter(map(numbers.__getitem__, split(text.as_py())), np.int32) for text in block["text"]]
-    words = pa.array(list(numbers), pa.string()).cast(pa.binary())
+def _split(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, the number among them of every word in turn, and the words per text."""
+    chunks, first_chunks = _cut_at_spaces(texts.cast(pa.binary()))
+    distinct = chunks.dictionary.cast(pa.string())
+    # Nearly every chunk is one run of letters. Only the others need the pattern.
+    is_word = pc.match_substring_regex(distinct, r"^ ?\pL+$").to_numpy(zero_copy_only=False)
+    plain = as_lists(distinct.filter(is_word), np.ones(is_word.sum()))
+    split = pa.array(map(regex.compile(SPLIT_PATTERN).findall, distinct.filter(~is_word).to_pylist()), plain.type)
+    both, place_of = pa.concat_arrays([plain, split]), np.argsort(np.argsort(~is_word, kind="stable"), kind="stable")
+    words = both.flatten().dictionary_encode()
+    in_turn = pa.ListArray.from_arrays(both.offsets, words.indices).take(place_of[chunks.indices.to_numpy()])
+    counts = np.diff(in_turn.offsets.to_numpy()[first_chunks])
+    return words.dictionary.cast(pa.binary()), in_turn.values.to_numpy(), counts
+
+
+def _list_words(block: pa.RecordBatch, pieces: pa.BinaryArray, shared: pa.Table) -> pa.RecordBatch:
+    """One row for a block: its distinct words, as known, to fold and long ones, and the ``places`` of all words."""
+    words, numbers, counts = _split(block["text"])
+    found = pc.index_in(shared["word"], words)
+    known = found.drop_null().to_numpy()
     is_long = pc.binary_length(words).to_numpy() > _LONGEST_FOLDED
-    place_of = np.argsort(np.argsort(is_long, kind="stable")).astype(np.int32)
+    is_new = ~is_long
+    is_new[known] = False
+    place_of = np.empty(len(words), np.int32)
+    place_of[np.concatenate([known, np.flatnonzero(is_new), np.flatnonzero(is_long)])] = np.arange(len(words))
+    lists = {
+        "known": shared["ids"].filter(found.is_valid()).combine_chunks(),
+        "words": _unmerged_ids(words.filter(is_new), pieces),
+        "long_words": words.filter(is_long),
+    }
     columns = {
         "doc_ids": as_lists(block["doc_id"], [block.num_rows]),
-        "counts": [np.fromiter(map(len, per_text), np.int32).tobytes()],
-        "places": [place_of[np.concatenate(per_text)].tobytes()],
-        "words": as_lists(words.filter(~is_long), [np.sum(~is_long)]),
-        "long_words": as_lists(words.filter(is_long), [np.sum(is_long)]),
+        "counts": [counts.tobytes()],
+        "places": _slices(pa.py_buffer(place_of[numbers]), np.int32([0, numbers.nbytes])),
     }
-    return pa.record_batch(columns)
+    return pa.record_batch(columns | {name: as_lists(values, [len(values)]) for name, values in lists.items()})
+
+
+def _unmerged_ids(words: pa.BinaryArray, pieces: pa.BinaryArray) -> pa.ListArray:
+    """The ids of each word's single bytes. A word that is a token has that id, whether or not merges lead to it."""
+    byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), pieces).to_numpy()
+    single_bytes = as_lists(byte_ids[unpack_records(words, "u1")], pc.binary_length(words).to_numpy())
+    whole = pc.index_in(words, pieces)
+    return pc.if_else(whole.is_valid(), as_lists(whole, np.ones(len(words))), single_bytes)
 
 
-def _gather(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+def _cut_at_spaces(texts: pa.BinaryArray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Chunks that no word crosses, and where each text's chunks begin."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    content, bounds = content.slice(bounds[0], bounds[-1] - bounds[0]), bounds - bounds[0]
+    signs = np.frombuffer(content, np.uint8)
+    is_letter = (signs | 0x20) - np.uint8(ord("a")) < 26
+    may_be_white = np.isin(np.arange(256), _ENDS_OF_WHITE_SPACE).take(signs[:-1])
+    is_cut = np.zeros(len(signs) + 1, bool)
+    is_cut[1:-1] = (signs[1:] == ord(" ")) & ~may_be_white | is_letter[:-1] & ~is_letter[1:] & (signs[1:] < 0x80)
+    is_cut[bounds] = True
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    return _slices(content, cuts).dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+def _gather(batches: Iterator[pa.RecordBatch], ranks: Broadcast, packed: bool) -> Iterator[pa.RecordBatch]:
     """Turn blocks whose ``words`` have become ids into one row per document."""
     for batch in batches:
-        for doc_ids, counts, places, words, long_words in zip(*batch.columns, strict=True):
+        for doc_ids, counts, places, known, words, long_words in zip(*batch.columns, strict=True):
             long_ids = pa.array([_merge_long(word, ranks.value) for word in long_words.as_py()], words.values.type)
-            encoded = pa.concat_arrays([words.values, long_ids])
+            encoded = pa.concat_arrays([known.values, words.values, long_ids])
             counts, places = (np.frombuffer(value.as_buffer(), np.int32) for value in (counts, places))
             bounds = np.append(0, np.cumsum(counts))
             for first, size in zip(*runs(bounds[1:] // _WORDS_PER_BATCH), strict=True):
                 own = bounds[first : first + size + 1]
                 taken = encoded.take(places[own[0] : own[-1]])
-                ids = pa.ListArray.from_arrays(taken.offsets.take(own - own[0]), taken.values)
+                offsets, values = taken.offsets.to_numpy()[own - own[0]], taken.values
+                ids = _slices(values.buffers()[1], 4 * offsets) if packed else pa.ListArray.from_arrays(offsets, values)
                 yield pa.record_batch({"doc_id": doc_ids.values.slice(first, size), "ids": ids})
+
+
+def _concatenate(batches: Iterator[pa.RecordBatch], pieces: pa.BinaryArray) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        is_packed = not pa.types.is_list(batch["ids"].type)
+        lengths = pc.divide(pc.binary_length(batch["ids"]), 4) if is_packed else pc.list_value_length(batch["ids"])
+        bounds = np.append(0, np.cumsum(lengths.fill_null(0).to_numpy()))
+        for first, size in zip(*runs(bounds[1:] // _WORDS_PER_BATCH), strict=True):
+            rows = batch.slice(first, size)
+            ids = unpack_records(rows["ids"].drop_null(), "<u4") if is_packed else rows["ids"].flatten().to_numpy()
+            taken = pieces.take(pa.array(ids, mask=(ids < 0) | (ids >= len(pieces))))
+            if taken.null_count:
+                raise ValueError(f"unknown token id {ids[np.flatnonzero(taken.is_null())[0]]}")
+            _, ends, content = taken.buffers()
+            offsets = np.frombuffer(ends, np.int32)[bounds[first : first + size + 1] - bounds[first]]
+            yield rows.append_column("decoded", _slices(content, offsets))
+
+
+def _slices(content: pa.Buffer, offsets: np.ndarray) -> pa.BinaryArray:
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), content])

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm import quality_classifier, quality_rules, recipe, url_filter
-from saldo.llm.byte_pairs import little_endian
 from saldo.llm.corpus import settle
+from saldo.llm.fingerprints import BottomK, to_hex
 from saldo.llm.jaccard_join import JaccardJoin
 from saldo.llm.line_dedup import LineDedup
 from saldo.llm.mixing import mix_sources
@@ -36,12 +36,12 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document to token ids and decode them again."""
-    codec = recipe.codec(tokenizer_dir)
-    return codec.encode(read_table(spark, data_dir, "documents")).select(
+    docs = read_table(spark, data_dir, "documents")
+    return recipe.codec(tokenizer_dir).encode(docs, packed=True, round_trip=True).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(little_endian("ids"), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        "length(ids) DIV 4 AS n_tokens",
+        "sha2(ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -52,6 +52,14 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bottom-k fingerprint of every document, and its estimated number of distinct shingles."""
+    sketcher = BottomK()
+    return sketcher.fingerprint(read_table(spark, data_dir, "documents")).select(
+        "doc_id", to_hex("sketch").alias("fingerprint"), sketcher.distinct_count("sketch").alias("distinct_shingles")
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the base rules and by cutoffs that are calibrated per language on ``labels``."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "lang", "text")
