@@ -7,6 +7,8 @@ empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from saldo.llm.corpus import new_text, settle, unpack
 from saldo.llm.jaccard_join import JaccardJoin
 from saldo.llm.line_dedup import LineDedup
 from saldo.llm.mixing import mix_sources
+from saldo.session import build_session
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,9 +45,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``n_tokens`` for every row, and the digest of the text that the ids decode to."""
-    codec = recipe.codec()
-    decoded = F.sha2(codec.decode("ids"), 256)
-    return codec.encode(docs).withColumns({"n_tokens": F.size("ids").cast("long"), "decoded_sha256": decoded})
+    encoded = recipe.codec().encode(docs, round_trip=True)
+    return encoded.selectExpr("doc_id", "ids", "bigint(size(ids)) AS n_tokens", "sha2(decoded, 256) AS decoded_sha256")
 
 
 STAGES = [
@@ -70,3 +72,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the rest of the ``row`` out of the way of its results."""
     return docs.select(*needed, F.struct("*").withField("text", F.lit("")).alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new Parquet folder for the token ids")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir).write.parquet(arguments.output)
