@@ -114,8 +114,15 @@ def load_detail_layer(location: str, warehouse: Warehouse, options: LoadOptions
         def refresh(table: Table) -> int:
             return warehouse.replace(table, extracts.table_rows(loaded, table, options.default_date))
 
-        run.rows_processed = sum(run_together(warehouse.spark, *(partial(refresh, table) for table in DETAIL_TABLES)))
-    return extracts.load_summary(delivered.files.select("delivery_id"), loaded, options.default_date)
+        def summarize() -> DataFrame:
+            deliveries = delivered.files.select("delivery_id")
+            return stage(extracts.load_summary(deliveries, loaded, options.default_date), "summary")
+
+        # The postings take longest, so they start first.
+        refreshes = (partial(refresh, table) for table in reversed(DETAIL_TABLES))
+        *written, summary = run_together(warehouse.spark, *refreshes, summarize)
+        run.rows_processed = sum(written)
+    return summary
 
 
 def upsert_detail_layer(location: str, warehouse: Warehouse, options: LoadOptions = LoadOptions()) -> DataFrame:

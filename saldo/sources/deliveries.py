@@ -29,7 +29,12 @@ BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_FACT = 128
 
 # Small row groups let a pass over one table skip the records of the others, and share its own among many tasks.
-_RECORD_LAYOUT = {"parquet.block.row.count.limit": 10_000}
+# Nothing searches the fields, and most of them differ, so statistics and a dictionary would only cost time.
+_RECORD_LAYOUT = {
+    "parquet.block.row.count.limit": 10_000,
+    "parquet.enable.dictionary#fields.list.element": False,
+    "parquet.column.statistics.enabled#fields.list.element": False,
+}
 
 
 def read_lines(spark: SparkSession, location: str, wanted: Collection[str] = ()) -> DataFrame:
@@ -188,9 +193,11 @@ def describe_files(lines: DataFrame, delimiter: str | None = None, encoding: str
         F.expr("min(line_no) AS line_no"),
         F.expr(f"count_if(NOT {csv_text.is_blank('line_bytes')}) AS filled_lines"),
     )
-    facts = Staged(measured, "file-facts", size=F.sum(F.octet_length("file_name") + _BYTES_PER_FACT))
+    size = F.sum(F.octet_length("file_name") + _BYTES_PER_FACT)
+    facts = Staged(measured, "file-facts", size=size, last_header=F.max("line_no"))
     is_small = (facts.metrics["size"] or 0) <= BROADCAST_BYTES
-    headers = lines.join(facts.rows.hint("broadcast" if is_small else "shuffle_hash"), [*FILE_KEY, "line_no"])
+    early = lines.where(F.col("line_no") <= facts.metrics["last_header"])
+    headers = early.join(facts.rows.hint("broadcast" if is_small else "shuffle_hash"), [*FILE_KEY, "line_no"])
     files = headers.withColumnsRenamed({"line_no": "header_line", "line_bytes": "first_line"})
     fields = csv_text.split_fields("header", csv_text.delimiter_mark("delimiter"))
     return (

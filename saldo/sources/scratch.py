@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from saldo.session import runs_in_one_process
 from saldo.sources.files import OwnFolder
 
+# Only the writer itself reads a scratch table, so it needs no file that marks it as complete.
+_WITHOUT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}
+
 
 @functools.cache
 def _local_folder() -> str:
@@ -53,7 +56,7 @@ class Staged:
         if metrics:
             rows = rows.observe(observation, *(value.alias(name) for name, value in metrics.items()))
         self._folder, self._schema = scratch_folder(spark, label), rows.schema
-        rows.write.options(**options or {}).mode("append").parquet(self._folder.path)
+        rows.write.options(**_WITHOUT_MARKER, **options or {}).mode("append").parquet(self._folder.path)
         self.metrics = observation.get if metrics else {}
         self.rows = self.read(spark)
 
