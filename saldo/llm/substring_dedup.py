@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from saldo.llm.batches import Words, blocks, chain, is_repeated, map_texts, ranges, runs, sliding
+from saldo.llm.batches import Words, blocks, chain, is_repeated, map_batches, map_texts, ranges, runs, sliding
 from saldo.llm.corpus import KEY, keyed_rows, keyed_texts, new_text, settle, unpack
 from saldo.llm.count_min import CountMin
 from saldo.llm.expressions import or_empty
@@ -41,7 +41,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     texts = keyed_texts(docs)
-    anchored = texts.mapInArrow(functools.partial(_anchor_stretches, window), f"{_STRETCH}, anchor long, twice boolean")
+    anchor, digest = (functools.partial(step, window) for step in (_anchor_stretches, _digest_windows))
+    anchored = map_batches(texts, anchor, f"{_STRETCH}, anchor long, twice boolean")
     stretches = settle(anchored, "anchors", count=F.count("*"))
 
     # An anchor that its own block has twice needs no probe, which keeps frequent anchors out of the join.
@@ -50,9 +51,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     suspects = settle(_per_document(estimated), "suspects")
     stretches.discard()
 
-    windows = texts.join(suspects.rows, KEY).mapInArrow(
-        functools.partial(_digest_windows, window), f"{_STRETCH}, high long, low long, settled boolean"
-    )
+    windows = map_batches(texts.join(suspects.rows, KEY), digest, f"{_STRETCH}, high long, low long, settled boolean")
     is_later = F.col("doc") > F.min("doc").over(Window.partitionBy("high", "low"))
     repeats = settle(_per_document(windows.withColumn("later", is_later).where("settled OR later")), "repeats")
     suspects.discard()
@@ -91,7 +90,7 @@ def _anchor_stretches(window: int, batches: Iterator[pa.RecordBatch]) -> Iterato
 
 
 def _digest_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The suspect windows one by one with their digests, except for stretches that are ``settled`` as repeats."""
+    """The suspect windows with their digests. Those that an earlier document of the block has are ``settled``."""
     for block in blocks(batches):
         docs, variants = (block[name].to_numpy() for name in KEY)
         in_order = np.lexsort((variants, docs))
@@ -108,15 +107,12 @@ def _digest_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[
         is_later = np.zeros(len(at), bool)
         is_later[order] = doc[order] > np.repeat(doc[order[firsts]], sizes)
 
-        unsure = np.flatnonzero(~is_later)
-        digests = {"high": high[unsure], "low": low[unsure], "settled": is_later[unsure]}
-        yield _stretch_batch(block, words, at[unsure], np.ones(len(unsure)), **digests)
-
-        # Settled stretches only pass through the shuffle. Their document in place of half the digest spreads them.
-        later = np.flatnonzero(is_later)
-        firsts, lengths = runs(at[later] - np.arange(len(later)), words.text_of[at[later]])
-        spread = {"high": high[later[firsts]], "low": doc[later[firsts]], "settled": is_later[later[firsts]]}
-        yield _stretch_batch(block, words, at[later[firsts]], lengths, **spread)
+        # Neighbours form a stretch if they are settled, or are equal because one word is repeated. Settled stretches
+        # only pass through the shuffle, where their document and place in it spread them.
+        high, low = np.where(is_later, doc, high), np.where(is_later, at - np.arange(len(at)), low)
+        firsts, lengths = runs(at - np.arange(len(at)), words.text_of[at], high, low)
+        digests = {"high": high[firsts], "low": low[firsts], "settled": is_later[firsts]}
+        yield _stretch_batch(block, words, at[firsts], lengths, **digests)
 
 
 def _cut(window: int, block: pa.RecordBatch) -> list[pa.Array]:
