@@ -215,22 +215,28 @@ def resume(warehouse: Warehouse, period: Period, rules: Rules = STANDARD_RULES)
     return recovery.resume_turnover(warehouse, warehouse, period, rules)
 
 
-def stream_turnover(warehouse: Warehouse, inbox: str, interval: str | None = None) -> None:
+def stream_turnover(
+    warehouse: Warehouse, inbox: str, interval: str | None = None, rules: Rules = STANDARD_RULES
+) -> None:
     """Keep the turnover mart current as posting files arrive."""
     stream = TableFolder(warehouse.spark, inbox).stream(tables.POSTINGS)
-    postings.stream_turnover(stream, warehouse, warehouse, interval).awaitTermination()
+    postings.stream_turnover(stream, warehouse, warehouse, interval, rules).awaitTermination()
 
 
-def stream_balances(warehouse: Warehouse, inbox: str, period: Period, interval: str | None = None) -> None:
+def stream_balances(
+    warehouse: Warehouse, inbox: str, period: Period, interval: str | None = None, rules: Rules = STANDARD_RULES
+) -> None:
     """Keep a period's turnover and closing balances current as posting files arrive."""
     stream = TableFolder(warehouse.spark, inbox).stream(tables.POSTINGS)
-    postings.stream_closing_balances(stream, warehouse, warehouse, period, interval).awaitTermination()
+    postings.stream_closing_balances(stream, warehouse, warehouse, period, interval, rules).awaitTermination()
 
 
-def stream_report(warehouse: Warehouse, inbox: str, month: Period, interval: str | None = None) -> None:
+def stream_report(
+    warehouse: Warehouse, inbox: str, month: Period, interval: str | None = None, rules: Rules = STANDARD_RULES
+) -> None:
     """Keep a closed month's report current as late postings arrive."""
     queue = TableFolder(warehouse.spark, inbox).stream(tables.LATE_POSTINGS)
-    late_postings.stream_report(queue, warehouse, warehouse, month, interval).awaitTermination()
+    late_postings.stream_report(queue, warehouse, warehouse, month, interval, rules).awaitTermination()
 
 
 def stream_entries(warehouse: Warehouse, inbox: str, interval: str | None = None) -> None:

@@ -14,6 +14,7 @@ from saldo.periods import ONE_DAY, Period
 from saldo.plans.balances import balance_spans, balances_on, opening_balances, stored_spans
 from saldo.plans.trial_balance import account_sheet, balance_days, rolled_forward_sheet, summarize_sheet, trial_balance
 from saldo.plans.turnover import account_turnover
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.sources.folder import TableSource
 from saldo.sources.warehouse import Warehouse
 from saldo.tables import ACCOUNTS, BALANCES, CHART, POSTINGS, RATES, REPORT_MEASURES, SNAPSHOTS, TURNOVER
@@ -24,6 +25,13 @@ def stored_balance_days(source: TableSource) -> set[date]:
     return source.stored_days(BALANCES) if isinstance(source, Warehouse) else set()
 
 
+def balances_of(source: TableSource, day: date, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """The source's stored balances of ``day`` if it has them, and otherwise that day's snapshot."""
+    if day in stored_balance_days(source):
+        return source.read(BALANCES, [day])
+    return opening_balances(source.read(SNAPSHOTS, [day]), source.read(RATES), day, rules.default_rate)
+
+
 def latest_opening(source: TableSource, period: Period) -> date:
     """The last day before ``period`` on which all balances are known: from the mart, or a month-end snapshot.
 
@@ -41,8 +49,7 @@ def latest_opening(source: TableSource, period: Period) -> date:
 class Ledger:
     """Turnover, balances and report, derived from the detail tables.
 
-    Balances are rolled forward from ``opening_day``, by default the period's eve: from that day's stored
-    balances if the source has them, and otherwise from its snapshot.
+    Balances are rolled forward from the ``balances_of`` ``opening_day``, by default the period's eve.
     """
 
     def __init__(self, source: TableSource, period: Period, opening_day: date | None = None) -> None:
@@ -67,9 +74,7 @@ class Ledger:
         eve = self.period.eve
         if self.opening_day < eve:
             return balances_on(Ledger(self.source, Period(self.opening_day + ONE_DAY, eve)).spans, [eve])
-        if eve in stored_balance_days(self.source):
-            return self.source.read(BALANCES, [eve])
-        return opening_balances(self.source.read(SNAPSHOTS, [eve]), self.rates, eve)
+        return balances_of(self.source, eve)
 
     @cached_property
     def turnover(self) -> DataFrame:

@@ -99,11 +99,16 @@ def account_sheet(
 
 
 def rolled_forward_sheet(
-    opening: DataFrame, turnover: DataFrame, accounts: DataFrame, chart: DataFrame, period: Period
+    opening: DataFrame,
+    turnover: DataFrame,
+    accounts: DataFrame,
+    chart: DataFrame,
+    period: Period,
+    rules: Rules = STANDARD_RULES,
 ) -> DataFrame:
     """The ``account_sheet`` without a balance mart. Spans carry their turnover, so that is computed only once."""
     spans = balance_spans(opening, turnover, accounts, period).withColumnRenamed("last_day", "on_date")
-    return account_sheet(union_all([spans, opening]), accounts, chart, period)
+    return account_sheet(union_all([spans, opening]), accounts, chart, period, rules)
 
 
 def summarize_sheet(sheet: DataFrame) -> DataFrame:

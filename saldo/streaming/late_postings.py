@@ -17,19 +17,23 @@ from saldo.functions.dates import month_start, utc_date, utc_hour
 from saldo.jobs.restatement import append_new_entries
 from saldo.operators.calendar import distinct_days
 from saldo.periods import Period
-from saldo.plans.ledger import Ledger
+from saldo.plans.ledger import balances_of
 from saldo.plans.trial_balance import SHEET_AMOUNTS, rolled_forward_sheet, summarize_sheet
 from saldo.plans.turnover import leg_totals, sided_amounts, sum_by_account_day, value_totals
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.sources.folder import TableSource
 from saldo.sources.scratch import Staged
 from saldo.sources.warehouse import Warehouse
 from saldo.streaming import runner
 from saldo.tables import (
+    ACCOUNTS,
     AMOUNT,
     BIGINT,
+    CHART,
     DATE,
     INT,
     LATE_POSTINGS,
+    RATES,
     REPORT,
     TEXT,
     TIMESTAMP,
@@ -107,7 +111,12 @@ def stream_backdating(queue: DataFrame, warehouse: Warehouse, interval: str | No
 
 
 def stream_report(
-    queue: DataFrame, source: TableSource, warehouse: Warehouse, month: Period, interval: str | None = None
+    queue: DataFrame,
+    source: TableSource,
+    warehouse: Warehouse,
+    month: Period,
+    interval: str | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep a closed month's trial balance current with the queue.
 
@@ -115,7 +124,7 @@ def stream_report(
     so far, and the report is then summed again from the figures of all accounts. Entries that had been
     appended to the postings of ``source`` before the stream first started count once too.
     """
-    name, closed = f"report_{month.first:%Y_%m}", Ledger(source, month)
+    name = f"report_{month.first:%Y_%m}"
     totals_table, entry_table, sheet_table = (
         replace(table, name=f"{name}_{table.name}") for table in (_CLOSED_TOTALS, _REPORTED_ENTRIES, _SHEET)
     )
@@ -125,9 +134,10 @@ def stream_report(
 
     def current_sheet(limit: Callable[[DataFrame], DataFrame]) -> DataFrame:
         amounts = warehouse.read(totals_table).unionByName(leg_totals(warehouse.read(entry_table)))
-        accounts = limit(closed.accounts)
-        turnover = value_totals(sum_by_account_day(limit(amounts)), accounts, closed.rates, month.months)
-        return rolled_forward_sheet(limit(closed.opening), turnover, accounts, closed.chart, month)
+        totals, accounts = sum_by_account_day(limit(amounts)), limit(source.read(ACCOUNTS))
+        turnover = value_totals(totals, accounts, source.read(RATES), month.months, rules.default_rate)
+        opening = limit(balances_of(source, month.eve, rules))
+        return rolled_forward_sheet(opening, turnover, accounts, source.read(CHART), month, rules)
 
     def restate(batch: DataFrame, _: int) -> None:
         append_new_entries(batch, warehouse, entry_table)

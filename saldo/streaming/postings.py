@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from saldo.jobs.marts import built_periods
 from saldo.periods import Period, months_of
 from saldo.plans.balances import balance_spans, balances_on
-from saldo.plans.ledger import Ledger
+from saldo.plans.ledger import balances_of
 from saldo.plans.turnover import leg_totals, sum_by_account_day, value_totals
+from saldo.rules import STANDARD_RULES, Rules
 from saldo.sources.folder import TableSource
 from saldo.sources.scratch import Staged
 from saldo.sources.warehouse import Warehouse
@@ -25,14 +26,23 @@ from saldo.tables import ACCOUNTS, BALANCES, BIGINT, RATES, TURNOVER, Field, Tab
 
 
 def stream_turnover(
-    postings: DataFrame, source: TableSource, warehouse: Warehouse, interval: str | None = None
+    postings: DataFrame,
+    source: TableSource,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep the turnover mart current with a stream of postings."""
-    return _start("turnover", postings, source, warehouse, interval, lambda changed: None)
+    return _start("turnover", postings, source, warehouse, interval, rules, lambda changed: None)
 
 
 def stream_closing_balances(
-    postings: DataFrame, source: TableSource, warehouse: Warehouse, period: Period, interval: str | None = None
+    postings: DataFrame,
+    source: TableSource,
+    warehouse: Warehouse,
+    period: Period,
+    interval: str | None = None,
+    rules: Rules = STANDARD_RULES,
 ) -> StreamingQuery:
     """Keep the turnover of ``period`` and the balances of its last day current with a stream of postings.
 
@@ -45,7 +55,7 @@ def stream_closing_balances(
     days = [day for day in reach.days if day in stored or day == period.last]
 
     def spans(limit: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        opening = Ledger(warehouse if period.eve in stored else source, period).opening
+        opening = balances_of(warehouse if period.eve in stored else source, period.eve, rules)
         inputs = opening, warehouse.read(TURNOVER, reach.days), source.read(ACCOUNTS)
         return balance_spans(*map(limit, inputs), reach)
 
@@ -56,7 +66,7 @@ def stream_closing_balances(
     warehouse.create(TURNOVER)
     if period.last not in stored:
         warehouse.replace_days(BALANCES, balances_on(spans(lambda rows: rows), [period.last]), [period.last])
-    return _start(name, postings.where(period.covers("oper_date")), source, warehouse, interval, update_balances)
+    return _start(name, postings.where(period.covers("oper_date")), source, warehouse, interval, rules, update_balances)
 
 
 def _start(
@@ -65,6 +75,7 @@ def _start(
     source: TableSource,
     warehouse: Warehouse,
     interval: str | None,
+    rules: Rules,
     after_merge: Callable[[DataFrame], None],
 ) -> StreamingQuery:
     """Add each batch to the stored sums of its accounts and days.
@@ -80,7 +91,7 @@ def _start(
         totals, days = staged.read(warehouse.spark), staged.metrics["days"]
         before = warehouse.read(TURNOVER, days).join(totals, list(TURNOVER.key), "left_semi").select(totals.columns)
         summed = sum_by_account_day(totals.unionByName(before))
-        changed = value_totals(summed, source.read(ACCOUNTS), source.read(RATES), months_of(days))
+        changed = value_totals(summed, source.read(ACCOUNTS), source.read(RATES), months_of(days), rules.default_rate)
         warehouse.replace(last_batch, changed.withColumn("batch_id", F.lit(batch_id)))
         staged.discard()
 
