@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.llm.batches import blocks, is_repeated, map_texts, pack_by, unpack_records
-from saldo.llm.corpus import KEY, Groups, doc_id_of, keyed_rows, keyed_texts, settle, unpack
+from saldo.llm.corpus import KEY, Findings, Groups, doc_id_of, keyed_rows, keyed_texts, settle, unpack
 from saldo.llm.expressions import SHINGLE_WORDS, or_empty
 from saldo.llm.parity import ParitySketcher, ShingleSets
 from saldo.operators import skew
@@ -90,7 +90,8 @@ class JaccardJoin:
 
         texts = nodes.rows.where("n_shingles > 0").select("node", "text")
         pools = _pools(_shared_segments(texts, nodes.metrics["shingles"] or 0, sketcher))
-        pooled = texts.join(pools.rows, "node", "left_semi")
+        members = Findings(pools.rows.select("node").distinct(), "pooled")
+        pooled = texts.join(members.rows, "node")
         sets = settle(map_texts(pooled, functools.partial(_set_bytes, sketcher), "hashes binary", ["node"]), "sets")
         linked = nodes.rows.join(self._components(pools.rows, sets.rows), "node").select("node", "component", *KEY)
 
@@ -98,7 +99,7 @@ class JaccardJoin:
         grouped = nodes.rows.drop("text").join(components.join(linked).select("node", "first"), "node", "left")
         grouped = grouped.withColumn("first", F.coalesce("first", F.struct(*KEY)))
         result = settle(grouped, "near-copies", copies=F.sum("copies"))
-        for table in (nodes, pools, sets, components):
+        for table in (nodes, pools, members, sets, components):
             table.discard()
         return result
 
