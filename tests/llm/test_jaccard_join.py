@@ -56,6 +56,22 @@ def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     samples.assert_passed_through(kept)
 
 
+def test_a_crowd_of_near_copies_is_linked_in_bounded_tiles_without_comparing_all_pairs(spark, monkeypatch):
+    links, passes = JaccardJoin._links, []
+
+    def measured_links(self, tiles, sets):
+        passes.append([size for (size,) in tuples(tiles.groupBy("pivot", "tile").count(), "count")])
+        return links(self, tiles, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_links", measured_links)
+    rows = [(doc_id, f"{samples.text('crowd', 50)} {doc_id}") for doc_id in range(2000)]
+    groups = JaccardJoin(tile_shingles=3200).groups(samples.frame(spark, rows))
+    assert tuples(groups.select("component_id").distinct()) == [(0,)]
+    on_the_ring, for_outsiders = passes
+    # A copy is in two tiles of each pool. The one segment that the first copy changes can make a second pool.
+    assert max(on_the_ring) < 150 and sum(on_the_ring) <= 4 * len(rows) and not for_outsiders
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert tuples(JaccardJoin().groups(samples.frame(spark, []))) == []
 

@@ -44,7 +44,8 @@ def test_the_lines_removed_are_those_of_comparing_all_pairs(spark, dedup):
     samples.assert_passed_through(result)
 
 
-def test_a_tie_matches_a_removed_line_still_removes_and_one_of_two_texts_under_an_id_is_first(spark):
+def test_a_tie_matches_a_removed_line_still_removes_and_one_text_of_an_id_is_first(spark, monkeypatch):
+    monkeypatch.setattr("saldo.llm.corpus.FINDINGS_BROADCAST_BYTES", 0)
     rows = [(1, "a b c\n\na b c d"), (2, "b c d\na b\n"), (3, "x\ny"), (3, "x\nz")]
     result = tuples(LineDedup(shingle_words=1).remove_later_matches(samples.frame(spark, rows)), "doc_id", "text")
     assert result[:2] == [(1, "a b c\n"), (2, "a b\n")]

@@ -52,6 +52,14 @@ def test_each_leaf_gives_the_longest_prefix_of_its_seeded_epochs(spark):
         assert tuples(mix_sources(docs, replace(mixture, seed=8)), "doc_id", "epoch") != sorted(expected)
 
 
+def test_a_leaf_with_the_whole_corpus_is_ordered_by_all_tasks(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "'two words' AS text", "'en' AS lang", "'a' AS source")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        drawn = mix_sources(docs, Mixture(LEVELS, share=0.5))
+        sizes = [size for _, size in tuples(drawn.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 10_000 and max(sizes) < 2500
+
+
 def test_a_full_budget_draws_every_row_with_tokens_once(spark):
     rows = samples.odd_rows()
     drawn = mix_sources(samples.frame(spark, rows), Mixture(LEVELS)).toArrow()
