@@ -4,7 +4,8 @@ A corpus is a DataFrame with a ``doc_id`` and a ``text``. These rules hold for e
 
 - A null text is an empty text. A word is a run of characters other than ASCII white space.
 - Documents are ordered by ``doc_id``. A null id comes last, and different texts under one id are
-  different documents. Rows that agree in id and text are one document and get the same result.
+  different documents. Rows that agree in id and text are one document and get the same result, except
+  where an operator chooses among rows.
 - An empty table gives an empty result with the usual columns.
 - Other columns never take part in a calculation. Where they are passed on, a result column replaces
   the one of the same name.
