@@ -20,7 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -80,14 +80,15 @@ class BytePairCodec:
         """
         pieces, ranks = self._pieces(), docs.sparkSession.sparkContext.broadcast(self.ranks)
         texts = docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
-        shared = docs.sparkSession.sparkContext.broadcast(self._fold_frequent_words(texts, pieces))
+        rank_map = _RankMap(docs.sparkSession, self.ranks)
+        shared = docs.sparkSession.sparkContext.broadcast(_fold_frequent_words(texts, pieces, rank_map))
         listed = map_batches(
             texts,
             lambda batches: (_list_words(block, pieces, shared.value) for block in blocks(batches, _BLOCK_BYTES)),
             "doc_ids array<long>, counts binary, places binary,"
             " known array<array<int>>, words array<array<int>>, long_words array<binary>",
         )
-        merged = listed.withColumn("words", self._merge_each(listed.words))
+        merged = rank_map.merge_words(listed)
         schema = f"doc_id long, ids {'binary' if packed else 'array<int>'}"
         gather = functools.partial(_gather, ranks=ranks, packed=packed)
         if not round_trip:
@@ -103,61 +104,73 @@ class BytePairCodec:
         schema = StructType([*rows.schema, StructField("decoded", BinaryType())])
         return rows.mapInArrow(lambda batches: _concatenate(batches, pieces), schema)
 
-    def _fold_frequent_words(self, texts: DataFrame, pieces: pa.BinaryArray) -> pa.Table:
-        """``word`` and ``ids`` of the words that most blocks of a sample have."""
+    def _pieces(self) -> pa.BinaryArray:
+        """The bytes of each id, or null for one that the vocabulary skips."""
+        by_id = {rank: token for token, rank in self.ranks.items()}
+        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
 
-        def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"word": _split(block["text"])[0]}) for block in blocks(batches))
 
-        def unmerged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (batch.append_column("ids", _unmerged_ids(batch["word"], pieces)) for batch in batches)
+class _RankMap:
+    """The rank of every pair of tokens that make a third, as a constant in Spark's expressions.
 
-        words = map_batches(texts.sample(_SAMPLED_SHARE, seed=0), per_block, "word binary")
-        counted = words.where(F.length("word") <= _SHARED_WORD_BYTES).groupBy("word").count()
-        # Words fall into a few thousand classes, by count and then by shortness, and whole classes are taken.
-        priority = F.floor(4 * F.log2("count")) * _SHARED_WORD_BYTES - F.length("word")
-        ranked = settle(counted.select("word", priority.alias("priority")), "words")
-        classes = sorted(ranked.rows.groupBy("priority").count().collect(), reverse=True)
-        totals = itertools.accumulate(size for _, size in classes)
-        taken = [each.priority for each, total in zip(classes, totals, strict=True) if total <= _SHARED_WORDS]
+    Spark searches a map entry by entry, so this one is cut into so many buckets that the left id alone identifies
+    a pair within one. It enters a plan as a scalar subquery, which becomes a literal only when the plan runs.
+    Written out, its megabytes would be in every description of the plan, and the application keeps those.
+    """
 
-        frequent = ranked.rows.where(F.col("priority").isin(taken)).select("word")
-        dealt = frequent.repartition(texts.sparkSession.sparkContext.defaultParallelism)
-        listed = dealt.mapInArrow(unmerged, "word binary, ids array<int>")
-        folded = listed.withColumn("ids", self._merge_each(F.array("ids"))[0]).toArrow().combine_chunks()
-        ranked.discard()
-        return folded
+    def __init__(self, spark: SparkSession, ranks: Mapping[bytes, int]) -> None:
+        self._bucket_count = max(ranks.values()) + 1
+        halves = ((token[:cut], token[cut:], rank) for token, rank in ranks.items() for cut in range(1, len(token)))
+        pairs = ((ranks[one], ranks[other], rank) for one, other, rank in halves if one in ranks and other in ranks)
+        left, right, merged = np.fromiter(pairs, (np.int64, 3)).T
+        buckets = self._bucket_of(left, right)
+        order = np.argsort(buckets)
+        offsets = np.searchsorted(buckets[order], np.arange(self._bucket_count + 1)).astype(np.int32)
+        maps = pa.MapArray.from_arrays(offsets, left[order], merged[order])
+        self._constant = spark.createDataFrame(pa.table({"buckets": as_lists(maps, [len(maps)])}))
 
-    def _merge_each(self, words: Column) -> Column:
-        """Turn each of ``words`` from the ids of its single bytes into the ids of its tokens.
+    def merge_words(self, rows: DataFrame) -> DataFrame:
+        """Turn each of the ``words`` of a row from the ids of its single bytes into the ids of its tokens."""
 
-        The rank map has every pair of tokens that make a third. Spark searches a map entry by entry, so it is cut
-        into so many buckets that the left id alone identifies a pair within one.
-        """
-        bucket_count = max(self.ranks.values()) + 1
+        def merged(buckets: Column) -> Column:
+            def rank_of(left: Column, right: Column) -> Column:
+                return buckets[self._bucket_of(left, right)][left]
 
-        def bucket_of[T: (int, Column)](left: T, right: T) -> T:
-            return (left * _BUCKET_STRIDE + right) % bucket_count
+            return F.transform("words", lambda word: _fold(word, rank_of))
 
-        buckets = [{} for _ in range(bucket_count)]
-        for token, rank in self.ranks.items():
-            for cut in range(1, len(token)):
-                if None not in (pair := (self.ranks.get(token[:cut]), self.ranks.get(token[cut:]))):
-                    buckets[bucket_of(*pair)][pair[0]] = rank
-        parsed = F.from_json(F.lit(json.dumps(buckets, separators=(",", ":"))), "array<map<string,long>>")
+        with_ranks = rows.withColumn("rank_map", self._constant.scalar())
+        return with_ranks.withColumn("words", let(with_ranks.rank_map, merged)).drop("rank_map")
 
-        def merged(rank_map: Column) -> Column:
-            def rank_of(left: Column, right: Column) -> Column:
-                return rank_map[bucket_of(left, right)][left]
+    def _bucket_of[T: (np.ndarray, Column)](self, left: T, right: T) -> T:
+        return (left * _BUCKET_STRIDE + right) % self._bucket_count
 
-            return F.transform(words, lambda word: _fold(word, rank_of))
 
-        return let(parsed.cast("array<map<long,long>>"), merged)
+def _fold_frequent_words(texts: DataFrame, pieces: pa.BinaryArray, rank_map: _RankMap) -> pa.Table:
+    """``word`` and ``ids`` of the words that most blocks of a sample have."""
 
-    def _pieces(self) -> pa.BinaryArray:
-        """The bytes of each id, or null for one that the vocabulary skips."""
-        by_id = {rank: token for token, rank in self.ranks.items()}
-        return pa.array(map(by_id.get, range(max(by_id) + 1)), pa.binary())
+    def per_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"word": _split(block["text"])[0]}) for block in blocks(batches))
+
+    def unmerged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = {"spellings": batch["word"], "words": _unmerged_ids(batch["word"], pieces)}
+            yield pa.record_batch({name: as_lists(values, [len(values)]) for name, values in lists.items()})
+
+    words = map_batches(texts.sample(_SAMPLED_SHARE, seed=0), per_block, "word binary")
+    counted = words.where(F.length("word") <= _SHARED_WORD_BYTES).groupBy("word").count()
+    # Words fall into a few thousand classes, by count and then by shortness, and whole classes are taken.
+    priority = F.floor(4 * F.log2("count")) * _SHARED_WORD_BYTES - F.length("word")
+    ranked = settle(counted.select("word", priority.alias("priority")), "words")
+    classes = sorted(ranked.rows.groupBy("priority").count().collect(), reverse=True)
+    totals = itertools.accumulate(size for _, size in classes)
+    taken = [each.priority for each, total in zip(classes, totals, strict=True) if total <= _SHARED_WORDS]
+
+    frequent = ranked.rows.where(F.col("priority").isin(taken)).select("word")
+    dealt = frequent.repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    listed = dealt.mapInArrow(unmerged, "spellings array<binary>, words array<array<int>>")
+    folded = rank_map.merge_words(listed).toArrow()
+    ranked.discard()
+    return pa.table({"word": pc.list_flatten(folded["spellings"]), "ids": pc.list_flatten(folded["words"])})
 
 
 def _fold(word: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
