@@ -20,10 +20,23 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def _split_at_white_space(text: Column | str) -> Column:
+    """Splitting at a single character needs no pattern matching, so all ASCII white space first becomes a space."""
+    text, signs = or_empty(text), [F.lit(sign) for sign in "\n\t\v\f\r"]
+    spaced = functools.reduce(lambda rest, sign: F.replace(rest, sign, F.lit(" ")), signs, text)
+    # Looking for a character is much quicker than replacing it, and most lines have none of these.
+    has_sign = F.array_contains(F.array(*map(text.contains, signs)), True)
+    return F.split(F.when(has_sign, spaced).otherwise(text), " ")
+
+
 def words(text: Column | str) -> Column:
-    """The runs of characters between ASCII white space. Splitting at a single character needs no pattern matching."""
-    spaced = functools.reduce(lambda rest, sign: F.replace(rest, F.lit(sign), F.lit(" ")), "\t\n\v\f\r", or_empty(text))
-    return F.array_remove(F.split(spaced, " "), "")
+    """The runs of characters between ASCII white space."""
+    return F.array_remove(_split_at_white_space(text), "")
+
+
+def word_hashes(text: Column | str, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
+    """The hash of each of the ``words``. Empty pieces are dropped once they are numbers, which is quicker."""
+    return F.array_remove(F.transform(_split_at_white_space(text), lambda word: hashed(word)), hashed(F.lit("")))
 
 
 def shingle_set(text: Column | str, size: int = SHINGLE_WORDS) -> Column:

@@ -1,10 +1,10 @@
 """Removing lines that resemble an earlier line, by an exact set-similarity join in built-in Spark operations.
 
 The join is PPJoin (Xiao et al., 2008). With all tokens in one order, two similar lines share a token among
-the first few of each, their *prefixes*. The prefix filter is applied twice. In hash order, which needs no
-counts, it rules out the great majority of lines, which share too little with all others together. The
-remaining lines order their tokens by rarity, meet on their prefixes under the length and positional filters,
-and are verified on their whole sets.
+the first few of each, their *prefixes*. The prefix filter is applied twice. In an order that needs no counts,
+tokens that begin with a long word first, it rules out the great majority of lines, which share too little with
+all others together. The remaining *suspects* order their tokens by counted rarity, meet on their prefixes under
+the length and positional filters, and are verified on their whole sets.
 
 One earlier match is enough to remove a line. So each line first tries the two likeliest partners of each token,
 which settles a crowd of near copies in linear time, and only the lines left over try all their partners.
@@ -19,21 +19,37 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from saldo.llm.corpus import KEY, Findings, Groups, keyed_rows, keyed_texts, new_text, settle, unpack
-from saldo.llm.expressions import SHINGLE_WORDS, let, shingle_set
+from saldo.llm.expressions import SHINGLE_WORDS, let, word_hashes
 from saldo.operators import skew
+from saldo.session import default_settings
+from saldo.sources.scratch import Staged
 
-# A line's tokens are also XORed into this many 64-bit numbers. Bits that differ bound the overlap from above.
-_PARITY_WORDS = 4
+# Each shared token sets a bit in this many 64-bit numbers per line. Bits that differ bound the overlap from above.
+_BITMAP_WORDS = 4
 
-# This many lines per task show which tokens would overload one. They decide only how the work is dealt out.
-_SAMPLED_LINES = 100
+# So many top bits of a shared token's hash give way to the logarithm of its count. Tokens then sort by rarity.
+_RARITY_BITS = 8
+
+# This many rows per task show which tokens would overload one. They decide only how the work is dealt out.
+_SAMPLED_ROWS = 50
+
+# In the screen a token travels with a single number, its tag. From the top, that holds a ``code`` of its line,
+# how many tokens the line needs to share, and the last bits of the token's start.
+_NEEDED_BITS = 6
+_START_BITS = 10
+
+# No join here needs sorted rows. Spark hashes one side instead if it measures all its partitions to be this small.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+
+_PLACE = [*KEY, "number"]
+_OUTLINE = ["line", "size", "unique", "bitmap"]
 
 
 @dataclass(frozen=True)
 class LineDedup:
     """Lines match if their token sets have a Jaccard similarity of ``threshold`` or more.
 
-    A line's tokens are its runs of ``shingle_words`` words, compared by 64-bit hashes; 1 gives single words.
+    A line's tokens are its runs of ``shingle_words`` words, compared by hashes of 56 bits; 1 gives single words.
     A shorter line is one token, and so matches only its equals.
     """
 
@@ -63,133 +79,179 @@ class LineDedup:
 
     def later_matches(self, docs: DataFrame) -> DataFrame:
         """The document ``KEY`` and the ``number``, from 0, of each line that matches an earlier one."""
-        texts = keyed_texts(docs)
-        place = F.struct(*KEY, "number").alias("place")
-        outline = _lines(texts).select(place, _digest(0, "digest"), _digest(1, "rest"))
-        lines = settle(outline, "lines", count=F.count("*"))
-
-        # Equal lines have equal partners, so the first stands for all, and the others go at once.
-        equal = Groups(lines.rows, ["digest", "rest"], min_members=2, first=F.min("place"))
-        later = settle(equal.join(lines.rows).where("place > first").select("place.*"), "copies").rows
-
-        passed = self._screen(_lines(texts).select("line"), lines.metrics["count"])
-        screened = skew.salted_join(lines.rows, passed, ["digest"], equal.hot_keys)
-        suspects = screened.groupBy("digest", "rest").agg(F.min("place").alias("first")).select("first.*")
-        wanted = _per_document(suspects, "suspects")
-        for table in (lines, equal):
+        with default_settings(docs.sparkSession, _HASH_JOINS):
+            occurrences = self._occurrences(keyed_texts(docs))
+            # Equal lines have equal partners, so the first stands for all, and the others go in any case.
+            firsts = settle(_firsts(occurrences.rows), "firsts", suspects=F.count("suspect"))
+            matched = self._matched(firsts.rows.where("suspect IS NOT NULL"), firsts.metrics["suspects"])
+            staying = firsts.rows.join(matched, "line", "left_anti")
+            later = settle(occurrences.rows.select(_PLACE).distinct().join(staying, _PLACE, "left_anti"), "later")
+        for table in (occurrences, firsts):
             table.discard()
+        return later.rows
 
-        candidates = settle(self._token_sets(texts.join(wanted.rows, KEY)), "candidates")
-        matched = candidates.rows.join(self._matched(candidates.rows), "line", "left_semi")
-        later = later.union(settle(matched.select("place.*"), "near-copies").rows)
-        for table in (wanted, candidates):
-            table.discard()
-        return later
+    def _occurrences(self, texts: DataFrame) -> Staged:
+        """All places of the lines that have copies or pass the screen, and the text of the latter as ``suspect``.
 
-    def _screen(self, lines: DataFrame, count: int) -> DataFrame:
-        """The ``digest`` of each of ``count`` lines that shares enough of its prefix in hash order to match another.
+        ``code`` and ``digest`` together identify a line's text.
+        """
+        noted = Findings(self._screen(texts), "noted-lines")
+        copied = skew.hot_keys_by_count(noted.rows, "code", "copies", noted.rows.agg(F.sum("copies")).first()[0])
+        found = skew.salted_join(_lines(texts).withColumn("code", _code()), noted.rows, ["code"], copied)
+        digest, suspect = F.xxhash64("code", "line"), F.when(F.col("is_suspect"), F.col("line"))
+        occurrences = settle(found.select(*_PLACE, "code", digest.alias("digest"), suspect.alias("suspect")), "places")
+        noted.discard()
+        return occurrences
+
+    def _screen(self, texts: DataFrame) -> DataFrame:
+        """``code``, ``copies`` and ``is_suspect`` of each line that is repeated or shares enough of its prefix."""
+        lines = _distinct_lines(texts)
+        is_hot = _is_hot(self._long_word_prefixes(_distinct_lines(_sample(texts.select("text"), texts.count()))))
+        # A hot token is taken as shared. It gets a scattered odd key, at which it may meet itself.
+        key = F.when(is_hot, F.xxhash64("tag").bitwiseOR(1)).otherwise(F.col("token").bitwiseAND(-2))
+
+        # Every use of the lines and of their tokens reads all columns, so that both are shuffled only once.
+        postings = self._long_word_prefixes(lines.where("copies > 0")).withColumn("token", key)
+        meets = F.expr("a.token = b.token AND (a.tag <> b.tag OR a.token & b.token & 1 = 1)")
+        shared = postings.alias("a").join(postings.hint("shuffle_hash").alias("b"), meets, "left_semi")
+        needed = F.shiftright("tag", _START_BITS).bitwiseAND(2**_NEEDED_BITS - 1)
+        per_line = shared.groupBy(F.shiftright("tag", _NEEDED_BITS + _START_BITS).alias("code"))
+        judged = per_line.agg((F.count("*") >= F.min(needed)).alias("is_suspect"))
+
+        suspects = judged.where("is_suspect").select("code", F.lit(1), "is_suspect")
+        repeated = lines.where("copies > 1").select(_code(), "copies", F.lit(False))
+        noted = suspects.union(repeated).toDF("code", "copies", "is_suspect")
+        return noted.groupBy("code").agg(*(F.max(name).alias(name) for name in ("copies", "is_suspect")))
+
+    def _long_word_prefixes(self, lines: DataFrame) -> DataFrame:
+        """Each ``token`` of a line's prefix, with its ``tag``.
+
+        A token ranks by its first word, so only the tokens of the prefix are ever hashed. A line has at least as
+        many tokens as different first words, and at most as many as starts. Going by the safe one of these bounds
+        can only lengthen a prefix or lower what it needs to share. A line that ``loops`` over too few words to fill
+        a prefix lists all its tokens instead, each once.
 
         Prefixes that are longer by k tokens have k more in common (Wang, Li and Feng, 2012). A few more tokens
-        thus keep a chance phrase or a short quotation from making a long line a candidate.
+        thus keep a chance phrase or a short quotation from making a long line a suspect.
         """
         numerator, denominator = self._ratio()
-        size = F.size("tokens")
-        least_overlap = F.ceil(size * numerator / denominator)
 
         def extension(size: Column) -> Column:
             return (2 + size / 16).cast("int")
 
-        def postings(lines: DataFrame) -> DataFrame:
-            prefixes = lines.withColumn("tokens", shingle_set("line", self.shingle_words)).select(
-                _digest(0, "digest"),
-                F.least(extension(least_overlap) + 1, least_overlap).alias("needed"),
-                F.slice("tokens", 1, self._prefix_length(size) + extension(size)).alias("prefix"),
-            )
-            return prefixes.select("digest", "needed", F.explode_outer("prefix").alias("token"))
-
-        # A hot token is taken as shared. It gets a scattered odd key, at which a line may meet itself.
-        sample = postings(lines.sample(min(1.0, _SAMPLED_LINES * skew.salt_count(lines) / max(count, 1)), seed=0))
-        hot = skew.pick_hot_keys(lines, *sample.agg(skew.frequent_keys(lines, "token"), F.count("*")).first())
-        scattered = F.xxhash64("token", "digest").bitwiseOR(1)
-        key = F.when(F.col("token").isin(list(hot)), scattered).otherwise(F.col("token").bitwiseAND(-2))
-        keyed = postings(lines.distinct()).withColumn("token", key)
-
-        # Both sides use all columns, so that they are one and the same shuffle.
-        meets = "a.token = b.token AND (a.digest <> b.digest OR a.needed <> b.needed OR a.token & b.token & 1 = 1)"
-        shared = keyed.alias("a").join(keyed.hint("shuffle_hash").alias("b"), F.expr(meets), "left_semi")
-        per_line = shared.groupBy("digest").agg((F.count("*") >= F.min("needed")).alias("passes"))
-        return per_line.where("passes").select("digest")
-
-    def _token_sets(self, texts: DataFrame) -> DataFrame:
-        """The lines ``numbers`` of ``texts``, each with a ``line`` id, its ``place`` and its ``tokens``."""
-        chosen = let(F.split("text", "\n"), lambda lines: F.transform("numbers", lambda number: lines[number]))
-        lines = texts.select(*KEY, F.inline_outer(F.arrays_zip("numbers", chosen)).alias("number", "text"))
-        return lines.select(
-            F.monotonically_increasing_id().alias("line"),
-            F.struct(*KEY, "number").alias("place"),
-            shingle_set("text", self.shingle_words).alias("tokens"),
+        starts = self._starts()
+        least_overlap = F.ceil(F.size("order") * numerator / denominator)
+        needed = F.least(extension(least_overlap) + 1, least_overlap, F.lit(2**_NEEDED_BITS - 1))
+        length = F.least(self._prefix_length(starts) + extension(starts), F.size("order"))
+        all_tokens = F.array_distinct(F.transform(F.sequence(F.lit(0), starts - 1), lambda start: self._token(start)))
+        loops = F.col("loops")
+        ranked = (
+            lines.select(_code().alias("code"), word_hashes("line", _rank).alias("words"))
+            .withColumn("ranks", F.slice("words", 1, starts))
+            .withColumn("order", F.array_distinct(F.sort_array("ranks")))
+            .withColumn("head", F.shiftleft("code", _NEEDED_BITS) + needed)
+            # If this could be null, Spark would compute all of the above once more, only to filter on that.
+            .withColumn("last", F.coalesce(F.get("order", length - 1), F.lit(0)))
+            .withColumn("loops", F.size("order") < self._prefix_length(starts))
+            .withColumn("ranks", F.when(loops, all_tokens).otherwise(F.col("ranks")))
+            .select("head", "words", "last", "loops", F.posexplode_outer("ranks").alias("start", "rank"))
         )
+        token = F.when(loops, F.col("rank")).otherwise(self._token(F.col("start")))
+        tag = F.shiftleft("head", _START_BITS) + F.col("start") % 2**_START_BITS
+        return ranked.where("loops OR rank <= last").select(token.alias("token"), tag.alias("tag"))
 
-    def _matched(self, lines: DataFrame) -> DataFrame:
-        """The ``line`` ids that match an earlier line."""
-        postings = settle(self._rare_prefixes(lines), "prefixes")
-        own, other = F.col("own"), F.col("other")
+    def _matched(self, suspects: DataFrame, count: int) -> DataFrame:
+        """The ``line`` ids of those of ``count`` suspects that match an earlier one."""
+        outlines = settle(self._outlines(suspects, count), "outlines")
+        postings, own, other = _postings(outlines.rows), F.col("own"), F.col("other")
 
         # The line that has a token soonest has the fewest tokens of its own, and is usually the original.
-        soonest = F.min_by("own", F.struct("own.position", "own.place"))
-        leaders = Groups(postings.rows, ["token"], min_members=2, leaders=F.array(F.min("own"), soonest))
-        likeliest = leaders.join(postings.rows).select("own", F.explode("leaders").alias("other"))
-        settled = self._verified(likeliest.where(self._may_match(own, other)), lines)
+        first_and_soonest = F.array(F.min(own.line), F.min_by(own.line, own.position))
+        leaders = Groups(postings, ["token"], min_members=2, leaders=first_and_soonest)
+        led = leaders.join(postings.select("token", "own.line")).select("line", F.explode("leaders").alias("partner"))
+        likeliest = _Pairs(led.where("partner < line"))
+        described = likeliest.with_values(outlines.rows.select("line", F.struct(*_OUTLINE)))
+        settled = self._verified(described, outlines.rows)
 
         # The filters see only sizes and positions, so whole classes of partners are ruled out before they are listed.
-        postings_by_class = postings.rows.select("token", "own.size", "own.position", own.alias("other"))
-        classes = postings_by_class.groupBy("token", "size", "position").agg(F.min("other.place").alias("place"))
-        unsettled = postings.rows.join(settled, own.line == settled.line, "left_anti")
+        postings_by_class = postings.select("token", "own.size", "own.position", own.alias("other"))
+        classes = postings_by_class.groupBy("token", "size", "position").agg(F.min("other.line").alias("line"))
+        unsettled = _postings(outlines.rows.join(settled, "line", "left_anti"))
         fitting = skew.salted_join(unsettled, classes, ["token"], leaders.hot_keys)
-        fitting = fitting.where(self._may_match(own, F.struct("place", "size", "position")))
+        fitting = fitting.where(self._may_match(own, F.struct("line", "size", "position")))
         remaining = skew.salted_join(postings_by_class, fitting, ["token", "size", "position"], leaders.hot_keys)
-        matched = settled.union(self._verified(remaining.where(other.place < own.place), lines))
-        for table in (postings, leaders):
+        matched = settled.union(self._verified(remaining.where(other.line < own.line), outlines.rows))
+        for table in (outlines, leaders, likeliest):
             table.discard()
         return matched
 
-    def _rare_prefixes(self, lines: DataFrame) -> DataFrame:
-        """One row per shared ``token`` in a line's prefix by rarity, with what the filters need as ``own``."""
-        tokens = lines.select("line", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-        counted = Groups(tokens, ["token"], min_members=2).join(tokens)
-        # Tokens that no other line has come first and are not listed, so positions are counted from the end.
-        behind = F.row_number().over(Window.partitionBy("line").orderBy(F.desc("members"), F.desc("token")))
-        placed = counted.withColumn("position", F.col("size") - behind)
-        prefixes = placed.where(F.col("position") < self._prefix_length(F.col("size")))
-        described = prefixes.join(lines.select("line", "place", _parity("tokens").alias("parity")), "line")
-        return described.select("token", F.struct("place", "line", "size", "position", "parity").alias("own"))
-
-    def _verified(self, pairs: DataFrame, lines: DataFrame) -> DataFrame:
-        """The lines ``own`` that reach the threshold with their ``other``."""
+    def _outlines(self, suspects: DataFrame, count: int) -> DataFrame:
+        """``_OUTLINE`` of each suspect that may match, its ``shared`` tokens by rarity, and those in its ``prefix``.
+
+        Its ``unique`` tokens, which occur nowhere else, come before all of these, and are only counted.
+        """
+        is_hot = _is_hot(self._tokens(_sample(suspects, count)))
+        # Hot tokens come last. They need no count, and so are scattered over all tasks.
+        holders = Window.partitionBy(F.when(is_hot, F.xxhash64("token", "line")).otherwise(F.col("token")))
+        members = F.when(is_hot, 2**62).otherwise(F.count("*").over(holders))
+        rarity = F.shiftleft(F.floor(2 * F.log2("members")), 64 - _RARITY_BITS)
+        ranked = (rarity + F.shiftrightunsigned("token", _RARITY_BITS)).alias("token")
+        shared = self._tokens(suspects).withColumn("members", members).where("members > 1")
+
+        word, bit = f"pmod(shiftright(token, 6), {_BITMAP_WORDS})", "shiftleft(1L, int(token & 63))"
+        bitmap = F.struct(*(F.expr(f"bit_or(if({word} = {k}, {bit}, 0L)) AS bits{k}") for k in range(_BITMAP_WORDS)))
+        length = self._prefix_length(F.col("size")) - F.col("unique")
+        return (
+            shared.select("line", "starts", ranked)
+            .repartition("line")
+            .groupBy("line")
+            .agg(
+                (F.max("starts") - F.count("*")).cast("int").alias("unique"),
+                F.array_distinct(F.sort_array(F.collect_list("token"))).alias("shared"),
+                bitmap.alias("bitmap"),
+            )
+            .withColumn("size", F.col("unique") + F.size("shared"))
+            .where(length > 0)
+            .withColumn("prefix", F.slice("shared", 1, length))
+        )
+
+    def _verified(self, pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+        """The lines with the outline ``own`` that reach the threshold with their ``other``."""
         own, other = F.col("own"), F.col("other")
-        differing = sum(F.bit_count(own.parity[k].bitwiseXOR(other.parity[k])) for k in range(_PARITY_WORDS))
-        near = pairs.where(self._is_enough((own.size + other.size - differing) / 2, own.size + other.size))
-        distinct = near.select(own.line.alias("line"), other.line.alias("partner")).distinct()
-        listed = settle(distinct, "pairs", count=F.count("*"), partners=skew.frequent_keys(pairs, "partner"))
-        popular = skew.pick_hot_keys(pairs, listed.metrics["partners"], listed.metrics["count"])
+        sizes = own.size + other.size
+        flipped = (own.bitmap[f"bits{k}"].bitwiseXOR(other.bitmap[f"bits{k}"]) for k in range(_BITMAP_WORDS))
+        differing = own.unique + other.unique + sum(map(F.bit_count, flipped))
+        near = pairs.where(self._is_enough((sizes - differing) / 2, sizes))
+        listed = _Pairs(near.select(own.line.alias("line"), other.line.alias("partner")))
 
         involved = Findings(listed.rows.selectExpr("stack(2, line, partner) AS line").distinct(), "paired-lines")
-        lines = lines.select("line", "tokens").join(involved.rows, "line")
-        partners = lines.select(F.col("line").alias("partner"), F.col("tokens").alias("others"))
-        both = skew.salted_join(listed.rows, partners, ["partner"], popular).join(lines, "line")
-        overlap = F.size(F.array_intersect("tokens", "others"))
-        matches = both.where(self._is_enough(overlap, F.size("tokens") + F.size("others")))
+        sets = outlines.join(involved.rows, "line").select("line", F.struct("size", "shared"))
+        overlap = F.size(F.array_intersect(own.shared, other.shared))
+        matches = listed.with_values(sets).where(self._is_enough(overlap, sizes))
         verified = settle(matches.select("line").distinct(), "matches")
         for table in (listed, involved):
             table.discard()
         return verified.rows
 
+    def _tokens(self, suspects: DataFrame) -> DataFrame:
+        """The ``token`` at each of the ``starts`` of each ``line``, repeated ones included."""
+        hashed = suspects.select("line", word_hashes("suspect").alias("words")).withColumn("starts", self._starts())
+        listed = hashed.withColumn("start", F.explode_outer(F.sequence(F.lit(0), F.col("starts") - 1)))
+        return listed.select("line", "starts", self._token(F.col("start")).alias("token"))
+
+    def _starts(self) -> Column:
+        """At how many of a line's ``words`` a token starts."""
+        return F.greatest(F.size("words") - self.shingle_words + 1, F.lit(1))
+
+    def _token(self, start: Column) -> Column:
+        return F.xxhash64(*(F.get("words", start + k) for k in range(self.shingle_words)))
+
     def _may_match(self, own: Column, other: Column) -> Column:
         """Whether ``other`` is earlier and passes the length and positional filters at the first common token."""
         sizes = own.size + other.size
         by_length = self._is_enough(F.least(own.size, other.size), sizes)
         by_position = self._is_enough(F.least(own.size - own.position, other.size - other.position), sizes)
-        return by_length & by_position & (other.place < own.place)
+        return by_length & by_position & (other.line < own.line)
 
     def _is_enough(self, overlap: Column, sum_of_sizes: Column) -> Column:
         numerator, denominator = self._ratio()
@@ -205,23 +267,65 @@ class LineDedup:
         return [F.lit(part).cast("long") for part in exact.as_integer_ratio()]
 
 
+class _Pairs:
+    """Staged distinct pairs of a ``line`` and a ``partner``. One partner may be that of a great many lines."""
+
+    def __init__(self, pairs: DataFrame) -> None:
+        self._table = settle(pairs.distinct(), "pairs", count=F.count("*"), often=skew.frequent_keys(pairs, "partner"))
+        self._popular = skew.pick_hot_keys(pairs, self._table.metrics["often"], self._table.metrics["count"])
+        self.rows = self._table.rows
+
+    def with_values(self, values: DataFrame) -> DataFrame:
+        """Given a table of line ids and values, add the line's value as ``own`` and the partner's as ``other``."""
+        partnered = skew.salted_join(self.rows, values.toDF("partner", "other"), ["partner"], self._popular)
+        return partnered.join(values.toDF("line", "own"), "line")
+
+    def discard(self) -> None:
+        self._table.discard()
+
+
 def _lines(texts: DataFrame) -> DataFrame:
-    """``KEY``, ``number`` and ``line`` of each line with a word."""
-    lines = texts.select(*KEY, F.posexplode_outer(F.split("text", "\n")).alias("number", "line"))
+    """``number`` and ``line`` of each line with a word, beside the columns other than ``text``."""
+    lines = texts.select("*", F.posexplode_outer(F.split("text", "\n")).alias("number", "line")).drop("text")
     return lines.where(F.ltrim("line", F.lit(" \t\v\f\r")) != "")
 
 
+def _distinct_lines(texts: DataFrame) -> DataFrame:
+    return _lines(texts).groupBy("line").agg(F.count("*").alias("copies"))
+
+
 def _per_document(places: DataFrame, label: str) -> Findings:
     return Findings(places.groupBy(*KEY).agg(F.collect_set("number").alias("numbers")), label, "numbers")
 
 
-def _digest(half: int, name: str) -> Column:
-    return F.xxhash64(F.lit(half), "line").alias(name)
+def _code() -> Column:
+    return F.shiftright(F.xxhash64("line"), _NEEDED_BITS + _START_BITS)
+
+
+def _rank(word: Column) -> Column:
+    """A hash that halves with each byte of a word, up to 31. Long words, which tend to be rare, mostly come first."""
+    return F.call_function("shiftrightunsigned", F.xxhash64(word), F.octet_length(word).bitwiseAND(31))
+
+
+def _firsts(occurrences: DataFrame) -> DataFrame:
+    """The first place of each line, its text if it is a ``suspect``, and a ``line`` id that rises with the place."""
+    equal = occurrences.groupBy("code", "digest")
+    firsts = equal.agg(F.min(F.struct(*_PLACE)).alias("place"), F.first("suspect").alias("suspect"))
+    return firsts.select("place.*", "suspect").sort(_PLACE).withColumn("line", F.monotonically_increasing_id())
+
+
+def _postings(outlines: DataFrame) -> DataFrame:
+    """Each ``token`` of each prefix, with the outline of its line and its ``position`` there as ``own``."""
+    listed = outlines.select(*_OUTLINE, F.posexplode("prefix").alias("offset", "token"))
+    position = (F.col("unique") + F.col("offset")).alias("position")
+    return listed.select("token", F.struct(*_OUTLINE, position).alias("own"))
+
 
+def _sample(rows: DataFrame, count: int) -> DataFrame:
+    return rows.sample(min(1.0, _SAMPLED_ROWS * skew.salt_count(rows) / max(count, 1)), seed=0)
 
-def _parity(tokens: str) -> Column:
-    def word(k: int) -> str:
-        bit = f"if(pmod(shiftright(token, 6), {_PARITY_WORDS}) = {k}, shiftleft(1L, int(token & 63)), 0L)"
-        return f"aggregate({tokens}, 0L, (bits, token) -> bits ^ {bit})"
 
-    return F.array(*(F.expr(word(k)) for k in range(_PARITY_WORDS)))
+def _is_hot(sample: DataFrame) -> Column:
+    """Whether a ``token`` is so frequent in the ``sample`` that it would overload a task."""
+    hot = skew.pick_hot_keys(sample, *sample.agg(skew.frequent_keys(sample, "token"), F.count("*")).first())
+    return F.col("token").isin(list(hot))

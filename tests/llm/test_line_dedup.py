@@ -52,15 +52,30 @@ def test_a_tie_matches_a_removed_line_still_removes_and_one_text_of_an_id_is_fir
     assert result[2:] in ([(3, "x\ny"), (3, "z")], [(3, "x\nz"), (3, "y")])
 
 
+def test_lines_that_repeat_their_own_words_lose_no_match(spark):
+    rng = random.Random(7)
+    loops = [samples.prose(period, period, vocabulary=9) for period in (1, 2, 3, 7, 20)]
+    loops += [["x" * size for size in (31, 32, 63, 64, 200)]]
+
+    def line():
+        words = rng.choice(loops) * rng.choice([1, 2, 5, 300])
+        return rng.choice([" ", "\t", " \r "]).join(words + samples.prose(rng.randrange(3), rng.randrange(3)))
+
+    rows = [(doc_id, f"{line()}\n{line()}") for doc_id in range(80)]
+    result = LineDedup().remove_later_matches(samples.frame(spark, rows)).toArrow()
+    assert rows_of(result.select(["doc_id", "text", "n_removed_lines"])) == in_order(brute_force(rows, 0.75, 5))
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert tuples(LineDedup().remove_later_matches(samples.frame(spark, [])), "n_removed_lines") == []
 
 
 def test_the_screen_hashes_and_shuffles_the_lines_only_once_and_stays_in_the_jvm(spark, data_dir, capsys):
-    lines = spark.read.parquet(f"{data_dir}/documents.parquet").selectExpr("explode(split(text, '\\n')) AS line")
+    texts = spark.read.parquet(f"{data_dir}/documents.parquet").select("text")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        passed = LineDedup()._screen(lines, 10_000)
+        passed = LineDedup()._screen(texts)
         passed.collect()
     passed.explain()
     plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
-    assert plan.count("FileScan") == plan.count("ReusedExchange") == 1 and "Python" not in plan
+    assert plan.count("FileScan") == plan.count("+- Exchange hashpartitioning(token") == 1
+    assert plan.count("octet_length") == 1 and "Python" not in plan
