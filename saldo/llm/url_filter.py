@@ -7,8 +7,10 @@ their rarest token, so a URL is compared only with the few rules that one of its
 
 from __future__ import annotations
 
+import functools
+import math
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.fpm import FPGrowth
@@ -24,6 +26,10 @@ ALLOW, BLOCK = "allow", "block"
 
 _AFTER_SCHEME = r"://([^/?#]*)([^?#]*)([^#]*)"
 
+# Spark's FP-growth lists every subset of a frequent basket. Baskets with more tokens than this are therefore grown
+# only to the length of a rule. It decides how the work is done, and changes no result.
+_SHORT_BASKET = 12
+
 
 @dataclass(frozen=True)
 class Override:
@@ -43,17 +49,12 @@ class Override:
 
 @dataclass(frozen=True)
 class Mining:
-    """A rule has up to ``max_length`` tokens, and covers ``min_support`` of the blocked URLs and ``min_count``.
-
-    FP-growth lists every subset of a frequent basket, so a URL proposes combinations of only its ``basket_size``
-    most telling tokens. Support and confidence are then counted on all tokens of all labelled URLs.
-    """
+    """A rule has up to ``max_length`` tokens, and covers ``min_support`` of the blocked URLs and ``min_count``."""
 
     min_support: float = 0.01
     min_count: int = 10
     min_confidence: float = 0.9
     max_length: int = 3
-    basket_size: int = 12
 
 
 def host_of(url: Column | str) -> Column:
@@ -95,22 +96,28 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     distinct = labelled.select("url", "blocked").dropna().groupBy("url").agg(F.max("blocked").alias("blocked"))
     examples = settle(distinct.withColumn("tokens", tokens_of("url")), "labelled-urls", blocked=F.count_if("blocked"))
     blocked_urls = examples.metrics["blocked"]
-    least = max(mining.min_count, mining.min_support * blocked_urls)
-    counts = [F.count_if("blocked").alias("support"), F.avg(F.col("blocked").cast("int")).alias("confidence")]
+    least = max(mining.min_count, math.ceil(mining.min_support * blocked_urls), 1)
+    confidence = F.col("support") / F.col("urls")
+    is_frequent, is_confident = F.col("support") >= least, confidence >= mining.min_confidence
+    counts = [F.count("*").alias("urls"), F.count_if("blocked").alias("support")]
 
     per_token = examples.rows.select("url", "blocked", F.explode("tokens").alias("token"))
-    frequent = per_token.groupBy("token").agg(F.count("*").alias("urls"), *counts).where(F.col("support") >= least)
-    frequent = settle(frequent, "url-tokens").rows
-    telling = F.slice(F.sort_array(F.collect_list(F.struct("confidence", "token")), asc=False), 1, mining.basket_size)
-    baskets = skew.lookup_join(per_token.where("blocked"), frequent, ["token"]).groupBy("url")
-    combinations = _frequent_combinations(baskets.agg(telling["token"].alias("items")), least, mining.max_length)
+    frequent = settle(per_token.groupBy("token").agg(*counts).where(is_frequent), "url-tokens").rows
+    # A token that is a rule by itself makes every combination with it redundant.
+    per_url = skew.lookup_join(per_token, frequent.where(~is_confident), ["token"]).groupBy("url", "blocked")
+    baskets = settle(per_url.agg(F.sort_array(F.collect_list("token")).alias("tokens")).drop("url"), "baskets")
+    combinations = _candidates(baskets.rows.where("blocked").select("tokens"), least, mining.max_length)
 
     members = combinations.select("antecedent", F.explode("antecedent").alias("token")).join(frequent, "token")
     rarest = F.min_by("token", F.struct("urls", "token")).alias("key")
     proposed = settle(members.groupBy("antecedent").agg(rarest), "proposed-rules").rows
-    counted = _matches(examples.rows.drop("url"), proposed).groupBy("antecedent", "key").agg(*counts)
-    confident = settle(counted.where(F.col("confidence") >= mining.min_confidence), "confident-rules").rows
-    examples.discard()
+    matched = _matches(_merged(baskets.rows, *counts), proposed).groupBy("antecedent", "key")
+    counted = matched.agg(*(F.sum(name).alias(name) for name in ("urls", "support")))
+    counted = counted.union(frequent.select(F.array("token"), "token", "urls", "support"))
+    rules = counted.where(is_frequent & is_confident).withColumn("confidence", confidence).drop("urls")
+    confident = settle(rules, "confident-rules").rows
+    for table in (examples, baskets):
+        table.discard()
 
     within = _matches(confident.select(F.col("antecedent").alias("tokens")), confident)
     redundant = within.where("size(antecedent) < size(tokens)").select(F.col("tokens").alias("antecedent"))
@@ -141,15 +148,46 @@ def _lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
-def _frequent_combinations(baskets: DataFrame, least: float, max_length: int) -> DataFrame:
-    """The sorted ``antecedent`` of each combination of ``items`` that ``least`` baskets have."""
-    staged = settle(baskets.select("items"), "baskets", count=F.count("*"))
-    if staged.metrics["count"] < least:
-        return staged.rows.select(F.col("items").alias("antecedent")).limit(0)
-    # FP-growth rounds its share of the baskets up to a count, so rounding errors must not push it over.
-    share = (least - 1e-6) / staged.metrics["count"]
-    found = FPGrowth(minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession)).fit(staged.rows)
-    return found.freqItemsets.where(F.size("items") <= max_length).select(F.sort_array("items").alias("antecedent"))
+def _candidates(baskets: DataFrame, least: int, max_length: int) -> DataFrame:
+    """Sorted ``antecedent``s of 2 to ``max_length`` tokens, among which are all that ``least`` baskets have.
+
+    Short and long baskets are mined apart, with quotas that add up to ``least + 1``. A combination that misses
+    both is thus in fewer than ``least`` baskets.
+    """
+    is_short = F.size("tokens") <= _SHORT_BASKET
+    short, long = baskets.agg(F.count_if(is_short), F.count_if(~is_short)).first()
+    long_quota = min(long + 1, max(least - short, math.ceil(least / 2)))
+    short_quota = least + 1 - long_quota
+
+    found = [baskets.select(F.col("tokens").alias("antecedent")).limit(0)]
+    if short >= short_quota:
+        # FP-growth rounds its share of the baskets up to a count, so rounding errors must not push it over.
+        share = (short_quota - 1e-6) / short
+        miner = FPGrowth(itemsCol="tokens", minSupport=share, numPartitions=shuffle_partitions(baskets.sparkSession))
+        found.append(miner.fit(baskets.where(is_short)).freqItemsets.select(F.sort_array("items")))
+    if long >= long_quota:
+        found.extend(_grown_combinations(baskets.where(~is_short), long_quota, max_length))
+    return functools.reduce(DataFrame.union, found).where(F.size("antecedent").between(2, max_length))
+
+
+def _grown_combinations(baskets: DataFrame, least: int, max_length: int) -> Iterator[DataFrame]:
+    """Length by length, each ``antecedent`` that ``least`` baskets have. Only those grow by a later token."""
+    paths = _merged(baskets, F.count("*").alias("copies")).withColumn("antecedent", F.array().cast("array<string>"))
+    for _ in range(max_length):
+        grown = paths.select("*", F.posexplode("tokens").alias("at", "token")).select(
+            F.array_append("antecedent", F.col("token")).alias("antecedent"),
+            F.slice("tokens", F.col("at") + 2, F.size("tokens")).alias("tokens"),
+            "copies",
+        )
+        counted = grown.groupBy("antecedent").agg(F.sum("copies").alias("copies"))
+        frequent = settle(counted.where(F.col("copies") >= least).select("antecedent"), "combinations").rows
+        yield frequent
+        paths = skew.lookup_join(grown, frequent, ["antecedent"])
+
+
+def _merged(baskets: DataFrame, *counts: Column) -> DataFrame:
+    """One row with ``counts`` for equal baskets. They are dealt to all tasks, as each makes many combinations."""
+    return baskets.groupBy("tokens").agg(*counts).repartition(shuffle_partitions(baskets.sparkSession))
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:

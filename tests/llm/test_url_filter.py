@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import defaultdict
 
 import pyarrow as pa
 import pytest
@@ -57,6 +58,47 @@ def test_mined_rules_and_their_verdicts_are_those_of_trying_every_combination(sp
     assert tuples(judged, "url", judged.verdict == "block") == sorted(expected * 2)
 
 
+@pytest.mark.parametrize("long_share, max_length", [(1, 3), (0.5, 3), (0.01, 3), (0.5, 4)])
+def test_urls_with_many_frequent_tokens_lose_no_rule(spark, long_share, max_length):
+    """The telling words are common in allowed URLs, so that each alone says less than any word of the template."""
+    rng, examples = random.Random(2), {}
+    template = [f"t{letter}" for letter in "abcdefghijklmnop"]
+    for number in range(500):
+        words = set(rng.sample(["free", "pills", "win", "cash", "now", "docs"], 3))
+        is_bad = words >= {"free", "pills"} or words == {"win", "cash", "now"}
+        is_long = rng.random() < long_share * (1 if is_bad else 0.25)
+        path = [*sorted(words), *rng.sample(template, 14 * is_long)]
+        tokens = {"host:shop", "host:test", "path:0", *(f"path:{word}" for word in path)}
+        examples[f"https://shop.test/{'/'.join(path)}/{number}"] = (tokens, is_bad)
+
+    confident = {}
+    for size in range(1, max_length + 1):
+        verdicts = defaultdict(list)
+        for tokens, blocked in examples.values():
+            for rule in itertools.combinations(sorted(tokens), size):
+                verdicts[rule].append(blocked)
+        for rule, own in verdicts.items():
+            if sum(own) >= 10 and sum(own) / len(own) >= 0.9 and not any(map(set(rule).issuperset, confident)):
+                confident[rule] = (sum(own), sum(own) / len(own))
+    assert {("path:free", "path:pills"), ("path:cash", "path:now", "path:win")} <= set(confident)
+
+    rows = [(url, blocked) for url, (_, blocked) in examples.items()]
+    rules = mine_rules(labelled(spark, rows), Mining(max_length=max_length)).collect()
+    assert {tuple(rule.antecedent): (rule.support, rule.confidence) for rule in rules} == confident
+
+
+def test_support_adds_up_over_short_and_long_urls(spark):
+    template, rows, expected = "/".join(f"t{letter}" for letter in "abcdefghijklmn"), [], []
+    for total, prefix in ((9, "rare"), (10, "frequent")):
+        for long, letter in enumerate("abcdefghijk"[: total + 1]):
+            one, other = f"{prefix}{letter}x", f"{prefix}{letter}y"
+            rows += [(f"http://a.test/{one}/{other}/{n}/{template * (n < long)}", True) for n in range(total)]
+            rows += [(f"http://a.test/{word}/{n}/{template}", n == 0) for word in (one, other) for n in range(9)]
+            expected += [([f"path:{one}", f"path:{other}"], 10)] * (total == 10)
+    rules = mine_rules(labelled(spark, rows)).collect()
+    assert sorted((rule.antecedent, rule.support) for rule in rules) == expected
+
+
 def test_the_longest_override_decides(spark, no_rules):
     cases = [
         ("https://A.Example.ORG/es/1?x#y", "a.example.org", "/es/1", "example.org/es/", "block"),
@@ -79,7 +121,7 @@ def test_the_longest_override_decides(spark, no_rules):
 def test_long_urls_with_the_same_tokens_do_not_blow_up_and_an_override_beats_a_mined_rule(spark):
     path = "/".join(a + b for a, b in itertools.product("abcdefgh", repeat=2))
     rows = [(f"http://spam.test/{path}/{number}", True) for number in range(30)]
-    rules = mine_rules(labelled(spark, rows), Mining(basket_size=8))
+    rules = mine_rules(labelled(spark, rows))
     urls = [f"http://example.{zone}/{path}" for zone in ("net", "org")]
     judged = judge_urls(pages(spark, urls), rules, URL_OVERRIDES)
     assert tuples(judged, "page_id", "verdict") == [(0, "block"), (1, "allow")]
