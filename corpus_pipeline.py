@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from saldo.llm import quality_rules, recipe
 from saldo.llm.corpus import new_text, settle, unpack
 from saldo.llm.jaccard_join import JaccardJoin
-from saldo.llm.line_dedup import LineDedup
 from saldo.llm.mixing import mix_sources
 from saldo.session import build_session
 
@@ -28,7 +27,7 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that resemble an earlier line, and drop the documents that are left without a word."""
-    shortened = LineDedup().remove_later_matches(_wrapped(docs, "doc_id", "text"))
+    shortened = recipe.LINE_DEDUP.remove_later_matches(_wrapped(docs, "doc_id", "text"))
     return unpack(shortened.where(shortened.text.rlike(r"\S")), **new_text(docs, shortened.text))
 
 

@@ -95,11 +95,15 @@ class LineDedup:
 
         ``code`` and ``digest`` together identify a line's text.
         """
+        lines, digest = _lines(texts).withColumn("code", _code()), F.xxhash64("code", "line").alias("digest")
+        # Nearly every line shares its single words with others, so the screen would rule out too few to pay off.
+        if self.shingle_words == 1:
+            return settle(lines.select(*_PLACE, "code", digest, F.col("line").alias("suspect")), "places")
         noted = Findings(self._screen(texts), "noted-lines")
         copied = skew.hot_keys_by_count(noted.rows, "code", "copies", noted.rows.agg(F.sum("copies")).first()[0])
-        found = skew.salted_join(_lines(texts).withColumn("code", _code()), noted.rows, ["code"], copied)
-        digest, suspect = F.xxhash64("code", "line"), F.when(F.col("is_suspect"), F.col("line"))
-        occurrences = settle(found.select(*_PLACE, "code", digest.alias("digest"), suspect.alias("suspect")), "places")
+        found = skew.salted_join(lines, noted.rows, ["code"], copied)
+        suspect = F.when(F.col("is_suspect"), F.col("line"))
+        occurrences = settle(found.select(*_PLACE, "code", digest, suspect.alias("suspect")), "places")
         noted.discard()
         return occurrences
 
@@ -173,18 +177,34 @@ class LineDedup:
         described = likeliest.with_values(outlines.rows.select("line", F.struct(*_OUTLINE)))
         settled = self._verified(described, outlines.rows)
 
-        # The filters see only sizes and positions, so whole classes of partners are ruled out before they are listed.
-        postings_by_class = postings.select("token", "own.size", "own.position", own.alias("other"))
-        classes = postings_by_class.groupBy("token", "size", "position").agg(F.min("other.line").alias("line"))
         unsettled = _postings(outlines.rows.join(settled, "line", "left_anti"))
-        fitting = skew.salted_join(unsettled, classes, ["token"], leaders.hot_keys)
-        fitting = fitting.where(self._may_match(own, F.struct("line", "size", "position")))
-        remaining = skew.salted_join(postings_by_class, fitting, ["token", "size", "position"], leaders.hot_keys)
+        remaining = self._partners(unsettled, postings, leaders.hot_keys)
         matched = settled.union(self._verified(remaining.where(other.line < own.line), outlines.rows))
         for table in (outlines, leaders, likeliest):
             table.discard()
         return matched
 
+    def _partners(self, seekers: DataFrame, postings: DataFrame, hot_keys: skew.HotKeys) -> DataFrame:
+        """The outline ``own`` of each of ``seekers`` with each ``other`` that it may match at its token.
+
+        The filters see only sizes and positions, so whole classes of partners are ruled out before they are listed.
+        """
+        is_hot, keys = F.col("token").isin(list(hot_keys)), ["token", "size", "position"]
+        fits = self._may_match(F.col("own"), F.struct("line", "size", "position"))
+        members = postings.select("token", "own.size", "own.position", F.col("own").alias("other"))
+        first = F.min("other.line").alias("line")
+
+        # Pairs far outnumber postings. A class therefore brings its members along, so that no pair is shuffled.
+        classes = members.where(~is_hot).repartition("token").groupBy(keys)
+        classes = classes.agg(first, F.collect_list("other").alias("others"))
+        listed = seekers.where(~is_hot).join(classes.hint("merge"), "token").where(fits)
+
+        # The members of a hot token's class could overload a task, and are joined in pieces instead.
+        hot_classes = members.where(is_hot).groupBy(keys).agg(first)
+        fitting = skew.salted_join(seekers.where(is_hot), hot_classes, ["token"], hot_keys).where(fits)
+        joined = skew.salted_join(members.where(is_hot), fitting, keys, hot_keys)
+        return listed.select("own", F.explode("others").alias("other")).union(joined.select("own", "other"))
+
     def _outlines(self, suspects: DataFrame, count: int) -> DataFrame:
         """``_OUTLINE`` of each suspect that may match, its ``shared`` tokens by rarity, and those in its ``prefix``.
 

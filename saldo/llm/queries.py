@@ -12,7 +12,6 @@ from saldo.llm import quality_classifier, quality_rules, recipe, url_filter
 from saldo.llm.corpus import settle
 from saldo.llm.fingerprints import BottomK, to_hex
 from saldo.llm.jaccard_join import JaccardJoin
-from saldo.llm.line_dedup import LineDedup
 from saldo.llm.mixing import mix_sources
 from saldo.llm.recipe import read_table
 from saldo.llm.secret_scan import PATTERNS, SecretScanner
@@ -70,8 +69,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that equal or resemble an earlier line of the corpus."""
-    return LineDedup().remove_later_matches(read_table(spark, data_dir, "documents"))
+    """Every document without the lines whose words have a Jaccard similarity of 0.75 with an earlier line's."""
+    return recipe.LINE_DEDUP.remove_later_matches(read_table(spark, data_dir, "documents"))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ NEAR_DUPLICATE_GROUPS = f"""
     SELECT id AS doc_id, len(any_value(shingles)) AS n_shingles, min(reached) AS component_id
     FROM sets JOIN reachable USING (id) GROUP BY id"""
 
+# A match lacks at most a quarter of a line's words, so the two share a word among the rarest of each.
 LINE_DEDUP = f"""
     WITH lines AS (
         SELECT *, row_number() OVER (ORDER BY doc_id, number) AS id
@@ -56,12 +57,22 @@ LINE_DEDUP = f"""
             FROM (SELECT doc_id, string_split(text, chr(10)) AS list FROM documents)
         )
     ), sets AS (
-        SELECT id, {_shingles("words")} AS shingles
-        FROM (SELECT id, regexp_extract_all(line, {_WORD}) AS words FROM lines)
-    ), {_SIMILAR_SETS}, shortened AS (
+        SELECT id, list_distinct(regexp_extract_all(line, {_WORD})) AS words FROM lines
+    ), postings AS (
+        SELECT id, len(words) AS size, unnest(words) AS word FROM sets
+    ), rarest AS (
+        SELECT * FROM (SELECT *, count(*) OVER (PARTITION BY word) AS holders FROM postings)
+        QUALIFY row_number() OVER (PARTITION BY id ORDER BY holders, word) <= size // 4 + 1
+    ), candidates AS (
+        SELECT DISTINCT a.id AS one, b.id AS other FROM rarest a JOIN rarest b ON a.word = b.word AND b.id < a.id
+        WHERE 100 * least(a.size, b.size) >= 75 * greatest(a.size, b.size)
+    ), repeats AS (
+        SELECT one FROM candidates JOIN sets a ON a.id = one JOIN sets b ON b.id = other
+        WHERE 175 * len(list_intersect(a.words, b.words)) >= 75 * (len(a.words) + len(b.words))
+    ), shortened AS (
         SELECT doc_id, count(*) FILTER (goes) AS removed,
                coalesce(string_agg(line, chr(10) ORDER BY id) FILTER (NOT goes), '') AS kept
-        FROM (SELECT *, id IN (SELECT one FROM similar_sets WHERE other < one) AS goes FROM lines) GROUP BY doc_id
+        FROM (SELECT *, id IN (SELECT one FROM repeats) AS goes FROM lines) GROUP BY doc_id
     )
     SELECT doc_id, kept AS text, lang, source, length(kept) AS n_chars, coalesce(removed, 0) AS n_removed_lines
     FROM documents LEFT JOIN shortened USING (doc_id)"""

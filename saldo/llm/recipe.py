@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saldo.llm.byte_pairs import BytePairCodec
+from saldo.llm.line_dedup import LineDedup
 from saldo.llm.mixing import Level, Mixture
 from saldo.llm.url_filter import ALLOW, BLOCK, Override
 
@@ -21,6 +22,9 @@ URL_OVERRIDES = (
     Override(BLOCK, "com", "/de/"),
 )
 
+# Lines are compared by their words. Most are so short that one changed word would spoil too many longer shingles.
+LINE_DEDUP = LineDedup(shingle_words=1)
+
 # A document counts as good from this score on.
 GOOD_SCORE = 0.7
 

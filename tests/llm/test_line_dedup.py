@@ -2,6 +2,8 @@ import random
 
 import pytest
 
+import corpus_pipeline
+from saldo.llm import queries
 from saldo.llm.line_dedup import LineDedup
 from tests.builders import settings, tuples
 from tests.compare import in_order, rows_of
@@ -66,6 +68,14 @@ def test_lines_that_repeat_their_own_words_lose_no_match(spark):
     assert rows_of(result.select(["doc_id", "text", "n_removed_lines"])) == in_order(brute_force(rows, 0.75, 5))
 
 
+def test_the_query_and_the_stage_remove_a_short_line_with_one_word_changed(spark, tmp_path):
+    rows = [(1, "a b c d e f g h"), (2, "a b c x e f g h\na b c y z f g h")]
+    docs, expected = samples.frame(spark, rows, clashing=False), [rows[0], (2, "a b c y z f g h")]
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert tuples(queries.line_dedup(spark, str(tmp_path)), "doc_id", "text") == expected
+    assert tuples(corpus_pipeline.remove_repeated_lines(spark, docs, str(tmp_path)), "doc_id", "text") == expected
+
+
 def test_an_empty_corpus_stays_empty(spark):
     assert tuples(LineDedup().remove_later_matches(samples.frame(spark, [])), "n_removed_lines") == []
 
