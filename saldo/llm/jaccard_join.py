@@ -8,6 +8,8 @@
    which bit sketches weed out pairs, the sets verify the rest, and only spanning links come out.
 4. A large pool is first compared along a ring of tiles, which links a crowd of near copies in linear time.
    Whatever then lies outside the pool's main group is compared with the whole pool, so no link is lost.
+
+Counting links takes the same pools, but compares all their pairs, each in the first pool that it shares.
 """
 
 from __future__ import annotations
@@ -75,12 +77,43 @@ class JaccardJoin:
         marked = once.where("copy = 1").join(firsts, KEY, "left")
         return unpack(marked.where(F.col("node").isNotNull() | ~or_empty("row.text").rlike(r"\S")))
 
+    def link_counts(self, docs: DataFrame) -> DataFrame:
+        """For every distinct text: its least ``doc_id``, its ``n_copies`` in rows, ``n_shingles`` and ``n_links``.
+
+        ``n_links`` counts the other distinct texts that reach the threshold with it directly, not through a chain.
+        Unlike in ``groups``, the time grows with the number of links, so with the square of a crowd of near copies.
+        """
+        nodes, pools, sets = self._pooled_nodes(docs)
+        sizes = Groups(pools.rows, ["pivot"], chunks=self._chunks(F.sum("weight")))
+        members = sizes.join(pools.rows).withColumn("chunk", F.pmod(_spot(), "chunks"))
+        paired = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
+        tile = F.least("chunk", "partner") + F.col("chunks") * F.greatest("chunk", "partner")
+        side = F.when(F.col("chunk") == F.col("partner"), F.col("node")).otherwise(F.col("chunk"))
+        tiles = paired.select("pivot", tile.alias("tile"), "node", side.alias("side"))
+
+        pivots = pools.rows.groupBy("node").agg(F.collect_list("pivot").alias("pivots"))
+        earlier = F.filter("pivots", lambda pivot: pivot < F.col("pivot"))
+        filled = tiles.join(sets.rows.join(pivots, "node"), "node").withColumn("pivots", earlier)
+        sketcher, by_tile = self._sketcher, filled.groupBy("pivot", "tile")
+        per_tile = by_tile.applyInArrow(lambda rows: _count_links(sketcher, rows), "node long, n_links long")
+        totals = per_tile.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+        counted = nodes.rows.join(totals, "node", "left").select(
+            doc_id_of(F.col("doc")).alias("doc_id"),
+            F.col("copies").alias("n_copies"),
+            "n_shingles",
+            F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        )
+        result = settle(counted, "link-counts")
+        for table in (nodes, pools, sets, sizes):
+            table.discard()
+        return result.rows
+
     @property
     def _sketcher(self) -> ParitySketcher:
         return ParitySketcher(Fraction(self.threshold).limit_denominator(10_000), self.shingle_words)
 
-    def _grouped_nodes(self, docs: DataFrame) -> Staged:
-        """One row per distinct text, with the key of the ``first`` document of its group."""
+    def _pooled_nodes(self, docs: DataFrame) -> tuple[Staged, Staged, Staged]:
+        """One node per distinct text, the pools of these nodes, and the shingle sets of those in a pool."""
         sketcher = self._sketcher
         distinct = keyed_texts(docs).groupBy("text").agg(*(F.min(name).alias(name) for name in KEY), F.count("*"))
         distinct = distinct.toDF("text", *KEY, "copies")
@@ -93,13 +126,19 @@ class JaccardJoin:
         members = Findings(pools.rows.select("node").distinct(), "pooled")
         pooled = texts.join(members.rows, "node")
         sets = settle(map_texts(pooled, functools.partial(_set_bytes, sketcher), "hashes binary", ["node"]), "sets")
+        members.discard()
+        return nodes, pools, sets
+
+    def _grouped_nodes(self, docs: DataFrame) -> Staged:
+        """One row per distinct text, with the key of the ``first`` document of its group."""
+        nodes, pools, sets = self._pooled_nodes(docs)
         linked = nodes.rows.join(self._components(pools.rows, sets.rows), "node").select("node", "component", *KEY)
 
         components = Groups(linked, ["component"], first=F.min(F.struct(*KEY)))
         grouped = nodes.rows.drop("text").join(components.join(linked).select("node", "first"), "node", "left")
         grouped = grouped.withColumn("first", F.coalesce("first", F.struct(*KEY)))
         result = settle(grouped, "near-copies", copies=F.sum("copies"))
-        for table in (nodes, pools, members, sets, components):
+        for table in (nodes, pools, sets, components):
             table.discard()
         return result
 
@@ -142,9 +181,8 @@ class JaccardJoin:
         sketcher = self._sketcher
 
         def link(tile: pa.Table) -> pa.Table:
-            sizes = pc.binary_length(tile["hashes"]).to_numpy().astype(np.int64) // 8
             before = tile["label"].to_numpy()
-            after = sketcher.unite(ShingleSets(unpack_records(tile["hashes"], "<u8"), sizes), before)
+            after = sketcher.unite(_sets_of(tile), before)
             return pa.table({"source": after[after != before], "target": before[after != before]})
 
         links = tiles.join(sets, "node").groupBy("pivot", "tile").applyInArrow(link, "source long, target long")
@@ -167,6 +205,18 @@ def _set_bytes(sketcher: ParitySketcher, block: pa.RecordBatch) -> list[pa.Array
     return [pa.array([own.astype("<u8").tobytes() for own in sketcher.shingle_sets(block["text"]).each()])]
 
 
+def _count_links(sketcher: ParitySketcher, tile: pa.Table) -> pa.Table:
+    """``n_links`` of each ``node`` to other sides of a tile, without the pairs that share one of their ``pivots``."""
+    pivots = ShingleSets(pc.list_flatten(tile["pivots"]).to_numpy(), pc.list_value_length(tile["pivots"]).to_numpy())
+    counts = sketcher.count_links(_sets_of(tile), tile["side"].to_numpy(), pivots)
+    return pa.table({"node": tile["node"], "n_links": counts}).filter(counts > 0)
+
+
+def _sets_of(tile: pa.Table) -> ShingleSets:
+    sizes = pc.binary_length(tile["hashes"]).to_numpy().astype(np.int64) // 8
+    return ShingleSets(unpack_records(tile["hashes"], "<u8"), sizes)
+
+
 def _shared_segments(texts: DataFrame, shingles: int, sketcher: ParitySketcher) -> Staged:
     """``segment``, ``node``, ``band`` and ``spare`` for the segments that occur more than once."""
     route = functools.partial(_route_segments, sketcher, shingles // _SHINGLES_PER_SHARD + 1, skew.salt_count(texts))

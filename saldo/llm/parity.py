@@ -108,6 +108,41 @@ class ParitySketcher:
                     labels[labels == high] = low
         return labels
 
+    def count_links(self, sets: ShingleSets, sides: np.ndarray, elsewhere: ShingleSets) -> np.ndarray:
+        """For each set, the number of sets on other ``sides`` that it is linked with. Every link is verified.
+
+        A pair whose sets of marks in ``elsewhere`` overlap is left out.
+        """
+        counts, sketches = np.zeros(len(sides), np.int64), _bit_sketches(sets)
+        shingles, marks = _Overlaps(sets), _Overlaps(elsewhere)
+        for one in np.flatnonzero(sides < sides.max()):
+            others = np.flatnonzero(sides > sides[one])
+            others = others[marks.between(one, others) == 0]
+            sizes = sets.sizes[others] + sets.sizes[one]
+            flipped = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
+            is_near = flipped <= self.allowed_difference(sizes)
+            others, sizes = others[is_near], sizes[is_near]
+            linked = others[sizes - 2 * shingles.between(one, others) <= self.allowed_difference(sizes)]
+            counts[linked] += 1
+            counts[one] += len(linked)
+        return counts
+
+
+class _Overlaps:
+    """The sizes of the intersections of one set with many."""
+
+    def __init__(self, sets: ShingleSets) -> None:
+        distinct, self._members = np.unique(sets.hashes, return_inverse=True)
+        self._sizes, self._starts = sets.sizes, np.cumsum(sets.sizes) - sets.sizes
+        self._is_own = np.zeros(len(distinct), bool)
+
+    def between(self, one: int, others: np.ndarray) -> np.ndarray:
+        own, sizes = self._members[self._starts[one] :][: self._sizes[one]], self._sizes[others]
+        self._is_own[own] = True
+        shared = np.append(0, np.cumsum(self._is_own[self._members[ranges(self._starts[others], sizes)]]))
+        self._is_own[own] = False
+        return np.diff(shared[np.cumsum(sizes)], prepend=0)
+
 
 def _cut_into_segments(sets: ShingleSets, band: np.ndarray, width: np.ndarray, needed: np.ndarray) -> Segments:
     """Cut each set that ``needed`` any segments into ``width``, and list those that hold a shingle.

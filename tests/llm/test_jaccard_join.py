@@ -49,6 +49,22 @@ def test_the_groups_are_those_of_comparing_all_pairs(spark, join):
     assert tuples(join.groups(samples.frame(spark, rows))) == expected
 
 
+@pytest.mark.parametrize("join", [JaccardJoin(), JaccardJoin(0.4, 2, 300)], ids=["default", "loose in small tiles"])
+def test_the_link_counts_are_those_of_comparing_all_pairs(spark, join):
+    rows = families() + samples.odd_rows() + [(1000 + n, f"{samples.text('crowd', 50)} {n}") for n in range(60)]
+    sets = {row[1] or "": samples.shingles_of(samples.lower_ascii(row[1]), join.shingle_words) for row in rows}
+    expected = []
+    for text, own in sets.items():
+        ids = [row[0] for row in rows if (row[1] or "") == text]
+        links = sum(samples.are_similar(own, sets[other], join.threshold) for other in sets if other != text)
+        expected.append((min(ids, key=samples.order_of), len(ids), len(own), links))
+    assert tuples(join.link_counts(samples.frame(spark, rows))) == in_order(expected)
+
+
+def test_an_empty_corpus_has_no_link_counts(spark):
+    assert tuples(JaccardJoin().link_counts(samples.frame(spark, []))) == []
+
+
 def test_one_row_of_each_group_stays_and_a_tie_with_the_threshold_links(spark):
     rows = [(3, "a b c d e f g h"), (1, "A B C D E F G"), (1, "A B C D E F G"), (2, "a b c d e f"), (4, ""), (5, None)]
     kept = JaccardJoin().keep_first(samples.frame(spark, [*rows, (None, "a b c d e f")])).toArrow()
