@@ -17,7 +17,7 @@ from saldo.jobs import corrections, database_close, layers, loading, marts, mont
 from saldo.periods import Period
 from saldo.queries.index import all_queries
 from saldo.rules import STANDARD_RULES, Rules
-from saldo.session import build_session
+from saldo.session import build_session, with_small_tasks
 from saldo.sources.database import Database
 from saldo.sources.folder import TableFolder
 from saldo.sources.warehouse import Warehouse
@@ -366,7 +366,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("saldo").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    target = Warehouse(spark, arguments.pop("warehouse")) if "warehouse" in arguments else spark
+    target = Warehouse(with_small_tasks(spark), arguments.pop("warehouse")) if "warehouse" in arguments else spark
     result = function(target, **arguments)
     if isinstance(result, DataFrame) and save_to:
         result.write.parquet(save_to)

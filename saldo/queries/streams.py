@@ -5,29 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saldo.periods import Period
-from saldo.queries.common import MONTH, new_warehouse, warehouse_with
+from saldo.queries.common import MONTH, new_warehouse, open_folder, warehouse_with
 from saldo.sources.folder import TableFolder
+from saldo.sources.warehouse import Warehouse
 from saldo.streaming import accounts, late_postings, postings
 from saldo.tables import ACCOUNT_FEED, ACCOUNTS, BALANCES, LATE_POSTINGS, POSTINGS, REPORT, TRACKED_ACCOUNTS, TURNOVER
 
 
 def stream_daily_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """The turnover mart of all dates, built from the postings as a stream."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = _folder_and_warehouse(spark, data_dir)
     postings.stream_turnover(source.stream(POSTINGS), source, warehouse).awaitTermination()
     return warehouse.read(TURNOVER)
 
 
 def stream_month_end_balances(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """Every account's balance at the end of the month, built from the postings as a stream."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = _folder_and_warehouse(spark, data_dir)
     postings.stream_closing_balances(source.stream(POSTINGS), source, warehouse, month).awaitTermination()
     return warehouse.read(BALANCES, [month.last]).drop("on_date")
 
 
 def stream_trial_balance(spark: SparkSession, data_dir: str, month: Period = MONTH) -> DataFrame:
     """A closed month's trial balance after the queue of late postings has streamed into it."""
-    source, warehouse = TableFolder(spark, data_dir), new_warehouse(spark)
+    source, warehouse = _folder_and_warehouse(spark, data_dir)
     late_postings.stream_report(source.stream(LATE_POSTINGS), source, warehouse, month).awaitTermination()
     return warehouse.read(REPORT)
 
@@ -52,3 +53,8 @@ def stream_upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with(source, ACCOUNTS)
     accounts.stream_accounts(source.stream(ACCOUNT_FEED), warehouse).awaitTermination()
     return warehouse.read(TRACKED_ACCOUNTS)
+
+
+def _folder_and_warehouse(spark: SparkSession, data_dir: str) -> tuple[TableFolder, Warehouse]:
+    source = open_folder(spark, data_dir)
+    return source, new_warehouse(source.spark)
