@@ -1,7 +1,8 @@
 """What keeps tasks and shuffles small on large tables. All rows are made up for the tests."""
 
 from saldo import session
-from saldo.queries import streams
+from saldo.queries import common, models, streams
+from saldo.tables import POSTINGS
 from tests.builders import SMALL_BANK, settings, write_tables
 
 TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
@@ -28,3 +29,14 @@ def test_small_tasks_follow_the_callers_settings_and_widen_shuffles_with_the_inp
 
 def test_the_turnover_stream_runs_in_small_tasks(spark, tmp_path):
     assert in_small_tasks(spark, streams.stream_daily_turnover, tmp_path).count() == 9
+
+
+def test_scores_run_in_small_tasks(spark, tmp_path):
+    assert in_small_tasks(spark, models.score_unusual_postings, tmp_path).count() == 5
+
+
+def test_a_large_file_is_read_by_several_tasks_even_on_one_core(spark, tmp_path):
+    rows = spark.range(2_500_000, numPartitions=1).selectExpr("xxhash64(id) AS debet_account_rk")
+    rows.write.parquet(f"{tmp_path}/{POSTINGS.name}.parquet")
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert common.open_tables(spark, str(tmp_path)).read(POSTINGS).rdd.getNumPartitions() == 2
