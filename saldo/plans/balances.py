@@ -58,6 +58,7 @@ def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
         "first_day",
         "event",
         "opening",
+        "net_debit",
         "turnover",
         *(f"last({name}) IGNORE NULLS OVER ({so_far}) AS {name}" for name in ("valid_to", *VERSION_COLUMNS)),
         f"max(valid_to) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_to",
@@ -72,7 +73,7 @@ def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
     unbroken = "PARTITION BY account_rk, unbroken_since ORDER BY first_day, event ROWS UNBOUNDED PRECEDING"
 
     def balance(unit: str) -> Column:
-        net_debit = f"coalesce(turnover.debet_amount{unit}, 0) - coalesce(turnover.credit_amount{unit}, 0)"
+        net_debit = "coalesce(net_debit.own + net_debit.rub_excess, 0)" if unit else "coalesce(net_debit.own, 0)"
         change = f"coalesce(opening.balance_out{unit}, if(char_type = '{ACTIVE}', {net_debit}, -({net_debit})))"
         return to_amount(f"sum({change}) OVER ({unbroken})")
 
@@ -85,7 +86,9 @@ def balance_spans(opening: DataFrame, turnover: DataFrame, accounts: DataFrame,
 def _events(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period: Period) -> DataFrame:
     """Everything that can change an account's row in the balance mart, dated by ``first_day``.
 
-    The amounts travel in structs, which sorts and windows copy without decoding the decimals.
+    The amounts travel in structs, which sorts and windows copy without decoding the decimals. Balances need
+    only ``net_debit``, so the wider ``turnover`` is shuffled only for those who ask for it. Its roubles are given
+    as their excess over the account's own currency, which takes no room for rouble accounts.
     """
     first, last = literal(period.first), literal(period.last)
     timeline = Timeline(accounts, ACCOUNTS.validity, period.months)
@@ -102,10 +105,12 @@ def _events(opening: DataFrame, turnover: DataFrame, accounts: DataFrame, period
         f"{_OPENING} AS event",
         "struct(balance_out, balance_out_rub) AS opening",
     )
+    own, rub = (f"(coalesce(debet_amount{unit}, 0) - coalesce(credit_amount{unit}, 0))" for unit in ("", "_rub"))
     movements = turnover.where(period.covers("on_date")).selectExpr(
         "account_rk",
         "on_date AS first_day",
         f"{_TURNOVER} AS event",
+        f"struct({own} AS own, {rub} - {own} AS rub_excess) AS net_debit",
         f"struct({', '.join(TURNOVER_COLUMNS)}) AS turnover",
     )
     return union_all([versions, brought_forward, movements])

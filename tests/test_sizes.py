@@ -1,7 +1,7 @@
 """What keeps tasks and shuffles small on large tables. All rows are made up for the tests."""
 
 from saldo import session
-from saldo.queries import common, models, streams
+from saldo.queries import analysis, common, models, streams
 from saldo.tables import POSTINGS
 from tests.builders import SMALL_BANK, settings, write_tables
 
@@ -40,3 +40,10 @@ def test_a_large_file_is_read_by_several_tasks_even_on_one_core(spark, tmp_path)
     rows.write.parquet(f"{tmp_path}/{POSTINGS.name}.parquet")
     with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
         assert common.open_tables(spark, str(tmp_path)).read(POSTINGS).rdd.getNumPartitions() == 2
+
+
+def test_the_snapshot_check_runs_in_small_tasks_and_sorts_only_net_amounts(spark, tmp_path, capsys):
+    with settings(spark, {"spark.sql.debug.maxToStringFields": "200"}):
+        in_small_tasks(spark, analysis.closing_snapshot_check, tmp_path).explain()
+    after_events, _, events = capsys.readouterr().out.partition("Union")
+    assert "Window" in after_events and "debet_amount" not in after_events and "debet_amount" in events
