@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from saldo.functions.money import or_zero, to_amount
 from saldo.operators.numbering import sorted_ranges
+from saldo.operators.schema import union_all
 from saldo.operators.skew import PLACE
 from saldo.plans.journal import Journal
 from saldo.plans.ledger import Ledger
+from saldo.plans.postings import legs
 
 _LINE_ORDER = ("account_rk", "oper_date", "side", "other_account_rk", "amount")
 
@@ -21,13 +23,43 @@ def statements(journal: Journal, ledger: Ledger) -> DataFrame:
     """The legs of a period, numbered per account, with the balances before and after each in its own currency.
 
     Lines go by day, side, other account and amount, and a null amount comes last and moves nothing. A day ends
-    on the ledger's balance. One account can hold much of all legs, so no window spans its legs: they are sorted
-    in parallel ranges, and each piece of a day starts from the sums of the other pieces.
+    on the ledger's balance.
     """
-    legs = journal.valid_legs().select(*_LINE_ORDER, PLACE, or_zero("signed_amount").alias("change"))
-    lines = sorted_ranges(legs, [*(legs[name].asc_nulls_last() for name in _LINE_ORDER), PLACE])
-
+    is_hot = F.col("account_rk").isin(list(journal.hot_accounts))
     closing = ledger.spans.selectExpr("account_rk", "first_day AS oper_date", "balance_out")
+    lines = _whole_accounts(journal.valid_by_account(union_all([legs(journal.postings), closing]).where(~is_hot)))
+    if journal.hot_accounts:
+        lines = lines.unionByName(_in_ranges(journal.valid_legs().where(is_hot), closing.where(is_hot)))
+    return lines
+
+
+def _whole_accounts(rows: DataFrame) -> DataFrame:
+    """The lines of accounts that fit into a task, from a single shuffle of their legs.
+
+    Each day's closing balance travels among the ``rows``, as one without a side.
+    """
+    order = ", ".join(f"{name} NULLS LAST" for name in _LINE_ORDER[2:])
+    in_day = f"PARTITION BY account_rk, oper_date ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    so_far, all_day = f"OVER ({in_day} CURRENT ROW)", f"OVER ({in_day} UNBOUNDED FOLLOWING)"
+    running = rows.withColumn("change", or_zero("signed_amount")).selectExpr(
+        *_LINE_ORDER,
+        "change",
+        f"count(side) {so_far} AS line_of_day",
+        f"max(balance_out) {all_day} - sum(change) {all_day} + sum(change) {so_far} AS balance",
+    )
+    earlier_days = "OVER (PARTITION BY account_rk ORDER BY oper_date RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    numbered = running.selectExpr("*", f"count(side) {earlier_days} + line_of_day AS line_no")
+    return _as_lines(numbered.where("side IS NOT NULL"))
+
+
+def _in_ranges(valid_legs: DataFrame, closing: DataFrame) -> DataFrame:
+    """The lines of accounts that hold much of all legs, so that no window may span them.
+
+    They are sorted in parallel ranges, and each piece of a day starts from the sums of the other pieces.
+    """
+    changes = valid_legs.select(*_LINE_ORDER, PLACE, or_zero("signed_amount").alias("change"))
+    lines = sorted_ranges(changes, [*(changes[name].asc_nulls_last() for name in _LINE_ORDER), PLACE])
+
     pieces = lines.groupBy(_PIECE).agg(F.sum("change").alias("change"), F.count("*").alias("lines"))
     # Narrowed, because subtracting a sum of 38 digits would cost a decimal place.
     rest_of_day = "CAST(sum(change) OVER (PARTITION BY account_rk, oper_date ORDER BY _part DESC) AS decimal(33, 8))"
@@ -41,5 +73,9 @@ def statements(journal: Journal, ledger: Ledger) -> DataFrame:
     running = lines.join(starts, _PIECE).selectExpr(
         "*", f"earlier_lines + count(*) {so_far} AS line_no", f"opening + sum(change) {so_far} AS balance"
     )
+    return _as_lines(running)
+
+
+def _as_lines(running: DataFrame) -> DataFrame:
     balances = to_amount("balance - change").alias("balance_before"), to_amount("balance").alias("balance_after")
     return running.select("account_rk", "line_no", *_LINE_ORDER[1:], *balances)

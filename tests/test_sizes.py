@@ -1,9 +1,11 @@
 """What keeps tasks and shuffles small on large tables. All rows are made up for the tests."""
 
 from saldo import session
-from saldo.queries import analysis, common, models, streams
-from saldo.tables import POSTINGS
-from tests.builders import SMALL_BANK, settings, write_tables
+from saldo.plans import statements
+from saldo.queries import analysis, common, models, postings, postings_sql, streams
+from saldo.tables import ACCOUNTS, POSTINGS, SNAPSHOTS
+from tests.builders import SMALL_BANK, account, jan, settings, tuples, write_tables
+from tests.compare import assert_same_table, run_sql
 
 TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
@@ -47,3 +49,21 @@ def test_the_snapshot_check_runs_in_small_tasks_and_sorts_only_net_amounts(spark
         in_small_tasks(spark, analysis.closing_snapshot_check, tmp_path).explain()
     after_events, _, events = capsys.readouterr().out.partition("Union")
     assert "Window" in after_events and "debet_amount" not in after_events and "debet_amount" in events
+
+
+def test_statements_sort_only_the_legs_of_hot_accounts_in_ranges(spark, tmp_path, monkeypatch):
+    sort, sorted_accounts = statements.sorted_ranges, []
+
+    def watched_sort(rows, order):
+        sorted_accounts.extend(tuples(rows.select("account_rk").distinct()))
+        return sort(rows, order)
+
+    monkeypatch.setattr(statements, "sorted_ranges", watched_sort)
+    amounts = [None, 5, -3, "0.00000001", 5, 70, 0]
+    rows = [(jan(1 + n % 9 * 4), n % 2 and n % 601, n % 599, amounts[n % 7], amounts[n % 5]) for n in range(3000)]
+    versions = [account(n, last=10) for n in range(600)] + [account(n, 15, 90, "П") for n in range(600)]
+    content = {POSTINGS: rows + rows[::3], ACCOUNTS: versions, SNAPSHOTS: [(jan(0), n, 34, n) for n in range(300)]}
+    folder = write_tables(tmp_path, content)
+    result = postings.account_statements(spark, folder).toArrow()
+    assert_same_table(result, run_sql(folder, postings_sql.ACCOUNT_STATEMENTS))
+    assert sorted_accounts == [(0,)]
