@@ -53,7 +53,7 @@ def write_turnover(
     """Replace any set of days in the turnover mart. The caller audits the run."""
     postings = source.read(POSTINGS, days)
     rows = account_turnover(postings, source.read(ACCOUNTS), source.read(RATES), days, rules.default_rate)
-    return warehouse.replace_days(TURNOVER, rows, days)
+    return warehouse.replace_days(TURNOVER, rows, days, gather_days=False)
 
 
 def fill_turnover(source: TableSource, warehouse: Warehouse, period: Period, rules: Rules = STANDARD_RULES) -> int:
@@ -85,7 +85,7 @@ def fill_balances(source: TableSource, warehouse: Warehouse, period: Period) ->
             run.message += "; starting from 0, because the day before has no balances"
         opening, turnover = warehouse.read(BALANCES, [period.eve]), warehouse.read(TURNOVER, period.days)
         spans = balance_spans(opening, turnover, source.read(ACCOUNTS), period)
-        run.rows_processed = warehouse.replace_days(BALANCES, daily_balances(spans), period.days)
+        run.rows_processed = warehouse.replace_days(BALANCES, daily_balances(spans), period.days, gather_days=False)
     return run.rows_processed
 
 

@@ -1,10 +1,13 @@
 """What keeps tasks and shuffles small on large tables. All rows are made up for the tests."""
 
+from pyspark.sql import DataFrameWriter
+
 from saldo import session
+from saldo.jobs import marts
 from saldo.plans import statements
 from saldo.queries import analysis, common, models, postings, postings_sql, streams
-from saldo.tables import ACCOUNTS, POSTINGS, SNAPSHOTS
-from tests.builders import SMALL_BANK, account, jan, settings, tuples, write_tables
+from saldo.tables import ACCOUNTS, BALANCES, DETAIL_TABLES, POSTINGS, SNAPSHOTS
+from tests.builders import SMALL_BANK, account, folder_of, jan, settings, tuples, write_tables
 from tests.compare import assert_same_table, run_sql
 
 TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
@@ -67,3 +70,12 @@ def test_statements_sort_only_the_legs_of_hot_accounts_in_ranges(spark, tmp_path
     result = postings.account_statements(spark, folder).toArrow()
     assert_same_table(result, run_sql(folder, postings_sql.ACCOUNT_STATEMENTS))
     assert sorted_accounts == [(0,)]
+
+
+def test_copies_and_marts_are_not_shuffled_only_to_be_written(spark, tmp_path, capsys, monkeypatch):
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: writer._df.explain() or write(writer, path))
+    warehouse = common.warehouse_with(folder_of(spark, tmp_path, SMALL_BANK), *DETAIL_TABLES)
+    marts.build_marts(warehouse, warehouse, common.MONTH)
+    assert "REBALANCE" not in capsys.readouterr().out
+    assert {file.split(".")[-2] for file in warehouse.read(BALANCES).inputFiles()} == {"zstd"}
