@@ -1,9 +1,10 @@
 """What keeps tasks and shuffles small on large tables. All rows are made up for the tests."""
 
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from saldo import session
 from saldo.jobs import marts
+from saldo.operators.schema import local_rows
 from saldo.plans import statements
 from saldo.queries import analysis, common, models, postings, postings_sql, streams
 from saldo.tables import ACCOUNTS, BALANCES, DETAIL_TABLES, POSTINGS, SNAPSHOTS
@@ -32,6 +33,11 @@ def test_small_tasks_follow_the_callers_settings_and_widen_shuffles_with_the_inp
     assert [session.shuffle_partitions(session.with_small_tasks(spark, size)) for size in (0, 2**33)] == [8, 1024]
 
 
+def test_the_callers_session_stays_the_active_one(spark):
+    assert tuples(local_rows(session.with_small_tasks(spark), [{"rows": 1}])) == [(1,)]
+    assert SparkSession.getActiveSession() is spark
+
+
 def test_the_turnover_stream_runs_in_small_tasks(spark, tmp_path):
     assert in_small_tasks(spark, streams.stream_daily_turnover, tmp_path).count() == 9
 
