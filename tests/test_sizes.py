@@ -60,6 +60,17 @@ def test_the_snapshot_check_runs_in_small_tasks_and_sorts_only_net_amounts(spark
     assert "Window" in after_events and "debet_amount" not in after_events and "debet_amount" in events
 
 
+def test_a_quarter_broadcasts_account_versions_only_while_all_its_months_fit(spark, tmp_path, capsys, monkeypatch):
+    folder, results = write_tables(tmp_path, SMALL_BANK), []
+    for months_that_fit, join in ((3, "BroadcastHashJoin"), (2, "SortMergeJoin")):
+        monkeypatch.setattr("saldo.operators.validity._BROADCAST_ROWS", months_that_fit * len(SMALL_BANK[ACCOUNTS]))
+        analysis.closing_snapshot_check(spark, folder).explain()
+        (step,) = (step for step in capsys.readouterr().out.splitlines() if "Join" in step and "_span_month" in step)
+        assert join in step
+        results.append(common.open_ledger(spark, folder, common.QUARTER).spans.toArrow())
+    assert_same_table(*results)
+
+
 def test_statements_sort_only_the_legs_of_hot_accounts_in_ranges(spark, tmp_path, monkeypatch):
     sort, sorted_accounts = statements.sorted_ranges, []
 
