@@ -34,6 +34,11 @@ def words(text: Column | str) -> Column:
     return F.array_remove(_split_at_white_space(text), "")
 
 
+def distinct_words(text: Column | str) -> Column:
+    """Each of the ``words`` once."""
+    return F.array_except(_split_at_white_space(text), F.array(F.lit("")))
+
+
 def word_hashes(text: Column | str, hashed: Callable[[Column], Column] = F.xxhash64) -> Column:
     """The hash of each of the ``words``. Empty pieces are dropped once they are numbers, which is quicker."""
     return F.array_remove(F.transform(_split_at_white_space(text), lambda word: hashed(word)), hashed(F.lit("")))
