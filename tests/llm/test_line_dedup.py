@@ -62,22 +62,39 @@ def test_waves_and_a_short_list_of_counts_lose_no_match_and_store_no_text(spark,
     assert "bigint" in stored_types and "string" not in stored_types
 
 
-def test_a_crowd_whose_first_line_matches_none_is_settled_without_listing_its_pairs(spark, monkeypatch):
-    with_values, listed = line_dedup._Pairs.with_values, []
+@pytest.fixture
+def listed(monkeypatch):
+    """How many pairs of lines each verification takes."""
+    with_values, counts = line_dedup._Pairs.with_values, []
 
     def watched_join(pairs, values):
-        listed.append(pairs.rows.count())
+        counts.append(pairs.rows.count())
         return with_values(pairs, values)
 
     monkeypatch.setattr(line_dedup._Pairs, "with_values", watched_join)
-    # Made up for the test: near copies, after lines of one word each that come first at every common token.
+    return counts
+
+
+def crowd(size):
+    """Made up for the tests: near copies, after lines of one word each that come first at every common token."""
     common = [f"word{n}" for n in range(30)]
-    rows = [(0, "\n".join(common)), *((n, " ".join([*common, f"own{n}"])) for n in range(1, 601))]
+    return [(0, "\n".join(common)), *((n, " ".join([*common, f"own{n}"])) for n in range(1, size + 1))]
+
+
+def test_a_crowd_whose_first_line_matches_none_is_settled_without_listing_its_pairs(spark, listed):
+    rows = crowd(600)
     result = tuples(LineDedup(shingle_words=1).later_matches(samples.frame(spark, rows)), "doc", "number")
     assert result == [(n, 0) for n in range(2, 601)]
     assert sum(listed) < 10 * len(rows)
 
 
+def test_the_stage_drops_a_crowd_of_near_copies_after_a_few_pairs_each(spark, tmp_path, listed):
+    rows = crowd(200)
+    kept = corpus_pipeline.remove_repeated_lines(spark, samples.frame(spark, rows, clashing=False), str(tmp_path))
+    assert tuples(kept, "doc_id", "text") == rows[:2]
+    assert sum(listed) < 10 * len(rows)
+
+
 def test_a_line_finds_its_only_match_in_a_crowd_of_near_misses(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_CROWD", 100)
     # Made up for the test: all words are about equally frequent, so no rare one leads to the match.
