@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from saldo.llm.expressions import or_empty
 from saldo.operators import skew
-from saldo.session import default_settings
+from saldo.session import default_settings, release_freed_memory
 from saldo.sources.scratch import Staged
 
 # ``doc`` is the id with nulls last, and ``variant`` tells different texts under one id apart.
@@ -58,7 +58,9 @@ def new_text(docs: DataFrame, text: Column) -> dict[str, Column]:
 def settle(rows: DataFrame, label: str, **metrics: Column) -> Staged:
     """Stage ``rows`` in the shared folder and free the shuffle files behind them, which can outweigh the corpus."""
     with default_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return Staged(rows, label, **metrics)
+        staged = Staged(rows, label, **metrics)
+    release_freed_memory(rows.sparkSession)
+    return staged
 
 
 class Findings:

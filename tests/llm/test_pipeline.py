@@ -1,4 +1,7 @@
 import hashlib
+import mmap
+import os
+import sys
 
 import pytest
 
@@ -47,6 +50,33 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folder, tmp_path):
     assert sorted(encoded, key=str) == sorted(digests, key=str)
 
 
+def resident_share(pid, addresses):
+    """The share of some ``addresses`` of a process whose pages are in memory."""
+    with open(f"/proc/{pid}/pagemap", "rb") as pages:
+        entries = [os.pread(pages.fileno(), 8, address // mmap.PAGESIZE * 8) for address in addresses]
+    return sum(int.from_bytes(entry, sys.byteorder) >> 63 for entry in entries) / len(entries)
+
+
+def test_a_stage_gives_the_memory_freed_outside_the_heap_back_to_the_system(spark, folder):
+    native, size = getattr(spark._jvm, "org.apache.spark.unsafe.Platform"), 2**16
+    pid = spark.sparkContext._gateway.proc.pid
+    blocks = [native.allocateMemory(size) for _ in range(800)]
+    for block in blocks:
+        native.putLong(None, block + size // 2, 1)
+    # Blocks that stay in use lie between the others, so freeing those gives nothing back by itself.
+    used, freed = blocks[7::8], [block for number, block in enumerate(blocks) if number % 8 < 7]
+    for block in freed:
+        native.freeMemory(block)
+    written = [block + size // 2 for block in freed]
+    try:
+        assert resident_share(pid, written) > 0.9
+        corpus_pipeline.filter_by_quality(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+        assert resident_share(pid, written) < 0.5
+    finally:
+        for block in used:
+            native.freeMemory(block)
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     samples.frame(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     samples.labels_frame(spark, []).write.parquet(f"{tmp_path}/labels.parquet")
