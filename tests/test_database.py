@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from saldo.jobs import database_close
 from saldo.queries.database import database_append_postings
 from saldo.sources import database as database_module
+from saldo.sources import scratch
 from saldo.sources.database import Database
 from saldo.tables import ACCOUNTS, BALANCES, POSTINGS, REPORT, RUNS, TURNOVER
 from tests.builders import SMALL_BANK, account, frame, jan, settings, tuples, write_tables
@@ -25,6 +26,17 @@ def database(spark, tmp_path):
         return Database.from_settings(spark)
 
 
+@pytest.fixture(params=["{path}", "file:{path}", "file://{path}", "viewfs://{name}/shared"])
+def any_checkpoint_folder(request, spark, tmp_path, monkeypatch):
+    """Scratch folders go to a local folder in each of its spellings, or to a store that only Spark can open."""
+    hadoop, mount = spark._jsc.hadoopConfiguration(), f"fs.viewfs.mounttable.{tmp_path.name}.link./shared"
+    hadoop.set(mount, tmp_path.as_uri())
+    folder = request.param.format(path=tmp_path, name=tmp_path.name)
+    monkeypatch.setattr(scratch, "_shared_folder", lambda spark: f"{folder}/check points")
+    yield
+    hadoop.unset(mount)
+
+
 def test_replacing_empties_the_table_and_appending_does_not(spark, database):
     rows = frame(spark, POSTINGS, ROWS)
     assert database.replace(POSTINGS, rows) == database.replace(POSTINGS, rows) == 3
@@ -92,3 +104,8 @@ def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
     monkeypatch.setattr(database_module, "runs_in_one_process", lambda spark: False)
     with pytest.raises(RuntimeError, match="spark.saldo.jdbc.url"):
         Database.from_settings(spark, or_embedded=True)
+
+
+def test_postings_load_into_the_embedded_database_with_any_checkpoint_folder(spark, any_checkpoint_folder, tmp_path):
+    totals = database_append_postings(spark, write_tables(tmp_path / "in", {POSTINGS: ROWS}))
+    assert tuples(totals) == [(jan(1), 2, 2, 0, 2 * ROWS[0][-1]), (jan(30), 1, 0, Decimal("-1e-8"), 0)]
