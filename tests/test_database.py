@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from saldo.jobs import database_close
-from saldo.queries.database import database_append_postings
+from saldo.queries import database_sql
+from saldo.queries.database import database_append_postings, database_month_close
 from saldo.sources import database as database_module
 from saldo.sources import scratch
 from saldo.sources.database import Database
 from saldo.tables import ACCOUNTS, BALANCES, POSTINGS, REPORT, RUNS, TURNOVER
 from tests.builders import SMALL_BANK, account, frame, jan, settings, tuples, write_tables
+from tests.compare import assert_same_table, run_sql
 
 ROWS = [(jan(1), 1, 2, None, Decimal("123456789012345.12345678"))] * 2 + [(jan(30), 3, 4, Decimal("-1e-8"), 0)]
 
@@ -109,3 +111,10 @@ def test_a_cluster_gets_no_embedded_database(spark, monkeypatch):
 def test_postings_load_into_the_embedded_database_with_any_checkpoint_folder(spark, any_checkpoint_folder, tmp_path):
     totals = database_append_postings(spark, write_tables(tmp_path / "in", {POSTINGS: ROWS}))
     assert tuples(totals) == [(jan(1), 2, 2, 0, 2 * ROWS[0][-1]), (jan(30), 1, 0, Decimal("-1e-8"), 0)]
+
+
+def test_a_month_closes_in_the_embedded_database_with_any_checkpoint_folder(spark, any_checkpoint_folder, tmp_path):
+    folder = write_tables(tmp_path / "in", SMALL_BANK)
+    totals = database_month_close(spark, folder).toArrow()
+    assert set(totals["table_name"].to_pylist()) == {TURNOVER.name, BALANCES.name, REPORT.name}
+    assert_same_table(totals, run_sql(folder, database_sql.DATABASE_MONTH_CLOSE))
