@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from saldo.jobs import database_close
 from saldo.queries import database_sql
-from saldo.queries.database import database_append_postings, database_month_close
+from saldo.queries.database import database_append_postings, database_month_close, database_scan_report
 from saldo.sources import database as database_module
 from saldo.sources import scratch
 from saldo.sources.database import Database
-from saldo.tables import ACCOUNTS, BALANCES, POSTINGS, REPORT, RUNS, TURNOVER
+from saldo.tables import ACCOUNTS, BALANCES, POSTINGS, REPORT, REPORT_ARCHIVE, RUNS, TURNOVER
 from tests.builders import SMALL_BANK, account, frame, jan, settings, tuples, write_tables
 from tests.compare import assert_same_table, run_sql
 
@@ -118,3 +118,13 @@ def test_a_month_closes_in_the_embedded_database_with_any_checkpoint_folder(spar
     totals = database_month_close(spark, folder).toArrow()
     assert set(totals["table_name"].to_pylist()) == {TURNOVER.name, BALANCES.name, REPORT.name}
     assert_same_table(totals, run_sql(folder, database_sql.DATABASE_MONTH_CLOSE))
+
+
+def test_reports_come_from_the_embedded_database_with_any_checkpoint_folder(spark, any_checkpoint_folder, tmp_path):
+    filed = {"from_date": jan(1), "to_date": jan(31), "chapter": "А", "balance_in_rub": "1e-8"}
+    archive = [filed | {"ledger_account": ledger} for ledger in ("30111", "30102")]
+    report = database_scan_report(spark, write_tables(tmp_path / "in", {REPORT_ARCHIVE: archive}))
+    assert tuples(report, "row_no", "ledger_account", "chapter", "balance_in_rub", "balance_in_val") == [
+        (1, "30102", "А", Decimal("1e-8"), None),
+        (2, "30111", "А", Decimal("1e-8"), None),
+    ]
